@@ -1,6 +1,6 @@
-"""The grid's local calendar. Times are ``timestamp_ntz``, and nothing here reads the session's zone or the clock."""
+"""The grid's local calendar. Times are ``timestamp_ntz``, and nothing here depends on the session's zone."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from gridcrest.functions.literals import literal
 
@@ -14,6 +14,11 @@ SUMMER_END = (9, 30)
 _DAY = timedelta(days=1)
 
 
+def utc_now() -> datetime:
+    """The present time, for stamping when a row was loaded or patched."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def epoch_seconds(ts: str) -> str:
     return f"CAST({ts} - {EPOCH} AS BIGINT)"
 

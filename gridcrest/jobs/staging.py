@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gridcrest.frames import stack
+from gridcrest.functions.calendar import utc_now
 from gridcrest.functions.literals import literal
 from gridcrest.operators import load, revisions, weather
 from gridcrest.session import materialize
@@ -60,7 +61,7 @@ def stage_load(warehouse: Warehouse) -> None:
     write_hourly(warehouse, split_readings(warehouse, current))
 
 
-def patch_demand(warehouse: Warehouse, bulk: DataFrame, patched_at: datetime) -> None:
+def patch_demand(warehouse: Warehouse, bulk: DataFrame, patched_at: datetime | None = None) -> None:
     """Move the quarantined demand hours that bulk figures can rescue into the long table, with their provenance.
 
     Raw rows are not touched, so rebuilding staging undoes the patches. Hours already patched are skipped. The wide
@@ -72,7 +73,9 @@ def patch_demand(warehouse: Warehouse, bulk: DataFrame, patched_at: datetime) ->
 
     hour = ["respondent", "series_type", "ts_utc"]
     new = patches.join(readings.where("value_source = 'bulk_adjusted'").select(*hour), hour, "left_anti").selectExpr(
-        "* EXCEPT (period_text)", "'bulk_adjusted' AS value_source", f"{literal(patched_at)} AS patched_at_utc"
+        "* EXCEPT (period_text)",
+        "'bulk_adjusted' AS value_source",
+        f"{literal(patched_at or utc_now())} AS patched_at_utc",
     )
     warehouse.append(tables.LOAD_READINGS, stack(readings.limit(0), new))
     warehouse.replace(tables.LOAD_QUARANTINE, quarantine.join(patches, list(load.READING_KEY), "left_anti"))

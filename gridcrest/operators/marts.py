@@ -49,7 +49,7 @@ def hourly_mart(
 
 
 def _by_day(hours: DataFrame, *measures: str) -> DataFrame:
-    return aggregate(hours, ["date_local", "respondent"], *measures).selectExpr(
+    return aggregate(hours, ["respondent", "date_local"], *measures).selectExpr(
         "respondent",
         "date_local",
         "year(date_local) AS summer_year",

@@ -13,7 +13,7 @@ MISSING_MARKERS = ("", "-9999", "-9999.0")
 # The inclusive range of believable air temperatures, in degrees Celsius.
 PLAUSIBLE_CELSIUS = (-40, 50)
 
-STATION_HOUR_KEY = ("ts_utc", "station")
+STATION_HOUR_KEY = ("station", "ts_utc")
 NEAREST_FIRST = "abs(observed_at_utc - ts_utc), observed_at_utc, temp_c"
 
 

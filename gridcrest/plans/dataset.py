@@ -69,7 +69,7 @@ class Dataset:
 
     def landed_files(self, archive: str) -> DataFrame:
         """The files of such a folder, as read from it."""
-        return landing.read_files(self.spark, self.landing_dir(archive))
+        return landing.LandingFolder.open(self.spark, self.landing_dir(archive)).read()
 
     def for_series(self, *series: str) -> Self:
         narrowed = copy(self)

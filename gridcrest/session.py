@@ -11,7 +11,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # No result depends on these settings; the library works on any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

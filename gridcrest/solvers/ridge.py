@@ -5,10 +5,10 @@ a subset anew only rescales its penalty by each feature's variance there, so eve
 design matrix, and all of them take their Newton steps together as matrix products.
 """
 
-from math import comb
 from typing import NamedTuple
 
 import numpy as np
+from numpy.polynomial import chebyshev
 
 PATH_STEPS = 100
 CV_GROUPS = 10
@@ -16,11 +16,17 @@ CV_GROUPS = 10
 # The path starts at this multiple of the steepest gradient of the empty model, and ends at this share of its start.
 FIRST_PENALTY_FACTOR = 1_000
 LAST_PENALTY_SHARE = 1e-4
+_STEP_SHARES = LAST_PENALTY_SHARE ** np.linspace(0, 1, PATH_STEPS)
 
 # Newton's error after a step is about that step squared.
-_LAST_STEP = 1e-5
+_LAST_NEWTON_STEP = 3e-5
 _MAX_NEWTON_STEPS = 100
-_EXTRAPOLATED_FROM = 6
+_EXTRAPOLATED_FROM = 7
+
+# Coefficients change evenly along log1p(_BEND / share of the first penalty), so a short series in that describes them.
+_BEND = 0.003
+_SERIES_TERMS = 28
+_SERIES_TOLERANCE = 1e-8
 
 
 class RidgePath(NamedTuple):
@@ -34,46 +40,71 @@ class RidgePath(NamedTuple):
     weights: np.ndarray
 
 
-def _follow_path(design: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Coefficients by step, variant, fit and column. ``shares`` gives each fit's weight on each row.
+def _extrapolation(known: np.ndarray, place: float) -> np.ndarray:
+    """The weights that continue the polynomial through values at the known places to a new place."""
+    gaps = known[:, None] - known
+    np.fill_diagonal(gaps, place - known)
+    return ((place - known) / gaps).prod(axis=1)
+
 
-    Each step starts from a polynomial through the previous solutions, so that one Newton step usually finishes it.
+def _solve_along(
+    design: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, first_penalty: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """Coefficients by place on the path, variant, fit and column. ``row_weights`` has one row per fit.
+
+    Each place starts from a polynomial through the previous solutions, so that one Newton step usually finishes it.
     """
     variants, rows, width = design.shape
     columns = np.ascontiguousarray(design.transpose(0, 2, 1))
     left, right = np.triu_indices(width)
-    products = design[:, :, left] * design[:, :, right]
+    products = np.ascontiguousarray(design[:, :, left] * design[:, :, right])
     pair = np.empty((width, width), dtype=int)
     pair[left, right] = pair[right, left] = np.arange(len(left))
 
     # Any positive penalty holds a constant feature at 0; the intercept has none.
-    variance = shares @ design**2 - (shares @ design) ** 2
+    variance = row_weights @ design**2 - (row_weights @ design) ** 2
     variance[variance < 1e-12] = 1
     variance[:, :, 0] = 0
-    observed = (shares * labels) @ design
-
-    path = np.zeros((penalties.shape[1], variants, len(shares), width))
-    path[0, :, :, 0] = -np.log(1 / (shares @ labels) - 1)
-    chance, weighted = np.empty((2, variants, len(shares), rows))
-    for step, beta in enumerate(path):
-        known = min(step, _EXTRAPOLATED_FROM)
-        for back in range(1, known + 1):
-            beta -= (-1) ** back * comb(known, back) * path[step - back]
-        ridge = np.maximum(penalties[:, step, None, None], 1e-12) * variance
+    observed = (row_weights * labels) @ design
+
+    path = np.zeros((len(places), variants, len(row_weights), width))
+    path[0, :, :, 0] = -np.log(1 / (row_weights @ labels) - 1)
+    chance, weighted = np.empty((2, variants, len(row_weights), rows))
+    for i, (place, beta) in enumerate(zip(places, path)):
+        recent = slice(max(i - _EXTRAPOLATED_FROM, 0), i)
+        beta += np.tensordot(_extrapolation(places[recent], place), path[recent], 1)
+        ridge = np.maximum(first_penalty * _BEND / np.expm1(place), 1e-12)[:, None, None] * variance
         for _ in range(_MAX_NEWTON_STEPS):
             np.exp(np.matmul(-beta, columns, out=chance), out=chance)
-            np.reciprocal(np.add(chance, 1, out=chance), out=chance)
-            gradient = np.multiply(chance, shares, out=weighted) @ design - observed + ridge * beta
+            np.divide(1, np.add(chance, 1, out=chance), out=chance)
+            gradient = np.multiply(chance, row_weights, out=weighted) @ design - observed + ridge * beta
             curvature = np.multiply(weighted, np.subtract(1, chance, out=chance), out=weighted) @ products
             curvature[:, :, pair.diagonal()] += ridge
             change = np.linalg.solve(curvature[:, :, pair], gradient[..., None])[..., 0]
             longest = np.abs(change).max(axis=2, keepdims=True)
             beta -= change / np.maximum(longest, 1)
-            if longest.max() < _LAST_STEP:
+            if longest.max() < _LAST_NEWTON_STEP:
                 break
     return path
 
 
+def _whole_path(
+    design: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, first_penalty: np.ndarray
+) -> np.ndarray:
+    """The coefficients at every step, read off a Chebyshev series fitted at a third as many penalties.
+
+    The series' last terms measure its error. If they are not negligible, every step is solved directly instead.
+    """
+    steps = np.log1p(_BEND / _STEP_SHARES)
+    middle, radius = (steps[-1] + steps[0]) / 2, (steps[-1] - steps[0]) / 2
+    nodes = chebyshev.chebpts2(_SERIES_TERMS)
+    solved = _solve_along(design, labels, row_weights, first_penalty, middle + radius * nodes)
+    series = np.tensordot(np.linalg.inv(chebyshev.chebvander(nodes, _SERIES_TERMS - 1)), solved, 1)
+    if np.abs(series[-2:]).max() > _SERIES_TOLERANCE:
+        return _solve_along(design, labels, row_weights, first_penalty, steps)
+    return np.tensordot(chebyshev.chebvander((steps - middle) / radius, _SERIES_TERMS - 1), series, 1)
+
+
 def cross_validate(features: np.ndarray, labels: np.ndarray) -> RidgePath:
     """Fit ``features``, shaped (variant, row, feature), at the largest penalty within a standard error of the best.
 
@@ -86,13 +117,13 @@ def cross_validate(features: np.ndarray, labels: np.ndarray) -> RidgePath:
     design = np.concatenate([np.ones((variants, rows, 1)), standardised], axis=2)
 
     steepest = np.abs((labels - labels.mean()) @ standardised).max(axis=1) / rows
-    penalties = np.outer(FIRST_PENALTY_FACTOR * steepest, LAST_PENALTY_SHARE ** np.linspace(0, 1, PATH_STEPS))
+    penalties = np.outer(FIRST_PENALTY_FACTOR * steepest, _STEP_SHARES)
 
     # One fit leaves out each group, and a last one leaves out nothing.
     group = np.arange(rows) % CV_GROUPS
     included = group != np.arange(CV_GROUPS + 1)[:, None]
     with np.errstate(over="ignore"):
-        path = _follow_path(design, labels, included / included.sum(axis=1, keepdims=True), penalties)
+        path = _whole_path(design, labels, included / included.sum(axis=1, keepdims=True), penalties[:, 0])
 
     against_label = design * (1 - 2 * labels)[:, None]
     deviances = np.empty((variants, PATH_STEPS, CV_GROUPS))

@@ -10,33 +10,32 @@ _MAX_TERMS = 10_000
 _TINY = 1e-300
 
 
-def incomplete_beta(x: float, a: float, b: float) -> float:
-    """The regularised incomplete beta function, from its continued fraction (Abramowitz and Stegun 26.5.8)."""
-    if x <= 0:
-        return 0.0
-    if x > (a + 1) / (a + b + 2):
-        return 1 - _beta_fraction(1 - x, b, a) if x < 1 else 1.0
-    return _beta_fraction(x, a, b)
+def _incomplete_beta(odds: float, a: float, b: float) -> float:
+    """The regularised incomplete beta function at ``x = odds / (1 + odds)``, for x up to about the mean a / (a + b).
 
-
-def _beta_fraction(x: float, a: float, b: float) -> float:
+    This is its continued fraction (Abramowitz and Stegun 26.5.8). Odds keep both x and 1 - x at full precision.
+    """
+    x = odds / (1 + odds)
     fraction, upper, lower = 1.0, 1.0, 0.0
     for term in range(1, _MAX_TERMS):
         m = term // 2
         part = x * (-(a + m) * (a + b + m) if term % 2 else m * (b - m)) / ((a + term - 1) * (a + term))
-        upper = 1 + part / upper or _TINY
-        lower = 1 / (1 + part * lower or _TINY)
+        upper = (1 + part / upper) or _TINY
+        lower = 1 / ((1 + part * lower) or _TINY)
         fraction *= upper * lower
         if abs(upper * lower - 1) < 1e-15:
             break
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * fraction)
+    return math.exp(-a * math.log1p(1 / odds) - b * math.log1p(odds) - log_beta) / (a * fraction)
 
 
 def f_survival(statistic: float, numerator_df: float, denominator_df: float) -> float:
     """The probability that an F-distributed value exceeds the statistic."""
-    x = denominator_df / (denominator_df + numerator_df * statistic)
-    return incomplete_beta(x, denominator_df / 2, numerator_df / 2)
+    a, b = numerator_df / 2, denominator_df / 2
+    odds = statistic * a / b
+    if odds < _TINY:
+        return 1.0
+    return 1 - _incomplete_beta(odds, a, b) if odds < (a + 1) / (b + 1) else _incomplete_beta(1 / odds, b, a)
 
 
 def f_test_p_value(statistic: Column, numerator_df: Column, denominator_df: Column) -> Column:

@@ -1,13 +1,15 @@
 """Landing folders, laid out as ``<owner>/<run folder>/...``, as frames of ``file_path`` and ``file_text``.
 
-Spark's own file sources leave out empty files, which here are evidence of a failed download, and cannot choose what
-to open by a join. So tasks list the folder, and ``file_text`` is a lazy column over that listing: a file is opened
-only if it passes the filters and semi-joins on its path. All parsing happens afterwards, in Spark expressions.
+Spark's batch file sources leave out empty files, which here are evidence of a failed download, and cannot choose what
+to open by a join, though a load needs only a few of the runs ever landed. So tasks list the folder, joins narrow the
+listing, and tasks then fetch just those files. All parsing happens afterwards, in Spark expressions.
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.frames import spread
-from gridcrest.functions.literals import literal
 from gridcrest.session import materialize, scratch_path
 from gridcrest.sources.filesystem import exists, qualified_path, qualified_uri
 
@@ -24,6 +25,7 @@ RUN_FOLDER = "split_part(file_path, '/', 2)"
 SUBFOLDER = "split_part(file_path, '/', 3)"
 FILE_NAME = "split_part(file_path, '/', -1)"
 
+_ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_file boolean"
 _TEXT_BATCH_BYTES = 16 * 1024**2
 _STREAM_BATCH_BYTES = 64 * 1024**3
 
@@ -51,7 +53,7 @@ def _descend(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
                 ]
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
-    return entries.mapInArrow(list_folders, "file_path string, size_bytes bigint, is_file boolean")
+    return entries.mapInArrow(list_folders, _ENTRY_SCHEMA)
 
 
 def list_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
@@ -62,32 +64,49 @@ def list_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
     if not exists(spark, f"{root}/{within}"):
         raise FileNotFoundError(f"No landing folder at {root}/{within}")
     uri = qualified_uri(spark, root)
-    start = spark.sql(f"SELECT {literal(within)} AS file_path, 0L AS size_bytes, false AS is_file")
+    # Spark must not know that this is one row, or it would take all that grows from it for small enough to broadcast.
+    start = spark.createDataFrame(spark.sparkContext.parallelize([(within, 0, False)], 1), _ENTRY_SCHEMA)
     owners = spread(_descend(start, uri, recursive=False), "file_path")
     runs = spread(_descend(owners, uri, recursive=False), "file_path")
     return _descend(runs, uri, recursive=True).where("is_file").drop("is_file")
 
 
-def read_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
-    """Every file under the root with its whole text. The listing is fixed at this call; texts are read on demand."""
-    uri = qualified_uri(spark, root)
+@dataclass(frozen=True)
+class LandingFolder:
+    """Some or all of a landing folder's files: a ``listing`` of their ``file_path``, fixed when it was opened."""
 
-    @F.arrow_udf("string")
-    def read_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, base = _open(uri)
-        for paths in batches:
-            texts, size = [], 0
-            for path in paths.to_pylist():
-                if size > _TEXT_BATCH_BYTES:
-                    yield pa.array(texts, pa.string())
-                    texts, size = [], 0
-                with system.open_input_stream(f"{base}/{path}", compression=None) as source:
-                    texts.append(source.read().decode("utf-8", errors="replace"))
-                size += len(texts[-1])
-            yield pa.array(texts, pa.string())
+    uri: str
+    listing: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, within: str = "") -> Self:
+        return cls(qualified_uri(spark, root), materialize(list_files(spark, root, within).select("file_path")))
+
+    def only(self, folders: DataFrame) -> Self:
+        """Narrow the listing to the given ``owner`` and ``run_folder`` pairs."""
+        wanted = folders.selectExpr("concat(owner, '/', run_folder) AS wanted_folder")
+        inside = self.listing.join(wanted, F.expr("substring_index(file_path, '/', 2) = wanted_folder"), "left_semi")
+        return replace(self, listing=materialize(spread(inside, "file_path")))
 
-    listing = materialize(spread(list_files(spark, root, within).select("file_path"), "file_path"))
-    return listing.withColumn("file_text", read_text("file_path"))
+    def read(self) -> DataFrame:
+        """The listed files with their whole text. Filters on the path are applied before any file is opened."""
+        uri = self.uri
+
+        @F.arrow_udf("string")
+        def read_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            system, base = _open(uri)
+            for paths in batches:
+                texts, size = [], 0
+                for path in paths.to_pylist():
+                    if size > _TEXT_BATCH_BYTES:
+                        yield pa.array(texts, pa.string())
+                        texts, size = [], 0
+                    with system.open_input_stream(f"{base}/{path}", compression=None) as source:
+                        texts.append(source.read().decode("utf-8", errors="replace"))
+                    size += len(texts[-1])
+                yield pa.array(texts, pa.string())
+
+        return self.listing.withColumn("file_text", read_text("file_path"))
 
 
 def watch_files(spark: SparkSession, root: str) -> DataFrame:
@@ -138,9 +157,3 @@ def run_folders(files: DataFrame) -> DataFrame:
     """Every ``owner`` and ``run_folder`` that holds a file."""
     nested = files.where("file_path LIKE '%/%/%'")
     return nested.selectExpr(f"{OWNER} AS owner", f"{RUN_FOLDER} AS run_folder").distinct()
-
-
-def files_of(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """The files inside the given ``owner`` and ``run_folder`` pairs."""
-    wanted = folders.selectExpr("concat(owner, '/', run_folder) AS wanted_folder")
-    return files.join(wanted, F.expr("substring_index(file_path, '/', 2) = wanted_folder"), "left_semi")

@@ -1,12 +1,14 @@
 """Helpers shared by the tests: small frames, DuckDB over the sample tables, and order-free comparison."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,7 +39,12 @@ def tuples(rows: DataFrame | Iterable[dict], *columns: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples."""
     if isinstance(rows, DataFrame):
         rows = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row[column] for column in columns or row) for row in rows), key=_plain_order)
+    return sort_tuples(tuple(row[column] for column in columns or row) for row in rows)
+
+
+def sort_tuples(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort with nulls first."""
+    return sorted(rows, key=_plain_order)
 
 
 def by_key(rows: Iterable[dict], *key: str) -> dict:
@@ -81,3 +88,23 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict], tolerance
 
     for got, wanted in zip(ordered(actual), ordered(expected)):
         assert got == wanted or all(same(got[column], wanted[column]) for column in got), f"{got} != {wanted}"
+
+
+def assert_close(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+    """``assert_same_rows`` for tuples."""
+    assert_same_rows((dict(enumerate(row)) for row in actual), (dict(enumerate(row)) for row in expected), tolerance)
+
+
+@contextmanager
+def stop_before_writing(table: str) -> Iterator[None]:
+    """Expect the enclosed job to die just as it is about to write to a Parquet table."""
+    write = DataFrameWriter.parquet
+
+    def failing(writer, path, *args, **kwargs):
+        if table in path:
+            raise RuntimeError("stopped on purpose")
+        return write(writer, path, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(DataFrameWriter, "parquet", failing)
+        yield
