@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gridcrest.functions.literals import Value, literals
 
-SALT_BUCKETS = 64
+SALT_BUCKETS = 32
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:

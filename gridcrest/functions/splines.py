@@ -5,14 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# Value and slope of the four basis functions that cover a knot interval, at the fraction t of that interval.
-_PIECES = (
-    ("(1 - {t}) * (1 - {t}) * (1 - {t}) / 6", "-(1 - {t}) * (1 - {t}) / 2"),
-    ("((3 * {t} - 6) * {t} * {t} + 4) / 6", "(3 * {t} - 4) * {t} / 2"),
-    ("(((3 - 3 * {t}) * {t} + 3) * {t} + 1) / 6", "((2 - 3 * {t}) * {t} + 1) / 2"),
-    ("{t} * {t} * {t} / 6", "{t} * {t} / 2"),
-)
-
 
 @dataclass(frozen=True)
 class Spline:
@@ -31,8 +23,29 @@ class Spline:
         return self.size if self.cyclic else self.size - 3
 
     def entries(self) -> list[tuple[str, str]]:
-        """Index and value of a row's four non-zero basis functions, over the columns that ``with_bases`` adds."""
-        return [(f"(({self.name}_knot + {k}) % {self.size})", f"{self.name}_b{k}") for k in range(len(_PIECES))]
+        """The columns, added by ``with_bases``, with the index and value of a row's four non-zero functions."""
+        return [(f"{self.name}_i{k}", f"{self.name}_b{k}") for k in range(4)]
+
+    def definitions(self) -> list[dict[str, str]]:
+        """The expressions behind those columns, in steps that each build on the one before."""
+        (i0, b0), (i1, b1), (i2, b2), (i3, b3) = self.entries()
+        place, t = f"{self.name}_place", f"{self.name}_t"
+
+        def index(k: int) -> str:
+            return f"IF({i0} < {self.size - k}, {k}, {k - self.size}) + {i0}" if self.cyclic else f"{k} + {i0}"
+
+        def outer(s: str) -> str:
+            cube = f"{s} * {s} * {s}"
+            return "(1 / 6) * " + (cube if self.cyclic else f"IF({s} > 1, 3 * {s} - 2, IF({s} < 0, 0, {cube}))")
+
+        # The inner two functions follow from the outer two, because the four sum to 1 and reproduce straight lines.
+        return [
+            {place: f"coalesce({self.position}, 0D) * {self.intervals}"},
+            {i0: f"coalesce(int(least(greatest({place}, 0), {self.intervals - 1})), 0)"},
+            {t: f"{place} - {i0}", i1: index(1), i2: index(2), i3: index(3)},
+            {b0: outer(f"(1 - {t})"), b3: outer(t)},
+            {b1: f"1 - {t} - 2 * {b0} + {b3}", b2: f"{t} + {b0} - 2 * {b3}"},
+        ]
 
 
 def tensor_entries(margins: Sequence[Spline]) -> list[tuple[str, str]]:
@@ -44,17 +57,7 @@ def tensor_entries(margins: Sequence[Spline]) -> list[tuple[str, str]]:
 
 
 def with_bases(rows: DataFrame, splines: Sequence[Spline]) -> DataFrame:
-    """Add, for each spline, the row's knot interval and the values of the four functions that cover it."""
-    places, knots, fractions, values = [], [], [], []
-    for spline in splines:
-        place, knot, t = (f"{spline.name}_{part}" for part in ("place", "knot", "t"))
-        places.append(f"double({spline.position}) * {spline.intervals} AS {place}")
-        knots.append(f"int(least(greatest({place}, 0), {spline.intervals - 1})) AS {knot}")
-        fractions.append(f"least(greatest({place} - {knot}, 0), 1) AS {t}")
-        values += [
-            f"{value.format(t=t)} + ({place} - {knot} - {t}) * ({slope.format(t=t)}) AS {spline.name}_b{k}"
-            for k, (value, slope) in enumerate(_PIECES)
-        ]
-    for step in (places, knots, fractions, values):
-        rows = rows.selectExpr("*", *step)
+    """Add the ``entries`` of each spline. Positions must not be null."""
+    for step in zip(*(spline.definitions() for spline in splines)):
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for columns in step for name, value in columns.items()))
     return rows

@@ -40,9 +40,8 @@ MODEL_SCHEMA = f"""
     intercept double, weekday_mw array<double>, {', '.join(f'{term} {_TERM_TYPE}' for term in SMOOTH_TERMS)}"""
 
 
-def _usable(hourly: DataFrame) -> DataFrame:
-    present = hourly.where("demand_mw IS NOT NULL AND temp_composite_c IS NOT NULL")
-    return present.selectExpr("*", "dayofyear(date_local) AS doy_local")
+def _with_covariates(hourly: DataFrame) -> DataFrame:
+    return hourly.where("temp_composite_c IS NOT NULL").selectExpr("*", "dayofyear(date_local) AS doy_local")
 
 
 def _design_entries() -> list[tuple[str, str]]:
@@ -89,7 +88,7 @@ def fit(hourly: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
 
     Demand enters as its excess over the respondent's lowest, which keeps the sums of squares well conditioned.
     """
-    hours = _usable(hourly).selectExpr("*", "year(date_local) AS year_local")
+    hours = _with_covariates(hourly).where("demand_mw IS NOT NULL").selectExpr("*", "year(date_local) AS year_local")
     ranges = aggregate(
         hours,
         ["respondent"],
@@ -100,8 +99,8 @@ def fit(hourly: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
     ).where(f"n_train >= {min_hours}")
 
     # The narrow hours are shuffled and sorted; the wide design rows are only built after that.
-    year = ["respondent", "year_local"]
-    training = spread(hours.join(ranges, "respondent"), *year).sortWithinPartitions(*year, "ts_utc")
+    year = [*ranges.columns, "year_local"]
+    training = spread(hours.join(ranges, "respondent"), "respondent", "year_local").sortWithinPartitions(*year, "ts_utc")
     indices, entries = zip(*_design_entries())
     design = with_bases(training, _SPLINES).selectExpr(
         *year,
@@ -110,7 +109,7 @@ def fit(hourly: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
         "demand_mw - base_mw AS response",
     )
     products = apply_per_group(design, year, _cross_products, "products array<double>")
-    return apply_per_group(spread(products, "respondent").join(ranges, "respondent"), ["respondent"], _solve, MODEL_SCHEMA)
+    return apply_per_group(spread(products, "respondent"), ["respondent"], _solve, MODEL_SCHEMA)
 
 
 def _effect(term: str) -> str:
@@ -119,10 +118,10 @@ def _effect(term: str) -> str:
 
 def predict(hourly: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``pred_gam`` to the hours that have a temperature and a model; the others are dropped."""
-    hours = hourly.where("temp_composite_c IS NOT NULL").selectExpr("*", "dayofyear(date_local) AS doy_local")
-    smooth = " + ".join(f"({_effect(term)})" for term in SMOOTH_TERMS)
-    return with_bases(hours.join(models, "respondent"), _SPLINES).selectExpr(
-        *hourly.columns, f"intercept + weekday_mw[dow_local - 1] + {smooth} AS pred_gam"
+    # A fold rather than a plain sum, which would generate one method too long for the JVM to compile.
+    effects = f"array(weekday_mw[dow_local - 1], {', '.join(map(_effect, SMOOTH_TERMS))})"
+    return with_bases(_with_covariates(hourly).join(models, "respondent"), _SPLINES).selectExpr(
+        *hourly.columns, f"aggregate({effects}, intercept, (total, effect) -> total + effect) AS pred_gam"
     )
 
 
@@ -151,7 +150,10 @@ def _on_grid(models: DataFrame, term: str, *columns: str) -> DataFrame:
     for covariate, values in _GRIDS[term].items():
         points = points.selectExpr("*", f"explode({values}) AS {covariate}")
     return with_bases(points, SMOOTH_TERMS[term]).selectExpr(
-        "respondent", f"{literal(term)} AS term", f"{next(iter(_GRIDS[term]))} AS x", f"{_effect(term)} AS effect_mw",
+        "respondent",
+        f"{literal(term)} AS term",
+        f"{next(iter(_GRIDS[term]))} AS x",
+        f"{_effect(term)} AS effect_mw",
         *columns,
     )
 

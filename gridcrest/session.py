@@ -3,9 +3,13 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcrest.sources.filesystem import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings; the library works on any session.
@@ -16,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -30,6 +36,9 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
@@ -45,11 +54,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master))
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
+def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share.")
     folder = tempfile.TemporaryDirectory(prefix="gridcrest-", ignore_cleanup_errors=True)
@@ -66,3 +75,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint, so that it can be reused and survives lost executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def measured(frame: DataFrame) -> Iterator[DataFrame]:
+    """The frame as a Parquet table in the shared folder, which is removed again on leaving the block.
+
+    Unlike a checkpoint's, a table's size is known when a join is planned. So Spark broadcasts it if it proves small,
+    sparing the large table that it filters a shuffle, and shuffles both if it does not.
+    """
+    spark = frame.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as path:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)

@@ -1,5 +1,9 @@
 """The few file system calls that jobs make themselves, through the session's Hadoop configuration."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -37,3 +41,14 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under ``parent`` that hold a marker file."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")
     return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named path under ``parent``. On leaving the block that path, and nothing else, is removed."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

@@ -150,7 +150,7 @@ class LiveTables:
 
         local_month = "year(date_local) * 100 + month(date_local)"
         utc_month = "year(ts_utc) * 100 + month(ts_utc)"
-        run_bucket = "pmod(hash(run_folder), 16)"
+        run_month = "try_cast(left(run_folder, 6) AS INT)"
         day = "respondent string, date_local date"
         series = "respondent string, run_folder string, series_folder string"
 
@@ -186,13 +186,13 @@ class LiveTables:
             "landed_files",
             "file_path string",
             f"{series}, is_broken boolean, n_rows bigint, declared_rows bigint, run_complete boolean",
-            run_bucket,
+            run_month,
         )
         self.readiness = keyed(
             "series_readiness",
             series,
             "n_pages bigint, broken_pages bigint, n_rows bigint, declared_rows bigint, is_ready boolean",
-            run_bucket,
+            run_month,
         )
         self.page_rows = BatchTable(spark, f"{root}/page_rows", _RAW_ROW_SCHEMA)
         self.weather_quarantine = BatchTable(spark, f"{root}/weather_quarantine", _REJECTED_READING_SCHEMA)

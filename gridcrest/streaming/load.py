@@ -1,9 +1,12 @@
 """From a stream of raw load rows to current readings, daily peaks and live alarms.
 
-Each of the three streams includes the one before it, so a warehouse runs just one of them.
+Each of the three streams includes the one before it, so a warehouse runs just one of them. The run catalog is a fixed
+lookup: rows of runs that it does not list as complete are passed over.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,57 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcrest.frames import first_per_key, stack
 from gridcrest.functions import calendar
 from gridcrest.operators import features, load, marts, rules
-from gridcrest.session import materialize
+from gridcrest.session import materialize, measured
 from gridcrest.sources.warehouse import LiveTables
 from gridcrest.streaming.runner import start
 
-_DAY = ["respondent", "date_local"]
-
-
-def merge_readings(live: LiveTables, landed: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the arriving versions that beat the stored ones. Returns the days touched and all their current readings."""
-    arrivals = load.with_local_date(load.complete_versions(landed, runs))
-    touched = materialize(arrivals.select(*_DAY).distinct())
-    contenders = stack(
-        live.readings.read(touched).selectExpr("*", "false AS is_new"),
-        load.classify(arrivals).selectExpr(*live.readings.columns, "true AS is_new"),
-    )
-    current = materialize(first_per_key(contenders, load.READING_KEY, f"{load.NEWEST_FIRST}, is_new"))
-    live.readings.upsert(current.where("is_new"))
-    return touched, current
-
-
-def merge_daily_peaks(live: LiveTables, landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Merge the readings, recompute the days they touch, and return those days. A peak can fall, and a day vanish."""
-    touched, current = merge_readings(live, landed, runs)
-    live.daily_peaks.merge(touched, marts.daily_peaks(current.where("reason IS NULL")))
-    return touched
-
-
-def merge_alarms(live: LiveTables, landed: DataFrame, runs: DataFrame, floors: DataFrame, as_of: date) -> None:
-    """Merge the daily peaks, then judge every touched unfinished summer again: a revised peak moves later cutoffs."""
-    touched = merge_daily_peaks(live, landed, runs).where(
-        f"{calendar.in_summer('date_local')} AND year(date_local) > {calendar.last_complete_summer(as_of)}"
-    )
-    summers = materialize(touched.selectExpr("respondent", "year(date_local) AS summer_year").distinct())
-    dates = f"sequence({calendar.summer_start('summer_year')}, {calendar.summer_end('summer_year')})"
-    scope = summers.selectExpr("respondent", f"explode({dates}) AS date_local")
-    days = features.with_features(live.daily_peaks.read(scope).selectExpr("*", "year(date_local) AS summer_year"))
-    live.alarms.merge(scope, rules.apply_rule(days.join(floors, "respondent", "left")))
-
 
 def keep_readings(
     landed: DataFrame, checkpoint: str, live: LiveTables, runs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live.readings`` at each period's current version, valid or not. Rows of other than complete runs pass by."""
-    return start(landed, lambda batch, _: merge_readings(live, batch, runs), checkpoint, every)
+    """Keep ``live.readings`` at each period's current version, valid or not."""
+    return _start(landed, runs, partial(_merge_readings, live), checkpoint, every)
 
 
 def keep_daily_peaks(
     landed: DataFrame, checkpoint: str, live: LiveTables, runs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live.daily_peaks`` equal to a rebuild from all the rows seen so far."""
-    return start(landed, lambda batch, _: merge_daily_peaks(live, batch, runs), checkpoint, every)
+    return _start(landed, runs, partial(_merge_daily_peaks, live), checkpoint, every)
 
 
 def keep_alarms(
@@ -74,4 +43,45 @@ def keep_alarms(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``live.alarms`` at the rule's decision for each day of the summers that are unfinished on ``as_of``."""
-    return start(landed, lambda batch, _: merge_alarms(live, batch, runs, floors, as_of), checkpoint, every)
+    return _start(landed, runs, partial(_merge_alarms, live, floors, as_of), checkpoint, every)
+
+
+def _start(
+    landed: DataFrame, runs: DataFrame, merge: Callable[[DataFrame, DataFrame], object], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch's versions, and the days that they touch, to a merge."""
+
+    def process(batch: DataFrame, _: int) -> None:
+        arrivals = load.with_local_date(load.complete_versions(batch, runs))
+        with measured(arrivals.select("respondent", "date_local").distinct()) as touched:
+            merge(arrivals, touched)
+
+    return start(landed, process, checkpoint, every)
+
+
+def _merge_readings(live: LiveTables, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
+    """Store the arriving versions that beat the stored ones, and return all current readings of the touched days."""
+    contenders = stack(
+        live.readings.read(touched).selectExpr("*", "false AS is_new"),
+        load.classify(arrivals).selectExpr(*live.readings.columns, "true AS is_new"),
+    )
+    current = materialize(first_per_key(contenders, load.READING_KEY, f"{load.NEWEST_FIRST}, is_new"))
+    live.readings.upsert(current.where("is_new"))
+    return current
+
+
+def _merge_daily_peaks(live: LiveTables, arrivals: DataFrame, touched: DataFrame) -> None:
+    """Recompute the touched days from their current readings, so that a peak can also fall and a day vanish."""
+    current = _merge_readings(live, arrivals, touched)
+    live.daily_peaks.merge(touched, marts.daily_peaks(current.where("reason IS NULL")))
+
+
+def _merge_alarms(live: LiveTables, floors: DataFrame, as_of: date, arrivals: DataFrame, touched: DataFrame) -> None:
+    """Judge the whole of every touched unfinished summer again, since a revised peak moves all later cutoffs."""
+    _merge_daily_peaks(live, arrivals, touched)
+    summers = touched.where(calendar.in_summer("date_local")).selectExpr("respondent", "year(date_local) AS summer_year")
+    unfinished = summers.where(f"summer_year > {calendar.last_complete_summer(as_of)}").distinct()
+    dates = f"sequence({calendar.summer_start('summer_year')}, {calendar.summer_end('summer_year')})"
+    with measured(unfinished.selectExpr("respondent", f"explode({dates}) AS date_local")) as scope:
+        days = features.with_features(live.daily_peaks.read(scope).selectExpr("*", "year(date_local) AS summer_year"))
+        live.alarms.merge(scope, rules.apply_rule(days.join(floors, "respondent", "left")))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcrest.frames import aggregate, stack
-from gridcrest.functions.calendar import from_epoch_seconds
-from gridcrest.session import materialize
+from gridcrest.functions.calendar import utc_now
+from gridcrest.functions.literals import literal
+from gridcrest.session import materialize, measured
 from gridcrest.sources import landing, manifests, pages
+from gridcrest.sources.strict_json import is_object
 from gridcrest.sources.warehouse import LiveTables
 from gridcrest.streaming.runner import start
 
@@ -28,33 +30,32 @@ def readiness(landed_files: DataFrame) -> DataFrame:
     return series.selectExpr("* EXCEPT (run_complete)", f"({whole}) IS TRUE AS is_ready").where("n_pages > 0")
 
 
-def merge_files(live: LiveTables, files: DataFrame, batch_no: int) -> None:
-    """Store the rows of the arriving pages, note what each file says, and judge the runs touched again."""
-    files = materialize(files)
+def store_pages(live: LiveTables, files: DataFrame, batch_no: int) -> DataFrame:
+    """Append the rows of the pages among the files, and return what each page and manifest says about its series."""
     envelopes = materialize(pages.page_envelopes(files.where(pages.IS_PAGE)))
-    now = from_epoch_seconds("unix_seconds(current_timestamp())")
-    live.page_rows.append_once(pages.page_rows(envelopes).selectExpr("*", f"{now} AS loaded_at_utc"), batch_no)
-
-    stored = aggregate(live.page_rows.read([batch_no]), ["source_file AS file_path"], "count(*) AS n_rows")
-    facts = stack(
-        envelopes.selectExpr("file_path", "elements IS NULL AS is_broken").join(stored, "file_path", "left"),
+    rows = pages.page_rows(envelopes).selectExpr("*", f"{literal(utc_now())} AS loaded_at_utc")
+    live.page_rows.append_once(rows, batch_no)
+    objects = f"filter(elements, element -> {is_object('element')})"
+    return stack(
+        envelopes.selectExpr("file_path", "elements IS NULL AS is_broken", f"bigint(array_size({objects})) AS n_rows"),
         manifests.series_manifests(files).selectExpr("manifest_path AS file_path", "downloaded_rows AS declared_rows"),
         manifests.run_manifests(files).selectExpr("manifest_path AS file_path", "status = 'complete' AS run_complete"),
     )
-    run = (f"{landing.OWNER} AS respondent", f"{landing.RUN_FOLDER} AS run_folder")
-    live.landed_files.upsert(facts.selectExpr("*", *run, f"{landing.SUBFOLDER} AS series_folder"))
-    touched = files.selectExpr(*run).distinct()
-    live.readiness.merge(touched, readiness(live.landed_files.read(touched)))
 
 
 def keep_readiness(
     spark: SparkSession, landing_dir: str, checkpoint: str, live: LiveTables, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live.page_rows`` and ``live.readiness`` current. Files must appear whole, and are read once each."""
+    folders = f"{landing.OWNER} AS respondent", f"{landing.RUN_FOLDER} AS run_folder", f"{landing.SUBFOLDER} AS series_folder"
 
     def process(batch: DataFrame, batch_no: int) -> None:
         # Spark's file source delivers no row for an empty file, but an empty page is a broken one.
         empty = landing.list_files(spark, landing_dir).where(f"size_bytes = 0 AND {pages.IS_PAGE}")
-        merge_files(live, stack(batch, empty.selectExpr("file_path", "'' AS file_text")), batch_no)
+        facts = stack(store_pages(live, materialize(batch), batch_no), empty.selectExpr("file_path", "true AS is_broken"))
+        with measured(facts.selectExpr("*", *folders).hint("rebalance")) as arrived:
+            live.landed_files.upsert(arrived)
+            touched = arrived.select(*_RUN)
+            live.readiness.merge(touched, readiness(live.landed_files.read(touched)))
 
     return start(landing.watch_files(spark, landing_dir), process, checkpoint, every)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcrest.frames import first_per_key, stack
 from gridcrest.operators import weather
-from gridcrest.session import materialize
+from gridcrest.session import materialize, measured
 from gridcrest.sources.warehouse import LiveTables
 from gridcrest.streaming.runner import start
 
@@ -16,13 +16,12 @@ def merge_observations(live: LiveTables, observations: DataFrame, stations: Data
     live.weather_quarantine.append_once(weather.quarantined_readings(classified), batch_no)
 
     arrivals = weather.hour_candidates(weather.valid_readings(classified))
-    touched = materialize(arrivals.select("area", "ts_utc").distinct())
-    contenders = stack(
-        live.station_hours.read(touched).selectExpr("*", "false AS is_new"), arrivals.selectExpr("*", "true AS is_new")
-    )
-    nearest = materialize(first_per_key(contenders, weather.STATION_HOUR_KEY, f"{weather.NEAREST_FIRST}, is_new"))
-    live.station_hours.upsert(nearest.where("is_new"))
-    live.composite.merge(touched, weather.composite(nearest))
+    with measured(arrivals.select("area", "ts_utc").distinct()) as touched:
+        stored = live.station_hours.read(touched)
+        contenders = stack(stored.selectExpr("*", "false AS is_new"), arrivals.selectExpr("*", "true AS is_new"))
+        nearest = materialize(first_per_key(contenders, weather.STATION_HOUR_KEY, f"{weather.NEAREST_FIRST}, is_new"))
+        live.station_hours.upsert(nearest.where("is_new"))
+        live.composite.merge(touched, weather.composite(nearest))
 
 
 def keep_composite(
