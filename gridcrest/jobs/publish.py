@@ -28,5 +28,6 @@ def publish_dashboard(
     warehouse.publish(feeds.PEAK_HISTOGRAM, profiles.peak_histogram(days))
 
     comparison = savings.strategy_comparison(savings.summer_savings(days, scored, prices))
-    headlines = dashboard.headlines(summer_days, comparison, tails.return_levels(fits), savings.savings_band(replicates))
+    band = savings.savings_band(replicates)
+    headlines = dashboard.headlines(summer_days, comparison, tails.return_levels(fits), band)
     return warehouse.replace(HEADLINES, headlines)

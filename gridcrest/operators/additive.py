@@ -100,7 +100,8 @@ def fit(hourly: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
 
     # The narrow hours are shuffled and sorted; the wide design rows are only built after that.
     year = [*ranges.columns, "year_local"]
-    training = spread(hours.join(ranges, "respondent"), "respondent", "year_local").sortWithinPartitions(*year, "ts_utc")
+    training = spread(hours.join(ranges, "respondent"), "respondent", "year_local")
+    training = training.sortWithinPartitions(*year, "ts_utc")
     indices, entries = zip(*_design_entries())
     design = with_bases(training, _SPLINES).selectExpr(
         *year,
@@ -178,7 +179,7 @@ def effect_bands(models: DataFrame) -> DataFrame:
         ).selectExpr(
             "respondent", "term", "x", "at_hour", "effect_mw",
             f"""sqrt(greatest(0, aggregate(cells, 0D, (outer_sum, r) -> outer_sum + r.b * aggregate(
-                    cells, 0D, (inner_sum, c) -> inner_sum + c.b * covariance[r.i * {_SIZES[term]} + c.i])))) AS se_mw""",
+                    cells, 0D, (total, c) -> total + c.b * covariance[r.i * {_SIZES[term]} + c.i])))) AS se_mw""",
         )
 
     return stack(*map(band, SMOOTH_TERMS)).selectExpr(

@@ -102,7 +102,7 @@ def probability(intercept: str = "intercept", weights: str = "weights") -> str:
 
 
 def score_folds(folds: DataFrame, models: DataFrame) -> DataFrame:
-    """The test rows of the fitted folds, once per variant, with the ``penalty`` chosen and the probability ``p_hat``."""
+    """The test rows of the fitted folds, once per variant, with the chosen ``penalty`` and probability ``p_hat``."""
     tests = _with_variants(folds).where("is_test").selectExpr(
         "* EXCEPT (temp_fc_max, temp_variants)", "posexplode(temp_variants) AS (variant, variant_temp)"
     )

@@ -49,4 +49,6 @@ def headlines(summer_days: DataFrame, comparison: DataFrame, levels: DataFrame,
         "max(ev) FILTER (WHERE pct = 10) AS ev_p10",
         "max(ev) FILTER (WHERE pct = 90) AS ev_p90",
     )
-    return records.join(catches, "respondent", "left").join(risk, "respondent", "left").join(payoff, "respondent", "left")
+    for figures in (catches, risk, payoff):
+        records = records.join(figures, "respondent", "left")
+    return records

@@ -13,18 +13,18 @@ BIN_MW = 2_000
 MONITORED_PERCENTILES = (25, 50, 75, 90, 95, 99)
 
 
-def demand_summary(hourly: DataFrame) -> DataFrame:
-    """Size, gaps, range, mean and exact interpolated quartiles of each respondent's hourly demand."""
+def column_summary(rows: DataFrame, column: str, unit: str) -> DataFrame:
+    """Size, gaps, range, mean and exact interpolated quartiles of a column per respondent, named like ``q1_<unit>``."""
     return aggregate(
-        hourly,
+        rows,
         ["respondent"],
         "count(*) AS n_rows",
-        "count_if(demand_mw IS NULL) AS n_null",
-        "percentile(demand_mw, array(0, 0.25, 0.5, 0.75, 1)) AS quartiles",
-        "avg(demand_mw) AS mean_mw",
+        f"count_if({column} IS NULL) AS n_null",
+        f"percentile({column}, array(0, 0.25, 0.5, 0.75, 1)) AS quartiles",
+        f"avg({column}) AS mean_{unit}",
     ).selectExpr(
-        "respondent", "n_rows", "n_null", "quartiles[0] AS min_mw", "quartiles[1] AS q1_mw",
-        "quartiles[2] AS median_mw", "mean_mw", "quartiles[3] AS q3_mw", "quartiles[4] AS max_mw",
+        "respondent", "n_rows", "n_null", f"quartiles[0] AS min_{unit}", f"quartiles[1] AS q1_{unit}",
+        f"quartiles[2] AS median_{unit}", f"mean_{unit}", f"quartiles[3] AS q3_{unit}", f"quartiles[4] AS max_{unit}",
     )
 
 

@@ -86,7 +86,9 @@ def bootstrap(summers: DataFrame, seed: int, replicates: int = REPLICATES) -> Da
     )
     pick = uniform_index("size(history)", str(seed), "respondent", "rep", "draw_no")
     drawn = histories.selectExpr("*", f"explode(sequence(1, {replicates})) AS rep").selectExpr(
-        "respondent", "rep", f"transform(sort_array(transform(history, (_, draw_no) -> {pick})), i -> history[i]) AS drawn"
+        "respondent",
+        "rep",
+        f"transform(sort_array(transform(history, (_, draw_no) -> {pick})), i -> history[i]) AS drawn",
     )
     means = (f"aggregate(drawn.{ev}, 0D, (total, x) -> total + x) / size(drawn) AS {ev}" for ev in _VALUES.values())
     return drawn.selectExpr("respondent", "rep", "drawn.summer_year AS summers", *means)
@@ -136,6 +138,16 @@ def strategy_comparison(summers: DataFrame) -> DataFrame:
     )
 
 
+def stressed_records(replicates: DataFrame) -> DataFrame:
+    """The track record to plan on at each noise level: the worst replicate's hit rate, at the mean number of alarms."""
+    return aggregate(
+        replicates,
+        ["respondent", "sd_c"],
+        f"min(caught / ({PEAK_DAYS} * n_summers)) AS hit_rate",
+        "avg(med_alarms) AS med_alarms",
+    )
+
+
 def _with_defaults(sites: DataFrame, prices: Prices) -> DataFrame:
     return sites.selectExpr(
         "site_id",

@@ -61,4 +61,5 @@ def score(days: DataFrame, model: DataFrame) -> DataFrame:
     fitted = model.first()
     if fitted is None:
         return days.selectExpr("*", "double(NULL) AS p_hat").limit(0)
-    return days.selectExpr("*", f"{probability(literal(fitted.intercept), f'array({literals(fitted.weights)})')} AS p_hat")
+    p_hat = probability(literal(fitted.intercept), f"array({literals(fitted.weights)})")
+    return days.selectExpr("*", f"{p_hat} AS p_hat")

@@ -83,7 +83,7 @@ def composite(hours: DataFrame) -> DataFrame:
 
 
 def audit(classified: DataFrame) -> DataFrame:
-    """Per area: valid and rejected rows, the stations and time span of the valid ones, and times read more than once."""
+    """Per area: valid and rejected rows, the stations and time span of the valid ones, and times read repeatedly."""
     moments = aggregate(
         classified,
         ["area", "station", "IF(reason IS NULL, ts_utc, NULL) AS valid_at"],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.functions.calendar import last_complete_summer
-from gridcrest.operators import alarms, classifier, rules, stress, thresholds
+from gridcrest.operators import alarms, classifier, profiles, rules, stress, thresholds
 from gridcrest.operators import shared_classifier as shared
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
 from gridcrest.session import materialize
@@ -56,6 +56,11 @@ def classifier_backtest(spark: SparkSession, data_dir: str, options: Options = D
     return data.warehouse.publish(feeds.PEAK_PROBABILITIES, classifier.backtest(data.summer_days()))
 
 
+def probability_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Range, mean and quartiles of each respondent's backtest probabilities, as a first check on the classifier."""
+    return profiles.column_summary(classifier_backtest(spark, data_dir, options), "p_hat", "p")
+
+
 def class_separation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How far apart the backtest's probabilities lie on peak days and on other days."""
     return thresholds.class_separation(classifier_backtest(spark, data_dir, options))

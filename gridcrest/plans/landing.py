@@ -14,7 +14,8 @@ _ARCHIVES = {"load": "load_files", "weather": "weather_files"}
 
 
 def _both_feeds(read: Callable[[str], DataFrame], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return stack(*(operator(read(name)).selectExpr(f"{literal(feed)} AS feed", "*") for feed, name in _ARCHIVES.items()))
+    results = {feed: operator(read(archive)) for feed, archive in _ARCHIVES.items()}
+    return stack(*(rows.selectExpr(f"{literal(feed)} AS feed", "*") for feed, rows in results.items()))
 
 
 def read_run_manifests(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -9,7 +9,7 @@ from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
 
 def demand_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Size, gaps, range, mean and exact quartiles of each respondent's hourly demand."""
-    return profiles.demand_summary(Dataset(spark, data_dir, options).load_hours())
+    return profiles.column_summary(Dataset(spark, data_dir, options).load_hours(), "demand_mw", "mw")
 
 
 def hourly_profile(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -6,7 +6,8 @@ WITH records AS (
     SELECT
         respondent, swept_cost::INT AS swept_cost, curtailable_mw,
         curtailable_mw * (329.17 * 365 * hit_rate * coalesce(capture_share, 0.85) - typical_alarms * swept_cost) AS net
-    FROM curtail_sites JOIN records USING (respondent), range(0, 10001, 1000) AS costs (swept_cost)
+    FROM (SELECT *, unnest(range(0, 10001, 1000)) AS swept_cost FROM curtail_sites)
+    JOIN records USING (respondent)
     WHERE curtailable_mw > 0
 )
 SELECT

@@ -9,7 +9,8 @@ SELECT
 FROM (
     SELECT
         station, area, source_id, date_text, temperature_text,
-        CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND date_text >= '0001'
+        CASE WHEN date_text >= '0001'
+            AND regexp_full_match(date_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
             THEN try_strptime(date_text, '%Y-%m-%dT%H:%M:%S') END AS ts_utc,
         coalesce(trim(temperature_text, ' '), '') NOT IN ('', '-9999', '-9999.0') AS measured,
         CASE WHEN measured AND regexp_full_match(temperature_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

@@ -7,7 +7,8 @@ WITH known AS (
     SELECT
         respondent, date_local,
         max(number) FILTER (series_type = 'D') AS early_peak_mw,
-        rank() OVER (PARTITION BY respondent, year(date_local) ORDER BY early_peak_mw DESC NULLS LAST)::INT AS early_rank
+        rank() OVER (PARTITION BY respondent, year(date_local) ORDER BY early_peak_mw DESC NULLS LAST)::INT
+            AS early_rank
     FROM known
     WHERE reason IS NULL
     GROUP BY respondent, date_local

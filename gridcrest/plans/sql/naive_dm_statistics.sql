@@ -14,7 +14,7 @@ WITH gaps AS (
 ), products AS (
     SELECT later.*, k, (later.gap - later.mean_gap) * (earlier.gap - earlier.mean_gap) / later.n / later.n AS share
     FROM gaps AS later
-    JOIN (SELECT * REPLACE (place + k AS place) FROM gaps, range(24) AS lags (k)) AS earlier
+    JOIN (SELECT * REPLACE (place + k AS place) FROM (SELECT *, unnest(range(24)) AS k FROM gaps)) AS earlier
         USING (respondent, slice_name, loss_power, place)
 ), variances AS (
     SELECT

@@ -16,7 +16,8 @@ WITH known AS (
 )
 SELECT
     respondent, date_local,
-    CASE WHEN old_readings IS NULL THEN 'insert' WHEN summer_year IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+    CASE WHEN old_readings IS NULL THEN 'insert' WHEN summer_year IS NULL THEN 'delete' ELSE 'update' END
+        AS change_type,
     old_peak_mw, daily_peak_mw, hour_of_peak, df_peak_mw
 FROM earlier
 FULL JOIN daily_mart USING (respondent, date_local)

@@ -15,7 +15,9 @@ FROM (
         (SELECT count(*) FROM stage_load_quarantine WHERE respondent = code) AS quarantined_rows,
         (
             SELECT count(*)
-            FROM (SELECT respondent FROM stage_load_readings GROUP BY respondent, series_type, ts_utc HAVING count(*) > 1)
+            FROM (
+                SELECT respondent FROM stage_load_readings GROUP BY respondent, series_type, ts_utc HAVING count(*) > 1
+            )
             WHERE respondent = code
         ) AS duplicate_keys,
         (SELECT count(*) FROM stage_load_hourly WHERE respondent = code AND series_count NOT BETWEEN 1 AND 4)

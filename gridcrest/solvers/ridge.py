@@ -1,6 +1,6 @@
 """Ridge logistic regression along a cross-validated path of penalties (Friedman, Hastie and Tibshirani 2010).
 
-The objective is mean log-loss plus ``penalty / 2`` times the squared weights of the standardised features. Standardising
+The objective is mean log-loss plus ``penalty / 2`` times the squared weights of standardised features. Standardising
 a subset anew only rescales its penalty by each feature's variance there, so every cross-validation fit can share one
 design matrix, and all of them take their Newton steps together as matrix products.
 """

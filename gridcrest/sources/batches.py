@@ -38,7 +38,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         columns = StructType.fromDDL(self.schema).names
-        rows.selectExpr(*columns).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(batch_no))
+        writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").parquet(self._folder(batch_no))
 
     def append_once(self, rows: DataFrame, batch_no: int) -> None:
         """Write a batch unless it is already there, as it is when a stream repeats its last batch after a stop."""

@@ -26,6 +26,7 @@ SUBFOLDER = "split_part(file_path, '/', 3)"
 FILE_NAME = "split_part(file_path, '/', -1)"
 
 _ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_file boolean"
+_LISTING_BATCH_ROWS = 10_000
 _TEXT_BATCH_BYTES = 16 * 1024**2
 _STREAM_BATCH_BYTES = 64 * 1024**3
 
@@ -43,6 +44,9 @@ def _descend(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for batch in batches:
             found = []
             for entry in batch.to_pylist():
+                if len(found) > _LISTING_BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+                    found = []
                 if entry["is_file"]:
                     found.append(entry)
                     continue

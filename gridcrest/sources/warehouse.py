@@ -180,7 +180,10 @@ class LiveTables:
             utc_month,
         )
         self.composite = keyed(
-            "weather_composite", "area string, ts_utc timestamp_ntz", "temp_composite_c double, n_stations bigint", utc_month
+            "weather_composite",
+            "area string, ts_utc timestamp_ntz",
+            "temp_composite_c double, n_stations bigint",
+            utc_month,
         )
         self.landed_files = keyed(
             "landed_files",

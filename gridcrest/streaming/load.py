@@ -47,7 +47,11 @@ def keep_alarms(
 
 
 def _start(
-    landed: DataFrame, runs: DataFrame, merge: Callable[[DataFrame, DataFrame], object], checkpoint: str, every: str | None
+    landed: DataFrame,
+    runs: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], object],
+    checkpoint: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Hand each batch's versions, and the days that they touch, to a merge."""
 
@@ -79,7 +83,9 @@ def _merge_daily_peaks(live: LiveTables, arrivals: DataFrame, touched: DataFrame
 def _merge_alarms(live: LiveTables, floors: DataFrame, as_of: date, arrivals: DataFrame, touched: DataFrame) -> None:
     """Judge the whole of every touched unfinished summer again, since a revised peak moves all later cutoffs."""
     _merge_daily_peaks(live, arrivals, touched)
-    summers = touched.where(calendar.in_summer("date_local")).selectExpr("respondent", "year(date_local) AS summer_year")
+    summers = touched.where(calendar.in_summer("date_local")).selectExpr(
+        "respondent", "year(date_local) AS summer_year"
+    )
     unfinished = summers.where(f"summer_year > {calendar.last_complete_summer(as_of)}").distinct()
     dates = f"sequence({calendar.summer_start('summer_year')}, {calendar.summer_end('summer_year')})"
     with measured(unfinished.selectExpr("respondent", f"explode({dates}) AS date_local")) as scope:

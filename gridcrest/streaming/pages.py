@@ -47,12 +47,17 @@ def keep_readiness(
     spark: SparkSession, landing_dir: str, checkpoint: str, live: LiveTables, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live.page_rows`` and ``live.readiness`` current. Files must appear whole, and are read once each."""
-    folders = f"{landing.OWNER} AS respondent", f"{landing.RUN_FOLDER} AS run_folder", f"{landing.SUBFOLDER} AS series_folder"
+    folders = (
+        f"{landing.OWNER} AS respondent",
+        f"{landing.RUN_FOLDER} AS run_folder",
+        f"{landing.SUBFOLDER} AS series_folder",
+    )
 
     def process(batch: DataFrame, batch_no: int) -> None:
         # Spark's file source delivers no row for an empty file, but an empty page is a broken one.
         empty = landing.list_files(spark, landing_dir).where(f"size_bytes = 0 AND {pages.IS_PAGE}")
-        facts = stack(store_pages(live, materialize(batch), batch_no), empty.selectExpr("file_path", "true AS is_broken"))
+        broken = empty.selectExpr("file_path", "true AS is_broken")
+        facts = stack(store_pages(live, materialize(batch), batch_no), broken)
         with measured(facts.selectExpr("*", *folders).hint("rebalance")) as arrived:
             live.landed_files.upsert(arrived)
             touched = arrived.select(*_RUN)

@@ -40,4 +40,5 @@ def replay(
     folder = scratch_path(spark, "replay")
     for delivery in in_arrival_order(table, arrived_at, batches):
         delivery.write.mode("append").parquet(f"{folder}/arrivals")
-        job(spark.readStream.schema(table.schema).parquet(f"{folder}/arrivals"), f"{folder}/checkpoint").awaitTermination()
+        arrivals = spark.readStream.schema(table.schema).parquet(f"{folder}/arrivals")
+        job(arrivals, f"{folder}/checkpoint").awaitTermination()

@@ -28,4 +28,6 @@ def keep_composite(
     observations: DataFrame, checkpoint: str, live: LiveTables, stations: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live.composite`` equal to a rebuild from all the readings seen so far."""
-    return start(observations, lambda batch, number: merge_observations(live, batch, stations, number), checkpoint, every)
+    return start(
+        observations, lambda batch, number: merge_observations(live, batch, stations, number), checkpoint, every
+    )

@@ -158,7 +158,9 @@ def check_pages(files):
                 continue
             data = page_data(files[path])
             total = (field(json_object(files[path]), "response", dict) or {}).get("total")
-            good = data is not None and (type(total) is int or (isinstance(total, str) and re.fullmatch("[0-9]+", total)))
+            good = data is not None and (
+                type(total) is int or (isinstance(total, str) and re.fullmatch("[0-9]+", total))
+            )
             if not PAGE.fullmatch(name):
                 yield path, *run, "bad_name"
             elif not good:

@@ -136,7 +136,8 @@ def student_two_sided(t, df):
 def diebold_mariano(hours, challenger):
     """The four tests on one respondent's hours, as (slice, power, n, horizon, statistic, p-value)."""
     hours = sorted((hour for hour in hours if hour["forecast_mw"] is not None), key=lambda hour: hour["ts_utc"])
-    for name, months, power in [("year", range(13), 2), ("jul_aug", (7, 8), 2), ("jul_aug", (7, 8), 1), ("apr_may", (4, 5), 2)]:
+    tests = [("year", range(13), 2), ("jul_aug", (7, 8), 2), ("jul_aug", (7, 8), 1), ("apr_may", (4, 5), 2)]
+    for name, months, power in tests:
         rows = [hour for hour in hours if hour["ts_local"].month in months]
         n = len(rows)
         if n <= 24:

@@ -45,7 +45,9 @@ def station(code, weight, area="A1"):
 
 
 def observation(code, time, temperature, received_at=LOADED_AT):
-    return {"source_id": f"ID{code}", "date_text": time, "temperature_text": temperature, "received_at_utc": received_at}
+    return {
+        "source_id": f"ID{code}", "date_text": time, "temperature_text": temperature, "received_at_utc": received_at
+    }
 
 
 def input_frame(spark, name, rows):
@@ -189,7 +191,8 @@ def damaged_weather_landing() -> dict[str, str]:
             "A1/w2/run_manifest.json": run_manifest("w2", downloaded_years=[2023, 2024, 2023]),
             "A1/w2/2023/OBS_IDS1_2023.psv": "\ufeff" + station_file("S1", noon, REQUIRED_COLUMNS[::-1], "\r\n"),
             "A1/w2/2023/OBS_IDS2_2023.psv": (
-                '\n\nDATE|STATION|temperature\n2023-07-01T12:10:00|IDS2| 20 |"surplus\n\n2024-01-01T00:00:00| IDS2\n \n||\n'
+                '\n\nDATE|STATION|temperature\n2023-07-01T12:10:00|IDS2| 20 |"surplus\n'
+                "\n2024-01-01T00:00:00| IDS2\n \n||\n"
             ),
             "A1/w2/2024/OBS_IDS1_2024.psv": "",
             "A1/w2/2024/OBS_IDS2_2024.psv.tmp": station_file("S2", noon),
@@ -225,7 +228,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list]:
             run_id, loaded_at = f"{name}-{respondent}", at("2025-11-01") + timedelta(days=25 * order)
             runs.append(run_row(run_id, completed, status, respondent, loaded_at))
             for code in series.split():
-                periods = [f"{hour:%Y-%m-%dT%H}" for hour in hours] + ["2023-02-30T01", "2023-07-13T24", "2023-7-13T5", ""]
+                periods = [f"{hour:%Y-%m-%dT%H}" for hour in hours]
+                periods += ["2023-02-30T01", "2023-07-13T24", "2023-7-13T5", ""]
                 for period in draw.sample(periods, int(share * len(periods))):
                     value = draw.choice(junk) if draw.random() < 0.1 else str(500 * draw.randint(100, 130))
                     landed.append(raw_row(run_id, period, value, code, respondent, loaded_at))
@@ -238,11 +242,19 @@ def awkward_tables(seed: int = 5) -> dict[str, list]:
             time = (hour + timedelta(minutes=draw.choice([-30, -6, 0, 6, 29]))).isoformat()
             temperature = draw.choice([None, " ", "-9999", "-9999.00", "hot", "51", *map(str, range(5, 35))])
             received_at = LOADED_AT + timedelta(days=draw.randrange(9))
-            observations.append(observation(code, draw.choice([time] * 30 + [None, time[:-3]]), temperature, received_at))
+            observations.append(
+                observation(code, draw.choice([time] * 30 + [None, time[:-3]]), temperature, received_at)
+            )
     observations += draw.sample(observations, 50) + [{"received_at_utc": LOADED_AT}] * 2
 
     bulk = [
-        (draw.choice(["NA", "NA", "", None]), draw.choice([*hours, None]), draw.choice([None, 0.0, 7e4, 8e4]), "h1.csv", issue)
+        (
+            draw.choice(["NA", "NA", "", None]),
+            draw.choice([*hours, None]),
+            draw.choice([None, 0.0, 7e4, 8e4]),
+            "h1.csv",
+            issue,
+        )
         for issue in draw.choices([at("2024-01-21"), at("2024-07-21")], k=3000)
     ]
     return {

@@ -20,7 +20,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with a half-hour offset and its own clock changes, which no result may depend on."""
-    session = local_session(4, {"spark.sql.session.timeZone": "Australia/Adelaide"})
+    session = local_session(8, {"spark.sql.session.timeZone": "Australia/Adelaide"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

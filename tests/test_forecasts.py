@@ -40,7 +40,8 @@ def covariates(hour):
 def planted_hours(respondent, year, interaction=0.0, every=2):
     draw, hours = np.random.default_rng(year), []
     for i in range(0, 8760, every):
-        hour = hour_row(respondent, datetime(year, 1, 1) + timedelta(hours=i + i // 24 % every), temp_composite_c=draw.uniform(-5, 35))
+        moment = datetime(year, 1, 1) + timedelta(hours=i + i // 24 % every)
+        hour = hour_row(respondent, moment, temp_composite_c=draw.uniform(-5, 35))
         joint = interaction * (hour["temp_composite_c"] - 15) * math.sin(2 * math.pi * hour["hr_local"] / 24)
         truth = 80_000 + joint + sum(PLANTED[term](x) for term, x in covariates(hour).items())
         hours.append(hour | {"forecast_mw": truth, "demand_mw": truth + draw.normal(0, 500)})
@@ -81,7 +82,8 @@ def test_a_held_out_year_is_predicted_down_to_the_noise(spark, models):
 def test_only_real_terms_are_significant_and_bands_cover_the_truth(models):
     tests = {(row["respondent"], row["term"]): row for row in records(additive.term_tests(models))}
     assert all(tests["plain", term]["p_value"] < 1e-12 for term in ("temperature", "hour", "day_of_year"))
-    assert tests["joint", "temperature_by_hour"]["p_value"] < 1e-12 < 0.01 < tests["plain", "temperature_by_hour"]["p_value"]
+    assert tests["joint", "temperature_by_hour"]["p_value"] < 1e-12
+    assert tests["plain", "temperature_by_hour"]["p_value"] > 0.01
     band = tests["plain", "day_of_year"]["band"]
     assert mean(point["lower_mw"] < PLANTED["day_of_year"](point["x"]) < point["upper_mw"] for point in band) > 0.85
     assert 20 < tests["plain", "day_of_year"]["mean_band_width_mw"] < 200
@@ -103,7 +105,8 @@ def test_degenerate_histories_still_give_finite_models(spark, models):
 def test_a_gap_costs_only_the_prediction_a_week_later(spark):
     start = datetime(2023, 3, 1)
     hours = [hour_row("R1", start + timedelta(hours=i), demand_mw=float(i)) for i in range(520) if i != 180]
-    predicted = dict(tuples(accuracy.with_naive_forecast(frame(spark, HOURLY_SCHEMA, hours).drop("pred_naive")), "demand_mw", "pred_naive"))
+    forecast = accuracy.with_naive_forecast(frame(spark, HOURLY_SCHEMA, hours).drop("pred_naive"))
+    predicted = dict(tuples(forecast, "demand_mw", "pred_naive"))
     assert predicted == {i: None if i < 168 or i == 348 else i - 168 for i in range(520) if i != 180}
 
 
@@ -111,7 +114,9 @@ def test_a_planted_offset_is_found(spark):
     start, demand = datetime(2023, 7, 1), [80_000 + 9_000 * math.sin(i / 4) for i in range(50)]
     readings = [("R1", "D", start + timedelta(hours=i), mw) for i, mw in enumerate(demand)]
     readings += [("R1", "DF", start + timedelta(hours=i - 1), mw) for i, mw in enumerate(demand)]
-    scan = accuracy.alignment_scan(frame(spark, "respondent string, series_type string, ts_utc timestamp_ntz, value_mw double", readings))
+    scan = accuracy.alignment_scan(
+        frame(spark, "respondent string, series_type string, ts_utc timestamp_ntz, value_mw double", readings)
+    )
     assert tuples(scan.where("is_best")) == [("R1", 1, 50, 0, True)]
 
 
@@ -137,7 +142,13 @@ def test_accuracy_tests_fall_back_and_give_up_where_the_variance_is_not_positive
         "too short": range(24),
     }
     hours = [
-        hour_row(name, datetime(2023, 7, 1) + timedelta(hours=3 * i), demand_mw=5e4, forecast_mw=50_100.0, pred_naive=5e4 + miss)
+        hour_row(
+            name,
+            datetime(2023, 7, 1) + timedelta(hours=3 * i),
+            demand_mw=5e4,
+            forecast_mw=50_100.0,
+            pred_naive=5e4 + miss,
+        )
         for name, series in misses.items()
         for i, miss in enumerate(series)
     ]
@@ -201,11 +212,15 @@ def test_sample_fits_are_at_least_as_good_as_a_linear_model(query, sample_hours)
 
 
 def test_sample_curves_are_centred_cyclic_and_inside_their_bands(query, sample_hours):
-    curves = {key: dict(tuples(rows, "x", "effect_mw")) for key, rows in by_key(query("additive_partial_effects"), "respondent", "term").items()}
+    curves = {
+        key: dict(tuples(rows, "x", "effect_mw"))
+        for key, rows in by_key(query("additive_partial_effects"), "respondent", "term").items()
+    }
     for name, hours in sample_hours.items():
         training = [covariates(hour) for hour in hours if hour["year"] <= 2022]
         temperatures = [round(point["temperature"], 9) for point in training]
-        assert list(curves[name, "temperature"]) == list(range(math.ceil(min(temperatures)), math.floor(max(temperatures)) + 1))
+        degrees = range(math.ceil(min(temperatures)), math.floor(max(temperatures)) + 1)
+        assert list(curves[name, "temperature"]) == list(degrees)
         assert curves[name, "weekday"][1] == 0
         for term, first, last in [("hour", 0, 24), ("day_of_year", 1, 366)]:
             assert curves[name, term][first] == pytest.approx(curves[name, term][last], abs=1e-6)
@@ -222,7 +237,9 @@ def test_sample_holdout_is_scored_by_the_stored_models(spark, sample_dir, sample
     data = Dataset(spark, sample_dir, options)
     scored = additive.predict(data.hourly(), data.warehouse.read(DEMAND_MODELS))
     predicted = {(name, moment): mw for name, moment, mw in tuples(scored, "respondent", "ts_utc", "pred_gam")}
-    hours = [hour | {"pred_gam": predicted[name, hour["ts_utc"]]} for name, rows in sample_hours.items() for hour in rows]
+    hours = [
+        hour | {"pred_gam": predicted[name, hour["ts_utc"]]} for name, rows in sample_hours.items() for hour in rows
+    ]
 
     holdout = [hour for hour in hours if hour["year"] >= 2024 and hour["forecast_mw"] and hour["pred_naive"]]
     expected = [
@@ -233,5 +250,7 @@ def test_sample_holdout_is_scored_by_the_stored_models(spark, sample_dir, sample
     assert error(holdout, "pred_gam") < error(holdout, "pred_naive")
 
     training = by_key((hour for hour in hours if hour["year"] <= 2022), "respondent")
-    residuals = [(name, sum((hour["demand_mw"] - hour["pred_gam"]) ** 2 for hour in rows)) for name, rows in training.items()]
+    residuals = [
+        (name, sum((hour["demand_mw"] - hour["pred_gam"]) ** 2 for hour in rows)) for name, rows in training.items()
+    ]
     assert_close(tuples(query("additive_fit_summary"), "respondent", "residual_ss"), residuals, 1e-7)

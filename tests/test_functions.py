@@ -26,7 +26,8 @@ def test_literals_mean_what_they_were_made_from(spark):
 
 def test_numbers(spark):
     accepted = {"5": 5, " -5.50 ": -5.5, "+.5": 0.5, "5.": 5, "86.066E3": 86066, "1e-2": 0.01, "007": 7}
-    refused = [None, "", " ", ".", "NaN", "inf", "1e999", "1d", "0x10", "1_000", "84,210", "7 1", "9.1e", "５", "5\n", "\t5"]
+    refused = [None, "", " ", ".", "NaN", "inf", "1e999", "1d", "0x10", "1_000"]
+    refused += ["84,210", "7 1", "9.1e", "５", "5\n", "\t5"]
     assert evaluate(spark, parsing.parse_number("x"), "string", accepted) == list(accepted.values())
     assert evaluate(spark, parsing.parse_number("x"), "string", refused) == [None] * len(refused)
 
@@ -50,7 +51,9 @@ def test_zoned_times_become_utc_and_others_null(spark):
 
 def test_local_time_follows_the_zone_through_a_year(spark):
     hours = [datetime(2023, 1, 1) + timedelta(hours=i) for i in range(8760)]
-    expected = [hour.replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York")).replace(tzinfo=None) for hour in hours]
+    expected = [
+        hour.replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York")).replace(tzinfo=None) for hour in hours
+    ]
     assert evaluate(spark, calendar.local_time("x"), "timestamp_ntz", hours) == expected
 
 
@@ -76,7 +79,9 @@ def test_medians_and_bins(spark):
 
 def basis(spark, spline, positions):
     cells = ", ".join(f"struct({index} AS i, {value} AS b)" for index, value in spline.entries())
-    rows = with_bases(frame(spark, "x double", [(x,) for x in positions]), [spline]).selectExpr(f"array({cells}) AS cells")
+    rows = with_bases(frame(spark, "x double", [(x,) for x in positions]), [spline]).selectExpr(
+        f"array({cells}) AS cells"
+    )
     matrix = np.zeros((len(positions), spline.size))
     for place, row in enumerate(records(rows)):
         for cell in row["cells"]:

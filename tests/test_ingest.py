@@ -29,7 +29,9 @@ def after_newest_runs(table, load_files, tmp_path_factory):
     folders = plain.newest_runs(load_files).items()
     outcomes, landed, runs = plain.load(load_files, folders, table("load_landed"), table("load_runs"))
     files, stations = {row["file_path"]: row["file_text"] for row in table("weather_files")}, table("weather_stations")
-    loaded = {(run["area"], run["run_id"]) for run in plain.weather_loads(files, stations) if run["outcome"] == "loaded"}
+    loaded = {
+        (run["area"], run["run_id"]) for run in plain.weather_loads(files, stations) if run["outcome"] == "loaded"
+    }
     own = {(station["area"], station["source_id"]) for station in stations}
     observations = [
         {"source_id": source, "date_text": time, "temperature_text": temperature}
@@ -66,7 +68,9 @@ def test_sample_ingest_report(query, after_newest_runs):
 
 
 def test_sample_backfill_report(query, table, load_files, tmp_path):
-    outcomes, landed, runs = plain.load(load_files, plain.run_folders(load_files), table("load_landed"), table("load_runs"))
+    outcomes, landed, runs = plain.load(
+        load_files, plain.run_folders(load_files), table("load_landed"), table("load_runs")
+    )
     before, after = distinct_rows(table("load_landed")), distinct_rows(landed)
     data_dir = write_tables(tmp_path, load_landed=landed, load_runs=runs)
     current = Counter(row["run_id"] for row in run_sql(data_dir, "stream_current_readings"))
@@ -76,7 +80,9 @@ def test_sample_backfill_report(query, table, load_files, tmp_path):
 
 def test_sample_build_report(query, after_newest_runs):
     hourly, daily, labels = (
-        by_key(run_sql(after_newest_runs[2], name), "respondent") for name in ("hourly_mart", "daily_mart", "summer_labels")
+        by_key(run_sql(after_newest_runs[2], name), "respondent") for name in (
+            "hourly_mart", "daily_mart", "summer_labels"
+        )
     )
 
     def present(rows, column):
@@ -220,7 +226,12 @@ def test_patching_survives_a_stop_and_a_repeat(spark, tmp_path):
     landed = [raw_row("r1", NOON, "50000"), raw_row("r1", ONE, "900000"), raw_row("r1", TWO, None)]
     history = write_tables(tmp_path / "history", load_landed=landed, load_runs=[run_row("r1")])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), history)
-    issues = [(NOON, 60000.0, "2024-01-01"), (ONE, 61000.0, "2024-01-01"), (TWO, 62000.0, "2024-01-01"), (TWO, 0.0, "2024-07-01")]
+    issues = [
+        (NOON, 60000.0, "2024-01-01"),
+        (ONE, 61000.0, "2024-01-01"),
+        (TWO, 62000.0, "2024-01-01"),
+        (TWO, 0.0, "2024-07-01"),
+    ]
     bulk = input_frame(spark, "bulk_demand", [("R1", at(hour), mw, "h2.csv", at(day)) for hour, mw, day in issues])
     staging.stage_load(warehouse)
 

@@ -30,7 +30,10 @@ def landed(request, spark, query, table, tmp_path_factory):
         weather_stations=builders.STATIONS,
     )
     return SimpleNamespace(
-        load=load, weather=weather, stations=builders.STATIONS, query=lambda name: records(QUERIES[name](spark, data_dir))
+        load=load,
+        weather=weather,
+        stations=builders.STATIONS,
+        query=lambda name: records(QUERIES[name](spark, data_dir)),
     )
 
 
@@ -103,7 +106,9 @@ def test_streamed_readiness(landed):
 
 
 def test_an_archive_survives_unpacking_and_reading(spark, tmp_path):
-    files = {"a/b/c/d/e.txt": "\ufeffø\r\n", "a/_b/.hidden": "x", "a b/k=v/50%.gz": "plain", "a/b/empty": "", "top": "t"}
+    files = {
+        "a/b/c/d/e.txt": "\ufeffø\r\n", "a/_b/.hidden": "x", "a b/k=v/50%.gz": "plain", "a/b/empty": "", "top": "t"
+    }
     root = landing.restore_files(builders.files_frame(spark, files), str(tmp_path / "with space"))
     assert dict(tuples(LandingFolder.open(spark, root).read())) == files
     assert tuples(landing.list_files(spark, root, "a/b")) == [("a/b/c/d/e.txt", 7), ("a/b/empty", 0)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gridcrest.operators import profiles
-from tests.support import by_key, records, tuples
+from tests.support import by_key, tuples
 
 
 def test_a_sample_is_exact_in_size_uniform_and_repeatable(spark):
@@ -37,7 +37,8 @@ def test_sample_hours_are_real_hours(query, sql):
 
 def test_sample_quantiles_are_within_their_rank_error(query, sql):
     hours = [hour | {"year": hour["date_local"].year} for hour in sql("hourly_mart") if hour["demand_mw"] is not None]
-    years, estimates = by_key(hours, "respondent", "year"), by_key(query("approx_demand_quantiles"), "respondent", "year_local")
+    years = by_key(hours, "respondent", "year")
+    estimates = by_key(query("approx_demand_quantiles"), "respondent", "year_local")
     assert set(estimates) == set(years)
     for key, rows in estimates.items():
         demand = np.sort([hour["demand_mw"] for hour in years[key]])
@@ -59,7 +60,9 @@ def test_sample_distinct_counts_are_close(query, table):
 
 
 def test_estimates_beyond_the_exact_range_ignore_repeats_and_layout(spark):
-    landed = spark.range(70_000).selectExpr("'R1' AS respondent", "'D' AS series_type", "string(id) AS period_text", "'' AS run_id")
+    landed = spark.range(70_000).selectExpr(
+        "'R1' AS respondent", "'D' AS series_type", "string(id) AS period_text", "'' AS run_id"
+    )
     [once], [twice] = (
         tuples(profiles.approx_landed_profile(rows), "approx_periods", "approx_runs")
         for rows in (landed.coalesce(1), landed.union(landed).repartition(5))
