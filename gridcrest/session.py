@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcrest.sources.filesystem import temporary_folder
+from gridcrest.sources.filesystem import qualified_path, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,8 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without one gets a temporary folder that lasts as long as the process. A cluster must name its own.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None or (named and not in_use.startswith(qualified_path(spark, named).rstrip("/") + "/")):
+        context.setCheckpointDir(named or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from gridcrest.plans.catalog import QUERIES
 from gridcrest.session import local_session
-from tests.support import records, run_sql
+from tests.support import query_results, run_sql
 
 Rows = Callable[[str], list[dict]]
 
@@ -31,9 +31,9 @@ def sample_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def query(spark, sample_dir) -> Rows:
+def query(request, spark, sample_dir) -> Rows:
     """The rows of a named query on the sample tables, computed once."""
-    return cache(lambda name: records(QUERIES[name](spark, sample_dir)))
+    return query_results(request, spark, sample_dir, QUERIES)
 
 
 @pytest.fixture(scope="session")

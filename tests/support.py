@@ -1,18 +1,21 @@
 """Helpers shared by the tests: small frames, DuckDB over the sample tables, and order-free comparison."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridcrest.plans.catalog import sql_definition
+from gridcrest.plans.catalog import QUERIES, sql_definition
 from gridcrest.sources.tables import SCHEMAS
 
 
@@ -55,6 +58,22 @@ def by_key(rows: Iterable[dict], *key: str) -> dict:
     return groups
 
 
+def query_results(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, expected: Iterable[str]
+) -> Callable[[str], list[dict]]:
+    """A lookup of named queries' rows, each computed once.
+
+    Small queries spend their time being planned, on one core. So when most of the suite is running, the expected ones
+    are computed at once, side by side. One that fails there is run again, to fail in the test that asks for it.
+    """
+    lookup = cache(lambda name: records(QUERIES[name](spark, data_dir)))
+    if len(request.session.items) > 100:
+        with ThreadPoolExecutor(6) as pool:
+            for name in expected:
+                pool.submit(inheritable_thread_target(spark)(lookup), name)
+    return lookup
+
+
 def run_sql(data_dir: str, name: str) -> list[dict]:
     """The rows of one of the library's SQL definitions."""
     with duckdb.connect() as connection:

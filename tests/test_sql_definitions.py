@@ -4,10 +4,10 @@ import pytest
 
 from gridcrest.plans.catalog import QUERIES, sql_statements
 from tests.builders import awkward_tables, write_tables
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, query_results, run_sql
 
 STATED = [name for name in QUERIES if name in sql_statements()]
-READS_ONLY_FILES = {"newest_complete_runs", "file_fingerprints"}
+OVER_TABLES = [name for name in STATED if name not in ("newest_complete_runs", "file_fingerprints")]
 
 
 @pytest.fixture(scope="module")
@@ -15,11 +15,16 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module")
+def awkward_query(request, spark, awkward_dir):
+    return query_results(request, spark, awkward_dir, OVER_TABLES)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_sample_tables(query, sql, name):
     assert_same_rows(query(name), sql(name))
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in READS_ONLY_FILES])
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(records(QUERIES[name](spark, awkward_dir)), run_sql(awkward_dir, name))
+@pytest.mark.parametrize("name", OVER_TABLES)
+def test_awkward_tables(awkward_query, awkward_dir, name):
+    assert_same_rows(awkward_query(name), run_sql(awkward_dir, name))
