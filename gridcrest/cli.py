@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gridcrest.jobs import build, ingest_load, ingest_weather, publish, staging
 from gridcrest.plans.catalog import QUERIES
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
-from gridcrest.session import build_session
+from gridcrest.session import build_session, local_session
 from gridcrest.sources.warehouse import LOAD_READINGS
 
 
@@ -86,10 +86,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument(
             "--as-of",
             type=date.fromisoformat,
-            default=DEFAULTS.as_of,
-            help="summers that ended before this date are complete (default: %(default)s)",
+            default=date.today(),
+            help="summers that ended before this date are complete (default: today)",
         )
         added.add_argument("--seed", type=int, default=DEFAULTS.seed, help="for resampling (default: %(default)s)")
+        added.add_argument("--cores", type=int, help="run on this machine, sized for so many cores")
         added.add_argument("--save", metavar="FOLDER", help="write the whole report to this new Parquet folder")
         for flag in flags:
             added.add_argument(flag, help=optional[flag])
@@ -108,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = build_session()
+    spark = local_session(args.cores) if args.cores else build_session()
     options = Options(as_of=args.as_of, seed=args.seed, output_dir=args.warehouse)
     report = args.job(Dataset(spark, args.data, options), args)
     if args.save:

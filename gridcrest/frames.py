@@ -10,8 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridcrest.functions.literals import Value, literals
+from gridcrest.session import task_count
 
-SALT_BUCKETS = 32
+# A key is hot if it may hold more than this share of all rows.
+HOT_SHARE = 0.001
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -54,19 +56,29 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would pack such work into very few tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
-    """Join facts to a lookup with few rows per key, splitting each key's facts by a hash of ``salt_by``.
+def _fits_broadcast(frame: DataFrame) -> bool:
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
-    This is for joins followed by an aggregation on the same key, where adaptive execution leaves a hot key whole.
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join facts, of which one value of the first key may hold any share, to a lookup with few rows per key.
+
+    A lookup under the session's broadcast limit is left for Spark to broadcast, and the facts do not move. Beyond it,
+    one pass finds the hot values, of which there can be at most ``1 / HOT_SHARE``. Their facts are salted by the
+    partition they came from, which also splits identical copies, and only their lookup rows are repeated. Adaptive
+    execution alone would not do: it measures skew in compressed bytes, and copies compress to almost nothing.
     """
-    salted = facts.selectExpr("*", f"pmod(hash({salt_by}), {SALT_BUCKETS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    if _fits_broadcast(lookup):
+        return facts.join(lookup, list(keys))
+    [hot_values] = facts.freqItems([keys[0]], HOT_SHARE).first()
+    salts = f"IF({keys[0]} IN ({literals(hot_values or [None])}), {task_count(facts.sparkSession)}, 1)"
+    salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def apply_per_group(

@@ -33,6 +33,8 @@ SMOOTH_TERMS = {
 }
 _SPLINES = [margin for margins in SMOOTH_TERMS.values() for margin in margins]
 _SIZES = {term: prod(margin.size for margin in margins) for term, margins in SMOOTH_TERMS.items()}
+# The columns of the design matrix, and one more for the response.
+_WIDTH = _WEEKDAYS + sum(_SIZES.values()) + 1
 
 _TERM_TYPE = "struct<coefficients: array<double>, covariance: array<double>, edf: double, test_df: int, f_stat: double>"
 MODEL_SCHEMA = f"""
@@ -59,7 +61,7 @@ def _cross_products(year: pa.Table) -> list[dict]:
     def matrix(column: str) -> np.ndarray:
         return year[column].combine_chunks().flatten().to_numpy().reshape(year.num_rows, -1)
 
-    design = np.zeros((year.num_rows, _WEEKDAYS + sum(_SIZES.values()) + 1))
+    design = np.zeros((year.num_rows, _WIDTH))
     np.put_along_axis(design, matrix("indices"), matrix("entries"), axis=1)
     design[:, -1] = year["response"].to_numpy()
     return [{"products": (design.T @ design).ravel()}]
@@ -67,9 +69,8 @@ def _cross_products(year: pa.Table) -> list[dict]:
 
 def _solve(years: pa.Table) -> list[dict]:
     """One respondent's model, from its yearly cross products."""
-    width = _WEEKDAYS + sum(_SIZES.values()) + 1
     yearly = years.sort_by("year_local")["products"].combine_chunks().flatten().to_numpy()
-    products = yearly.reshape(-1, width, width).sum(axis=0)
+    products = yearly.reshape(-1, _WIDTH, _WIDTH).sum(axis=0)
     fitted = smoothing.fit(products, _WEEKDAYS, list(SMOOTH_TERMS.values()))
     model = years.drop_columns("products").slice(0, 1).to_pylist()[0]
     model.update(
@@ -98,8 +99,9 @@ def fit(hourly: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
         "min(demand_mw) AS base_mw",
     ).where(f"n_train >= {min_hours}")
 
-    # The narrow hours are shuffled and sorted; the wide design rows are only built after that.
+    # A respondent's ranges travel to its model as part of the key.
     year = [*ranges.columns, "year_local"]
+    # The narrow hours are shuffled and sorted; the wide design rows are only built after that.
     training = spread(hours.join(ranges, "respondent"), "respondent", "year_local")
     training = training.sortWithinPartitions(*year, "ts_utc")
     indices, entries = zip(*_design_entries())

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from gridcrest.frames import aggregate, computed_once, first_per_key
+from gridcrest.frames import aggregate, computed_once, first_per_key, lookup_join
 from gridcrest.functions import calendar
 from gridcrest.functions.literals import literal, literals
 from gridcrest.functions.parsing import parse_hour, parse_number
@@ -37,11 +37,8 @@ def only_series(landed: DataFrame, *series: str) -> DataFrame:
 
 
 def complete_versions(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of complete runs, each with its run's ``completed_at_utc``.
-
-    The catalog grows with the pulls, so Spark chooses the join by its measured size and splits an outsized run.
-    """
-    return landed.join(runs.where("status = 'complete'").select("run_id", "completed_at_utc"), "run_id")
+    """The rows of complete runs, each with its run's ``completed_at_utc``."""
+    return lookup_join(landed, runs.where("status = 'complete'").select("run_id", "completed_at_utc"), ["run_id"])
 
 
 def classify(rows: DataFrame, bands: Bands = PLAUSIBLE_MW) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gridcrest.frames import aggregate, for_each, salted_join, spread
+from gridcrest.frames import aggregate, for_each, lookup_join, spread
 from gridcrest.functions.draws import uniform_index
 from gridcrest.functions.literals import literal, literals
 from gridcrest.functions.measures import bin_floor
@@ -165,7 +165,7 @@ def site_scenarios(sites: DataFrame, records: DataFrame, scenario: str, prices:
     """
     rates = ", ".join(f"{literal(name)}, {literal(rate)}" for name, rate in prices.rates.items())
     lookup = records.select("respondent", scenario, "hit_rate", "med_alarms")
-    rated = salted_join(_with_defaults(sites, prices), lookup, "respondent", "site_id").selectExpr(
+    rated = lookup_join(_with_defaults(sites, prices), lookup, ["respondent"]).selectExpr(
         "*", f"stack({len(prices.rates)}, {rates}) AS (rate_name, rate)"
     )
     return rated.selectExpr("*", f"{_gross('rate', 'hit_rate', 'capture_share')} AS gross_per_mw").selectExpr(
@@ -178,7 +178,7 @@ def site_scenarios(sites: DataFrame, records: DataFrame, scenario: str, prices:
 def event_cost_sweep(sites: DataFrame, scores: DataFrame, prices: Prices = DEFAULT_PRICES) -> DataFrame:
     """What one strategy's summer scores earn a respondent's sites as the cost per event rises, and who still gains."""
     records = track_records(price_summers(scores, prices)).select("respondent", "hit_rate", "med_alarms")
-    paired = salted_join(_with_defaults(sites, prices).where("curtailable_mw > 0"), records, "respondent", "site_id")
+    paired = lookup_join(_with_defaults(sites, prices).where("curtailable_mw > 0"), records, ["respondent"])
     gross = _gross(literal(prices.mid_rate), "hit_rate", "capture_share")
     nets = for_each(paired, "swept_cost", SWEPT_EVENT_COSTS).selectExpr(
         "*", f"curtailable_mw * ({gross} - med_alarms * swept_cost) AS net"

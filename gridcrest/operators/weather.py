@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gridcrest.frames import aggregate, computed_once, first_per_key
+from gridcrest.frames import aggregate, computed_once, first_per_key, lookup_join
 from gridcrest.functions.calendar import nearest_hour
 from gridcrest.functions.literals import literal, literals
 from gridcrest.functions.parsing import parse_number, parse_second
@@ -28,7 +28,7 @@ def attach_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
     Observations that already name an area must come from one of that area's stations.
     """
     keys = ["source_id", "area"] if "area" in observations.columns else ["source_id"]
-    return observations.join(stations.select("source_id", "station", "area", "weight"), keys)
+    return lookup_join(observations, stations.select("source_id", "station", "area", "weight"), keys)
 
 
 def classify(observations: DataFrame, band: tuple[float, float] = PLAUSIBLE_CELSIUS) -> DataFrame:

@@ -85,4 +85,4 @@ def revision_summary(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 def label_restatements(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each finished summer's peak days as known that autumn, against the same after all later revisions."""
-    return revisions.label_restatements(Dataset(spark, data_dir, options).versions(), options.as_of)
+    return revisions.label_restatements(Dataset(spark, data_dir, options).for_summers().versions(), options.as_of)

@@ -36,9 +36,11 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Fixed costs that dominate short tasks: zeroing large pages, checksum files, and per-session class loaders.
         "spark.buffer.pageSize": "4m",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.artifact.isolation.enabled": "false",
+        # One task per core in shuffles, scans and file listings.
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
@@ -47,6 +49,18 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
     return build_session(sizing | (settings or {}))
 
 
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy every core. A cluster may still grow, so there the shuffle setting counts as well."""
+    context = spark.sparkContext
+    if _is_local(context.master):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
@@ -60,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not _is_local(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share.")
     folder = tempfile.TemporaryDirectory(prefix="gridcrest-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

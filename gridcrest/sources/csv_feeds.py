@@ -29,12 +29,11 @@ class Feed:
     schema: str
 
     def write(self, rows: DataFrame, feeds_dir: str) -> None:
-        """Replace the feed with the declared columns of the rows."""
-        columns = [
-            f"upper(string({field.name})) AS {field.name}" if field.dataType == BooleanType() else field.name
-            for field in StructType.fromDDL(self.schema)
-        ]
-        rows.selectExpr(*columns).write.mode("overwrite").options(**_DIALECT).csv(f"{feeds_dir}/{self.name}")
+        """Replace the feed with the declared columns of the rows, sorted within each file."""
+        fields = StructType.fromDDL(self.schema)
+        columns = (f"upper(string({f.name})) AS {f.name}" if f.dataType == BooleanType() else f.name for f in fields)
+        ordered = rows.selectExpr(*columns).sortWithinPartitions(*fields.names)
+        ordered.write.mode("overwrite").options(**_DIALECT).csv(f"{feeds_dir}/{self.name}")
 
     def read(self, spark: SparkSession, feeds_dir: str) -> DataFrame:
         """Read the feed back; a row that does not fit the schema is an error."""

@@ -25,6 +25,13 @@ HEADLINES = "reports/headlines"
 DEMAND_MODELS = "models/demand"
 SHARED_CLASSIFIER = "models/shared_classifier"
 
+# The order of rows within a file, by which readers can skip row groups. Other tables come out of their jobs sorted.
+_FILE_ORDER = {
+    LOAD_HOURLY: ("respondent", "ts_utc"),
+    WEATHER_COMPOSITE: ("area", "ts_utc"),
+    HOURLY_MART: ("respondent", "ts_utc"),
+}
+
 _STAGED = "_STAGED"
 _RAW_ROW_SCHEMA = f"{SCHEMAS['load_landed']}, row_no int, raw_row string"
 _REJECTED_READING_SCHEMA = """
@@ -94,9 +101,9 @@ class LoadStore:
 
 
 class WeatherStore:
-    """Each area's snapshot of station readings, with the quarantine and audit row of every run loaded.
+    """Each area's snapshot of readings and composite, with the quarantine and audit row of every run loaded.
 
-    The audit row is written last and says which batch holds its run. So a load replaces the area's readings and the
+    The audit row is written last and says which batch holds its run. So a load replaces the area's snapshot and the
     run's quarantine in one step, and until that step the previous ones stay readable.
     """
 
@@ -104,6 +111,11 @@ class WeatherStore:
         self.reading_batches = BatchTable(
             spark, f"{root}/weather_readings", "area string, station string, ts_utc timestamp_ntz, temp_c double"
         )
+        self.composite_batches = BatchTable(
+            spark,
+            f"{root}/weather_composite",
+            "area string, ts_utc timestamp_ntz, temp_composite_c double, n_stations bigint",
+        )
         self.quarantine_batches = BatchTable(
             spark,
             f"{root}/weather_quarantine",
@@ -116,9 +128,10 @@ class WeatherStore:
                station_count bigint, first_ts_utc timestamp_ntz, last_ts_utc timestamp_ntz, manifest_json string""",
         )
 
-    def commit(self, readings: DataFrame, quarantine: DataFrame, audit: DataFrame) -> None:
+    def commit(self, readings: DataFrame, composite: DataFrame, quarantine: DataFrame, audit: DataFrame) -> None:
         batch_no = self.audit_batches.next_batch()
         self.reading_batches.write(readings, batch_no)
+        self.composite_batches.write(composite, batch_no)
         self.quarantine_batches.write(quarantine, batch_no)
         self.audit_batches.write(audit, batch_no)
 
@@ -126,6 +139,10 @@ class WeatherStore:
         """The valid readings of each area's last load."""
         return self._latest(self.reading_batches, ["area"])
 
+    def composite(self) -> DataFrame:
+        """The hourly composite of each area's last load."""
+        return self._latest(self.composite_batches, ["area"])
+
     def quarantine(self) -> DataFrame:
         """The rejected readings of each run's last load."""
         return self._latest(self.quarantine_batches, ["area", "run_id"])
@@ -215,7 +232,8 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of the previous one, and return it as stored."""
         path = f"{self.root}/{table}"
-        rows.write.mode("overwrite").parquet(path)
+        ordered = rows.sortWithinPartitions(*_FILE_ORDER[table]) if table in _FILE_ORDER else rows
+        ordered.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def append(self, table: str, rows: DataFrame) -> None:
