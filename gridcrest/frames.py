@@ -51,12 +51,13 @@ def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     """Partition by keys across the whole cluster, ahead of work that is far heavier than its input is large.
 
-    Adaptive execution sizes partitions by their bytes, and would pack such work into very few tasks.
+    Adaptive execution sizes partitions by their bytes, and would pack such work into very few tasks. Several ``waves``
+    of tasks per core even out work that takes long.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(waves * task_count(rows.sparkSession), *keys)
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:

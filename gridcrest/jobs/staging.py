@@ -48,8 +48,7 @@ def write_hourly(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def split_readings(warehouse: Warehouse, current: DataFrame) -> DataFrame:
     """Write the long table and the quarantine from a single resolution of the versions; returns the long table."""
-    needed = set(load.valid_readings(current).columns + load.quarantined_readings(current).columns)
-    with _cached(current.drop(*(set(current.columns) - needed))) as resolved:
+    with _cached(current) as resolved:
         write_quarantine(warehouse, resolved)
         return write_readings(warehouse, resolved)
 
@@ -57,16 +56,18 @@ def split_readings(warehouse: Warehouse, current: DataFrame) -> DataFrame:
 def stage_load(warehouse: Warehouse) -> None:
     """Rebuild the long, quarantine and wide tables from the raw store."""
     raw = warehouse.load.read()
-    current = load.current_readings(load.complete_versions(raw.landed, raw.runs))
+    current = load.current_readings(load.complete_versions(raw.landed.drop("raw_row", "row_no", "batch_no"), raw.runs))
     write_hourly(warehouse, split_readings(warehouse, current))
 
 
 def patch_demand(warehouse: Warehouse, bulk: DataFrame, patched_at: datetime | None = None) -> None:
     """Move the quarantined demand hours that bulk figures can rescue into the long table, with their provenance.
 
-    Raw rows are not touched, so rebuilding staging undoes the patches. Hours already patched are skipped. The wide
-    table and the marts see the patches once they are rebuilt.
+    Raw rows are not touched, so rebuilding staging undoes the patches. Hours already patched are skipped, and staging
+    that a stop left unfinished is rebuilt first. The wide table and the marts see the patches once they are rebuilt.
     """
+    if not (warehouse.has(tables.LOAD_READINGS) and warehouse.has(tables.LOAD_QUARANTINE)):
+        stage_load(warehouse)
     readings = warehouse.read(tables.LOAD_READINGS)
     quarantine = materialize(warehouse.read(tables.LOAD_QUARANTINE))
     patches = materialize(revisions.bulk_patches(quarantine, bulk))

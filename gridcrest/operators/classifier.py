@@ -88,7 +88,8 @@ def fit_folds(folds: DataFrame) -> DataFrame:
 
     If the rows carry an array ``temp_variants``, each fold is fitted afresh for every position in it, as ``variant``.
     """
-    training = spread(_with_variants(folds).where("NOT is_test"), *FOLD).selectExpr(
+    waves = 4 if "temp_variants" in folds.columns else 1
+    training = spread(_with_variants(folds).where("NOT is_test"), *FOLD, waves=waves).selectExpr(
         *FOLD, "date_local", "is_top5", *FEATURES, "temp_variants",
         f"least(count_if(is_top5) {_IN_FOLD}, count_if(NOT is_top5) {_IN_FOLD}) AS rarer_label_days",
     )

@@ -21,7 +21,7 @@ _STEP_SHARES = LAST_PENALTY_SHARE ** np.linspace(0, 1, PATH_STEPS)
 # Newton's error after a step is about that step squared.
 _LAST_NEWTON_STEP = 3e-5
 _MAX_NEWTON_STEPS = 100
-_EXTRAPOLATED_FROM = 7
+_EXTRAPOLATED_FROM = 9
 
 # Coefficients change evenly along log1p(_BEND / share of the first penalty), so a short series in that describes them.
 _BEND = 0.003

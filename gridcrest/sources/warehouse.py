@@ -243,14 +243,12 @@ class Warehouse:
         self.require(table)
         return self.spark.read.parquet(f"{self.root}/{table}")
 
+    def has(self, table: str) -> bool:
+        """Whether the table has been written to its end."""
+        return filesystem.exists(self.spark, f"{self.root}/{table}/{filesystem.SUCCESS_MARKER}")
+
     def require(self, *tables: str) -> None:
-        """Raise unless all the tables have been written to their end."""
-        missing = [
-            table
-            for table in tables
-            if not filesystem.exists(self.spark, f"{self.root}/{table}/{filesystem.SUCCESS_MARKER}")
-        ]
-        if missing:
+        if missing := [table for table in tables if not self.has(table)]:
             raise MissingTableError(f"{self.root} has no finished {' or '.join(missing)}; build that first.")
 
     def publish(self, feed: Feed, rows: DataFrame) -> DataFrame:

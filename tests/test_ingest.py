@@ -237,8 +237,10 @@ def test_patching_survives_a_stop_and_a_repeat(spark, tmp_path):
 
     with stop_before_writing(tables.LOAD_QUARANTINE):
         staging.patch_demand(warehouse, bulk, LOADED_AT)
-    for _ in range(2):
-        staging.patch_demand(warehouse, bulk)
+    for half_written in (False, False, True):
+        if half_written:
+            (tmp_path / "warehouse" / tables.LOAD_QUARANTINE / "_SUCCESS").unlink()
+        staging.patch_demand(warehouse, bulk, LOADED_AT if half_written else None)
         assert tuples(warehouse.read(tables.LOAD_READINGS), "value_mw", *staging.UNPATCHED) == [
             (50000, "api", None, None),
             (61000, "bulk_adjusted", "implausible_magnitude", LOADED_AT),
