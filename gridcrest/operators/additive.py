@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcrest.frames import aggregate, apply_per_group, spread, stack
+from gridcrest.frames import aggregate, apply_per_group, computed_once, spread, stack
 from gridcrest.functions.literals import literal
 from gridcrest.functions.measures import Z_95
 from gridcrest.functions.splines import Spline, tensor_entries, with_bases
@@ -31,6 +31,7 @@ SMOOTH_TERMS = {
     "day_of_year": (Spline("season", "(doy_local - 1) / 365", 30, cyclic=True),),
     "temperature_by_hour": (Spline("coarse_temp", _TEMPERATURE, 5), Spline("coarse_hour", _HOUR, 5, cyclic=True)),
 }
+*_CURVES, _INTERACTION = SMOOTH_TERMS
 _SPLINES = [margin for margins in SMOOTH_TERMS.values() for margin in margins]
 _SIZES = {term: prod(margin.size for margin in margins) for term, margins in SMOOTH_TERMS.items()}
 # The columns of the design matrix, and one more for the response.
@@ -120,11 +121,17 @@ def _effect(term: str) -> str:
 
 
 def predict(hourly: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``pred_gam`` to the hours that have a temperature and a model; the others are dropped."""
-    # A fold rather than a plain sum, which would generate one method too long for the JVM to compile.
-    effects = f"array(weekday_mw[dow_local - 1], {', '.join(map(_effect, SMOOTH_TERMS))})"
-    return with_bases(_with_covariates(hourly).join(models, "respondent"), _SPLINES).selectExpr(
-        *hourly.columns, f"aggregate({effects}, intercept, (total, effect) -> total + effect) AS pred_gam"
+    """Add ``pred_gam`` to the hours that have a temperature and a model; the others are dropped.
+
+    All the terms in one expression would generate a method too long for the JVM to compile. So the curves are summed
+    first, by a fold that ends one generated stage, and the interaction is added in the next.
+    """
+    hours = _with_covariates(hourly).join(models, "respondent")
+    hours = with_bases(hours, [margin for term in _CURVES for margin in SMOOTH_TERMS[term]])
+    hours = computed_once(hours, effects=f"array(weekday_mw[dow_local - 1], {', '.join(map(_effect, _CURVES))})")
+    hours = computed_once(hours, additive_mw="aggregate(effects, intercept, (total, effect) -> total + effect)")
+    return with_bases(hours, SMOOTH_TERMS[_INTERACTION]).selectExpr(
+        *hourly.columns, f"additive_mw + ({_effect(_INTERACTION)}) AS pred_gam"
     )
 
 
@@ -163,7 +170,7 @@ def _on_grid(models: DataFrame, term: str, *columns: str) -> DataFrame:
 
 def partial_effects(models: DataFrame) -> DataFrame:
     """What each model learned about temperature, hour, day of the year and weekday. Each curve averages zero."""
-    curves = [_on_grid(models, term) for term, margins in SMOOTH_TERMS.items() if len(margins) == 1]
+    curves = [_on_grid(models, term) for term in _CURVES]
     weekdays = models.selectExpr("respondent", "posexplode(weekday_mw) AS (day, effect_mw)").selectExpr(
         "respondent", "'weekday' AS term", "day + 1 AS x", "effect_mw"
     )
@@ -175,7 +182,7 @@ def effect_bands(models: DataFrame) -> DataFrame:
 
     def band(term: str) -> DataFrame:
         cells = ", ".join(f"struct({index} AS i, {value} AS b)" for index, value in tensor_entries(SMOOTH_TERMS[term]))
-        at_hour = "hr_local" if len(SMOOTH_TERMS[term]) > 1 else "int(NULL)"
+        at_hour = "hr_local" if term == _INTERACTION else "int(NULL)"
         return _on_grid(
             models, term, f"{at_hour} AS at_hour", f"array({cells}) AS cells", f"{term}.covariance AS covariance"
         ).selectExpr(
