@@ -4,10 +4,13 @@ WITH texts AS (
     SELECT DISTINCT true, item_id, text FROM benchmark
 ), split AS (
     SELECT is_item, id, md5(text) AS version, regexp_extract_all(lower(text), '[\p{L}\p{N}]+') AS words FROM texts
+), words AS (
+    SELECT is_item, id, version, unnest(words) AS word, unnest(range(len(words), 0, -1)) AS remaining FROM split
 ), shingles AS (
-    SELECT is_item, id, version,
-           unnest(list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)])) AS shingle
-    FROM split
+    SELECT DISTINCT is_item, id, version, array_to_string(list(word) OVER five, ' ') AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY is_item, id, version ORDER BY remaining DESC ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY id, version) AS n_shingles FROM shingles WHERE is_item
 )

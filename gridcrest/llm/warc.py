@@ -62,6 +62,7 @@ def _unchunk(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):
         chunks.append(stream.read(min(size, len(body))))
+        stream.readline()
     return b"".join(chunks)
 
 

@@ -19,9 +19,9 @@ from gridcrest.llm.corpus import Workspace, hot_key_join, stored
 
 _HOST = r"coalesce(lower(regexp_extract(url, r'^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)')), '')"
 
-# A node is constant if it repeats the seed's text in two other pages, in a quarter of the host's, and in most that
+# A node is constant if it repeats the seed's text in four other pages, in a quarter of the host's, and in most that
 # have the node at all.
-_IS_CONSTANT = "n.same >= greatest(2, 0.25 * n_voters, 0.8 * n.matched)"
+_IS_CONSTANT = "n.same >= greatest(4, 0.25 * n_voters, 0.8 * n.matched)"
 
 
 def _skeletons(batches: Batches) -> Iterator[dict]:
@@ -58,13 +58,13 @@ def _aligned(batch: pa.RecordBatch) -> Iterator[tuple[layout.Block, dict[int, tu
 
 
 def _vote(batches: Batches) -> Iterator[dict]:
-    """Counts per host and seed node. A page with nothing of its own is a copy of the seed, and is no evidence."""
+    """Counts per host and seed node. A page that agrees wherever it matches is a copy of the seed, and no evidence."""
     for batch in slices(batches, "html", 4 << 20):
         counts = {name: Counter() for name in ("matched", "same", "varying_mass", "constant_mass")}
         for host, (page, matches) in zip(batch["host"].to_pylist(), _aligned(batch)):
             leaves = list(layout.leaves_by_container(page))
             agreeing = {block for block, (_, same) in matches.items() if same}
-            if len(agreeing) == len(leaves):
+            if len(agreeing) == sum(id(leaf) in matches for _, leaf in leaves):
                 continue
             for number, same in matches.values():
                 counts["matched"][host, number] += 1
