@@ -40,7 +40,8 @@ _WIDTH = _WEEKDAYS + sum(_SIZES.values()) + 1
 _TERM_TYPE = "struct<coefficients: array<double>, covariance: array<double>, edf: double, test_df: int, f_stat: double>"
 MODEL_SCHEMA = f"""
     n_train bigint, min_temp_c double, max_temp_c double, total_ss double, residual_ss double, edf double,
-    intercept double, weekday_mw array<double>, {', '.join(f'{term} {_TERM_TYPE}' for term in SMOOTH_TERMS)}"""
+    converged boolean, intercept double, weekday_mw array<double>,
+    {', '.join(f'{term} {_TERM_TYPE}' for term in SMOOTH_TERMS)}"""
 
 
 def _with_covariates(hourly: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ def _solve(years: pa.Table) -> list[dict]:
         total_ss=products[-1, -1] - products[:_WEEKDAYS, -1].sum() ** 2 / model["n_train"],
         residual_ss=fitted.residual_ss,
         edf=fitted.edf,
+        converged=fitted.converged,
         intercept=model["base_mw"] + fitted.intercept,
         weekday_mw=fitted.level_shifts,
     )
@@ -88,7 +90,8 @@ def _solve(years: pa.Table) -> list[dict]:
 def fit(hourly: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
     """One model per respondent that has enough hours with both demand and temperature. ``hourly`` is read twice.
 
-    Demand enters as its excess over the respondent's lowest, which keeps the sums of squares well conditioned.
+    Demand enters as its excess over the respondent's lowest, which keeps the sums of squares well conditioned. A model
+    whose smoothness was still moving after the last allowed update is kept, with ``converged`` false.
     """
     hours = _with_covariates(hourly).where("demand_mw IS NOT NULL").selectExpr("*", "year(date_local) AS year_local")
     ranges = aggregate(

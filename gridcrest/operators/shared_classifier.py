@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from gridcrest.functions.literals import literal, literals
 from gridcrest.operators.classifier import FEATURES, fill_cutoffs, probability, usable_days
+from gridcrest.solvers import ConvergenceError
 from gridcrest.sources.tables import empty_table
 
 PENALTY = 0.01
 
+_MAX_STEPS = 500
+
 
 def comparable_days(days: DataFrame, test_year: int) -> DataFrame:
     """The usable days through the test year, with megawatts as shares of each respondent's training floor."""
@@ -50,7 +53,9 @@ def fit(training: DataFrame, penalty: float = PENALTY) -> DataFrame:
     examples = training.select(
         F.expr("double(is_top5) AS label"), array_to_vector(F.expr(f"array({standardised})")).alias("features")
     )
-    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-13, maxIter=500).fit(examples)
+    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-13, maxIter=_MAX_STEPS).fit(examples)
+    if fitted.summary.totalIterations >= _MAX_STEPS:
+        raise ConvergenceError(f"The shared classifier did not converge in {_MAX_STEPS} steps.")
     weights = [float(weight) * factor for weight, factor in zip(fitted.coefficients.toArray(), factors)]
     intercept = fitted.intercept - sum(weight * centre for weight, centre in zip(weights, centres))
     return spark.sql(f"SELECT {literal(intercept)} AS intercept, array({literals(weights)}) AS weights")

@@ -1 +1,5 @@
 """The numerical steps that run inside tasks, on groups that Spark has already reduced to a bounded size."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iteration reached its limit before it reached its tolerance."""

@@ -8,7 +8,8 @@ design matrix, and all of them take their Newton steps together as matrix produc
 from typing import NamedTuple
 
 import numpy as np
-from numpy.polynomial import chebyshev
+
+from gridcrest.solvers import ConvergenceError
 
 PATH_STEPS = 100
 CV_GROUPS = 10
@@ -23,10 +24,8 @@ _LAST_NEWTON_STEP = 3e-5
 _MAX_NEWTON_STEPS = 100
 _EXTRAPOLATED_FROM = 9
 
-# Coefficients change evenly along log1p(_BEND / share of the first penalty), so a short series in that describes them.
+# Coefficients change evenly along log1p(_BEND / share of the first penalty), so starts are extrapolated in that.
 _BEND = 0.003
-_SERIES_TERMS = 28
-_SERIES_TOLERANCE = 1e-8
 
 
 class RidgePath(NamedTuple):
@@ -47,12 +46,10 @@ def _extrapolation(known: np.ndarray, place: float) -> np.ndarray:
     return ((place - known) / gaps).prod(axis=1)
 
 
-def _solve_along(
-    design: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, first_penalty: np.ndarray, places: np.ndarray
-) -> np.ndarray:
-    """Coefficients by place on the path, variant, fit and column. ``row_weights`` has one row per fit.
+def _solve_path(design: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Coefficients by step of the path, variant, fit and column. ``row_weights`` has one row per fit.
 
-    Each place starts from a polynomial through the previous solutions, so that one Newton step usually finishes it.
+    Every step is solved. It starts from a polynomial through the previous ones, so one Newton step usually does it.
     """
     variants, rows, width = design.shape
     columns = np.ascontiguousarray(design.transpose(0, 2, 1))
@@ -67,13 +64,14 @@ def _solve_along(
     variance[:, :, 0] = 0
     observed = (row_weights * labels) @ design
 
-    path = np.zeros((len(places), variants, len(row_weights), width))
+    places = np.log1p(_BEND / _STEP_SHARES)
+    path = np.zeros((PATH_STEPS, variants, len(row_weights), width))
     path[0, :, :, 0] = -np.log(1 / (row_weights @ labels) - 1)
     chance, weighted = np.empty((2, variants, len(row_weights), rows))
     for i, (place, beta) in enumerate(zip(places, path)):
         recent = slice(max(i - _EXTRAPOLATED_FROM, 0), i)
         beta += np.tensordot(_extrapolation(places[recent], place), path[recent], 1)
-        ridge = np.maximum(first_penalty * _BEND / np.expm1(place), 1e-12)[:, None, None] * variance
+        ridge = np.maximum(penalties[:, i], 1e-12)[:, None, None] * variance
         for _ in range(_MAX_NEWTON_STEPS):
             np.exp(np.matmul(-beta, columns, out=chance), out=chance)
             np.divide(1, np.add(chance, 1, out=chance), out=chance)
@@ -85,26 +83,11 @@ def _solve_along(
             beta -= change / np.maximum(longest, 1)
             if longest.max() < _LAST_NEWTON_STEP:
                 break
+        else:
+            raise ConvergenceError(f"Step {i} of a ridge path did not converge in {_MAX_NEWTON_STEPS} Newton steps.")
     return path
 
 
-def _whole_path(
-    design: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, first_penalty: np.ndarray
-) -> np.ndarray:
-    """The coefficients at every step, read off a Chebyshev series fitted at a third as many penalties.
-
-    The series' last terms measure its error. If they are not negligible, every step is solved directly instead.
-    """
-    steps = np.log1p(_BEND / _STEP_SHARES)
-    middle, radius = (steps[-1] + steps[0]) / 2, (steps[-1] - steps[0]) / 2
-    nodes = chebyshev.chebpts2(_SERIES_TERMS)
-    solved = _solve_along(design, labels, row_weights, first_penalty, middle + radius * nodes)
-    series = np.tensordot(np.linalg.inv(chebyshev.chebvander(nodes, _SERIES_TERMS - 1)), solved, 1)
-    if np.abs(series[-2:]).max() > _SERIES_TOLERANCE:
-        return _solve_along(design, labels, row_weights, first_penalty, steps)
-    return np.tensordot(chebyshev.chebvander((steps - middle) / radius, _SERIES_TERMS - 1), series, 1)
-
-
 def cross_validate(features: np.ndarray, labels: np.ndarray) -> RidgePath:
     """Fit ``features``, shaped (variant, row, feature), at the largest penalty within a standard error of the best.
 
@@ -123,7 +106,7 @@ def cross_validate(features: np.ndarray, labels: np.ndarray) -> RidgePath:
     group = np.arange(rows) % CV_GROUPS
     included = group != np.arange(CV_GROUPS + 1)[:, None]
     with np.errstate(over="ignore"):
-        path = _whole_path(design, labels, included / included.sum(axis=1, keepdims=True), penalties[:, 0])
+        path = _solve_path(design, labels, included / included.sum(axis=1, keepdims=True), penalties)
 
     against_label = design * (1 - 2 * labels)[:, None]
     deviances = np.empty((variants, PATH_STEPS, CV_GROUPS))

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridcrest.solvers import ConvergenceError
+
 _MAX_TERMS = 10_000
 _TINY = 1e-300
 
@@ -25,6 +27,8 @@ def _incomplete_beta(odds: float, a: float, b: float) -> float:
         fraction *= upper * lower
         if abs(upper * lower - 1) < 1e-15:
             break
+    else:
+        raise ConvergenceError(f"The incomplete beta function did not converge in {_MAX_TERMS} terms.")
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
     return math.exp(-a * math.log1p(1 / odds) - b * math.log1p(odds) - log_beta) / (a * fraction)
 

@@ -35,6 +35,7 @@ class AdditiveFit(NamedTuple):
     terms: list[TermFit]
     residual_ss: float
     edf: float
+    converged: bool
 
 
 def _roughness(margin: Spline) -> np.ndarray:
@@ -97,7 +98,7 @@ def fit(cross_products: np.ndarray, levels: int, terms: Sequence[Sequence[Spline
         edf = (inverse * gram).sum(axis=1)
         residual_ss = max(cross_products[-1, -1] - beta @ (2 * moments - gram @ beta), 0.0)
         noise = residual_ss / (rows - edf.sum())
-        if np.abs(edf - previous_edf).sum() < 1e-3:
+        if converged := bool(np.abs(edf - previous_edf).sum() < 1e-3):
             break
         previous_edf = edf
         for i, (span, penalty) in enumerate(penalties):
@@ -118,4 +119,4 @@ def fit(cross_products: np.ndarray, levels: int, terms: Sequence[Sequence[Spline
 
     fitted_terms = [describe(basis, span) for basis, span in zip(bases[1:], free[1:])]
     shifts = [0.0, *beta[1:levels].tolist()]
-    return AdditiveFit(float(beta[0]), shifts, fitted_terms, float(residual_ss), max(float(edf.sum()), 1.0))
+    return AdditiveFit(float(beta[0]), shifts, fitted_terms, float(residual_ss), max(float(edf.sum()), 1.0), converged)

@@ -7,9 +7,11 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from gridcrest.functions.splines import Spline
 from gridcrest.operators import accuracy, additive
 from gridcrest.plans import forecasts
 from gridcrest.plans.dataset import Dataset, Options
+from gridcrest.solvers import ConvergenceError, significance, smoothing
 from gridcrest.solvers.significance import f_survival
 from gridcrest.sources.warehouse import DEMAND_MODELS
 from tests.brute_force import models as plain
@@ -254,3 +256,16 @@ def test_sample_holdout_is_scored_by_the_stored_models(spark, sample_dir, sample
         (name, sum((hour["demand_mw"] - hour["pred_gam"]) ** 2 for hour in rows)) for name, rows in training.items()
     ]
     assert_close(tuples(query("additive_fit_summary"), "respondent", "residual_ss"), residuals, 1e-7)
+
+
+def test_reaching_an_iteration_limit_is_recorded_or_raised(monkeypatch):
+    draw = np.random.default_rng(1)
+    level = draw.integers(8, size=500)
+    design = np.column_stack([np.ones(500), np.eye(8)[level], np.sin(level) + draw.normal(size=500)])
+    problem = design.T @ design, 1, [[Spline("x", "x", 8)]]
+    assert smoothing.fit(*problem).converged
+    monkeypatch.setattr(smoothing, "_MAX_UPDATES", 2)
+    assert not smoothing.fit(*problem).converged
+    monkeypatch.setattr(significance, "_MAX_TERMS", 3)
+    with pytest.raises(ConvergenceError):
+        f_survival(1.0, 31, 41)
