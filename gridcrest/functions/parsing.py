@@ -6,7 +6,11 @@ from gridcrest.functions.literals import literal
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR = _DATE + "T[0-9]{2}"
 _SECOND = _HOUR + ":[0-9]{2}:[0-9]{2}"
-_ZONED = _SECOND + r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+# Year, month, day, hour, minute, second, fraction and offset, in ISO 8601's extended or basic form.
+_ZONED = (
+    "((?!0000)[0-9]{4})-?([0-9]{2})-?([0-9]{2})T([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?)?"
+    "(Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+)
 _NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+"
 
 
@@ -27,6 +31,11 @@ def parse_hour(text: str) -> str:
     return f"CASE WHEN {matches(text, _HOUR)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
+def format_hour(ts: str) -> str:
+    """The text that ``parse_hour`` reads as this hour."""
+    return f"replace(substr(string({ts}), 1, 13), ' ', 'T')"
+
+
 def parse_second(text: str) -> str:
     """A real time written as ``2023-07-01T19:54:00``."""
     return f"CASE WHEN {matches(text, _SECOND)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
@@ -34,5 +43,7 @@ def parse_second(text: str) -> str:
 
 def parse_zoned_time(text: str) -> str:
     """An ISO 8601 time with ``Z`` or a numeric offset, converted to UTC. A time without either is ambiguous."""
-    since_epoch = f"unix_micros(try_cast({text} AS TIMESTAMP_LTZ)) * INTERVAL '0.000001' SECOND"
+    extended = f"regexp_replace({text}, {literal(_ZONED)}, '$1-$2-$3T$4:$5:$6.$70$8')"
+    filled = f"regexp_replace({extended}, ':(?=[:.])', ':00')"
+    since_epoch = f"unix_micros(try_cast({filled} AS TIMESTAMP_LTZ)) * INTERVAL '0.000001' SECOND"
     return f"CASE WHEN {matches(text, _ZONED)} THEN {EPOCH} + {since_epoch} END"

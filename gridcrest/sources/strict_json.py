@@ -7,7 +7,7 @@ absent key. Validation needs all three distinctions, so files are parsed as vari
 from pyspark.sql import DataFrame
 
 from gridcrest.frames import computed_once
-from gridcrest.functions.literals import literals
+from gridcrest.functions.literals import literal, literals
 
 # The JSON types, as Spark names them, that are accepted for each declared type.
 _ACCEPTED = {
@@ -18,23 +18,49 @@ _ACCEPTED = {
     "array<int>": ("ARRAY<BIGINT>", "ARRAY<VOID>"),
 }
 
+# A variant would round fractions and long whole numbers, so before parsing each is wrapped as text under this key.
+_VERBATIM = "__verbatim_number__"
+_NUMBER_END = "(?![0-9.eE+-])"
+_NEXT_INEXACT_NUMBER = (
+    rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{{1,19}}+{_NUMBER_END})*+)'
+    rf"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){_NUMBER_END}"
+)
+_WRAPPED_NUMBER = rf'\{{"{_VERBATIM}":"([-+.eE0-9]++)"\}}'
+
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """``file_path`` and ``document``, which is null unless the whole text is one JSON value without repeated keys.
+    """``file_path`` and ``document``, which is null unless the whole text is one JSON value.
 
-    The text is parsed as a list's first element, followed by its checksum. Trailing text displaces that checksum.
+    The text is parsed as a list's first element, followed by its checksum. Trailing text displaces that checksum. Of a
+    repeated key the last value counts, which Spark offers only as a setting of the session; it is switched on here.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    exact = f"""regexp_replace(file_text, {literal(_NEXT_INEXACT_NUMBER)}, '$1{{"{_VERBATIM}":"$2"}}')"""
     sealed = computed_once(
         files,
         seal="crc32(file_text)",
-        pair="try_cast(try_parse_json(concat('[', file_text, ',', crc32(file_text), ']')) AS ARRAY<VARIANT>)",
+        pair=f"try_cast(try_parse_json(concat('[', {exact}, ',', crc32(file_text), ']')) AS ARRAY<VARIANT>)",
     )
     intact = "size(pair) = 2 AND try_cast(get(pair, 1) AS BIGINT) = seal"
     return sealed.selectExpr("file_path", f"IF({intact}, pair[0], NULL) AS document")
 
 
+def is_verbatim_number(value: str) -> str:
+    return f"({member(value, _VERBATIM)} IS NOT NULL)"
+
+
 def is_object(value: str) -> str:
-    return f"(try_cast({value} AS MAP<STRING, VARIANT>) IS NOT NULL)"
+    return f"(try_cast({value} AS MAP<STRING, VARIANT>) IS NOT NULL AND NOT {is_verbatim_number(value)})"
+
+
+def as_text(value: str) -> str:
+    """A string decoded, a number exactly as it was written, and a list or object as JSON."""
+    return f"IF(contains(string({value}), '{_VERBATIM}'), {as_json(value)}, string({value}))"
+
+
+def as_json(value: str) -> str:
+    """The value as JSON with sorted keys and every number as it was written."""
+    return f"regexp_replace(to_json({value}), {literal(_WRAPPED_NUMBER)}, '$1')"
 
 
 def member(document: str, path: str) -> str:

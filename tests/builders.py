@@ -128,6 +128,7 @@ def damaged_load_landing() -> dict[str, str]:
     hours = {"2023-07-01T20": "90000", "2023-07-01T21": None}
     sound = [element(*reading) for reading in hours.items()]
     second, tenth = "page_2_offset_5000.json", "page_10_offset_45000.json"
+    long_numbers = [int("-93".ljust(size, digit)) for size in (19, 20, 21, 41, 401, 1201) for digit in "07"]
     damage = {
         "sound": {f"D/{FIRST_PAGE}.tmp": '{"resp', f"D/{second}": page([element("2023-07-02T00")])},
         "cut_manifest": {"run_manifest.json": run_manifest("cut_manifest")[:-9]},
@@ -139,6 +140,14 @@ def damaged_load_landing() -> dict[str, str]:
         "wrong_types": {"run_manifest.json": run_manifest(7, series_types="D", error="none", start=["x"], end="é")},
         "reordered": {"run_manifest.json": run_manifest("other", series_types=["DF", "D", "NG", "TI"])},
         "no_offset": {"run_manifest.json": run_manifest("no_offset", completed_at_utc="2026-07-10T06:30:00")},
+        "repeated_keys": {
+            "run_manifest.json": '{"status": "running", ' + run_manifest("repeated_keys", end=1.5)[1:],
+            f"D/{FIRST_PAGE}": page(sound).replace('{"period"', '{"value": "1", "note": 1, "note": 2, "period"'),
+        },
+        "long_numbers": {
+            "run_manifest.json": run_manifest("long_numbers", started_at_utc="20260710T0600Z", start=10**40),
+            f"D/{FIRST_PAGE}": page([10**50, *(element(str(i), number) for i, number in enumerate(long_numbers))]),
+        },
         "bad_series": {
             "D/manifest.json": series_manifest("DF", 2, status="running", downloaded_rows=1, page_count=3),
             "DF/manifest.json": series_manifest("DF", "0"),

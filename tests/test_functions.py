@@ -49,6 +49,12 @@ def test_zoned_times_become_utc_and_others_null(spark):
     assert evaluate(spark, parsing.parse_zoned_time("x"), "string", texts) == expected
 
 
+def test_zoned_times_may_be_shortened_or_in_basic_form(spark):
+    texts = ["2026-07-10T06:30Z", "20260710T063000Z", "20260710T0230-0400"]
+    texts += ["2026-07-10T12+05:30", "2026-07-10T07:30:00,0+01"]
+    assert evaluate(spark, parsing.parse_zoned_time("x"), "string", texts) == [at("2026-07-10T06:30")] * 5
+
+
 def test_local_time_follows_the_zone_through_a_year(spark):
     hours = [datetime(2023, 1, 1) + timedelta(hours=i) for i in range(8760)]
     expected = [
