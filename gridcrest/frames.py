@@ -60,26 +60,27 @@ def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     return rows.repartition(waves * task_count(rows.sparkSession), *keys)
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is known to be under the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join facts, of which one value of the first key may hold any share, to a lookup with few rows per key.
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts, of which one value of the first key may hold any share, to a lookup with few rows per key.
 
     A lookup under the session's broadcast limit is left for Spark to broadcast, and the facts do not move. Beyond it,
     one pass finds the hot values, of which there can be at most ``1 / HOT_SHARE``. Their facts are salted by the
     partition they came from, which also splits identical copies, and only their lookup rows are repeated. Adaptive
     execution alone would not do: it measures skew in compressed bytes, and copies compress to almost nothing.
     """
-    if _fits_broadcast(lookup):
-        return facts.join(lookup, list(keys))
+    if fits_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
     [hot_values] = facts.freqItems([keys[0]], HOT_SHARE).first()
     salts = f"IF({keys[0]} IN ({literals(hot_values or [None])}), {task_count(facts.sparkSession)}, 1)"
     salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def apply_per_group(

@@ -21,10 +21,13 @@ LABEL_COLUMNS = (
     "respondent", "date_local", "summer_year", "daily_peak_mw", "peak_rank", "is_top5", "is_complete_summer"
 )
 
-# Local hours never run backwards within a date, so the lowest hour among equal demands is the earliest.
+# Demand and hour as one integer, because ordering by a struct would make Spark sort every row. Steps of 2^-38 MW tell
+# any two doubles above 16,384 apart. Local hours never run backwards within a date, so the lowest is the earliest.
+_HIGHEST_THEN_EARLIEST = f"""IF(abs(demand_mw) >= {2**20}, raise_error('A demand exceeds a million MW.'),
+    floor(demand_mw * {2**38}D) * 32 + (31 - hr_local))"""
 _PEAKS = (
     "max(demand_mw) AS daily_peak_mw",
-    "min_by(hr_local, IF(demand_mw IS NULL, NULL, struct(-demand_mw, hr_local))) AS hour_of_peak",
+    f"max_by(hr_local, {_HIGHEST_THEN_EARLIEST}) AS hour_of_peak",
     "max(forecast_mw) AS df_peak_mw",
 )
 

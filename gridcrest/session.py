@@ -92,6 +92,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def sized(frame: DataFrame) -> DataFrame:
+    """Like ``measured``, for a table that a lazy result goes on reading. It stays in the shared folder."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def measured(frame: DataFrame) -> Iterator[DataFrame]:
     """The frame as a Parquet table in the shared folder, which is removed again on leaving the block.
