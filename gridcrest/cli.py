@@ -2,16 +2,26 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridcrest.jobs import build, ingest_load, ingest_weather, publish, staging
+from gridcrest.jobs import analyse, build, ingest_load, ingest_weather, publish, staging
+from gridcrest.operators.savings import Prices
 from gridcrest.plans.catalog import QUERIES
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
 from gridcrest.session import build_session, local_session
 from gridcrest.sources.warehouse import LOAD_READINGS
 
+_PRICE_UNITS = {
+    "low_rate": "dollars per MW-day of capacity",
+    "mid_rate": "dollars per MW-day of capacity",
+    "high_rate": "dollars per MW-day of capacity",
+    "capture_share": "the share of a saving realised, for sites that state none",
+    "event_cost": "dollars per MW and alarm, for sites that state none",
+}
+
 
 def _load_landing(data: Dataset, args: argparse.Namespace) -> str:
     return args.load_landing or data.landing_dir("load_files")
@@ -43,7 +53,6 @@ def _patch(data: Dataset, _: argparse.Namespace) -> DataFrame:
     """Rescue quarantined demand hours from the bulk figures, and list the patched hours."""
     staging.patch_demand(data.warehouse, data.table("bulk_demand"))
     readings = data.warehouse.read(LOAD_READINGS)
-    staging.write_hourly(data.warehouse, readings)
     return readings.where("patched_at_utc IS NOT NULL").select("respondent", "ts_utc", "value_mw", "patched_reason")
 
 
@@ -61,11 +70,17 @@ def _build_all(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 def _publish(data: Dataset, _: argparse.Namespace) -> DataFrame:
     """Backtest on the stored marts and write the dashboard's feeds."""
-    return publish.publish_dashboard(data.warehouse, build.read_summer_days(data.warehouse), data.options.seed)
+    days = build.read_summer_days(data.warehouse)
+    return publish.publish_dashboard(data.warehouse, days, data.options.seed, data.options.prices)
+
+
+def _analyse(data: Dataset, _: argparse.Namespace) -> DataFrame:
+    """Run the forecast baseline, both backtests and the tail fit on the stored marts."""
+    return analyse.analyse_marts(data.warehouse, data.options.test_year)
 
 
 def _query(data: Dataset, args: argparse.Namespace) -> DataFrame:
-    """Run a named query on the input tables."""
+    """Run a named query on the input tables, and on the warehouse if one is given."""
     return QUERIES[args.name](data.spark, data.data_dir, data.options)
 
 
@@ -92,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--seed", type=int, default=DEFAULTS.seed, help="for resampling (default: %(default)s)")
         added.add_argument("--cores", type=int, help="run on this machine, sized for so many cores")
         added.add_argument("--save", metavar="FOLDER", help="write the whole report to this new Parquet folder")
+        for price, default in asdict(DEFAULTS.prices).items() if job in (_publish, _query) else ():
+            flag = f"--{price.replace('_', '-')}"
+            added.add_argument(flag, type=float, default=default, help=f"{_PRICE_UNITS[price]} (default: %(default)s)")
         for flag in flags:
             added.add_argument(flag, help=optional[flag])
         return added
@@ -102,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     command("patch", _patch)
     command("build-marts", _build_marts)
     command("build-all", _build_all, "--load-landing", "--weather-landing")
+    command("analyse", _analyse)
     command("publish", _publish)
     command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     return parser
@@ -110,7 +129,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = local_session(args.cores) if args.cores else build_session()
-    options = Options(as_of=args.as_of, seed=args.seed, output_dir=args.warehouse)
+    prices = Prices(**{name: value for name, value in vars(args).items() if name in _PRICE_UNITS})
+    options = Options(as_of=args.as_of, seed=args.seed, prices=prices, output_dir=args.warehouse)
     report = args.job(Dataset(spark, args.data, options), args)
     if args.save:
         report.write.parquet(args.save)

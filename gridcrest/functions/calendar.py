@@ -11,6 +11,8 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 SUMMER_START = (6, 1)
 SUMMER_END = (9, 30)
 
+SUMMER_SEASONS = "season % 10 = 1"
+
 _DAY = timedelta(days=1)
 
 
@@ -95,3 +97,16 @@ def may_fall_between(utc_text: str, first: date | None, last: date | None) -> st
     after = f"{utc_text} >= '{first - _DAY}'" if first and first > date.min else "true"
     before = f"{utc_text} <= '{last + _DAY}T24'" if last and last < date.max else "true"
     return f"({after} AND {before})"
+
+
+def season(moment: str) -> str:
+    """The partition of a stored date or UTC time: ten times its year, plus 1 if it can bear on a local summer day."""
+    first, last = date(2000, *SUMMER_START) - _DAY, date(2000, *SUMMER_END) + _DAY
+    return f"(year({moment}) * 10 + int(month({moment}) * 100 + day({moment}) BETWEEN {first:%m%d} AND {last:%m%d}))"
+
+
+def seasons_between(first: date | None, last: date | None) -> str:
+    """Whether a ``season`` can bear on a range of local dates, with a day to spare on either side."""
+    after = f"season >= {(first - _DAY).year * 10}" if first and first > date.min else "true"
+    before = f"season <= {(last + _DAY).year * 10 + 1}" if last and last < date.max else "true"
+    return f"({after} AND {before})"

@@ -1,17 +1,19 @@
-"""Building the staging layer."""
+"""Building and amending the staging layer."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridcrest.frames import stack
-from gridcrest.functions.calendar import utc_now
-from gridcrest.functions.literals import literal
+from gridcrest.functions.calendar import season, utc_now
+from gridcrest.functions.literals import literal, literals
 from gridcrest.operators import load, revisions, weather
-from gridcrest.session import materialize
+from gridcrest.session import materialize, measured
 from gridcrest.sources import warehouse as tables
+from gridcrest.sources.batches import differences
 from gridcrest.sources.warehouse import Warehouse
 
 # Where a staged reading came from, for those that no patch has replaced.
@@ -21,6 +23,17 @@ UNPATCHED = {
     "patched_at_utc": "CAST(NULL AS TIMESTAMP_NTZ)",
 }
 
+# What a patch puts in place of a rejected reading's columns. Bulk files name neither series nor units.
+_NAMES = dict.fromkeys(("respondent_name", "series_name", "value_units"), "CAST(NULL AS STRING)")
+_PATCHED = _NAMES | {
+    "value_mw": "patch.value_mw",
+    "source_file": "patch.source_file",
+    "value_source": "'bulk_adjusted'",
+    "patched_reason": "reason",
+    "patched_at_utc": "patch.patched_at_utc",
+    "reason": "NULL",
+}
+
 
 @contextmanager
 def _cached(frame: DataFrame) -> Iterator[DataFrame]:
@@ -30,15 +43,35 @@ def _cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def write_readings(warehouse: Warehouse, current: DataFrame) -> DataFrame:
-    """Replace the long table with the valid ones among the current readings."""
-    provenance = (f"{value} AS {column}" for column, value in UNPATCHED.items())
-    return warehouse.replace(tables.LOAD_READINGS, load.valid_readings(current).selectExpr("*", *provenance))
+def _with_columns(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
+def stored_patches(warehouse: Warehouse) -> DataFrame | None:
+    return warehouse.read(tables.LOAD_PATCHES) if warehouse.has(tables.LOAD_PATCHES) else None
+
+
+def with_patches(current: DataFrame, patches: DataFrame | None) -> DataFrame:
+    """Current readings with their provenance, a patch standing in for each rejected one that has it."""
+    sourced = _with_columns(current, UNPATCHED)
+    if patches is None:
+        return sourced
+    patches = patches.selectExpr(*load.READING_KEY, "struct(*) AS patch")
+    rescued = "reason IS NOT NULL AND patch IS NOT NULL"
+    return _with_columns(
+        sourced.join(patches, list(load.READING_KEY), "left"),
+        {name: f"IF({rescued}, {value}, {name})" for name, value in _PATCHED.items()},
+    ).drop("patch")
+
 
+def write_readings(warehouse: Warehouse, patched: DataFrame) -> DataFrame:
+    """Replace the long table with the valid ones among the rows of ``with_patches``."""
+    return warehouse.replace(tables.LOAD_READINGS, load.valid_readings(patched, *UNPATCHED))
 
-def write_quarantine(warehouse: Warehouse, current: DataFrame) -> DataFrame:
-    """Replace the load quarantine with the invalid ones among the current readings."""
-    return warehouse.replace(tables.LOAD_QUARANTINE, load.quarantined_readings(current))
+
+def write_quarantine(warehouse: Warehouse, patched: DataFrame) -> DataFrame:
+    """Replace the load quarantine with the invalid ones among the rows of ``with_patches``."""
+    return warehouse.replace(tables.LOAD_QUARANTINE, load.quarantined_readings(patched))
 
 
 def write_hourly(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -46,45 +79,70 @@ def write_hourly(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     return warehouse.replace(tables.LOAD_HOURLY, load.hourly_load(readings))
 
 
-def split_readings(warehouse: Warehouse, current: DataFrame) -> DataFrame:
-    """Write the long table and the quarantine from a single resolution of the versions; returns the long table."""
-    with _cached(current) as resolved:
+def stage_load(warehouse: Warehouse, runs: DataFrame | None = None) -> None:
+    """Rebuild the long, quarantine and wide tables together, from the whole raw store or from some of its runs."""
+    raw = warehouse.load.read()
+    versions = load.complete_versions(raw.rows.drop("raw_row", "row_no"), raw.runs if runs is None else runs)
+    current = with_patches(load.current_readings(versions), stored_patches(warehouse))
+    with warehouse.transaction(), _cached(current) as resolved:
         write_quarantine(warehouse, resolved)
-        return write_readings(warehouse, resolved)
+        write_hourly(warehouse, write_readings(warehouse, resolved))
 
 
-def stage_load(warehouse: Warehouse) -> None:
-    """Rebuild the long, quarantine and wide tables from the raw store."""
-    raw = warehouse.load.read()
-    current = load.current_readings(load.complete_versions(raw.landed.drop("raw_row", "row_no", "batch_no"), raw.runs))
-    write_hourly(warehouse, split_readings(warehouse, current))
+def stored_within(warehouse: Warehouse, table: str, scope: DataFrame) -> DataFrame:
+    """A staging table's rows that match a row of the scope. Only the seasons of its ``ts_utc``, if any, are opened."""
+    seasons = "true"
+    if "ts_utc" in scope.columns:
+        touched = [row[0] for row in scope.selectExpr(season("ts_utc")).distinct().collect()]
+        seasons = f"season IN ({literals(touched or [None])})"
+    return warehouse.read(table, seasons).join(scope, scope.columns, "left_semi")
+
+
+def _merge(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Make a table equal ``rows`` for the given keys, and return the differences."""
+    target = warehouse.table(table)
+    changes = materialize(differences(stored_within(warehouse, table, keys.select(*target.key)), rows, target.key))
+    if not changes.isEmpty():
+        target.apply(changes)
+    return changes
+
+
+def merge_readings(warehouse: Warehouse, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Put some current readings into the long, quarantine and wide tables, and return the differences of each."""
+    with warehouse.transaction(), measured(with_patches(current, stored_patches(warehouse))) as resolved:
+        valid, rejected = load.valid_readings(resolved, *UNPATCHED), load.quarantined_readings(resolved)
+        readings = _merge(warehouse, tables.LOAD_READINGS, resolved, valid)
+        quarantine = _merge(warehouse, tables.LOAD_QUARANTINE, resolved, rejected)
+        with measured(load.align_series(readings).select("respondent", "ts_utc").distinct()) as hours:
+            parts = stored_within(warehouse, tables.LOAD_READINGS, load.published_hours(hours))
+            wide = load.hourly_load(parts).join(hours, hours.columns, "left_semi")
+            hourly = _merge(warehouse, tables.LOAD_HOURLY, hours, wide)
+    return readings, quarantine, hourly
 
 
 def patch_demand(warehouse: Warehouse, bulk: DataFrame, patched_at: datetime | None = None) -> None:
-    """Move the quarantined demand hours that bulk figures can rescue into the long table, with their provenance.
+    """Rescue the quarantined demand hours that have a plausible bulk figure, building staging first if need be.
 
-    Raw rows are not touched, so rebuilding staging undoes the patches. Hours already patched are skipped, and staging
-    that a stop left unfinished is rebuilt first. The wide table and the marts see the patches once they are rebuilt.
+    Patches have a table of their own, and raw rows are not touched. So they outlast later loads, with their time, for
+    as long as the source has no valid reading for their hour.
     """
-    if not (warehouse.has(tables.LOAD_READINGS) and warehouse.has(tables.LOAD_QUARANTINE)):
-        stage_load(warehouse)
-    readings = warehouse.read(tables.LOAD_READINGS)
-    quarantine = materialize(warehouse.read(tables.LOAD_QUARANTINE))
-    patches = materialize(revisions.bulk_patches(quarantine, bulk))
-
-    hour = ["respondent", "series_type", "ts_utc"]
-    new = patches.join(readings.where("value_source = 'bulk_adjusted'").select(*hour), hour, "left_anti").selectExpr(
-        "* EXCEPT (period_text)",
-        "'bulk_adjusted' AS value_source",
-        f"{literal(patched_at or utc_now())} AS patched_at_utc",
-    )
-    warehouse.append(tables.LOAD_READINGS, stack(readings.limit(0), new))
-    warehouse.replace(tables.LOAD_QUARANTINE, quarantine.join(patches, list(load.READING_KEY), "left_anti"))
+    with warehouse.transaction():
+        if not all(map(warehouse.is_current, tables.LOAD_STAGING)):
+            stage_load(warehouse)
+        quarantine = warehouse.read(tables.LOAD_QUARANTINE)
+        stamp = f"{literal(patched_at or utc_now())} AS patched_at_utc"
+        new = materialize(revisions.bulk_patches(quarantine, bulk).selectExpr("*", stamp))
+        if new.isEmpty():
+            return
+        earlier = stored_patches(warehouse)
+        warehouse.replace(tables.LOAD_PATCHES, new if earlier is None else stack(earlier, new))
+        rescued = quarantine.join(new, list(load.READING_KEY), "left_semi").drop("reason")
+        merge_readings(warehouse, load.classify(_with_columns(rescued, _NAMES)))
 
 
 def split_observations(warehouse: Warehouse, classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write the valid and the rejected station readings to their two tables, and return both as stored."""
-    with _cached(classified.drop("quality_code", "report_type", "received_at_utc")) as judged:
+    with warehouse.transaction(), _cached(classified.drop("quality_code", "report_type", "received_at_utc")) as judged:
         return (
             warehouse.replace(tables.WEATHER_READINGS, weather.valid_readings(judged)),
             warehouse.replace(tables.WEATHER_QUARANTINE, weather.quarantined_readings(judged)),
@@ -92,5 +150,9 @@ def split_observations(warehouse: Warehouse, classified: DataFrame) -> tuple[Dat
 
 
 def write_composite(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Replace the weather staging table with the hourly composite of some valid readings."""
-    return warehouse.replace(tables.WEATHER_COMPOSITE, weather.composite(weather.station_hours(readings)))
+    """Replace the weather staging table with the composite of some valid readings. Hours of loaded snapshots win."""
+    composite = weather.composite(weather.station_hours(readings))
+    if warehouse.weather.batches():
+        loaded = warehouse.weather.composite()
+        composite = stack(composite.join(loaded, ["area", "ts_utc"], "left_anti"), loaded)
+    return warehouse.replace(tables.WEATHER_COMPOSITE, composite)

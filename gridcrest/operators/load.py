@@ -37,8 +37,10 @@ def only_series(landed: DataFrame, *series: str) -> DataFrame:
 
 
 def complete_versions(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of complete runs, each with its run's ``completed_at_utc``."""
-    return lookup_join(landed, runs.where("status = 'complete'").select("run_id", "completed_at_utc"), ["run_id"])
+    """The rows of complete runs, each with its run's ``completed_at_utc``. Stored rows must be of their run's batch."""
+    keys = [key for key in ("run_id", "batch_no") if key in landed.columns and key in runs.columns]
+    complete = runs.where("status = 'complete'").select(*keys, "completed_at_utc")
+    return lookup_join(landed, complete, keys).drop("batch_no")
 
 
 def classify(rows: DataFrame, bands: Bands = PLAUSIBLE_MW) -> DataFrame:
@@ -65,11 +67,11 @@ def current_readings(versions: DataFrame, bands: Bands = PLAUSIBLE_MW) -> DataFr
     return classify(first_per_key(versions, READING_KEY, NEWEST_FIRST), bands)
 
 
-def valid_readings(current: DataFrame) -> DataFrame:
+def valid_readings(current: DataFrame, *further: str) -> DataFrame:
     """The long table of trusted readings with their lineage, at the hours under which they were published."""
     return current.where("reason IS NULL").selectExpr(
         "respondent", "series_type", "ts_utc", "value_mw", "respondent_name", "series_name", "value_units",
-        "run_id AS source_run_id", "source_file", "loaded_at_utc",
+        "run_id AS source_run_id", "source_file", "loaded_at_utc", *further,
     )
 
 
@@ -90,6 +92,12 @@ def with_local_date(rows: DataFrame) -> DataFrame:
     return computed_once(parsed, date_local=calendar.local_date(_aligned("published_utc"))).drop("published_utc")
 
 
+def published_hours(hours: DataFrame) -> DataFrame:
+    """The ``respondent`` and ``ts_utc`` under which the readings of some aligned hours can have been published."""
+    earlier = f"ts_utc - INTERVAL {FORECAST_SHIFT_HOURS} HOURS"
+    return hours.selectExpr("respondent", f"explode(array(ts_utc, {earlier})) AS ts_utc")
+
+
 def align_series(readings: DataFrame, shift_hours: int = FORECAST_SHIFT_HOURS) -> DataFrame:
     """Move each forecast to the hour it predicts, and each value into its series' column. Rows are not yet combined."""
     return readings.selectExpr(

@@ -38,6 +38,11 @@ def rule_alarms(days: DataFrame, buffer_mw: float = BUFFER_MW, weekends: bool =
     return apply_rule(floored, buffer_mw, weekends)
 
 
+def live_alarms(days: DataFrame) -> DataFrame:
+    """The rule's decision on every day of the unfinished summers, with the floor taken from the finished ones."""
+    return apply_rule(days.where("NOT is_complete_summer").join(forecast_floors(days), "respondent", "left"))
+
+
 def buffer_scores(days: DataFrame, buffers_mw: Sequence[int] = SWEPT_BUFFERS_MW) -> DataFrame:
     """Each summer's score under every buffer, with and without weekend alarms."""
     settings = for_each(for_each(rule_alarms(days).drop("alarm"), "weekends", [True, False]), "buffer_mw", buffers_mw)

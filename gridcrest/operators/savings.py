@@ -21,6 +21,9 @@ BAND_PERCENTILES = (10, 50, 90)
 SWEPT_EVENT_COSTS = range(0, 10_001, 1_000)
 BIN_DOLLARS = 2_000
 
+# The error of the temperature forecast, in degrees Celsius, under which the scenario grid takes its worst case.
+WORST_CASE_NOISE_C = 1.0
+
 # Among strategies that pay within a tenth of a cent of the best, the earliest here is preferred.
 STRATEGY_PREFERENCE = ("rule", "nested", "classifier")
 _EQUAL_DOLLARS = 0.001
@@ -158,16 +161,19 @@ def _with_defaults(sites: DataFrame, prices: Prices) -> DataFrame:
     )
 
 
+def _at_every_rate(sites: DataFrame, records: DataFrame, prices: Prices) -> DataFrame:
+    rates = ", ".join(f"{literal(name)}, {literal(rate)}" for name, rate in prices.rates.items())
+    return lookup_join(_with_defaults(sites, prices), records, ["respondent"]).selectExpr(
+        "*", f"stack({len(prices.rates)}, {rates}) AS (rate_name, rate)"
+    )
+
+
 def site_scenarios(sites: DataFrame, records: DataFrame, scenario: str, prices: Prices = DEFAULT_PRICES) -> DataFrame:
     """Each site's yearly net savings and break-even event cost, at every rate.
 
     ``records`` has a ``hit_rate`` and ``med_alarms`` per respondent and value of the ``scenario`` column.
     """
-    rates = ", ".join(f"{literal(name)}, {literal(rate)}" for name, rate in prices.rates.items())
-    lookup = records.select("respondent", scenario, "hit_rate", "med_alarms")
-    rated = lookup_join(_with_defaults(sites, prices), lookup, ["respondent"]).selectExpr(
-        "*", f"stack({len(prices.rates)}, {rates}) AS (rate_name, rate)"
-    )
+    rated = _at_every_rate(sites, records.select("respondent", scenario, "hit_rate", "med_alarms"), prices)
     return rated.selectExpr("*", f"{_gross('rate', 'hit_rate', 'capture_share')} AS gross_per_mw").selectExpr(
         "site_id", scenario, "rate_name", "respondent", "gross_per_mw",
         "curtailable_mw * (gross_per_mw - med_alarms * event_cost) AS net_savings",
@@ -175,6 +181,53 @@ def site_scenarios(sites: DataFrame, records: DataFrame, scenario: str, prices:
     )
 
 
+def scenario_grid(
+    sites: DataFrame, comparison: DataFrame, stressed: DataFrame, prices: Prices = DEFAULT_PRICES
+) -> DataFrame:
+    """Each site's net savings and break-even event cost at every rate, for the worst, nested and pooled hit rate.
+
+    All three cases take the nested strategy's number of alarms. Hit rates are quoted to three decimals, halves up.
+    ``comparison`` holds the strategies' track records, and ``stressed`` is a summary of the noise stress test.
+    """
+    cases = ("worst", "nested", "pooled")
+    nested = comparison.where("strategy = 'nested'").withColumnRenamed("total_caught", "nested")
+    pooled = comparison.where("strategy = 'classifier'").selectExpr("respondent", "total_caught AS pooled")
+    worst = stressed.where(f"sd_c = {literal(WORST_CASE_NOISE_C)}").selectExpr("respondent", "min_caught AS worst")
+    peaks = f"({PEAK_DAYS} * n_summers)"
+    hit_rates = nested.join(pooled, "respondent", "left").join(worst, "respondent", "left").selectExpr(
+        "respondent",
+        "med_alarms",
+        *(f"(2000 * {case} + {peaks}) DIV (2 * {peaks}) / 1000 AS hit_{case}" for case in cases),
+    )
+    gross = {case: _gross("rate", f"hit_{case}", "capture_share") for case in cases}
+    return _at_every_rate(sites, hit_rates, prices).selectExpr(
+        "site_id", "rate_name", "respondent", "med_alarms",
+        *(f"hit_{case}" for case in cases),
+        *(f"curtailable_mw * ({gross[case]} - med_alarms * event_cost) AS net_{case}" for case in cases),
+        *(f"try_divide({gross[case]}, med_alarms) AS break_even_{case}" for case in cases),
+    )
+
+
+def dispatch_notices(
+    sites: DataFrame, alarm_days: DataFrame, scores: DataFrame, prices: Prices = DEFAULT_PRICES
+) -> DataFrame:
+    """A notice to each site that can shed load for each day on which the rule raises an alarm in its region.
+
+    The classifier's ``scores`` never add or remove a notice; they only say how convinced it is and what to expect.
+    """
+    day = ["respondent", "date_local"]
+    days = alarm_days.where("alarm").selectExpr(*day, "df_peak_mw - bar_mw AS margin_mw")
+    judged = days.join(thresholds.with_alarm(scores).select(*day, "p_hat", "alarm"), day, "left")
+    peak_value = f"curtailable_mw * {_gross(literal(prices.mid_rate), f'(1 / {PEAK_DAYS})', 'capture_share')}"
+    return lookup_join(_with_defaults(sites, prices).where("curtailable_mw > 0"), judged, ["respondent"]).selectExpr(
+        "site_id", "date_local", "respondent", "margin_mw", "p_hat",
+        "CASE WHEN p_hat IS NULL THEN 'unscored' WHEN alarm THEN 'confirmed' ELSE 'rule_only' END AS conviction",
+        "curtailable_mw * event_cost AS curtail_cost",
+        f"{peak_value} AS peak_value",
+        f"p_hat * {peak_value} AS expected_saving",
+    )
+
+
 def event_cost_sweep(sites: DataFrame, scores: DataFrame, prices: Prices = DEFAULT_PRICES) -> DataFrame:
     """What one strategy's summer scores earn a respondent's sites as the cost per event rises, and who still gains."""
     records = track_records(price_summers(scores, prices)).select("respondent", "hit_rate", "med_alarms")

@@ -8,14 +8,18 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridcrest.functions import calendar
+from gridcrest.functions.literals import literals
+from gridcrest.jobs import staging
 from gridcrest.operators import features, load, marts, weather
 from gridcrest.operators.savings import DEFAULT_PRICES, Prices
 from gridcrest.session import scratch_path
 from gridcrest.sources import landing
-from gridcrest.sources.tables import read_table
-from gridcrest.sources.warehouse import Warehouse
+from gridcrest.sources import warehouse as tables
+from gridcrest.sources.tables import SCHEMAS, read_table
+from gridcrest.sources.warehouse import RawLoad, Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,7 @@ class Options:
     test_year: int = 2023
     seed: int = 42
     prices: Prices = DEFAULT_PRICES
+    # The warehouse to read and write. Without one, a query sees the input tables alone and writes to a scratch folder.
     output_dir: str | None = None
 
 
@@ -35,33 +40,48 @@ DEFAULTS = Options()
 
 
 class Dataset:
-    """Each layer as an unevaluated plan over the input tables.
+    """Each layer as an unevaluated plan over the input tables and, if the options name one, a warehouse.
+
+    A layer that the warehouse holds is read from there, unless something below it has changed since. Any other is
+    derived from the layers below, down to the raw rows, which include the runs that the warehouse has loaded.
 
     Spark cannot push a filter on local dates or wide columns back through parsing and pivoting. The ``for_...`` methods
-    do that for it: they drop, at the scan, the raw rows that cannot bear on a query's result.
+    do that for it: they drop, at the scan, raw rows and stored partitions that cannot bear on a query's result.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, options: Options = DEFAULTS):
         self.spark = spark
         self.data_dir = data_dir
         self.options = options
+        self._wanted = dict.fromkeys(("series", "periods", "observations", "seasons"), "true")
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where results are written. Its raw load store starts as the input tables."""
+        root = self.options.output_dir or scratch_path(self.spark, "warehouse")
+        return Warehouse(self.spark, root, history_dir=self.data_dir)
+
+    def _loaded(self) -> RawLoad | None:
+        return self.warehouse.load.read() if self.options.output_dir and self.warehouse.load.batches() else None
+
+    def _layer(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        if self.options.output_dir and self.warehouse.is_current(table):
+            return self.warehouse.read(table, self._wanted["seasons"])
+        return derive()
 
     def table(self, name: str) -> DataFrame:
+        """An input table, with whatever the warehouse has loaded into it."""
+        if name in ("load_landed", "load_runs", "load_series_runs") and (raw := self._loaded()):
+            return getattr(raw, name.removeprefix("load_")).select(StructType.fromDDL(SCHEMAS[name]).names)
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
+    @property
     def landed(self) -> DataFrame:
-        return self.table("load_landed")
+        return self._wanted_rows(self.table("load_landed"))
 
-    @cached_property
+    @property
     def observations(self) -> DataFrame:
-        return self.table("weather_obs")
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        """Where results are written. Its raw load store starts as the input tables."""
-        root = self.options.output_dir or scratch_path(self.spark, "warehouse")
-        return Warehouse(self.spark, root, history_dir=self.data_dir)
+        return self.table("weather_obs").where(self._wanted["observations"])
 
     def landing_dir(self, archive: str) -> str:
         """Unpack ``load_files`` or ``weather_files`` into a landing folder."""
@@ -72,30 +92,40 @@ class Dataset:
         return landing.LandingFolder.open(self.spark, self.landing_dir(archive)).read()
 
     def for_series(self, *series: str) -> Self:
-        narrowed = copy(self)
-        narrowed.landed = load.only_series(self.landed, *series)
-        return narrowed
+        return self._narrowed(series=f"series_type IN ({literals(series)})")
 
     def for_summers(self) -> Self:
-        return self._narrowed(calendar.may_be_summer)
+        return self._during(calendar.may_be_summer, calendar.SUMMER_SEASONS)
 
     def for_dates(self, first: date | None = None, last: date | None = None) -> Self:
-        return self._narrowed(lambda text: calendar.may_fall_between(text, first, last))
+        return self._during(
+            lambda text: calendar.may_fall_between(text, first, last), calendar.seasons_between(first, last)
+        )
 
-    def _narrowed(self, condition: Callable[[str], str]) -> Self:
+    def _during(self, condition: Callable[[str], str], seasons: str) -> Self:
+        return self._narrowed(periods=condition("period_text"), observations=condition("date_text"), seasons=seasons)
+
+    def _narrowed(self, **conditions: str) -> Self:
         narrowed = copy(self)
-        narrowed.landed = self.landed.where(condition("period_text"))
-        narrowed.observations = self.observations.where(condition("date_text"))
+        narrowed._wanted = {name: f"{own} AND {conditions.get(name, 'true')}" for name, own in self._wanted.items()}
         return narrowed
 
+    def _wanted_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{self._wanted['series']} AND {self._wanted['periods']}")
+
     def versions(self) -> DataFrame:
+        if raw := self._loaded():
+            return load.complete_versions(self._wanted_rows(raw.rows), raw.runs)
         return load.complete_versions(self.landed, self.table("load_runs"))
 
     def current(self) -> DataFrame:
-        return load.current_readings(self.versions())
+        """Every period's current reading, always resolved from the raw rows, with the warehouse's patches."""
+        patches = staging.stored_patches(self.warehouse) if self.options.output_dir else None
+        return staging.with_patches(load.current_readings(self.versions()), patches)
 
     def readings(self) -> DataFrame:
-        return load.valid_readings(self.current())
+        rows = self._layer(tables.LOAD_READINGS, lambda: load.valid_readings(self.current()))
+        return rows.where(self._wanted["series"])
 
     def classified_observations(self) -> DataFrame:
         return weather.classify(weather.attach_stations(self.observations, self.table("weather_stations")))
@@ -103,26 +133,42 @@ class Dataset:
     def station_readings(self) -> DataFrame:
         return weather.valid_readings(self.classified_observations())
 
+    def _wide(self) -> DataFrame:
+        return self._layer(tables.LOAD_HOURLY, lambda: load.hourly_load(self.readings()))
+
+    def _composite(self) -> DataFrame:
+        return self._layer(
+            tables.WEATHER_COMPOSITE, lambda: weather.composite(weather.station_hours(self.station_readings()))
+        )
+
     def reading_hours(self) -> DataFrame:
         """Like ``load_hours``, but with a row per reading. Measures of one series at a time can skip the pivot."""
         return marts.local_hours(load.align_series(self.readings()))
 
     def load_hours(self) -> DataFrame:
         """The hourly mart without temperatures."""
-        return marts.local_hours(load.hourly_load(self.readings()))
+        return marts.local_hours(self._wide())
 
     def hourly(self) -> DataFrame:
-        composite = weather.composite(weather.station_hours(self.station_readings()))
-        return marts.hourly_mart(load.hourly_load(self.readings()), composite, self.table("respondents"))
+        return self._layer(
+            tables.HOURLY_MART, lambda: marts.hourly_mart(self._wide(), self._composite(), self.table("respondents"))
+        )
+
+    def daily(self) -> DataFrame:
+        return self._layer(tables.DAILY_MART, lambda: marts.daily_mart(self.hourly()))
+
+    def daily_peaks(self) -> DataFrame:
+        """The daily mart, for those who need no temperatures."""
+        return self._layer(tables.DAILY_MART, lambda: marts.daily_peaks(self.readings()))
 
     def labels(self) -> DataFrame:
         """Summer days with their peaks and labels."""
-        return marts.label_summers(marts.daily_peaks(self.for_summers().readings()), self.options.as_of)
+        return marts.label_summers(self.for_summers().daily_peaks(), self.options.as_of)
 
     def load_days(self) -> DataFrame:
         """Summer days with their peaks, labels and every feature but temperature."""
-        return features.summer_days(marts.daily_peaks(self.for_summers().readings()), self.options.as_of)
+        return features.summer_days(self.for_summers().daily_peaks(), self.options.as_of)
 
     def summer_days(self) -> DataFrame:
         """Summer days with their peaks, labels and all features."""
-        return features.summer_days(marts.daily_mart(self.for_summers().hourly()), self.options.as_of)
+        return features.summer_days(self.for_summers().daily(), self.options.as_of)

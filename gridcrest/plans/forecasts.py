@@ -1,6 +1,6 @@
 """Forecasting hourly demand, and judging the forecasts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,8 @@ from gridcrest.sources.warehouse import DEMAND_MODELS
 
 def _naive_test_hours(data: Dataset) -> DataFrame:
     year = data.options.test_year
-    first = date(year, 1, 1) - timedelta(hours=accuracy.WEEK_HOURS)
-    hours = data.for_series(DEMAND, FORECAST).for_dates(first, date(year, 12, 31)).load_hours()
-    return accuracy.with_naive_forecast(hours).where(f"year(date_local) = {year} AND pred_naive IS NOT NULL")
+    hours = data.for_series(DEMAND, FORECAST).for_dates(*accuracy.naive_test_dates(year)).load_hours()
+    return accuracy.naive_test_hours(hours, year)
 
 
 def _regimes(data: Dataset) -> DataFrame:

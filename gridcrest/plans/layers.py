@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcrest.jobs import build, staging
 from gridcrest.operators import features, marts, weather
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
-from gridcrest.sources.warehouse import DAILY_MART, LABEL_MART
+from gridcrest.sources.warehouse import DAILY_MART, LABEL_MART, LOAD_HOURLY, WEATHER_COMPOSITE
 
 
 def stage_load_readings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -48,8 +48,10 @@ def stage_weather_composite(spark: SparkSession, data_dir: str, options: Options
 def hourly_mart(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Hourly demand and forecast with temperature and the local calendar, built from the two staging tables."""
     data = Dataset(spark, data_dir, options)
-    staging.write_hourly(data.warehouse, data.readings())
-    staging.write_composite(data.warehouse, data.station_readings())
+    if not data.warehouse.is_current(LOAD_HOURLY):
+        staging.write_hourly(data.warehouse, data.readings())
+    if not data.warehouse.is_current(WEATHER_COMPOSITE):
+        staging.write_composite(data.warehouse, data.station_readings())
     return build.write_hourly_mart(data.warehouse, data.table("respondents"))
 
 
@@ -68,7 +70,7 @@ def summer_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 def summer_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """What is known on the morning of each summer day, without that day's own peak."""
     data = Dataset(spark, data_dir, options)
-    return build.write_feature_mart(data.warehouse, marts.daily_mart(data.for_summers().hourly()))
+    return build.write_feature_mart(data.warehouse, data.for_summers().daily())
 
 
 def feature_coverage(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The live tables, filled by replaying the input through the streaming jobs in its order of arrival."""
+"""The live tables, filled by replaying the input through the streaming jobs in its order of arrival.
+
+Each stream's checkpoint is kept with the warehouse, so a query that is run on it again takes up only what is new.
+"""
 
 from datetime import date
 from functools import partial
@@ -9,7 +12,7 @@ from gridcrest.functions.calendar import last_complete_summer
 from gridcrest.operators import rules
 from gridcrest.operators.load import READING_KEY
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
-from gridcrest.session import materialize, scratch_path
+from gridcrest.session import materialize
 from gridcrest.sources.landing import restore_files
 from gridcrest.streaming import load, pages, weather
 from gridcrest.streaming.runner import in_arrival_order, replay
@@ -17,10 +20,14 @@ from gridcrest.streaming.runner import in_arrival_order, replay
 _LANDED_COLUMNS = (*READING_KEY, "run_id", "value_text", "loaded_at_utc")
 
 
+def _folder(data: Dataset, stream: str) -> str:
+    return f"{data.warehouse.root}/streams/{stream}"
+
+
 def stream_load_pages(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Watch files land, store each page's rows once, and mark a series ready when all of it is there."""
     data = Dataset(spark, data_dir, options)
-    landing_dir, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "checkpoint")
+    landing_dir, checkpoint = _folder(data, "landing"), _folder(data, "pages")
     for delivery in in_arrival_order(data.table("load_files"), "landed_at_utc"):
         restore_files(delivery, landing_dir)
         pages.keep_readiness(spark, landing_dir, checkpoint, data.warehouse.live).awaitTermination()
@@ -31,7 +38,7 @@ def stream_current_readings(spark: SparkSession, data_dir: str, options: Options
     """Each hour's current reading, valid or not, kept up to date as versions stream in."""
     data = Dataset(spark, data_dir, options)
     job = partial(load.keep_readings, live=data.warehouse.live, runs=data.table("load_runs"))
-    replay(data.landed.select(*_LANDED_COLUMNS), "loaded_at_utc", job)
+    replay(data.landed.select(*_LANDED_COLUMNS), "loaded_at_utc", job, _folder(data, "readings"))
     return data.warehouse.live.readings.read().select(*READING_KEY, "run_id", "value_mw", "reason")
 
 
@@ -39,7 +46,7 @@ def stream_daily_peaks(spark: SparkSession, data_dir: str, options: Options = DE
     """Daily demand and forecast peaks, kept up to date as readings and revisions stream in."""
     data = Dataset(spark, data_dir, options)
     job = partial(load.keep_daily_peaks, live=data.warehouse.live, runs=data.table("load_runs"))
-    replay(data.landed.select(*_LANDED_COLUMNS), "loaded_at_utc", job)
+    replay(data.landed.select(*_LANDED_COLUMNS), "loaded_at_utc", job, _folder(data, "daily_peaks"))
     return data.warehouse.live.daily_peaks.read()
 
 
@@ -54,7 +61,7 @@ def stream_peak_alarms(spark: SparkSession, data_dir: str, options: Options = DE
         as_of=options.as_of,
     )
     unfinished = data.for_summers().for_dates(first=date(last_complete_summer(options.as_of) + 1, 1, 1))
-    replay(unfinished.landed.select(*_LANDED_COLUMNS), "loaded_at_utc", job)
+    replay(unfinished.landed.select(*_LANDED_COLUMNS), "loaded_at_utc", job, _folder(data, "alarms"))
     return data.warehouse.live.alarms.read()
 
 
@@ -62,5 +69,5 @@ def stream_weather_composite(spark: SparkSession, data_dir: str, options: Option
     """Each area's hourly temperature, kept up to date as station readings arrive late and out of order."""
     data = Dataset(spark, data_dir, options)
     job = partial(weather.keep_composite, live=data.warehouse.live, stations=data.table("weather_stations"))
-    replay(data.observations, "received_at_utc", job)
+    replay(data.observations, "received_at_utc", job, _folder(data, "weather"))
     return data.warehouse.live.composite.read()

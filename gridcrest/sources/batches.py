@@ -1,5 +1,6 @@
 """Parquet tables that grow by whole batches, for jobs that must survive a stop at any point."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,9 +13,32 @@ from gridcrest.functions.literals import literals
 from gridcrest.sources import filesystem
 from gridcrest.sources.tables import empty_table
 
+# A table is rewritten whole once reading it takes more batches of changes than this.
+MOST_CHANGE_BATCHES = 8
+
 _COMPACTED = "_COMPACTED"
 
 
+def marked_batches(spark: SparkSession, path: str, marker: str = filesystem.SUCCESS_MARKER) -> list[int]:
+    """The numbers of a table's batches that carry a marker, in ascending order."""
+    return sorted(int(folder.removeprefix("batch_no=")) for folder in filesystem.marked_folders(spark, path, marker))
+
+
+def differences(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that would turn ``stored`` into ``rows``, both of which have one row per key.
+
+    Each has the key, the new values, a ``change_type`` of insert, update or delete, and the ``old`` values.
+    """
+    values = f"struct({', '.join(column for column in stored.columns if column not in keys)})"
+    old, new = stored.selectExpr(*keys, f"{values} AS old"), rows.selectExpr(*keys, f"{values} AS new")
+    return old.join(new, list(keys), "full").where("NOT old <=> new").selectExpr(
+        *keys,
+        "new.*",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
+        "old",
+    )
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table partitioned by ``batch_no``. A batch counts only once Spark has marked its write as successful."""
@@ -24,14 +48,22 @@ class BatchTable:
     schema: str
     partition_by: tuple[str, ...] = ()
 
-    def batches(self, marker: str = filesystem.SUCCESS_MARKER) -> list[int]:
-        """The numbers of the batches that carry a marker, in ascending order."""
-        folders = filesystem.marked_folders(self.spark, self.path, marker)
-        return sorted(int(folder.removeprefix("batch_no=")) for folder in folders)
+    def batches(self) -> list[int]:
+        """The numbers of the finished batches, in ascending order."""
+        return marked_batches(self.spark, self.path)
 
     def next_batch(self) -> int:
-        """The number after the last finished batch. A stopped write left its files there, to be written over."""
-        return max(self.batches(), default=0) + 1
+        """The first unfinished number of a table numbered from 1, found by bisection rather than by listing it all.
+
+        A stopped write left its files there, to be written over.
+        """
+        bound = 1
+        while self.is_marked(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=lambda number: not self.is_marked(number))
+
+    def is_marked(self, batch_no: int, marker: str = filesystem.SUCCESS_MARKER) -> bool:
+        return filesystem.exists(self.spark, f"{self._folder(batch_no)}/{marker}")
 
     def mark(self, batch_no: int, marker: str) -> None:
         filesystem.touch(self.spark, f"{self._folder(batch_no)}/{marker}")
@@ -43,7 +75,7 @@ class BatchTable:
 
     def append_once(self, rows: DataFrame, batch_no: int) -> None:
         """Write a batch unless it is already there, as it is when a stream repeats its last batch after a stop."""
-        if not filesystem.exists(self.spark, f"{self._folder(batch_no)}/{filesystem.SUCCESS_MARKER}"):
+        if not self.is_marked(batch_no):
             self.write(rows, batch_no)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -63,13 +95,12 @@ class KeyedTable:
 
     An update costs what it changes and appears whole or not at all. ``shard`` is an integer expression with few values,
     such as a month, that is fixed for each key. Batches are partitioned by it, so a lookup opens only the shards it
-    needs. One job writes to a table at a time.
+    needs. The table compacts itself every few batches, so reads do not slow with age. One job writes to it at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], shard: str):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self._values = [column for column in self.columns if column not in self.keys]
         self._shard = f"int(coalesce({shard}, 0)) AS shard"
         self._changes = BatchTable(spark, path, f"{schema}, deleted boolean, shard int", ("shard",))
 
@@ -78,8 +109,7 @@ class KeyedTable:
 
         The scope's columns must be fixed for each key, and must include those that the shard is computed from.
         """
-        since = max(self._changes.batches(_COMPACTED), default=0)
-        batches = [number for number in self._changes.batches() if number >= since]
+        batches = self._live_batches()
         changes = self._changes.read(batches)
         if batches and scope is not None:
             shards = [row.shard for row in scope.selectExpr(self._shard).distinct().collect()]
@@ -88,27 +118,20 @@ class KeyedTable:
             changes = changes.where(f"shard IN ({literals(shards or [None])})").join(wanted, matching, "left_semi")
         return first_per_key(changes, self.keys, "batch_no DESC").where("NOT deleted").selectExpr(*self.columns)
 
+    def next_batch(self) -> int:
+        """The number that the next change will take; 1 if the table has never been written."""
+        return self._changes.next_batch()
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, replacing stored ones with the same key."""
-        self._append(rows, deleted="false")
+        self._change(rows, deleted="false")
 
     def differences(self, scope: DataFrame, rows: DataFrame) -> DataFrame:
-        """The changes that would make the table equal ``rows`` within the scope.
+        """The changes that would make the table equal ``rows`` within the scope."""
+        return differences(self.read(scope), rows, self.keys)
 
-        Each has the key, the new values, a ``change_type`` of insert, update or delete, and the ``old`` values.
-        """
-        values = f"struct({', '.join(self._values)})"
-        stored = self.read(scope).selectExpr(*self.keys, f"{values} AS old")
-        paired = stored.join(rows.selectExpr(*self.keys, f"{values} AS new"), self.keys, "full")
-        return paired.where("NOT old <=> new").selectExpr(
-            *self.keys,
-            "new.*",
-            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
-            "old",
-        )
-
-    def apply(self, differences: DataFrame) -> None:
-        self._append(differences, deleted="change_type = 'delete'")
+    def apply(self, changes: DataFrame) -> None:
+        self._change(changes, deleted="change_type = 'delete'")
 
     def merge(self, scope: DataFrame, rows: DataFrame) -> None:
         """Insert, update and delete whatever makes the table equal ``rows`` within the scope."""
@@ -118,6 +141,15 @@ class KeyedTable:
         """Store the current rows as one batch from which reading starts. Earlier batches may then be archived."""
         self._changes.mark(self._append(self.read(), deleted="false"), _COMPACTED)
 
+    def _live_batches(self) -> range:
+        end = self.next_batch()
+        return range(next((n for n in range(end - 1, 1, -1) if self._changes.is_marked(n, _COMPACTED)), 1), end)
+
+    def _change(self, rows: DataFrame, deleted: str) -> None:
+        self._append(rows, deleted)
+        if len(self._live_batches()) > 1 + MOST_CHANGE_BATCHES:
+            self.compact()
+
     def _append(self, rows: DataFrame, deleted: str) -> int:
         batch_no = self._changes.next_batch()
         changes = rows.selectExpr(*self.columns, f"{deleted} AS deleted", self._shard)

@@ -20,7 +20,7 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A named folder of CSV files with a declared schema.
+    """A named set of CSV files with a declared schema.
 
     Text columns of a feed are never null, so a code that happens to be spelled ``NA`` is read back as itself.
     """
@@ -28,17 +28,17 @@ class Feed:
     name: str
     schema: str
 
-    def write(self, rows: DataFrame, feeds_dir: str) -> None:
-        """Replace the feed with the declared columns of the rows, sorted within each file."""
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the declared columns of the rows to a new folder, sorted within each file."""
         fields = StructType.fromDDL(self.schema)
         columns = (f"upper(string({f.name})) AS {f.name}" if f.dataType == BooleanType() else f.name for f in fields)
         ordered = rows.selectExpr(*columns).sortWithinPartitions(*fields.names)
-        ordered.write.mode("overwrite").options(**_DIALECT).csv(f"{feeds_dir}/{self.name}")
+        ordered.write.options(**_DIALECT).csv(folder)
 
-    def read(self, spark: SparkSession, feeds_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the feed back; a row that does not fit the schema is an error."""
         reader = spark.read.schema(self.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-        rows = reader.csv(f"{feeds_dir}/{self.name}")
+        rows = reader.csv(folder)
         return rows.fillna(NULL_MARKER, [field.name for field in rows.schema if field.dataType == StringType()])
 
 

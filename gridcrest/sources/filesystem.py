@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as sink:
+        sink.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark's file sources report it."""
     system, location = _locate(spark, path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridcrest.frames import spread
 from gridcrest.session import materialize, scratch_path
-from gridcrest.sources.filesystem import exists, qualified_path, qualified_uri
+from gridcrest.sources.filesystem import exists, qualified_uri
 
 OWNER = "split_part(file_path, '/', 1)"
 RUN_FOLDER = "split_part(file_path, '/', 2)"
@@ -28,7 +28,6 @@ FILE_NAME = "split_part(file_path, '/', -1)"
 _ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_file boolean"
 _LISTING_BATCH_ROWS = 10_000
 _TEXT_BATCH_BYTES = 16 * 1024**2
-_STREAM_BATCH_BYTES = 64 * 1024**3
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -93,36 +92,27 @@ class LandingFolder:
         return replace(self, listing=materialize(spread(inside, "file_path")))
 
     def read(self) -> DataFrame:
-        """The listed files with their whole text. Filters on the path are applied before any file is opened."""
+        """The listed files with their whole text, byte for byte even where that is not UTF-8.
+
+        Filters on the path are applied before any file is opened.
+        """
         uri = self.uri
 
-        @F.arrow_udf("string")
-        def read_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @F.arrow_udf("binary")
+        def read_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             system, base = _open(uri)
             for paths in batches:
-                texts, size = [], 0
+                contents, size = [], 0
                 for path in paths.to_pylist():
                     if size > _TEXT_BATCH_BYTES:
-                        yield pa.array(texts, pa.string())
-                        texts, size = [], 0
+                        yield pa.array(contents, pa.binary())
+                        contents, size = [], 0
                     with system.open_input_stream(f"{base}/{path}", compression=None) as source:
-                        texts.append(source.read().decode("utf-8", errors="replace"))
-                    size += len(texts[-1])
-                yield pa.array(texts, pa.string())
-
-        return self.listing.withColumn("file_text", read_text("file_path"))
-
-
-def watch_files(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the non-empty files that appear under the root, however old their modification times are."""
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=_STREAM_BATCH_BYTES)
-        .load(root)
-    )
-    prefix = qualified_path(spark, root)
-    return arrivals.selectExpr(f"substr(path, {len(prefix) + 2}) AS file_path", "string(content) AS file_text")
+                        contents.append(source.read())
+                    size += len(contents[-1])
+                yield pa.array(contents, pa.binary())
+
+        return self.listing.withColumn("file_text", read_bytes("file_path").cast("string"))
 
 
 def restore_files(archive: DataFrame, root: str | None = None) -> str:

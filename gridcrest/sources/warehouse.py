@@ -1,15 +1,19 @@
 """The warehouse: raw, staging and mart layers as Parquet tables under one root, with CSV feeds beside them."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcrest.frames import first_per_key, stack
-from gridcrest.sources import filesystem
+from gridcrest.frames import first_per_key, lookup_join, stack
 from gridcrest.sources.batches import BatchTable, KeyedTable
 from gridcrest.sources.csv_feeds import Feed
-from gridcrest.sources.tables import SCHEMAS, read_table
+from gridcrest.sources.tables import SCHEMAS, empty_table, read_table
+from gridcrest.sources.versions import CommitLog, VersionedTable
 
+LOAD_RUNS = "raw/load_runs"
+LOAD_PATCHES = "staging/load_patches"
 LOAD_READINGS = "staging/load_readings"
 LOAD_QUARANTINE = "staging/load_quarantine"
 LOAD_HOURLY = "staging/load_hourly"
@@ -18,21 +22,35 @@ WEATHER_QUARANTINE = "staging/weather_quarantine"
 WEATHER_COMPOSITE = "staging/weather_composite"
 HOURLY_MART = "marts/hourly"
 DAILY_MART = "marts/daily"
+PEAK_MART = "marts/daily_peaks"
 LABEL_MART = "marts/summer_labels"
 FEATURE_MART = "marts/summer_features"
 FEATURE_COVERAGE = "reports/feature_coverage"
 HEADLINES = "reports/headlines"
+DISPATCH_NOTICES = "reports/dispatch_notices"
 DEMAND_MODELS = "models/demand"
 SHARED_CLASSIFIER = "models/shared_classifier"
 
-# The order of rows within a file, by which readers can skip row groups. Other tables come out of their jobs sorted.
-_FILE_ORDER = {
-    LOAD_HOURLY: ("respondent", "ts_utc"),
-    WEATHER_COMPOSITE: ("area", "ts_utc"),
-    HOURLY_MART: ("respondent", "ts_utc"),
+LOAD_STAGING = (LOAD_READINGS, LOAD_QUARANTINE, LOAD_HOURLY)
+
+# How the large tables are stored. Those without an order come out of their jobs sorted.
+_LAYOUTS = {
+    LOAD_READINGS: {"key": ("respondent", "series_type", "ts_utc"), "dated_by": "ts_utc"},
+    LOAD_QUARANTINE: {"key": ("respondent", "series_type", "period_text")},
+    LOAD_HOURLY: {"key": ("respondent", "ts_utc"), "dated_by": "ts_utc", "order": ("respondent", "ts_utc")},
+    WEATHER_COMPOSITE: {"key": ("area", "ts_utc"), "dated_by": "ts_utc", "order": ("area", "ts_utc")},
+    HOURLY_MART: {"dated_by": "ts_utc", "order": ("respondent", "ts_utc")},
+    DAILY_MART: {"dated_by": "date_local"},
+}
+
+_BUILT_FROM = {
+    LOAD_READINGS: (LOAD_RUNS,),
+    LOAD_QUARANTINE: (LOAD_RUNS,),
+    LOAD_HOURLY: (LOAD_RUNS,),
+    HOURLY_MART: (LOAD_RUNS, LOAD_HOURLY, WEATHER_COMPOSITE),
+    DAILY_MART: (LOAD_RUNS, LOAD_HOURLY, WEATHER_COMPOSITE, HOURLY_MART),
 }
 
-_STAGED = "_STAGED"
 _RAW_ROW_SCHEMA = f"{SCHEMAS['load_landed']}, row_no int, raw_row string"
 _REJECTED_READING_SCHEMA = """
     station string, source_id string, date_text string, temperature_text string, ts_utc timestamp_ntz, temp_c double,
@@ -40,30 +58,44 @@ _REJECTED_READING_SCHEMA = """
 
 
 class MissingTableError(RuntimeError):
-    """A job needs a table that has not been built, or whose last write was stopped."""
+    """A job needs a table that has not been built."""
 
 
 @dataclass(frozen=True)
 class RawLoad:
-    """One consistent state of the raw load store: its rows and the two catalogs that describe them."""
+    """One consistent state of the raw load store. Rows and catalogs carry their ``batch_no``, which is 0 for history.
 
-    landed: DataFrame
+    A loaded run replaces whatever a stopped load once left under its id in the history. So a row counts only in the
+    batch that the catalog gives for its run, and a join on both columns drops the leftovers at no extra cost.
+    """
+
+    rows: DataFrame
     runs: DataFrame
     series_runs: DataFrame
 
+    @cached_property
+    def landed(self) -> DataFrame:
+        """All rows but the leftovers."""
+        replaced = self.runs.where("batch_no > 0").selectExpr("run_id", "0L AS batch_no")
+        return lookup_join(self.rows, replaced, ["run_id", "batch_no"], "left_anti")
+
+    def owning_batches(self, runs: DataFrame) -> DataFrame:
+        """The ``run_id`` of some runs, catalogued or not, with the ``batch_no`` in which their rows count."""
+        return runs.select("run_id").join(self.runs.select("run_id", "batch_no"), "run_id", "left").fillna(0)
+
 
 class LoadStore:
     """The append-only store of every version of every load observation.
 
-    A load writes one batch of rows, then of the series catalog, then of the run catalog. That last write is the commit:
-    readers take from all three tables only the batches that the run catalog has. Batches rather than runs are the
-    partitions, so loading a million runs makes a few large files.
+    A load writes one batch each of rows, of the series catalog and of the run catalog, in one transaction. Batches
+    rather than runs are the partitions, so loading a million runs makes a few large files.
 
     Tables that predate the warehouse are read where they lie, in ``history_dir``, and never written to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
-        self._spark = spark
+    def __init__(self, log: CommitLog, root: str, history_dir: str | None = None):
+        spark = log.spark
+        self.log = log
         self._history_dir = history_dir
         self.landed = BatchTable(spark, f"{root}/load_landed", _RAW_ROW_SCHEMA)
         self.runs = BatchTable(spark, f"{root}/load_runs", f"{SCHEMAS['load_runs']}, manifest_json string")
@@ -73,41 +105,34 @@ class LoadStore:
             f"{SCHEMAS['load_series_runs']}, first_period string, last_period string, manifest_json string",
         )
 
-    def read(self, through_batch: int | None = None) -> RawLoad:
-        """The store now, or as it was after a given batch; batch 0 is the history alone."""
-        batches = [number for number in self.runs.batches() if through_batch is None or number <= through_batch]
-        landed, runs, series_runs = (table.read(batches) for table in (self.landed, self.runs, self.series_runs))
-        if self._history_dir is None:
-            return RawLoad(landed, runs, series_runs)
-
-        def with_history(loaded: DataFrame, name: str) -> DataFrame:
-            # A loaded run replaces whatever a stopped load once left under its id.
-            history = read_table(self._spark, self._history_dir, name)
-            return stack(history.join(runs.select("run_id"), "run_id", "left_anti"), loaded)
+    def batches(self) -> list[int]:
+        return self.log.visible(self.runs.path)
 
+    def read(self) -> RawLoad:
+        batches = self.batches()
+        landed, runs, series_runs = (table.read(batches) for table in (self.landed, self.runs, self.series_runs))
         return RawLoad(
-            with_history(landed, "load_landed"),
-            with_history(runs, "load_runs"),
-            with_history(series_runs, "load_series_runs"),
+            stack(self._history("load_landed"), landed),
+            stack(self._history("load_runs"), runs),
+            stack(self._history("load_series_runs").join(runs, "run_id", "left_anti"), series_runs),
         )
 
-    def last_staged_batch(self) -> int:
-        """The last batch whose load ran to its end. Later ones were committed by a load that was then stopped."""
-        return max(self.runs.batches(_STAGED), default=0)
-
-    def mark_staged(self) -> None:
-        if batches := self.runs.batches():
-            self.runs.mark(batches[-1], _STAGED)
+    def _history(self, name: str) -> DataFrame:
+        spark, folder = self.log.spark, self._history_dir
+        rows = read_table(spark, folder, name) if folder else empty_table(spark, SCHEMAS[name])
+        return rows.selectExpr("*", "0L AS batch_no")
 
 
 class WeatherStore:
     """Each area's snapshot of readings and composite, with the quarantine and audit row of every run loaded.
 
-    The audit row is written last and says which batch holds its run. So a load replaces the area's snapshot and the
-    run's quarantine in one step, and until that step the previous ones stay readable.
+    The audit row says which batch holds its run. So a load replaces the area's snapshot and the run's quarantine in one
+    step, and until that step the previous ones stay readable.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, log: CommitLog, root: str):
+        spark = log.spark
+        self._log = log
         self.reading_batches = BatchTable(
             spark, f"{root}/weather_readings", "area string, station string, ts_utc timestamp_ntz, temp_c double"
         )
@@ -125,15 +150,25 @@ class WeatherStore:
             spark,
             f"{root}/weather_runs",
             """area string, run_id string, file_count bigint, observation_rows bigint, quarantine_rows bigint,
-               station_count bigint, first_ts_utc timestamp_ntz, last_ts_utc timestamp_ntz, manifest_json string""",
+               station_count bigint, first_ts_utc timestamp_ntz, last_ts_utc timestamp_ntz, manifest_json string,
+               fingerprint bigint""",
         )
 
-    def commit(self, readings: DataFrame, composite: DataFrame, quarantine: DataFrame, audit: DataFrame) -> None:
-        batch_no = self.audit_batches.next_batch()
-        self.reading_batches.write(readings, batch_no)
-        self.composite_batches.write(composite, batch_no)
-        self.quarantine_batches.write(quarantine, batch_no)
-        self.audit_batches.write(audit, batch_no)
+    def batches(self) -> list[int]:
+        return self._log.visible(self.audit_batches.path)
+
+    def commit(self, readings: DataFrame, composite: DataFrame, quarantine: DataFrame, audit: DataFrame) -> DataFrame:
+        """Store the snapshots of some areas, and return their composite as stored."""
+        with self._log.transaction() as batch_no:
+            self.reading_batches.write(readings, batch_no)
+            self.composite_batches.write(composite, batch_no)
+            self.quarantine_batches.write(quarantine, batch_no)
+            self.audit_batches.write(audit, batch_no)
+        return self.composite_batches.read([batch_no]).drop("batch_no")
+
+    def snapshots(self) -> DataFrame:
+        """The audit row of each area's last load."""
+        return self._latest(self.audit_batches, ["area"])
 
     def readings(self) -> DataFrame:
         """The valid readings of each area's last load."""
@@ -152,7 +187,7 @@ class WeatherStore:
         return self._latest(self.audit_batches, ["area", "run_id"])
 
     def _latest(self, table: BatchTable, keys: list[str]) -> DataFrame:
-        committed = self.audit_batches.batches()
+        committed = self.batches()
         latest = first_per_key(self.audit_batches.read(committed).select(*keys, "batch_no"), keys, "batch_no DESC")
         return table.read(committed).join(latest, [*keys, "batch_no"], "left_semi").drop("batch_no")
 
@@ -205,7 +240,8 @@ class LiveTables:
         self.landed_files = keyed(
             "landed_files",
             "file_path string",
-            f"{series}, is_broken boolean, n_rows bigint, declared_rows bigint, run_complete boolean",
+            f"""{series}, size_bytes bigint, is_broken boolean, n_rows bigint, declared_rows bigint,
+                run_complete boolean""",
             run_month,
         )
         self.readiness = keyed(
@@ -219,39 +255,56 @@ class LiveTables:
 
 
 class Warehouse:
-    """All tables under one root. Raw tables only grow; every other table is rebuilt from the layer below it."""
+    """All tables under one root. Raw tables only grow; every other table is built from the layer below it.
+
+    Nothing is written over, so a job that fails or is stopped leaves the previous tables readable.
+    """
 
     def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
         self.spark = spark
         self.root = root
-        self.feeds_dir = f"{root}/feeds"
-        self.load = LoadStore(spark, f"{root}/raw", history_dir)
-        self.weather = WeatherStore(spark, f"{root}/raw")
+        self._log = CommitLog(spark, f"{root}/commits")
+        self.load = LoadStore(self._log, f"{root}/raw", history_dir)
+        self.weather = WeatherStore(self._log, f"{root}/raw")
         self.live = LiveTables(spark, f"{root}/live")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table in place of the previous one, and return it as stored."""
-        path = f"{self.root}/{table}"
-        ordered = rows.sortWithinPartitions(*_FILE_ORDER[table]) if table in _FILE_ORDER else rows
-        ordered.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def transaction(self) -> AbstractContextManager[int]:
+        """A block whose writes, but for those to the live tables, become visible to others together or not at all."""
+        return self._log.transaction()
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.root}/{table}")
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self._log, f"{self.root}/{name}", **_LAYOUTS.get(name, {}))
 
-    def read(self, table: str) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table's next version, and return it as stored."""
+        return self.table(table).replace(rows)
+
+    def read(self, table: str, seasons: str = "true") -> DataFrame:
+        """A table's rows; of one that is partitioned by ``season``, those that meet a condition on it."""
         self.require(table)
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self.table(table).read(seasons)
 
     def has(self, table: str) -> bool:
-        """Whether the table has been written to its end."""
-        return filesystem.exists(self.spark, f"{self.root}/{table}/{filesystem.SUCCESS_MARKER}")
+        return self.table(table).last_change() > 0
+
+    def is_current(self, table: str) -> bool:
+        """Whether the table exists and nothing that it is built from has changed since."""
+        own = self.table(table).last_change()
+        return own > 0 and all(self.table(source).last_change() <= own for source in _BUILT_FROM.get(table, ()))
 
     def require(self, *tables: str) -> None:
         if missing := [table for table in tables if not self.has(table)]:
             raise MissingTableError(f"{self.root} has no finished {' or '.join(missing)}; build that first.")
 
     def publish(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Write a CSV feed in place of the previous one, and return it as read back with its declared schema."""
-        feed.write(rows, self.feeds_dir)
-        return feed.read(self.spark, self.feeds_dir)
+        """Write a CSV feed's next version, and return it as read back with its declared schema."""
+        with self.transaction() as batch_no:
+            folder = f"{self.root}/feeds/{feed.name}/batch_no={batch_no}"
+            feed.write(rows, folder)
+        return feed.read(self.spark, folder)
+
+    def feed_folder(self, feed: Feed) -> str:
+        """The folder of a feed's current CSV files."""
+        self.require(f"feeds/{feed.name}")
+        path = f"{self.root}/feeds/{feed.name}"
+        return f"{path}/batch_no={self._log.visible(path)[-1]}"

@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcrest.frames import aggregate, stack
+from gridcrest.frames import aggregate, spread, stack
 from gridcrest.functions.calendar import utc_now
 from gridcrest.functions.literals import literal
+from gridcrest.functions.parsing import matches
 from gridcrest.session import materialize, measured
 from gridcrest.sources import landing, manifests, pages
+from gridcrest.sources.filesystem import qualified_uri
 from gridcrest.sources.strict_json import is_object
 from gridcrest.sources.warehouse import LiveTables
 from gridcrest.streaming.runner import start
 
 _RUN = ["respondent", "run_folder"]
+_FOLDERS = (
+    f"{landing.OWNER} AS respondent",
+    f"{landing.RUN_FOLDER} AS run_folder",
+    f"{landing.SUBFOLDER} AS series_folder",
+)
+_IS_MANIFEST = matches("file_path", f"{manifests.RUN_MANIFEST_PATH}|{manifests.SERIES_MANIFEST_PATH}")
+_ANNOUNCEMENT_SCHEMA = "file_path string, size_bytes bigint"
 
 
 def readiness(landed_files: DataFrame) -> DataFrame:
@@ -30,11 +39,15 @@ def readiness(landed_files: DataFrame) -> DataFrame:
     return series.selectExpr("* EXCEPT (run_complete)", f"({whole}) IS TRUE AS is_ready").where("n_pages > 0")
 
 
-def store_pages(live: LiveTables, files: DataFrame, batch_no: int) -> DataFrame:
-    """Append the rows of the pages among the files, and return what each page and manifest says about its series."""
+def store_pages(live: LiveTables, files: DataFrame) -> DataFrame:
+    """Append the rows of the pages among the files, and return what each page and manifest says about its series.
+
+    The rows take the number of the batch that will record their files. If a stop comes between the two, the files are
+    still unknown at the next try, which then writes over these rows. So each page is stored once, whatever the stream.
+    """
     envelopes = materialize(pages.page_envelopes(files.where(pages.IS_PAGE)))
     rows = pages.page_rows(envelopes).selectExpr("*", f"{literal(utc_now())} AS loaded_at_utc")
-    live.page_rows.append_once(rows, batch_no)
+    live.page_rows.write(rows, live.landed_files.next_batch())
     objects = f"filter(elements, element -> {is_object('element')})"
     return stack(
         envelopes.selectExpr("file_path", "elements IS NULL AS is_broken", f"bigint(array_size({objects})) AS n_rows"),
@@ -43,24 +56,53 @@ def store_pages(live: LiveTables, files: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
+def _unread(listing: DataFrame, known: DataFrame) -> DataFrame:
+    """The listed pages that are not yet known, and the manifests that are not known at their present size."""
+    sizes = known.selectExpr("file_path", "size_bytes AS known_size")
+    is_new = f"{pages.IS_PAGE} AND known_size IS NULL OR {_IS_MANIFEST} AND NOT known_size <=> size_bytes"
+    return listing.join(sizes, "file_path", "left").where(is_new).select("file_path", "size_bytes")
+
+
+def announce(files: DataFrame, checkpoint: str) -> None:
+    """Tell the stream of a checkpoint that files have landed, by their relative ``file_path`` and ``size_bytes``."""
+    announced = files.selectExpr("file_path", "bigint(size_bytes) AS size_bytes").hint("rebalance")
+    announced.write.mode("append").parquet(f"{checkpoint}/announced")
+
+
 def keep_readiness(
-    spark: SparkSession, landing_dir: str, checkpoint: str, live: LiveTables, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint: str,
+    live: LiveTables,
+    every: str | None = None,
+    poll: bool = True,
 ) -> StreamingQuery:
-    """Keep ``live.page_rows`` and ``live.readiness`` current. Files must appear whole, and are read once each."""
-    folders = (
-        f"{landing.OWNER} AS respondent",
-        f"{landing.RUN_FOLDER} AS run_folder",
-        f"{landing.SUBFOLDER} AS series_folder",
-    )
+    """Keep ``live.page_rows`` and ``live.readiness`` current. Files must appear whole.
+
+    The stream reads announcements of files, not the folder: Spark's file source would pass over empty and hidden ones,
+    and keep every path on one machine. Tasks list the folder at the start, and with ``poll`` at every interval. A
+    downloader that calls ``announce`` itself can do without that. Announcing a file twice is harmless.
+    """
+    uri = qualified_uri(spark, landing_dir)
+
+    def look() -> None:
+        announce(_unread(landing.list_files(spark, landing_dir), live.landed_files.read()), checkpoint)
+
+    def store(announced: DataFrame) -> None:
+        touched = announced.select(*_RUN)
+        new = materialize(spread(_unread(announced, live.landed_files.read(touched)), "file_path"))
+        facts = store_pages(live, landing.LandingFolder(uri, new.select("file_path")).read())
+        live.landed_files.upsert(new.join(facts, "file_path", "left").selectExpr("*", *_FOLDERS))
+        live.readiness.merge(touched, readiness(live.landed_files.read(touched)))
+
+    def process(batch: DataFrame, _: int) -> None:
+        files = aggregate(batch, ["file_path"], "max(size_bytes) AS size_bytes")
+        with measured(files.selectExpr("*", *_FOLDERS)) as announced:
+            if not announced.isEmpty():
+                store(announced)
+        if every and poll:
+            look()
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        # Spark's file source delivers no row for an empty file, but an empty page is a broken one.
-        empty = landing.list_files(spark, landing_dir).where(f"size_bytes = 0 AND {pages.IS_PAGE}")
-        broken = empty.selectExpr("file_path", "true AS is_broken")
-        facts = stack(store_pages(live, materialize(batch), batch_no), broken)
-        with measured(facts.selectExpr("*", *folders).hint("rebalance")) as arrived:
-            live.landed_files.upsert(arrived)
-            touched = arrived.select(*_RUN)
-            live.readiness.merge(touched, readiness(live.landed_files.read(touched)))
-
-    return start(landing.watch_files(spark, landing_dir), process, checkpoint, every)
+    look()
+    arrivals = spark.readStream.schema(_ANNOUNCEMENT_SCHEMA).parquet(f"{checkpoint}/announced")
+    return start(arrivals, process, f"{checkpoint}/stream", every)

@@ -1,5 +1,6 @@
 """Starting a stream, and replaying stored history through one."""
 
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcrest.functions.calendar import epoch_seconds
-from gridcrest.session import scratch_path
+from gridcrest.session import materialize
+from gridcrest.sources import filesystem
 
 REPLAY_BATCHES = 3
 
@@ -15,9 +17,18 @@ REPLAY_BATCHES = 3
 def start(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Process the stream at an interval such as ``"5 minutes"``; without one, process what has arrived and stop."""
+    """Process the stream at an interval such as ``"5 minutes"``; without one, process what has arrived and stop.
+
+    ``process`` is given each batch and a number that is the same when the batch is repeated after a stop. Spark counts
+    from 0 for every new checkpoint, so the upper half of the number is taken from the checkpoint's identity.
+    """
+
+    def numbered(batch: DataFrame, batch_id: int) -> None:
+        identity = filesystem.read_text(batch.sparkSession, f"{checkpoint}/metadata")
+        process(batch, zlib.crc32(identity.encode()) >> 1 << 32 | batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(numbered).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def in_arrival_order(table: DataFrame, arrived_at: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
@@ -30,15 +41,20 @@ def in_arrival_order(table: DataFrame, arrived_at: str, batches: int = REPLAY_BA
 
 
 def replay(
-    table: DataFrame, arrived_at: str, job: Callable[[DataFrame, str], StreamingQuery], batches: int = REPLAY_BATCHES
+    table: DataFrame,
+    arrived_at: str,
+    job: Callable[[DataFrame, str], StreamingQuery],
+    folder: str,
+    batches: int = REPLAY_BATCHES,
 ) -> None:
     """Feed a table's rows to a streaming job in their order of arrival, to fill its live tables from history.
 
-    ``job`` is given a stream and a checkpoint folder. It is started anew, from that checkpoint, after each delivery.
+    ``job`` is given a stream and a checkpoint. It is started anew, from that checkpoint, after each delivery. Both are
+    kept in ``folder``, so a later replay delivers only the rows that the table has gained.
     """
-    spark = table.sparkSession
-    folder = scratch_path(spark, "replay")
+    spark, inbox = table.sparkSession, f"{folder}/arrivals"
+    if filesystem.exists(spark, inbox):
+        table = materialize(table.exceptAll(spark.read.schema(table.schema).parquet(inbox)))
     for delivery in in_arrival_order(table, arrived_at, batches):
-        delivery.write.mode("append").parquet(f"{folder}/arrivals")
-        arrivals = spark.readStream.schema(table.schema).parquet(f"{folder}/arrivals")
-        job(arrivals, f"{folder}/checkpoint").awaitTermination()
+        delivery.write.mode("append").parquet(inbox)
+        job(spark.readStream.schema(table.schema).parquet(inbox), f"{folder}/checkpoint").awaitTermination()

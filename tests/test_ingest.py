@@ -7,13 +7,24 @@ from statistics import mean
 import pytest
 
 from gridcrest.jobs import build, ingest_load, ingest_weather, staging
+from gridcrest.plans.catalog import QUERIES
 from gridcrest.sources import pages
 from gridcrest.sources import warehouse as tables
 from gridcrest.sources.warehouse import MissingTableError, Warehouse
 from tests import builders
 from tests.brute_force import landing as plain
 from tests.builders import LOADED_AT, input_frame, load_run, raw_row, run_row, weather_run, write_files, write_tables
-from tests.support import assert_same_rows, at, by_key, run_sql, sort_tuples, stop_before_writing, tuples
+from tests.support import (
+    assert_close,
+    assert_same_rows,
+    at,
+    by_key,
+    records,
+    run_sql,
+    sort_tuples,
+    stop_before_writing,
+    tuples,
+)
 
 NOON, ONE, TWO = "2023-07-01T12", "2023-07-01T13", "2023-07-01T14"
 
@@ -105,6 +116,30 @@ def test_sample_build_report(query, after_newest_runs):
     assert_same_rows(query("build_all"), expected)
 
 
+def test_sample_findings_equal_the_single_analyses_of_the_loaded_tables(spark, query, after_newest_runs):
+    data_dir = after_newest_runs[2]
+    stated = ("daily_mart", "summer_features", "baseline_accuracy", "rule_backtest", "peak_clusters")
+    parts = [run_sql(data_dir, name) for name in stated]
+    parts += [records(QUERIES[name](spark, data_dir)) for name in ("classifier_backtest", "return_levels")]
+    parts, expected = [by_key(rows, "respondent") for rows in parts], []
+    for respondent in parts[0]:
+        features, errors, scores, clusters, scored, levels = (part.get(respondent, []) for part in parts[1:])
+        alarmed = [day["is_top5"] for day in scored if day["p_hat"] > 0.1]
+        expected.append(
+            (
+                respondent,
+                len(features),
+                tuples(features, "date_local", "s2d_top5_cutoff")[-1][1] if features else None,
+                *map(dict(tuples(errors, "forecast_name", "mape")).get, ("naive", "operator")),
+                *(sum(summer[name] for summer in scores) for name in ("peak_days", "caught", "alarms")),
+                *(len(scored), sum(alarmed), len(alarmed), len(clusters)),
+                clusters[0]["u"] if clusters else None,
+                dict(tuples(levels, "return_summers", "level_mw")).get(10),
+            )
+        )
+    assert_close(tuples(query("analyse_warehouse")), expected, 1e-7)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse whose history holds run r1, and what a stopped load left of run r3."""
@@ -158,7 +193,8 @@ def test_a_backfill_stopped_at_every_stage_ends_as_an_unbroken_one(warehouse, lo
 
     with stop_before_writing(tables.LOAD_HOURLY):
         ingest_load.backfill(warehouse, load_landing)
-    committed = raw_files(tmp_path)
+    assert tuples(warehouse.load.read().landed) == history
+    abandoned = raw_files(tmp_path)
 
     assert tuples(ingest_load.backfill(warehouse, load_landing)) == [
         ("R1", "r1", "already_loaded", 2, 2, 0),
@@ -166,7 +202,7 @@ def test_a_backfill_stopped_at_every_stage_ends_as_an_unbroken_one(warehouse, lo
         ("R1", "r3", "loaded", 1, 1, 1),
         ("R1", "r4", "rejected", 0, 0, 0),
     ]
-    assert raw_files(tmp_path) == committed
+    assert raw_files(tmp_path).items() > abandoned.items()
     assert warehouse.load.read().landed.count() == 5
     assert demand(warehouse) == [(at(NOON), 53000, "r3")]
 
@@ -198,10 +234,12 @@ def test_weather_snapshots_are_replaced_whole_or_not_at_all(spark, warehouse, tm
     first = state()
     assert first[0] == [("S1", 20), ("S2", 10), ("S3", 5)]
 
+    written = raw_files(tmp_path)
     later = weather_run("w2", {"S1": [(noon, "30"), (one, "hot")]}) | weather_run("w3", {"S1": [(noon, "1")] * 2})
     write_files(tmp_path / "weather", later)
     outcomes = ingest_weather.ingest(warehouse, folder, stations)
     assert tuples(outcomes, "area", "outcome") == [("A1", "repeated_reading"), ("A2", "loaded")]
+    assert raw_files(tmp_path) == written
     with stop_before_writing("raw/weather_runs"):
         ingest_weather.ingest(warehouse, folder, stations, run="A1/w2")
     assert state() == first
@@ -215,6 +253,18 @@ def test_weather_snapshots_are_replaced_whole_or_not_at_all(spark, warehouse, tm
     )
 
 
+def test_a_weather_run_is_loaded_again_only_if_its_files_or_stations_change(spark, warehouse, tmp_path):
+    def load(temperature, weight):
+        files = weather_run("w1", {"S1": [(f"{NOON}:00:00", temperature)], "S2": [(f"{NOON}:00:00", "10")]})
+        stations = input_frame(spark, "weather_stations", [builders.station("S1", weight), builders.STATIONS[1]])
+        report = tuples(ingest_weather.ingest(warehouse, write_files(tmp_path / "weather", files), stations))
+        assert report == [("A1", "w1", "loaded", 2, 2, 0, 2, at(NOON), at(NOON))]
+        return len(warehouse.weather.batches()), tuples(warehouse.read(tables.WEATHER_COMPOSITE), "temp_composite_c")
+
+    loads = [load("20", 0.25), load("20", 0.25), load("30", 0.25), load("30", 0.75)]
+    assert loads == [(1, [(15,)]), (1, [(15,)]), (2, [(20,)]), (3, [(25,)])]
+
+
 def test_marts_are_refused_without_both_staging_tables(spark, warehouse, tmp_path):
     staging.stage_load(warehouse)
     with pytest.raises(MissingTableError, match=tables.WEATHER_COMPOSITE):
@@ -237,10 +287,10 @@ def test_patching_survives_a_stop_and_a_repeat(spark, tmp_path):
 
     with stop_before_writing(tables.LOAD_QUARANTINE):
         staging.patch_demand(warehouse, bulk, LOADED_AT)
-    for half_written in (False, False, True):
-        if half_written:
-            (tmp_path / "warehouse" / tables.LOAD_QUARANTINE / "_SUCCESS").unlink()
-        staging.patch_demand(warehouse, bulk, LOADED_AT if half_written else None)
+    assert demand(warehouse) == [(at(NOON), 50000, "r1")] and not warehouse.has(tables.LOAD_PATCHES)
+    for patched_at in (LOADED_AT, None):
+        staging.patch_demand(warehouse, bulk, patched_at)
+        assert tuples(warehouse.read(tables.LOAD_HOURLY), "demand_mw") == [(50000,), (61000,)]
         assert tuples(warehouse.read(tables.LOAD_READINGS), "value_mw", *staging.UNPATCHED) == [
             (50000, "api", None, None),
             (61000, "bulk_adjusted", "implausible_magnitude", LOADED_AT),

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PythonException
 
+from gridcrest.operators.landing_checks import file_fingerprints
 from gridcrest.plans.catalog import QUERIES
-from gridcrest.sources import landing
+from gridcrest.sources import landing, pages
 from gridcrest.sources.landing import LandingFolder
 from tests import builders
 from tests.brute_force import landing as plain
@@ -114,6 +115,28 @@ def test_an_archive_survives_unpacking_and_reading(spark, tmp_path):
     assert tuples(landing.list_files(spark, root, "a/b")) == [("a/b/c/d/e.txt", 7), ("a/b/empty", 0)]
 
 
+def test_fingerprints_are_of_the_bytes_even_if_they_are_not_text(spark, tmp_path):
+    contents = {"a": b"\xff1", "b": b"\xfe1"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert tuples(file_fingerprints(LandingFolder.open(spark, str(tmp_path)).read())) == [
+        (name, 2, hashlib.sha256(content).hexdigest(), False) for name, content in contents.items()
+    ]
+
+
+def test_numbers_keep_their_spelling_and_malformed_ones_break_the_page(spark):
+    values = ["1.50", "-1E+999", '"a \\"1.5 \\\\"', '[0.10,{"a":2e0}]', "01.5", "1.", "1.5.5", "-"]
+    files = {
+        f"R1/r1/D/page_{number}_offset_0.json": f'{{"response": {{"data": [{{"value": {value}}}]}}}}'
+        for number, value in enumerate(values)
+    }
+    rows = pages.page_rows(pages.page_envelopes(builders.files_frame(spark, files)))
+    assert tuples(rows, "source_page", "value_text", "raw_row") == [
+        (number, json.loads(value) if value[0] == '"' else value, f'{{"value":{value}}}')
+        for number, value in enumerate(values[:4])
+    ]
+
+
 def test_only_the_chosen_runs_are_opened(spark, tmp_path):
     files = LandingFolder.open(spark, builders.write_files(tmp_path, {"R1/old/f": "1", "R1/new/f": "2"}))
     (tmp_path / "R1/old/f").unlink()
