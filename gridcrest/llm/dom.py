@@ -7,8 +7,8 @@ from html import unescape
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = frozenset("audio button canvas object select svg video".split())

@@ -132,11 +132,8 @@ def _block_members(nodes: DataFrame, similarity: Similarity, workspace: Workspac
         "collect_list(shingle) AS shared",
         "max(struct(length, shingle)) AS longest",
     )
-    homed = workspace.table(
-        met.join(nodes.drop("prefix", "digest"), "node")
-        .selectExpr("*", f"IF(longest.length > {_CROWD}, xxhash64(longest.shingle, int(log(1.25, size))), node) AS home")
-        .drop("longest")
-    )
+    home = f"IF(longest.length > {_CROWD}, xxhash64(longest.shingle, int(log(1.25, size))), node) AS home"
+    homed = workspace.table(met.join(nodes.drop("prefix", "digest"), "node").selectExpr("* EXCEPT (longest)", home))
     load = f"sum(greatest(size / {similarity.block_shingles}, 1 / {_NODES_PER_BLOCK}))"
     homes = workspace.table(aggregate(homed, ["home"], "count(*) AS n_nodes", f"ceil({load}) AS n_blocks"))
     members = hot_key_join(homed, homes, ["home"], "n_nodes")

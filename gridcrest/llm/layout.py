@@ -48,9 +48,11 @@ def _holds_article(node: dom.Node) -> bool:
 
 
 def _is_menu(node: dom.Node) -> bool:
+    """Whether a node is several links with next to nothing else: no article, title or paragraph without a link."""
     links = link_chars = chars = 0
     for inner in node.walk():
-        if len(inner.text) > 2 * inner.link_chars + 40:
+        is_prose = inner.tag == "p" and any(not run.links for run in inner.children)
+        if is_prose or inner.tag in ("article", "main", "h1") or len(inner.text) > 2 * inner.link_chars + 40:
             return False
         links, link_chars, chars = links + inner.links, link_chars + inner.link_chars, chars + len(inner.text)
     return links >= 3 and link_chars + 3 * links >= 0.8 * chars
@@ -70,7 +72,7 @@ def _block(node: dom.Node, declared: bool) -> Block | None:
     hints = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     if hints == {"header"} and (declared or words & _ARTICLE_WORDS):
         parts = [inner for inner in node.walk() if inner.tag in dom.HEADINGS] if tag not in dom.HEADINGS else parts
-    elif hints and not _holds_article(node) or attributes and dom.is_hidden(attributes) or tag != "p" and _is_menu(node):
+    elif (hints and not _holds_article(node)) or dom.is_hidden(attributes) or _is_menu(node):
         return None
     children = [block for part in parts if (block := _block(part, declared or tag in ("article", "main")))]
     if len(children) == 1 and children[0].tag == "#text" and tag not in ("article", "main", "body"):
@@ -96,6 +98,11 @@ def from_skeleton(nested: list) -> Block:
     return Block(nested[0], nested[1], [from_skeleton(child) for child in nested[2]])
 
 
+def frame_labels(layout: Block) -> set[str]:
+    """The labels of the elements that frame a page's text, by which pages of different layouts are told apart."""
+    return {block.label for block in layout.walk() if block.label.split()[0] not in _PROSE_TAGS} - {"#text"}
+
+
 def align(block: Block, seed: Block) -> tuple[int, list[tuple[Block, Block]]]:
     """The heaviest matching that keeps order, ancestry and labels, and its weight. Equal text counts triple."""
     row = [(0, None)] * (len(seed.children) + 1)

@@ -59,7 +59,9 @@ TEMPLATES = (
         "[Redistribution and use in source and binary forms], with or without modification, [are permitted provided]"
         " that the following conditions are met",
     ),
-    Template("isc", "Permission to use, copy, modify, and/or distribute [this software for any purpose with or without fee]"),
+    Template(
+        "isc", "Permission to use, copy, modify, and/or distribute [this software for any purpose with or without fee]"
+    ),
     Template("unlicense", "This is [free and unencumbered software released into the public domain]"),
     Template("cc-by", "Licensed under [CC BY 4.0]"),
     Template("cc-by-sa", "Licensed under [CC BY-SA] 4.0"),
@@ -127,7 +129,7 @@ def _phrase_matches(texts: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """For every row: ``doc_id``, ``n_words``, its sorted ``labels``, the ``matches`` behind them, and the best ``score``.
+    """For every row: ``doc_id``, ``n_words``, sorted ``labels``, the ``matches`` behind them and the best ``score``.
 
     A match is one place of a key phrase: its ``start`` in words from 0, ``label``, ``phrase``, and as ``score`` the
     share of the template, weighted by rarity, that stands around it word for word. Case is ignored for A-Z only. Texts

@@ -107,8 +107,9 @@ def _pack_partition(batches: Batches, tokenizer: Broadcast, limits: Limits, end_
         for sequence in fill_sequences(pool, limits):
             offset = 0
             for doc_id, doc_tokens, start, prompt, ids in sequence:
-                rows.append((doc_id, start, len(ids), len(ids) - prompt, doc_tokens, sequence_id, offset, ids.tobytes()))
-                offset += len(ids)
+                length = len(ids)
+                rows.append((doc_id, start, length, length - prompt, doc_tokens, sequence_id, offset, ids.tobytes()))
+                offset += length
             sequence_id += 1
         yield dict(zip(names, zip(*rows)))
 

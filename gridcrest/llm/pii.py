@@ -16,6 +16,9 @@ CONTEXT_PENALTY = 0.2
 # Words that announce a number which identifies a thing rather than a person.
 IMPERSONAL_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
 
+_CARD_WORDS = "amex card carte credit diners karte mastercard payment tarjeta visa"
+_PHONE_WORDS = "call fax mobile phone tel telefon teléfono téléphone"
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
 
@@ -45,6 +48,7 @@ class Recognizer(NamedTuple):
 
     ``pattern`` proposes spans, leftmost first and without overlaps. It runs only on texts that hold ``trigger``, a
     pattern without look-arounds that all its matches imply. A span that ``confirm`` accepts starts with ``score``.
+    A fallback reports only what no recognizer before it has touched.
     """
 
     kind: str
@@ -53,6 +57,7 @@ class Recognizer(NamedTuple):
     score: float
     context_words: str
     confirm: Callable[[str], bool] = bool
+    is_fallback: bool = False
 
 
 # The look-behinds and possessive repeats change no match; they keep the time linear on long runs of one character.
@@ -65,14 +70,19 @@ RECOGNIZERS = (
         "contact correo courriel email kontakt mail write",
     ),
     Recognizer(
-        "ip", r"[0-9]\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, "address host ip server", is_ip_address
+        "ip",
+        r"[0-9]\.[0-9]+\.[0-9]",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        0.7,
+        "address host ip server",
+        is_ip_address,
     ),
     Recognizer(
         "card",
         "([0-9][ -]?){16}",
         r"[0-9](?:[ -]?[0-9]++)++",
         0.8,
-        "card carte credit karte mastercard payment tarjeta visa",
+        _CARD_WORDS,
         lambda found: passes_luhn(found, 16, 19),
     ),
     Recognizer(
@@ -80,15 +90,33 @@ RECOGNIZERS = (
         r"\+[0-9]",
         r"\+[0-9][ ().0-9-]+[0-9]",
         0.7,
-        "call fax mobile phone tel telefon teléfono téléphone",
+        _PHONE_WORDS,
         lambda found: 8 <= len(_digits(found)) <= 15,
     ),
+    # Numbers that stand side by side run together under the two patterns above, which then reject them all.
+    Recognizer(
+        "adjacent_card",
+        "([0-9][ -]?){17}",
+        r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b",
+        0.6,
+        _CARD_WORDS,
+        lambda found: passes_luhn(found, 16, 16),
+        is_fallback=True,
+    ),
+    Recognizer(
+        "adjacent_phone",
+        r"\+[0-9]",
+        r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b",
+        0.7,
+        _PHONE_WORDS,
+        is_fallback=True,
+    ),
     Recognizer(
         "short_card",
         "([0-9][ -]?){13}",
         r"[0-9](?:[ -]?[0-9]++)++",
         0.4,
-        "amex card carte credit diners karte payment tarjeta visa",
+        _CARD_WORDS,
         lambda found: passes_luhn(found, 13, 15),
     ),
     Recognizer(
@@ -96,7 +124,7 @@ RECOGNIZERS = (
         "[0-9]{3}[ .-][0-9]{4}",
         r"(?<![\w+]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         0.4,
-        "call fax mobile phone tel telefon teléfono téléphone",
+        _PHONE_WORDS,
     ),
     Recognizer(
         "iban",
@@ -107,7 +135,11 @@ RECOGNIZERS = (
         passes_mod_97,
     ),
     Recognizer(
-        "ssn", "-[0-9]{2}-", r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b", 0.4, "security social ssn tax"
+        "ssn",
+        "-[0-9]{2}-",
+        r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b",
+        0.4,
+        "security social ssn tax",
     ),
     Recognizer("access_key", "A[KS]IA", r"\bA[KS]IA[A-Z0-9]{16}\b", 0.8, "access credentials key"),
     Recognizer(
@@ -143,7 +175,9 @@ def _scan(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float)
     found = [[] for _ in range(len(texts))]
     for recognizer in recognizers:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, recognizer.trigger)).to_pylist():
-            found[row] += [span for span in _confirmed(texts[row].as_py(), recognizer) if span.score >= min_score]
+            taken = {at for span in found[row] for at in range(span.start, span.end)} if recognizer.is_fallback else ()
+            spans = _confirmed(texts[row].as_py(), recognizer)
+            found[row] += [span for span in spans if span.score >= min_score and span.start not in taken]
     return found
 
 
@@ -164,7 +198,7 @@ def find_spans(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS,
     """``doc_id`` and ``spans`` (kind, start, end, score) for every row, by recognizer and then by start.
 
     Positions count code points, and ends are exclusive. Spans of different kinds may overlap. At the default
-    ``min_score``, the kinds that start at 0.4 need a context word and the others are always kept. Texts are read whole,
+    ``min_score``, kinds that start at 0.4 need a context word, and those from 0.7 up always stay. Texts are read whole,
     and a null text has no spans. Repeated rows and null ids come back as they are, and other columns are ignored.
     """
 

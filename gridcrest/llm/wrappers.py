@@ -42,7 +42,10 @@ def _seeds(pages: DataFrame) -> DataFrame:
 
 
 def _aligned(batch: pa.RecordBatch) -> Iterator[tuple[layout.Block, dict[int, tuple[int, bool]]]]:
-    """Each page's layout, and by the identity of each matched block its seed node's number and whether texts agree."""
+    """Each page's layout, and by the identity of each matched block its seed node's number and whether texts agree.
+
+    A page that shares no more than half of its frame with the seed is of another layout, and matches nothing.
+    """
     seeds = {}
     for html, source in zip(batch["html"].to_pylist(), batch["seed"].to_pylist()):
         page = layout.read_layout(html)
@@ -51,9 +54,9 @@ def _aligned(batch: pa.RecordBatch) -> Iterator[tuple[layout.Block, dict[int, tu
             continue
         if source not in seeds:
             seed = layout.from_skeleton(json.loads(source))
-            seeds[source] = seed, {id(node): number for number, node in enumerate(seed.walk())}
-        seed, numbers = seeds[source]
-        pairs = layout.align(page, seed)[1]
+            seeds[source] = seed, layout.frame_labels(seed), {id(node): at for at, node in enumerate(seed.walk())}
+        (seed, seed_frame, numbers), frame = seeds[source], layout.frame_labels(page)
+        pairs = layout.align(page, seed)[1] if 2 * len(frame & seed_frame) > len(frame | seed_frame) else []
         yield page, {id(own): (numbers[id(node)], own.digest == node.digest != 0) for own, node in pairs}
 
 
@@ -79,8 +82,8 @@ def _vote(batches: Batches) -> Iterator[dict]:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Learn from ``url`` and ``html`` of all pages a row per ``host``: ``n_pages``, the ``seed`` layout, and the numbers
-    of its ``slot`` and of its ``template`` nodes.
+    """Learn from ``url`` and ``html`` of all pages a row per ``host``: ``n_pages``, the ``seed`` layout, and the
+    numbers of its ``slot`` and of its ``template`` nodes.
 
     A host gets no slot if it has a single page or next to nothing varies. It gets no template if most of the slot is
     constant too, for then its pages are versions of one article.
@@ -100,18 +103,17 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             "max(struct(varying_mass, node, constant_mass)) AS best",
             "collect_list(IF(same > 0, struct(node, same, matched), NULL)) AS repeated",
         )
+        constant = f"filter(repeated, n -> {_IS_CONSTANT} AND best.varying_mass > best.constant_mass)"
         wrappers = hosts.where("10 * best.varying_mass > most_constant").selectExpr(
-            "host",
-            "best.node AS slot",
-            f"sort_array(filter(repeated, n -> {_IS_CONSTANT} AND best.varying_mass > best.constant_mass).node) AS template",
+            "host", "best.node AS slot", f"sort_array({constant}.node) AS template"
         )
         return stored(seeds.join(wrappers, "host", "left"))
 
 
 def _extract(batches: Batches) -> Iterator[dict]:
     for batch in slices(batches, "html", 4 << 20):
-        texts = []
-        for (page, matches), slot, template in zip(_aligned(batch), batch["slot"].to_pylist(), batch["template"].to_pylist()):
+        texts, slots, templates = [], batch["slot"].to_pylist(), batch["template"].to_pylist()
+        for (page, matches), slot, template in zip(_aligned(batch), slots, templates):
             content = next((block for block in page.walk() if matches.get(id(block), (-1,))[0] == slot), None)
             leaves = layout.article_around(page, content or layout.heaviest_container(page))
             constant = {(number, True) for number in template or ()}
@@ -123,10 +125,12 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row: its slot less the template, a line to a block.
 
     Whatever a page itself marks as menu, header, footer, sidebar, notice, advert, form or comment is dropped first. A
-    page without a host or wrapper, or without its wrapper's slot, gives its container with the most text. Pages are read
-    whole, and a null or empty one gives an empty text. Repeated rows and null ids come back as they are, and other
+    page without a host or wrapper, or without its wrapper's slot, gives its container with the most text. Pages are
+    read whole, and a null or empty one gives an empty text. Repeated rows and null ids come back as they are, and other
     columns are ignored.
     """
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", f"{_HOST} AS host", "string(html) AS html")
+    rows = pages.selectExpr(
+        "bigint(page_id) AS page_id", "string(url) AS url", f"{_HOST} AS host", "string(html) AS html"
+    )
     joined = hot_key_join(rows, wrappers, ["host"], "n_pages", "left")
     return map_batches(joined, _extract, "page_id bigint, url string, text string")

@@ -26,14 +26,16 @@ QUERIES = [
 
 def test_every_stages_decision_reaches_the_packed_ids(spark, tmp_path):
     clean, long, item, letter = prose(1, 300), prose(2, 60_000), prose(3, 20), prose(4, 80)
-    texts = [clean, edited(clean, 1, 2), clean, f"{prose(5, 90)} {item}", "buy now " * 60, f"{letter} a@example.org", long]
+    unwanted = [edited(clean, 1, 2), clean, f"{prose(5, 90)} {item}", "buy now " * 60]
+    texts = [clean, *unwanted, f"{letter} a@example.org", long]
     data_dir = write_corpus(tmp_path, documents=with_oddities(texts), benchmark=[(1, item)])
     tokenizer = Tokenizer.from_file(str(packing.default_tokenizer()))
     packed = {
         doc_id: np.frombuffer(b"".join(ids for _, ids in tuples(pieces, "start", "ids")), "<u4")[:-1].tolist()
         for doc_id, pieces in by_key(records(corpus_pipeline.run(spark, data_dir)), "doc_id").items()
     }
-    assert {doc_id: tokenizer.decode(ids) for doc_id, ids in packed.items()} == {0: clean, 5: f"{letter} [EMAIL]", 6: long}
+    decoded = {doc_id: tokenizer.decode(ids) for doc_id, ids in packed.items()}
+    assert decoded == {0: clean, 5: f"{letter} [EMAIL]", 6: long}
 
 
 @pytest.mark.parametrize("stage, n_kept", list(zip([stage for _, stage in corpus_pipeline.STAGES], [5, 12, 15, 15])))

@@ -68,7 +68,8 @@ def test_groups_list_equal_strings_and_cover_every_repeated_window(spark):
     largest = Counter()
     for group in by_key(records(repeats.maximal_repeats(docs)), "repeat_id").values():
         [string] = {texts[row["doc_id"]][row["start"] :][: row["length"]] for row in group}
-        assert set(tuples(group, "n_occurrences", "first_doc_id")) == {(len(group), min(row["doc_id"] for row in group))}
+        first = min(row["doc_id"] for row in group)
+        assert set(tuples(group, "n_occurrences", "first_doc_id")) == {(len(group), first)}
         largest |= Counter({string[at : at + 50]: len(group) for at in range(len(string) - 49)})
     windows = Counter(data[at : at + 50] for data in texts.values() for at in range(len(data) - 49))
     assert largest == {window: count for window, count in windows.items() if count > 1}

@@ -15,8 +15,9 @@ TEMPLATES = {
         <nav>{LINKS}</nav><main><article><header><h1>{{title}}</h1><p>By {{teaser}}</p></header>{{body}}
         <div class="ad-slot">{{teaser}}</div><form><p>Sign up</p></form></article>
         <section id="comments"><article><p>{{chatter}}</p></article></section></main><aside>{{teaser}}</aside>""",
-    "named": f"""<div class="page has-sidebar"><div id="topMenu">{LINKS}</div><div class="post-header"><h1>{{title}}</h1>
-        </div><div class="entry">{{body}}</div><div class="sidebar"><p>{{chatter}}</p></div></div>""",
+    "named": f"""<div class="page has-sidebar"><div id="topMenu">{LINKS}</div>
+        <div class="post-header"><h1>{{title}}</h1></div><div class="entry">{{body}}</div>
+        <div class="sidebar"><p>{{chatter}}</p></div></div>""",
     "obscure": f"""<div class="qa">{LINKS}</div><div class="qb"><p>{prose("terms", 300)}</p><p>Thank you</p></div>
         <div class="qc"><h1>{{title}}</h1><p>Read us daily</p>{{body}}<p>Tell your friends</p><div>{LINKS}</div></div>
         <div class="qd"><p>{{teaser}}</p><p>Elsewhere</p></div>""",
@@ -55,12 +56,19 @@ def test_lone_copied_odd_and_very_long_pages(spark, tmp_path):
         (5, "https://copies.example.org/null", None, ""),
         (6, "https://copies.example.org/other", "<div class=z><p>one<p>two", "one\ntwo"),
         (7, None, "", ""),
+        (7, None, f"<nav>{'<a href=x>a long menu</a>' * 40}</nav><p>Tiny.", "Tiny."),
         (8, "https://deep.example.org", "<div>" * 5000 + "deep", "deep"),
         *((9, *page("table", number, 4000)) for number in range(2)),
     ]
     assert_extracted(spark, tmp_path, rows)
 
 
+def test_a_wrapper_is_not_forced_on_a_hosts_other_layouts(spark, tmp_path):
+    pages = [(f"<p>{prose(n, 400)}", prose(n, 400)) for n in range(6)]
+    pages += [(f"<div class=a>teaser {n}</div><div class=b><p>first {n}<p>and on", f"first {n}\nand on") for n in "xy"]
+    assert_extracted(spark, tmp_path, [(page_id, "//mixed.example.org", *row) for page_id, row in enumerate(pages)])
+
+
 def test_the_sample(spark, sample_dir, table):
     def article(markup):
         inside = "".join(re.findall("<article>(.*)</article>", markup or "", re.DOTALL))
