@@ -17,6 +17,8 @@ DOC_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(text))"
 HOT_ROWS = 2000
 HOT_KEYS = 1000
 
+BROADCAST_ROWS = 1_000_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +52,11 @@ class Workspace(ExitStack):
         return _write_table(frame, self.enter_context(temporary_folder(spark, shared_folder(spark))))
 
 
+def broadcast_if_few(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table of narrow rows, marked to be broadcast if it has few enough and to be shuffled otherwise."""
+    return table.hint("broadcast" if table.count() <= most_rows else "merge")
+
+
 def hot_key_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
     """Join facts to a stored lookup whose column ``size`` says how many facts have each key.
 

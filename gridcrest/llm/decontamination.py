@@ -7,10 +7,9 @@ a contained item may lack. So the sketch loses no item, and exact shingles then
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridcrest.frames import aggregate
-from gridcrest.llm.corpus import DOC_KEY, Workspace, keyed_texts, stored
+from gridcrest.llm.corpus import BROADCAST_ROWS, DOC_KEY, Workspace, broadcast_if_few, keyed_texts, stored
 
 # The sketch values that an item at its partition's upper bound must share with a document.
 _SKETCH_HITS = 3
@@ -51,10 +50,6 @@ def _hash_ceiling(sketches: DataFrame) -> str:
 def _matches(docs: DataFrame, items: DataFrame, width: int, percent: int, broadcast_rows: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100.")
-
-    def index(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if rows.count() <= broadcast_rows else rows.hint("merge")
-
     texts = keyed_texts(docs)
     item_texts = items.selectExpr("struct(item_id, xxhash64(text) AS text_hash) AS item_key", "string(text) AS text")
     pair = ["doc_key", "item_key"]
@@ -64,18 +59,18 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, percent: int, broadc
         postings = sketches.selectExpr("explode(sketch) AS hash", "item_key", "n_shingles", "hits_needed")
 
         probes = _windows(texts, "doc_key", width).where(f"hash <= {_hash_ceiling(sketches)}")
-        hits = probes.join(index(postings), "hash")
+        hits = probes.join(broadcast_if_few(postings, broadcast_rows), "hash")
         counted = aggregate(hits, [*pair, "n_shingles", "hits_needed"], "count(DISTINCT hash) AS hits")
         candidates = workspace.table(counted.where("hits >= hits_needed").select(*pair, "n_shingles"))
 
         suspects = _windows(texts.join(candidates, "doc_key", "left_semi"), "doc_key", width)
-        common = suspects.join(index(item_shingles.select("item_key", "shingle")), "shingle")
+        common = suspects.join(broadcast_if_few(item_shingles.drop("hash"), broadcast_rows), "shingle")
         verified = aggregate(common, pair, "count(DISTINCT shingle) AS n_shared").join(candidates, pair)
         return stored(verified.where(f"100 * n_shared >= {percent} * n_shingles"))
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000
+    docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Every document and benchmark item where the document holds at least ``percent`` of the item's distinct shingles.
 
@@ -90,7 +85,7 @@ def find_leaks(
 
 
 def drop_leaks(
-    docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000
+    docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """The rows, with all their columns and repeats, in which :func:`find_leaks` finds no item."""
     leaks = _matches(docs, items, shingle_words, percent, broadcast_rows)

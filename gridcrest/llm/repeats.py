@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridcrest.frames import aggregate
 from gridcrest.llm import suffix_array
 from gridcrest.llm.arrays import Batches, expand, locate, map_batches, run_heads, runs, slices
-from gridcrest.llm.corpus import Workspace, hot_key_join, keyed_texts, stored
+from gridcrest.llm.corpus import Workspace, broadcast_if_few, hot_key_join, keyed_texts, stored
 from gridcrest.session import task_count
 
 _DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -153,9 +153,10 @@ def _occurrences(texts: DataFrame, min_length: int, crowd: int, workspace: Works
     if not 8 <= min_length <= 4096:
         raise ValueError("The length of a repeat must be from 8 to 4096 bytes.")
     long_enough = texts.where(f"doc_key.doc_id IS NOT NULL AND octet_length(text) >= {min_length}")
-    parts = long_enough.selectExpr(
-        "doc_key", "binary(text) AS content", f"explode(sequence(0, octet_length(text) - {min_length}, {_PART})) AS base"
-    ).selectExpr("doc_key", "doc_key.doc_id", "base", f"substr(content, base + 1, {_PART + min_length - 1}) AS content")
+    bases = f"explode(sequence(0, octet_length(text) - {min_length}, {_PART})) AS base"
+    parts = long_enough.selectExpr("doc_key", "binary(text) AS content", bases).selectExpr(
+        "doc_key", "doc_key.doc_id", "base", f"substr(content, base + 1, {_PART + min_length - 1}) AS content"
+    )
     [size] = long_enough.agg(F.sum(F.octet_length("text"))).first()
     buckets = max((size or 0) // _TEXT_BYTES_PER_BUCKET, 8 * task_count(texts.sparkSession))
 
@@ -242,7 +243,19 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) ->
         return stored(placed.select("repeat_id", "length", "n_occurrences", "first_doc_id", "doc_key.doc_id", "start"))
 
 
+def _later_copies(texts: DataFrame, min_length: int, workspace: Workspace) -> DataFrame:
+    """``doc_key`` and ``n_bytes`` of the documents that equal an earlier one. They go whole, and add no window."""
+    digests = texts.where(f"octet_length(text) >= {min_length}").selectExpr(
+        "doc_key", "unhex(sha2(text, 256)) AS digest", "bigint(octet_length(text)) AS n_bytes"
+    )
+    digests = workspace.table(digests)
+    groups = aggregate(digests, ["digest"], "min(doc_key.doc_id) AS first_doc_id", "count(*) AS copies")
+    grouped = hot_key_join(digests, workspace.table(groups.where("copies > 1")), ["digest"], "copies")
+    return workspace.table(grouped.where("doc_key.doc_id > first_doc_id").select("doc_key", "n_bytes").distinct())
+
+
 def _strike_out(batches: Batches) -> Iterator[dict]:
+    """Merge and remove each text's ``spans``, which hold the start in their upper half and the end in the lower."""
     for batch in slices(batches, "content"):
         contents, removed, kept = batch["content"].to_pylist(), [], []
         for content, spans in zip(contents, batch["spans"]):
@@ -265,14 +278,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) ->
     """
     texts = keyed_texts(docs)
     with Workspace() as workspace:
-        occurrences = _occurrences(texts, min_length, crowd, workspace)
+        copies = _later_copies(texts, min_length, workspace)
+        originals = texts.join(broadcast_if_few(copies), "doc_key", "left_anti")
+        occurrences = _occurrences(originals, min_length, crowd, workspace)
         # A segment goes whole from all but its first document, so shorter repeats matter only if they are older still.
         members = _repeat_members(occurrences, min_length).where(
             "length = segment_length AND copies > 1 OR first_doc_id < segment_first_id"
         )
-        members = workspace.table(members.select("anchor", "segment_hash", "copies", "offset", "length", "first_doc_id"))
+        members = workspace.table(members.drop("segment_first_id", "segment_length", "repeat_id", "n_occurrences"))
         later = _placed(occurrences, members).where("doc_key.doc_id > first_doc_id")
-        spans = stored(aggregate(later, ["doc_key"], "collect_set(shiftleft(bigint(start), 32) + start + length) AS spans"))
+        spans = aggregate(later, ["doc_key"], "collect_set(shiftleft(bigint(start), 32) + start + length) AS spans")
+        spans = stored(spans.union(copies.selectExpr("doc_key", "array(n_bytes)")))
     marked = texts.join(spans, "doc_key", "left").selectExpr(
         "doc_key.doc_id", "binary(coalesce(text, '')) AS content", "coalesce(spans, array()) AS spans"
     )
