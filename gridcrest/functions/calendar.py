@@ -11,7 +11,7 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 SUMMER_START = (6, 1)
 SUMMER_END = (9, 30)
 
-SUMMER_SEASONS = "season % 10 = 1"
+STORED_SUMMERS = "summer = 1"
 
 _DAY = timedelta(days=1)
 
@@ -99,14 +99,15 @@ def may_fall_between(utc_text: str, first: date | None, last: date | None) -> st
     return f"({after} AND {before})"
 
 
-def season(moment: str) -> str:
-    """The partition of a stored date or UTC time: ten times its year, plus 1 if it can bear on a local summer day."""
+def storage_columns(moment: str) -> tuple[str, str]:
+    """What a date or UTC time is filed under: ``summer``, 1 if it can bear on a local summer day, and ``year``."""
     first, last = date(2000, *SUMMER_START) - _DAY, date(2000, *SUMMER_END) + _DAY
-    return f"(year({moment}) * 10 + int(month({moment}) * 100 + day({moment}) BETWEEN {first:%m%d} AND {last:%m%d}))"
+    summer = f"int(month({moment}) * 100 + day({moment}) BETWEEN {first:%m%d} AND {last:%m%d})"
+    return f"{summer} AS summer", f"year({moment}) AS year"
 
 
-def seasons_between(first: date | None, last: date | None) -> str:
-    """Whether a ``season`` can bear on a range of local dates, with a day to spare on either side."""
-    after = f"season >= {(first - _DAY).year * 10}" if first and first > date.min else "true"
-    before = f"season <= {(last + _DAY).year * 10 + 1}" if last and last < date.max else "true"
+def stored_between(first: date | None, last: date | None) -> str:
+    """Whether a stored ``year`` can bear on a range of local dates, with a day to spare on either side."""
+    after = f"year >= {(first - _DAY).year}" if first and first > date.min else "true"
+    before = f"year <= {(last + _DAY).year}" if last and last < date.max else "true"
     return f"({after} AND {before})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.frames import stack
-from gridcrest.functions.calendar import season, utc_now
+from gridcrest.functions.calendar import utc_now
 from gridcrest.functions.literals import literal, literals
 from gridcrest.operators import load, revisions, weather
 from gridcrest.session import materialize, measured
@@ -90,12 +90,12 @@ def stage_load(warehouse: Warehouse, runs: DataFrame | None = None) -> None:
 
 
 def stored_within(warehouse: Warehouse, table: str, scope: DataFrame) -> DataFrame:
-    """A staging table's rows that match a row of the scope. Only the seasons of its ``ts_utc``, if any, are opened."""
-    seasons = "true"
+    """A staging table's rows that match a row of the scope. Only the years of its ``ts_utc``, if any, are read."""
+    during = "true"
     if "ts_utc" in scope.columns:
-        touched = [row[0] for row in scope.selectExpr(season("ts_utc")).distinct().collect()]
-        seasons = f"season IN ({literals(touched or [None])})"
-    return warehouse.read(table, seasons).join(scope, scope.columns, "left_semi")
+        years = [year for [year] in scope.selectExpr("year(ts_utc)").dropna().distinct().collect()]
+        during = f"year IN ({literals(years or [None])})"
+    return warehouse.read(table, during).join(scope, scope.columns, "left_semi")
 
 
 def _merge(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:

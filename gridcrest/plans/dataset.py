@@ -46,14 +46,14 @@ class Dataset:
     derived from the layers below, down to the raw rows, which include the runs that the warehouse has loaded.
 
     Spark cannot push a filter on local dates or wide columns back through parsing and pivoting. The ``for_...`` methods
-    do that for it: they drop, at the scan, raw rows and stored partitions that cannot bear on a query's result.
+    do that for it: they drop, at the scan, the raw and stored rows that cannot bear on a query's result.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, options: Options = DEFAULTS):
         self.spark = spark
         self.data_dir = data_dir
         self.options = options
-        self._wanted = dict.fromkeys(("series", "periods", "observations", "seasons"), "true")
+        self._wanted = dict.fromkeys(("series", "periods", "observations", "stored"), "true")
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -66,7 +66,7 @@ class Dataset:
 
     def _layer(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
         if self.options.output_dir and self.warehouse.is_current(table):
-            return self.warehouse.read(table, self._wanted["seasons"])
+            return self.warehouse.read(table, self._wanted["stored"])
         return derive()
 
     def table(self, name: str) -> DataFrame:
@@ -95,15 +95,15 @@ class Dataset:
         return self._narrowed(series=f"series_type IN ({literals(series)})")
 
     def for_summers(self) -> Self:
-        return self._during(calendar.may_be_summer, calendar.SUMMER_SEASONS)
+        return self._during(calendar.may_be_summer, calendar.STORED_SUMMERS)
 
     def for_dates(self, first: date | None = None, last: date | None = None) -> Self:
         return self._during(
-            lambda text: calendar.may_fall_between(text, first, last), calendar.seasons_between(first, last)
+            lambda text: calendar.may_fall_between(text, first, last), calendar.stored_between(first, last)
         )
 
-    def _during(self, condition: Callable[[str], str], seasons: str) -> Self:
-        return self._narrowed(periods=condition("period_text"), observations=condition("date_text"), seasons=seasons)
+    def _during(self, condition: Callable[[str], str], stored: str) -> Self:
+        return self._narrowed(periods=condition("period_text"), observations=condition("date_text"), stored=stored)
 
     def _narrowed(self, **conditions: str) -> Self:
         narrowed = copy(self)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.frames import first_per_key
-from gridcrest.functions.calendar import season
+from gridcrest.functions.calendar import storage_columns
 from gridcrest.sources import filesystem
 from gridcrest.sources.batches import MOST_CHANGE_BATCHES, BatchTable, marked_batches
 
@@ -49,7 +49,8 @@ class CommitLog:
 class VersionedTable:
     """A table whose rows are its last whole version, amended by the few batches of changes to its ``key`` since.
 
-    If it is ``dated_by`` a column, versions are partitioned by season and each file is sorted by ``order``.
+    If it is ``dated_by`` a column, versions are partitioned by ``summer``, and files are sorted by ``year`` and then
+    by ``order``. Parquet's statistics then skip other years, without a small file for each year from every task.
     """
 
     log: CommitLog
@@ -68,9 +69,8 @@ class VersionedTable:
         with self.log.transaction() as number:
             folder = f"{self.path}/batch_no={number}"
             if self.dated_by:
-                dated = rows.selectExpr("*", self._season)
-                ordered = dated.sortWithinPartitions("season", *self.order) if self.order else dated
-                ordered.write.partitionBy("season").parquet(folder)
+                ordered = self._dated(rows).sortWithinPartitions("summer", "year", *self.order)
+                ordered.write.partitionBy("summer").parquet(folder)
             else:
                 rows.write.parquet(folder)
             filesystem.write_text(self.log.spark, f"{folder}/{_SCHEMA}", schema)
@@ -86,18 +86,17 @@ class VersionedTable:
             with self.log.transaction() as number:
                 self._changes(schema).write(changes, number)
 
-    def read(self, seasons: str = "true") -> DataFrame:
-        """The current rows. Of a dated table, only those whose ``season`` meets the given condition are opened."""
+    def read(self, during: str = "true") -> DataFrame:
+        """The current rows; of a dated table, only those that meet a condition on ``summer`` and ``year``."""
         folder, schema, amendments = self._state()
-        rows = self._scan(folder, schema, seasons)
+        rows = self._scan(folder, schema, during)
         if not amendments:
             return rows
         changes = first_per_key(self._changes(schema).read(amendments), self.key, "batch_no DESC")
-        return self._amended(rows, changes.selectExpr("*", self._season).where(seasons) if self.dated_by else changes)
+        return self._amended(rows, self._dated(changes).where(during) if self.dated_by else changes)
 
-    @property
-    def _season(self) -> str:
-        return f"{season(self.dated_by)} AS season"
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *storage_columns(self.dated_by))
 
     def _state(self) -> tuple[str, str, list[int]]:
         version = self.log.visible(self.path)[-1]
@@ -105,10 +104,11 @@ class VersionedTable:
         amendments = [number for number in self.log.visible(f"{self.path}/changes") if number >= version]
         return folder, filesystem.read_text(self.log.spark, f"{folder}/{_SCHEMA}"), amendments
 
-    def _scan(self, folder: str, schema: str, seasons: str) -> DataFrame:
+    def _scan(self, folder: str, schema: str, during: str) -> DataFrame:
         if not self.dated_by:
             return self.log.spark.read.schema(schema).parquet(folder)
-        return self.log.spark.read.schema(f"{schema}, season int").parquet(folder).where(seasons).drop("season")
+        rows = self.log.spark.read.schema(f"{schema}, year int, summer int").parquet(folder)
+        return rows.where(during).drop("summer", "year")
 
     def _changes(self, schema: str) -> BatchTable:
         return BatchTable(self.log.spark, f"{self.path}/changes", f"{schema}, deleted boolean")

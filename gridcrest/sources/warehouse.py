@@ -279,10 +279,10 @@ class Warehouse:
         """Write a table's next version, and return it as stored."""
         return self.table(table).replace(rows)
 
-    def read(self, table: str, seasons: str = "true") -> DataFrame:
-        """A table's rows; of one that is partitioned by ``season``, those that meet a condition on it."""
+    def read(self, table: str, during: str = "true") -> DataFrame:
+        """A table's rows; of a table of hours or days, those that meet a condition on ``summer`` and ``year``."""
         self.require(table)
-        return self.table(table).read(seasons)
+        return self.table(table).read(during)
 
     def has(self, table: str) -> bool:
         return self.table(table).last_change() > 0

@@ -1,5 +1,6 @@
 """One warehouse over time: what failed writes leave, what queries see in it, and what reruns and merges change."""
 
+import re
 from datetime import date
 
 import pytest
@@ -84,8 +85,9 @@ def test_named_queries_see_loads_and_patches_and_read_only_summer_partitions(dat
     (tmp_path / "data/load_landed.parquet").write_text("made unreadable for the test")
     assert tuples(run(data, "summer_labels"), "peak_rank", "daily_peak_mw") == [(1, 61000), (2, 53000)]
     assert tuples(run(data, "rule_backtest"), "peak_days") == [(2,)]
-    [scan] = [step for step in data.load_days()._jdf.queryExecution().toString().splitlines() if "FileScan" in step]
-    assert "% 10) = 1" in scan.partition("PartitionFilters")[2]
+    steps = data.for_dates(last=date(2023, 8, 1)).load_days()._jdf.queryExecution().toString().splitlines()
+    [scan] = [step for step in steps if "FileScan" in step]
+    assert re.search(r"PartitionFilters: .*summer#\d+ = 1.*PushedFilters: .*LessThanOrEqual\(year,2023\)", scan)
     assert all(tables.DAILY_MART in file for file in data.load_days().inputFiles())
 
 
