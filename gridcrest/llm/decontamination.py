@@ -77,7 +77,8 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared`` and ``containment``. Words are runs of
     letters and digits, without regard to case. Texts are read whole; one that is null or shorter than a shingle matches
     nothing. Repeated rows are reported once, different texts under one id each for itself, and null ids as null. Other
-    columns are ignored. An index of up to ``broadcast_rows`` rows is broadcast, and a larger one is shuffled.
+    columns are ignored. An index of up to ``broadcast_rows`` rows is broadcast, and a larger one is shuffled. An empty
+    table gives no rows.
     """
     return _matches(docs, items, shingle_words, percent, broadcast_rows).selectExpr(
         "doc_key.doc_id", "item_key.item_id", "n_shingles", "n_shared", "n_shared / n_shingles AS containment"

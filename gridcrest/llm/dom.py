@@ -34,10 +34,16 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
+
+
+def decode_references(text: str) -> str:
+    """Like ``html.unescape``, which would refuse a number of thousands of digits."""
+    return unescape(_OVERLONG_REFERENCE.sub("&#xFFFD", text)) if "&" in text else text
 
 
 def parse_attributes(source: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(source)}
+    return {name.lower(): decode_references("".join(values)) for name, *values in _ATTRIBUTE.findall(source)}
 
 
 def is_hidden(attributes: dict[str, str]) -> bool:
@@ -67,10 +73,10 @@ def parse(html: str) -> Node:
     inside a run of text becomes one space."""
     stack = [Node("body", {})]
     run, links, link_chars, in_link, muted = [], 0, 0, False, []
-    parts = [*_MARKUP.split(html.removeprefix("﻿")), None, "", "br", ""]
+    parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, "", "br", ""]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text and not muted:
-            run.append(unescape(text))
+            run.append(decode_references(text))
             link_chars += len(run[-1].strip()) if in_link else 0
         if not tag:
             continue

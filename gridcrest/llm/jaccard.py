@@ -306,7 +306,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     ``component_id`` is the smallest id that the row reaches by links, and ``n_links`` counts the other rows that it
     links with directly. Words are separated by ASCII white space, A-Z are lower-cased, and texts are read whole. A null
     or blank text links with nothing. Every row is a document of its own, also if it repeats another or its id; a null
-    id names a component only if that has no other. Other columns are ignored.
+    id names a component only if that has no other. Other columns are ignored. An empty table gives no rows.
     """
     return _groups(docs, similarity).selectExpr(
         "doc_key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"

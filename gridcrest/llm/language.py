@@ -139,7 +139,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
     The score is the winning classifier's output, moved from -1..1 to 0..1; ties go to the first language in order. A
     text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language. Repeated
-    rows and null ids come back as they are, and other columns are ignored.
+    rows and null ids come back as they are, and other columns are ignored. An empty table gives no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"IF({_HAS_LETTER}, string(text), NULL) AS text")
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))

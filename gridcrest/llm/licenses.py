@@ -134,7 +134,8 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     A match is one place of a key phrase: its ``start`` in words from 0, ``label``, ``phrase``, and as ``score`` the
     share of the template, weighted by rarity, that stands around it word for word. Case is ignored for A-Z only. Texts
     are read whole; one without a notice, a null one included, has empty lists and score 0. Repeated rows and null ids
-    come back as they are, and other columns are ignored. Only short passages around hits are shuffled.
+    come back as they are, and other columns are ignored. Only short passages around hits are shuffled. An empty table
+    gives no rows.
     """
     texts = keyed_texts(docs)
     phrases = _phrase_matches(texts, _phrase_index(docs.sparkSession, templates))

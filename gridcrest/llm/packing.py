@@ -129,7 +129,7 @@ def pack(
     the example and ``offset`` in the sequence. Sequence ids are unique but not consecutive.
 
     A null text or prompt counts as empty. Repeated rows and null ids are packed like any others, and other columns are
-    ignored. Each partition is sorted first, so a retried task packs it the same way.
+    ignored. Each partition is sorted first, so a retried task packs it the same way. An empty table gives no rows.
     """
     examples = docs.select(
         F.col("doc_id").cast("bigint"),

@@ -199,7 +199,8 @@ def find_spans(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS,
 
     Positions count code points, and ends are exclusive. Spans of different kinds may overlap. At the default
     ``min_score``, kinds that start at 0.4 need a context word, and those from 0.7 up always stay. Texts are read whole,
-    and a null text has no spans. Repeated rows and null ids come back as they are, and other columns are ignored.
+    and a null text has no spans. Repeated rows and null ids come back as they are, and other columns are ignored. An
+    empty table gives no rows.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

@@ -122,7 +122,7 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[
     """``doc_id`` and the fields of :func:`verdict` for every row, without a shuffle or any Python on the executors.
 
     Rows are judged one by one, so repeated rows and null ids come back as they are. Other columns are ignored. A text
-    of any length is read whole, in time n log n.
+    of any length is read whole, in time n log n. An empty table gives no rows.
     """
     return docs.select("doc_id", verdict(rules, stop_words).alias("verdict")).select("doc_id", "verdict.*")
 

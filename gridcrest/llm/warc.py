@@ -10,7 +10,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,7 +85,7 @@ def _describe(html: str) -> dict:
     for element, content, tag, source in _DESCRIBED.findall(html):
         attributes = dom.parse_attributes(source)
         if element.lower() == "title" and found["Title"] is None:
-            found["Title"] = " ".join(unescape(content).split())
+            found["Title"] = " ".join(dom.decode_references(content).split())
         elif tag.lower() == "meta":
             found["Metas"].append(attributes)
         elif url := attributes.get("href") or attributes.get("src"):
@@ -172,14 +171,22 @@ def derive(records: DataFrame) -> DataFrame:
     same bytes, as does a repeated row. Records of other types give nothing, and other columns are ignored.
 
     A response that is ``truncated``, ``undecodable`` or has a ``digest_mismatch`` says so in ``problem``. A null or
-    malformed record gives one row with the problem ``unreadable`` and no record.
+    malformed record gives one row with the problem ``unreadable`` and no record. An empty table gives no rows.
     """
     return map_batches(records.selectExpr("binary(record) AS record"), _derive_partition, DERIVATIVE_SCHEMA)
 
 
-def _records(content: bytes) -> Iterator[bytes]:
-    """The records of a plain or gzipped archive. Stray text between them comes as a record that cannot be read."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _records(content: bytes) -> Iterator[bytes | None]:
+    """The records of a plain or gzipped archive. Where the compression breaks off, a null stands for the rest."""
+    stream = io.BytesIO(content)
+    try:
+        yield from _split_stream(gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None
+
+
+def _split_stream(stream: io.BufferedIOBase) -> Iterator[bytes]:
+    """Cut by each record's stated length. Stray text between records comes as one that cannot be read."""
     lines = []
     for line in stream:
         if line.strip():
@@ -202,7 +209,7 @@ def _split_files(batches: Batches) -> Iterator[dict]:
                     yield {"path": [path] * len(held), "record": held}
                     held, size = [], 0
                 held.append(record)
-                size += len(record)
+                size += len(record or b"")
             yield {"path": [path] * len(held), "record": held}
 
 

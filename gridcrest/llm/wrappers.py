@@ -127,7 +127,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Whatever a page itself marks as menu, header, footer, sidebar, notice, advert, form or comment is dropped first. A
     page without a host or wrapper, or without its wrapper's slot, gives its container with the most text. Pages are
     read whole, and a null or empty one gives an empty text. Repeated rows and null ids come back as they are, and other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", f"{_HOST} AS host", "string(html) AS html"

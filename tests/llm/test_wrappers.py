@@ -84,6 +84,7 @@ def test_the_sample(spark, sample_dir, table):
     [
         ("<P title='a>b'>un<I>broken</I>&nbsp;&#233;&lt;p&gt; 1 < 2", "unbroken é<p> 1 < 2"),
         ("a<!-- <p>x --> b<SCRIPT>'<p>'</SCRIPT ><style>p{}", "a b"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="overlong reference"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div>d<br>e", "a\nb\nc\nd\ne"),
         ("<p>a<button>x</button><svg/><span hidden><span>y</span>z</span> b<p cut", "a b"),
     ],

@@ -19,7 +19,9 @@ CLASHING = """
     doc_key words _words w i line at verdict kept spans score labels matches size node digest place row start base
     content anchor prompt host seed slot n_words component_id lang_pred held_out has_words""".split()
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "x", "1 2", "\x00", "no break here", "İ ß 𝒳 👩‍🔬 中文\r\n", "a" * 300]
+ODD_TEXTS = [
+    None, "", " \t\n\x0b\x0c\r ", "x", "1 2", "\x00", "no\u00a0break\u2003here", "İ ß 𝒳 👩\u200d🔬 中文\r\n", "a" * 300,
+]
 
 
 def prose(seed, n_words, syllables="ka lo mi ren sut vo za pel dor wi"):
