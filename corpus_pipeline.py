@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences. Each stage is written as Parquet and read again by the next.
 
-Every stage but the last returns the columns of ``documents`` and drops any others. Nulls, empty and very long texts,
-repeated rows and empty tables get the results that each operator's docstring states.
+Every stage but the last returns the columns of ``documents`` and drops any others, whatever their names. Every
+stage reads texts whole, however long, passes on nulls in the other columns, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +15,44 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule; null and empty texts do."""
+    """Drop the documents that fail a quality rule.
+
+    Null and empty texts fail. Repeated rows stay or go together.
+    """
     return quality.keep_good(docs.select(DOCUMENT_COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a similarity of 80% on five-word shingles."""
+    """Keep the first document of each group that is linked by a similarity of 80% on five-word shingles.
+
+    The first has the smallest id; null ids come last, and a hash breaks ties. Of repeated rows one stays. Null and
+    blank texts are in no group, so they all stay.
+    """
     return jaccard.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), jaccard.Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark`` table."""
+    """Drop the documents that contain an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, as does everything if there is no item. Repeated rows stay or go together.
+    """
     return decontamination.drop_leaks(docs.select(DOCUMENT_COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks, and count the characters anew."""
+    """Replace personal data and secrets by marks, and count the characters anew.
+
+    No row is dropped or merged. A null text stays null, with a null count.
+    """
     redacted = pii.redact(docs.select(DOCUMENT_COLUMNS))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 1,024 tokens: one row per piece, with its ids."""
+    """Tokenize the documents and place them in sequences of 1,024 tokens: one row per piece, with its ids.
+
+    A null or empty text is its end token alone. Repeated rows are each packed, and ties go to the smaller id.
+    """
     return packing.pack(docs, packing.default_tokenizer(), DOCUMENT_LIMITS)
 
 
