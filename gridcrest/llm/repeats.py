@@ -148,24 +148,32 @@ def _cut_out(batches: Batches, min_length: int, buckets: int, crowded: Broadcast
         }
 
 
-def _occurrences(texts: DataFrame, min_length: int, crowd: int, workspace: Workspace) -> DataFrame:
-    """Every segment that may hold a repeated window: ``doc_key``, ``start``, ``anchor``, ``segment`` and its hash."""
-    if not 8 <= min_length <= 4096:
-        raise ValueError("The length of a repeat must be from 8 to 4096 bytes.")
+def _parts(texts: DataFrame, min_length: int) -> DataFrame:
+    """The texts that hold a window, in overlapping parts: the ``content`` of each and the ``base`` it starts at."""
     long_enough = texts.where(f"doc_key.doc_id IS NOT NULL AND octet_length(text) >= {min_length}")
     bases = f"explode(sequence(0, octet_length(text) - {min_length}, {_PART})) AS base"
-    parts = long_enough.selectExpr("doc_key", "binary(text) AS content", bases).selectExpr(
+    return long_enough.selectExpr("doc_key", "binary(text) AS content", bases).selectExpr(
         "doc_key", "doc_key.doc_id", "base", f"substr(content, base + 1, {_PART + min_length - 1}) AS content"
     )
-    [size] = long_enough.agg(F.sum(F.octet_length("text"))).first()
+
+
+def _occurrences(texts: DataFrame, searched: DataFrame, min_length: int, crowd: int, workspace: Workspace) -> DataFrame:
+    """Every segment that may hold a repeated window: ``doc_key``, ``start``, ``anchor``, ``segment`` and its hash.
+
+    ``searched`` is the part of ``texts`` in which to look. It may be costly to select, and is read only once.
+    """
+    if not 8 <= min_length <= 4096:
+        raise ValueError("The length of a repeat must be from 8 to 4096 bytes.")
+    [size] = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = max((size or 0) // _TEXT_BYTES_PER_BUCKET, 8 * task_count(texts.sparkSession))
 
-    hits = workspace.table(_repeated_anchors(parts, min_length, buckets, crowd))
+    hits = workspace.table(_repeated_anchors(_parts(searched, min_length), min_length, buckets, crowd))
     labels = hits.where("label IS NOT NULL").orderBy(F.desc("variants"), "label").limit(_MOST_CROWDED).collect()
     crowded = texts.sparkSession.sparkContext.broadcast(np.sort(np.array([row.label for row in labels], np.int64)))
     wanted = aggregate(hits, ["doc_id", f"start - start % {_PART} AS base"], "collect_set(start) AS wanted")
     schema = f"doc_key {_DOC_KEY_TYPE}, start int, anchor bigint, segment binary"
-    segments = map_batches(parts.join(wanted, ["doc_id", "base"]), _cut_out, schema, min_length, buckets, crowded)
+    parts = _parts(texts, min_length).join(wanted, ["doc_id", "base"])
+    segments = map_batches(parts, _cut_out, schema, min_length, buckets, crowded)
     return workspace.table(segments).withColumns(
         {"anchor": F.expr("coalesce(anchor, xxhash64(0, segment))"), "segment_hash": F.xxhash64("segment")}
     )
@@ -235,10 +243,12 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) ->
     Returns ``repeat_id``, ``length``, ``n_occurrences``, ``first_doc_id``, and the occurrence's ``doc_id`` and
     ``start``. A repeat is maximal within its segments, so a longer passage appears as a chain of overlapping repeats.
     ``crowd`` is the number of different segments beyond which an anchor is split; it does not change the bytes covered.
-    Rows with a null id or text take no part, and a repeated row repeats its original.
+    Rows with a null id or text take no part, and a repeated row repeats its original. Texts are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
+    texts = keyed_texts(docs)
     with Workspace() as workspace:
-        occurrences = _occurrences(keyed_texts(docs), min_length, crowd, workspace)
+        occurrences = _occurrences(texts, texts, min_length, crowd, workspace)
         placed = _placed(occurrences, workspace.table(_repeat_members(occurrences, min_length)))
         return stored(placed.select("repeat_id", "length", "n_occurrences", "first_doc_id", "doc_key.doc_id", "start"))
 
@@ -274,21 +284,21 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) ->
     Returns for every row ``doc_id``, ``n_bytes``, the ``removed`` runs (start and exclusive end) and the ``kept``
     bytes, which may end inside a character. Texts are read whole, and a null text counts as empty. Rows with equal ids,
     repeated rows included, remove nothing from each other; a row with a null id neither loses nor removes anything.
-    Other columns are ignored.
+    Other columns are ignored. An empty table gives no rows.
     """
     texts = keyed_texts(docs)
     with Workspace() as workspace:
         copies = _later_copies(texts, min_length, workspace)
         originals = texts.join(broadcast_if_few(copies), "doc_key", "left_anti")
-        occurrences = _occurrences(originals, min_length, crowd, workspace)
+        occurrences = _occurrences(texts, originals, min_length, crowd, workspace)
         # A segment goes whole from all but its first document, so shorter repeats matter only if they are older still.
         members = _repeat_members(occurrences, min_length).where(
             "length = segment_length AND copies > 1 OR first_doc_id < segment_first_id"
         )
         members = workspace.table(members.drop("segment_first_id", "segment_length", "repeat_id", "n_occurrences"))
         later = _placed(occurrences, members).where("doc_key.doc_id > first_doc_id")
-        spans = aggregate(later, ["doc_key"], "collect_set(shiftleft(bigint(start), 32) + start + length) AS spans")
-        spans = stored(spans.union(copies.selectExpr("doc_key", "array(n_bytes)")))
+        spans = later.selectExpr("doc_key", "shiftleft(bigint(start), 32) + start + length AS span").union(copies)
+        spans = stored(aggregate(spans, ["doc_key"], "collect_set(span) AS spans"))
     marked = texts.join(spans, "doc_key", "left").selectExpr(
         "doc_key.doc_id", "binary(coalesce(text, '')) AS content", "coalesce(spans, array()) AS spans"
     )
