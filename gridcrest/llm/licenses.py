@@ -1,8 +1,8 @@
 """Find licence notices with a positional index of their rarest words, in built-in functions only.
 
-Each key phrase of each template posts its words of highest inverse document frequency, with their positions. A word of
-a file that meets a posting votes for the place where the template would begin. Where all of a phrase's postings agree,
-the phrase is checked word for word, and a template applies once all its key phrases are found.
+Each key phrase of each template posts its words of highest inverse document frequency, with their positions. A file's
+words are looked up among the rarest of them, and a hit is intersected with the phrase's other postings by relative
+position. What remains is checked word for word, and a template applies once all its key phrases are found.
 """
 
 from collections.abc import Sequence
@@ -104,16 +104,16 @@ def _phrase_index(spark: SparkSession, templates: Sequence[Template]) -> DataFra
 
 def _phrase_matches(texts: DataFrame, index: DataFrame) -> DataFrame:
     """Every place where a key phrase stands, with the weighted share of its template's words that stand around it."""
-    postings = index.selectExpr("template", "place", "size(wording) AS span", "inline(postings)").drop("idf", "length")
+    postings = index.selectExpr("template", "place", "size(wording) AS span", "postings", "postings[0].word AS word")
     words = texts.selectExpr("doc_key", f"{_words('text')} AS words")
     hits = words.selectExpr("*", "posexplode_outer(words) AS (at, word)").join(F.broadcast(postings), "word")
-    votes = hits.withColumn("origin", F.expr("at - position"))
-    agreed = aggregate(
-        votes.withColumn("passage", F.expr("slice(words, greatest(origin, 0) + 1, span + least(origin, 0))")),
-        ["doc_key", "template", "place", "origin", "passage"],
-        "size(collect_set(position)) AS votes",
-    )
-    aligned = agreed.join(F.broadcast(index), ["template", "place"]).where("votes = size(postings)")
+    hits = hits.withColumn("origin", F.expr("at - postings[0].position"))
+    for rank in range(1, _POSTINGS_PER_PHRASE):
+        other = f"get(postings, {rank})"
+        hits = hits.where(f"{other} IS NULL OR get(words, origin + {other}.position) = {other}.word")
+    passage = "slice(words, greatest(origin, 0) + 1, span + least(origin, 0)) AS passage"
+    agreed = hits.selectExpr("doc_key", "template", "place", "origin", passage).distinct()
+    aligned = agreed.join(F.broadcast(index), ["template", "place"])
     aligned = aligned.withColumn("passage", F.expr("concat(array_repeat('', -least(origin, 0)), passage)"))
     weight = "aggregate({}, 0D, (total, w) -> total + w.idf)".format
     return aligned.where("slice(passage, place + 1, size(phrase)) = phrase").selectExpr(
