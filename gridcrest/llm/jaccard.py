@@ -7,6 +7,8 @@
    any other node is a block by itself.
 4. Two blocks that share enough prefix shingles form a tile. A task filters and verifies a tile by matrix products, and
    returns a row per node rather than per pair. Connected components join up the tiles.
+5. Where only the groups are wanted, a large crowd is first linked along a tree of its blocks. Tiles inside a component
+   found that way are never formed, so a crowd that holds together costs in proportion to its size.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcrest.frames import aggregate, first_per_key
+from gridcrest.frames import aggregate, first_per_key, stack
 from gridcrest.llm.arrays import Batches, distinct, locate, map_batches, slices
 from gridcrest.llm.components import connected_components
 from gridcrest.llm.corpus import DOC_KEY, Workspace, hot_key_join, keyed_texts, stored
@@ -31,6 +33,11 @@ _COLUMNS_PER_PRODUCT = 4096
 _NODES_PER_BLOCK = 512
 # A prefix shingle that more nodes share than this gathers them into blocks.
 _CROWD = 8
+# A block is repeated once for every so many of its tiles, so that no task has to hand it out to all of them.
+_TILES_PER_REPLICA = 64
+
+_SIZE_CLASS = "int(log(1.25, size))"
+_EACH_PAIR_ONCE = "a.block < b.block OR a.block = b.block AND a.n_nodes + b.n_nodes > 2"
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,8 @@ class Similarity:
     """Documents link if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     The other fields bear on cost alone: how far a prefix may be lengthened, the size of the table of counters (best
-    raised to 26 bits for terabytes), and the number of shingles in a block.
+    raised to 26 bits for terabytes), the number of shingles in a block, and the number of blocks beyond which a crowd
+    is worth linking along a tree first, which takes one more pass over the texts.
     """
 
     shingle_words: int = 5
@@ -46,6 +54,7 @@ class Similarity:
     max_matches: int = 8
     counter_bits: int = 22
     block_shingles: int = 1 << 17
+    crowd_blocks: int = 8
 
     def __post_init__(self):
         if min(self.shingle_words, self.max_matches) < 1 or not 0 < self.percent <= 100 or self.counter_bits < 10:
@@ -122,6 +131,20 @@ def _profile(batches: Batches, similarity: Similarity, counters: Broadcast) -> I
         }
 
 
+def _load(similarity: Similarity) -> str:
+    """The number of blocks that a group of nodes fills."""
+    return f"sum(greatest(size / {similarity.block_shingles}, 1 / {_NODES_PER_BLOCK}))"
+
+
+def _deal_blocks(homed: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Deal the nodes of each ``home`` into its ``n_blocks``. A ``block`` is named by its home and its ``part``."""
+    homed = workspace.table(homed)
+    homes = workspace.table(aggregate(homed, ["home"], "count(*) AS n_nodes", f"ceil({_load(similarity)}) AS n_blocks"))
+    members = hot_key_join(homed, homes, ["home"], "n_nodes").drop("n_nodes")
+    parted = members.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS part")
+    return workspace.table(parted.selectExpr("*", "xxhash64(home, part) AS block"))
+
+
 def _block_members(nodes: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """The nodes that share a prefix shingle with another, each with those ``shared`` shingles and its ``block``."""
     postings = nodes.selectExpr("explode(prefix) AS shingle", "node")
@@ -132,31 +155,32 @@ def _block_members(nodes: DataFrame, similarity: Similarity, workspace: Workspac
         "collect_list(shingle) AS shared",
         "max(struct(length, shingle)) AS longest",
     )
-    home = f"IF(longest.length > {_CROWD}, xxhash64(longest.shingle, int(log(1.25, size))), node) AS home"
-    homed = workspace.table(met.join(nodes.drop("prefix", "digest"), "node").selectExpr("* EXCEPT (longest)", home))
-    load = f"sum(greatest(size / {similarity.block_shingles}, 1 / {_NODES_PER_BLOCK}))"
-    homes = workspace.table(aggregate(homed, ["home"], "count(*) AS n_nodes", f"ceil({load}) AS n_blocks"))
-    members = hot_key_join(homed, homes, ["home"], "n_nodes")
-    return workspace.table(members.withColumn("block", F.expr("xxhash64(home, pmod(xxhash64(node), n_blocks))")))
+    home = f"IF(longest.length > {_CROWD}, xxhash64(longest.shingle, {_SIZE_CLASS}), node) AS home"
+    homed = met.join(nodes.drop("prefix", "digest"), "node").selectExpr("* EXCEPT (longest)", home)
+    return _deal_blocks(homed, similarity, workspace)
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks, a block with itself included, whose sizes and shared prefix shingles allow a link."""
-    postings = aggregate(
+def _postings(members: DataFrame, percent: int, *block_columns: str) -> DataFrame:
+    """For each shared prefix shingle and block, bounds over the nodes there that hold it."""
+    return aggregate(
         members.selectExpr("*", "explode(shared) AS shingle"),
-        ["shingle", "block"],
+        ["shingle", "block", *block_columns],
         "count(*) AS n_nodes",
         "min(size) AS smallest",
         "max(size) AS largest",
         "max(suffix) AS suffix",
         f"min(size - size * {100 - percent} DIV 100 - suffix) AS matches",
     )
+
+
+def _tiles(left: DataFrame, right: DataFrame, percent: int, pairing: str = _EACH_PAIR_ONCE) -> DataFrame:
+    """The pairs of blocks from two sets of postings whose sizes and shared prefix shingles allow a link."""
     may_link = f"""
-        a.shingle = b.shingle AND (a.block < b.block OR a.block = b.block AND a.n_nodes + b.n_nodes > 2)
+        a.shingle = b.shingle AND ({pairing})
         AND 100 * a.largest >= {percent} * b.smallest AND 100 * b.largest >= {percent} * a.smallest"""
     overlap = f"({percent} * (a.smallest + b.smallest) + {99 + percent}) DIV {100 + percent}"
     counted = aggregate(
-        postings.alias("a").join(postings.alias("b"), F.expr(may_link)),
+        left.alias("a").join(right.alias("b"), F.expr(may_link)),
         ["a.block AS left_block", "b.block AS right_block"],
         "count(*) AS matches",
         f"min(greatest(least(a.matches, b.matches), {overlap} - greatest(a.suffix, b.suffix))) AS needed",
@@ -171,13 +195,17 @@ def _with_sets(batches: Batches, similarity: Similarity) -> Iterator[dict]:
 
 
 def _block_contents(texts: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each block of some tile, with its nodes and their whole sets."""
-    wanted = members.join(tiles.selectExpr("explode(array(left_block, right_block)) AS block"), "block", "left_semi")
+    """One row for each replica of a block that some tile needs, with its nodes and their whole sets."""
+    ends = tiles.selectExpr("stack(2, left_block, left_replica, right_block, right_replica) AS (block, replica)")
+    wanted = members.join(aggregate(ends, ["block"], "max(replica) AS last_replica"), "block")
     fields = ["node", "copies", "suffix", "shared"]
-    found = first_per_key(texts.join(wanted, "doc_key"), ["doc_key"], "node").select("block", "text", *fields)
-    schema = "block bigint, node bigint, copies bigint, suffix bigint, shared array<bigint>, shingles array<bigint>"
-    sets = map_batches(found, _with_sets, schema, similarity)
-    return sets.groupBy("block").agg(F.collect_list(F.struct(*fields, "shingles")).alias("nodes"))
+    found = first_per_key(texts.join(wanted, "doc_key"), ["doc_key"], "node")
+    schema = """
+        block bigint, last_replica bigint, node bigint, copies bigint, suffix bigint, shared array<bigint>,
+        shingles array<bigint>"""
+    sets = map_batches(found.select("block", "last_replica", "text", *fields), _with_sets, schema, similarity)
+    replicas = sets.selectExpr("*", "explode(sequence(0, last_replica)) AS replica")
+    return replicas.groupBy("block", "replica").agg(F.collect_list(F.struct(*fields, "shingles")).alias("nodes"))
 
 
 class _Block(NamedTuple):
@@ -258,18 +286,63 @@ def _verify(batches: Batches, percent: int) -> Iterator[dict]:
         yield dict(zip(("node", "root", "links"), rows[:, rows[2] > 0]))
 
 
-def _link_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    members = _block_members(nodes, similarity, workspace)
-    tiles = workspace.table(_tiles(members, similarity.percent))
+def _link_tiles(
+    texts: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
+    """Fill the tiles with their blocks' sets and verify them."""
+    replicas = [
+        f"row_number() OVER (PARTITION BY {own}_block ORDER BY {other}_block) DIV {_TILES_PER_REPLICA} AS {own}_replica"
+        for own, other in (("left", "right"), ("right", "left"))
+    ]
+    filled = tiles = workspace.table(tiles.selectExpr("*", *replicas))
     blocks = _block_contents(texts, members, tiles, similarity).hint("merge")
-    filled = tiles.join(blocks.toDF("left_block", "left_nodes"), "left_block")
-    filled = filled.join(blocks.toDF("right_block", "right_nodes"), "right_block")
+    for side in ("left", "right"):
+        keys = [f"{side}_block", f"{side}_replica"]
+        filled = filled.join(blocks.toDF(*keys, f"{side}_nodes"), keys)
     filled = filled.selectExpr("left_nodes", "IF(left_block = right_block, NULL, right_nodes) AS right_nodes")
     return workspace.table(map_batches(filled, _verify, "node bigint, root bigint, links bigint", similarity.percent))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: ``doc_key``, set ``size``, ``n_links``, and the key of its group's ``first`` document."""
+def _every_link(texts: DataFrame, members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    postings = _postings(members, similarity.percent)
+    return _link_tiles(texts, members, _tiles(postings, postings, similarity.percent), similarity, workspace)
+
+
+def _settle_crowds(texts: DataFrame, crowds: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """``node`` and ``root`` of the components, of a block or more, that a few tiles of each crowd already prove.
+
+    The blocks of a home form a binary tree. Each meets its parent, and the tops of all trees meet each other.
+    """
+    tops = _postings(crowds.where("part = 0"), similarity.percent)
+    branches = crowds.where("part > 0").selectExpr("block AS left_block", "xxhash64(home, part DIV 2) AS right_block")
+    tiles = branches.distinct().union(_tiles(tops, tops, similarity.percent))
+    stars = connected_components(_link_tiles(texts, crowds, tiles, similarity, workspace), workspace)
+    sizes = aggregate(stars.join(crowds, "node"), ["root"], "count(*) AS n_nodes", f"{_load(similarity)} AS load")
+    large = workspace.table(sizes.where("load >= 1"))
+    rays = hot_key_join(stars, large, ["root"], "n_nodes").select("node", "root")
+    return workspace.table(rays.union(large.selectExpr("root AS node", "root")))
+
+
+def _spanning_links(texts: DataFrame, members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Links that give the same components as :func:`_every_link`: only pairs known to be connected are left out."""
+    crowds = members.where(f"n_blocks > {similarity.crowd_blocks}")
+    if crowds.isEmpty():
+        return _every_link(texts, members, similarity, workspace)
+    settled = _settle_crowds(texts, crowds, similarity, workspace)
+    homed = members.drop("n_blocks", "part", "block").join(settled, "node", "left")
+    homed = homed.withColumn("home", F.expr(f"IF(root IS NULL, home, xxhash64(root, {_SIZE_CLASS}))"))
+    members = _deal_blocks(homed, similarity, workspace)
+
+    postings = _postings(members, similarity.percent, "root")
+    loose, joined = postings.where("root IS NULL"), postings.where("root IS NOT NULL")
+    outsiders = postings.join(joined.selectExpr("shingle", "root AS other").distinct(), "shingle")
+    across = _tiles(outsiders.where("root IS NULL OR root < other"), joined, similarity.percent, "a.other = b.root")
+    links = _link_tiles(texts, members, _tiles(loose, loose, similarity.percent).union(across), similarity, workspace)
+    return stack(links, settled)
+
+
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per row: ``doc_key``, set ``size``, the key of its group's ``first`` document and, if counted, ``n_links``."""
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     counters = _count_shingles(texts, similarity)
     schema = "doc_key struct<doc_id: bigint, text_hash: bigint>, size bigint, digest binary, prefix array<bigint>"
@@ -287,7 +360,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = profiles.join(equal_sets.drop("digest"), "node").selectExpr("*", "size - size(prefix) AS suffix")
         nodes = workspace.table(nodes)
 
-        links = _link_nodes(texts, nodes, similarity, workspace)
+        link = _every_link if count_links else _spanning_links
+        links = link(texts, _block_members(nodes, similarity, workspace), similarity, workspace)
         rooted = workspace.table(
             nodes.join(connected_components(links, workspace), "node", "left")
             .join(aggregate(links, ["node"], "sum(links) AS links"), "node", "left")
@@ -297,20 +371,24 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labelled = workspace.table(hot_key_join(rooted.drop("first"), components, ["root"], "n_nodes"))
         linked = hot_key_join(profiles.select("doc_key", "size", "digest"), labelled, ["digest"], "copies")
         alone = profiles.where("size = 0").selectExpr("doc_key", "size", "0L AS n_links", "doc_key AS first")
-        return stored(linked.selectExpr("doc_key", "size", "links + copies - 1 AS n_links", "first").union(alone))
+        groups = linked.selectExpr("doc_key", "size", "links + copies - 1 AS n_links", "first").union(alone)
+        return stored(groups if count_links else groups.drop("n_links"))
 
 
-def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that the row reaches by links, and ``n_links`` counts the other rows that it
     links with directly. Words are separated by ASCII white space, A-Z are lower-cased, and texts are read whole. A null
     or blank text links with nothing. Every row is a document of its own, also if it repeats another or its id; a null
     id names a component only if that has no other. Other columns are ignored. An empty table gives no rows.
+
+    Counting links compares every two different near copies of a text. Without ``count_links`` there is no ``n_links``,
+    and the same components are found without comparing the members of a large crowd once they are connected.
     """
-    return _groups(docs, similarity).selectExpr(
-        "doc_key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"
-    )
+    groups = _groups(docs, similarity, count_links)
+    counted = ["n_links"] if count_links else []
+    return groups.selectExpr("doc_key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", *counted)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -318,7 +396,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is the one with the smallest id; hashes of the text and then of the row break ties.
     """
-    keepers = _groups(docs, similarity).where("doc_key = first").selectExpr("doc_key", "size > 0 AS has_words")
+    groups = _groups(docs, similarity, count_links=False)
+    keepers = groups.where("doc_key = first").selectExpr("doc_key", "size > 0 AS has_words")
     rows = docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row").join(keepers.distinct(), "doc_key")
     place = "row_number() OVER (PARTITION BY doc_key ORDER BY xxhash64(string(row))) AS place"
     return rows.selectExpr("*", place).where("place = 1 OR NOT has_words").select("row.*")
