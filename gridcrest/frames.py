@@ -70,12 +70,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Join facts, of which one value of the first key may hold any share, to a lookup with few rows per key.
 
     A lookup under the session's broadcast limit is left for Spark to broadcast, and the facts do not move. Beyond it,
-    one pass finds the hot values, of which there can be at most ``1 / HOT_SHARE``. Their facts are salted by the
-    partition they came from, which also splits identical copies, and only their lookup rows are repeated. Adaptive
-    execution alone would not do: it measures skew in compressed bytes, and copies compress to almost nothing.
+    the join is salted.
+    """
+    return facts.join(lookup, list(keys), how) if fits_broadcast(lookup) else salted_join(facts, lookup, keys, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that shares the facts of each hot value of the first key among tasks.
+
+    One pass over that column finds the hot values, of which there can be at most ``1 / HOT_SHARE``. Their facts are
+    salted by the partition they came from, which also splits identical copies, and only their lookup rows are repeated.
+    Adaptive execution alone would not do: it measures skew in compressed bytes, and copies compress to almost nothing.
     """
-    if fits_broadcast(lookup):
-        return facts.join(lookup, list(keys), how)
     [hot_values] = facts.freqItems([keys[0]], HOT_SHARE).first()
     salts = f"IF({keys[0]} IN ({literals(hot_values or [None])}), {task_count(facts.sparkSession)}, 1)"
     salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
