@@ -149,10 +149,13 @@ class Dataset:
         """The hourly mart without temperatures."""
         return marts.local_hours(self._wide())
 
+    def _hours_with_weather(self) -> DataFrame:
+        # The calendar bounds a respondent's readings, so one shuffle can serve both the pivot and the register's join.
+        wide = self._layer(tables.LOAD_HOURLY, lambda: load.hourly_load(self.readings().repartition("respondent")))
+        return marts.hourly_mart(wide, self._composite(), self.table("respondents"))
+
     def hourly(self) -> DataFrame:
-        return self._layer(
-            tables.HOURLY_MART, lambda: marts.hourly_mart(self._wide(), self._composite(), self.table("respondents"))
-        )
+        return self._layer(tables.HOURLY_MART, self._hours_with_weather)
 
     def daily(self) -> DataFrame:
         return self._layer(tables.DAILY_MART, lambda: marts.daily_mart(self.hourly()))

@@ -127,3 +127,16 @@ def stop_before_writing(table: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(DataFrameWriter, "parquet", failing)
         yield
+
+
+@contextmanager
+def settings(spark, values):
+    """Session settings that hold until the end of a block, even one that fails."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
