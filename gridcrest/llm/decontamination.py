@@ -8,8 +8,8 @@ a contained item may lack. So the sketch loses no item, and exact shingles then
 
 from pyspark.sql import DataFrame
 
-from gridcrest.frames import aggregate
-from gridcrest.llm.corpus import BROADCAST_ROWS, DOC_KEY, Workspace, broadcast_if_few, keyed_texts, stored
+from gridcrest.frames import aggregate, salted_join
+from gridcrest.llm.corpus import BROADCAST_ROWS, DOC_KEY, Workspace, keyed_texts, stored
 
 # The sketch values that an item at its partition's upper bound must share with a document.
 _SKETCH_HITS = 3
@@ -47,6 +47,13 @@ def _hash_ceiling(sketches: DataFrame) -> str:
     return f"greatest({', '.join([*ceilings, 'bigint(NULL)', 'bigint(NULL)'])})"
 
 
+def _look_up(windows: DataFrame, index: DataFrame, key: str, broadcast_rows: int) -> DataFrame:
+    """Broadcast a small index. Shuffle a large one, with salt for the passages that very many documents share."""
+    if index.count() <= broadcast_rows:
+        return windows.join(index.hint("broadcast"), key)
+    return salted_join(windows, index.hint("merge"), [key])
+
+
 def _matches(docs: DataFrame, items: DataFrame, width: int, percent: int, broadcast_rows: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100.")
@@ -59,12 +66,12 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, percent: int, broadc
         postings = sketches.selectExpr("explode(sketch) AS hash", "item_key", "n_shingles", "hits_needed")
 
         probes = _windows(texts, "doc_key", width).where(f"hash <= {_hash_ceiling(sketches)}")
-        hits = probes.join(broadcast_if_few(postings, broadcast_rows), "hash")
+        hits = _look_up(probes, postings, "hash", broadcast_rows)
         counted = aggregate(hits, [*pair, "n_shingles", "hits_needed"], "count(DISTINCT hash) AS hits")
         candidates = workspace.table(counted.where("hits >= hits_needed").select(*pair, "n_shingles"))
 
         suspects = _windows(texts.join(candidates, "doc_key", "left_semi"), "doc_key", width)
-        common = suspects.join(broadcast_if_few(item_shingles.drop("hash"), broadcast_rows), "shingle")
+        common = _look_up(suspects, item_shingles.drop("hash"), "shingle", broadcast_rows)
         verified = aggregate(common, pair, "count(DISTINCT shingle) AS n_shared").join(candidates, pair)
         return stored(verified.where(f"100 * n_shared >= {percent} * n_shingles"))
 
