@@ -48,7 +48,8 @@ class Recognizer(NamedTuple):
 
     ``pattern`` proposes spans, leftmost first and without overlaps. It runs only on texts that hold ``trigger``, a
     pattern without look-arounds that all its matches imply. A span that ``confirm`` accepts starts with ``score``.
-    A fallback reports only what no recognizer before it has touched.
+    A fallback reports only what no recognizer before it has touched. If the pattern ``may_overrun`` into the words
+    that follow, a rejected span is tried again without its last word, and so on.
     """
 
     kind: str
@@ -58,6 +59,7 @@ class Recognizer(NamedTuple):
     context_words: str
     confirm: Callable[[str], bool] = bool
     is_fallback: bool = False
+    may_overrun: bool = False
 
 
 # The look-behinds and possessive repeats change no match; they keep the time linear on long runs of one character.
@@ -133,6 +135,7 @@ RECOGNIZERS = (
         0.8,
         "account bank compte cuenta iban konto transfer",
         passes_mod_97,
+        may_overrun=True,
     ),
     Recognizer(
         "ssn",
@@ -160,15 +163,29 @@ class Span(NamedTuple):
     score: float
 
 
+def _accepted(found: str, recognizer: Recognizer) -> str:
+    """The part of a proposed span that its validator confirms, which may be none."""
+    while found and not recognizer.confirm(found):
+        found = found.rpartition(" ")[0] if recognizer.may_overrun else ""
+    return found
+
+
+def _score(text: str, start: int, end: int, recognizer: Recognizer) -> float:
+    around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
+    words = set(regex.findall(r"\p{L}+", around.lower()))
+    bonus = CONTEXT_BONUS * bool(words.intersection(recognizer.context_words.split()))
+    penalty = CONTEXT_PENALTY * bool(words & IMPERSONAL_WORDS)
+    return round(min(recognizer.score + bonus - penalty, 1.0), 2)
+
+
 def _confirmed(text: str, recognizer: Recognizer) -> Iterator[Span]:
-    for match in regex.finditer(recognizer.pattern, text):
-        if recognizer.confirm(match[0]):
-            start, end = match.span()
-            around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
-            words = set(regex.findall(r"\p{L}+", around.lower()))
-            bonus = CONTEXT_BONUS * bool(words.intersection(recognizer.context_words.split()))
-            penalty = CONTEXT_PENALTY * bool(words & IMPERSONAL_WORDS)
-            yield Span(recognizer.kind, start, end, round(min(recognizer.score + bonus - penalty, 1.0), 2))
+    matches = regex.finditer(recognizer.pattern, text)
+    while match := next(matches, None):
+        if accepted := _accepted(match[0], recognizer):
+            start, end = match.start(), match.start() + len(accepted)
+            yield Span(recognizer.kind, start, end, _score(text, start, end, recognizer))
+            if end < match.end():
+                matches = regex.finditer(recognizer.pattern, text, pos=end)
 
 
 def _scan(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float) -> list[list[Span]]:
