@@ -30,7 +30,8 @@ _LISTING_BATCH_ROWS = 10_000
 _TEXT_BATCH_BYTES = 16 * 1024**2
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a task reaches a percent-encoded URI."""
     system, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return system, base.rstrip("/")
 
@@ -39,7 +40,7 @@ def _descend(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     """Replace each folder among the entries by what it holds; files pass through."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = arrow_location(uri)
         for batch in batches:
             found = []
             for entry in batch.to_pylist():
@@ -100,7 +101,7 @@ class LandingFolder:
 
         @F.arrow_udf("binary")
         def read_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            system, base = _open(uri)
+            system, base = arrow_location(uri)
             for paths in batches:
                 contents, size = [], 0
                 for path in paths.to_pylist():
@@ -124,13 +125,13 @@ def restore_files(archive: DataFrame, root: str | None = None) -> str:
     spark = archive.sparkSession
     root = root or scratch_path(spark, "landing")
     uri = qualified_uri(spark, root)
-    system, base = _open(uri)
+    system, base = arrow_location(uri)
     incoming = f"{base}.incoming"
     system.create_dir(base)
     system.create_dir(incoming)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, _ = _open(uri)
+        target, _ = arrow_location(uri)
         for batch in batches:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if {"", ".", ".."} & set(path.split("/")):
