@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcrest.frames import stack
 from gridcrest.llm import dom
 from gridcrest.llm.arrays import Batches, map_batches, slices
+from gridcrest.sources.landing import arrow_location
 
 DERIVATIVE_SCHEMA = """
     warc_type string, record_id string, refers_to string, target_uri string, block_digest string,
@@ -176,11 +178,13 @@ def derive(records: DataFrame) -> DataFrame:
     return map_batches(records.selectExpr("binary(record) AS record"), _derive_partition, DERIVATIVE_SCHEMA)
 
 
-def _records(content: bytes) -> Iterator[bytes | None]:
+def _records(stream: io.BufferedIOBase) -> Iterator[bytes | None]:
     """The records of a plain or gzipped archive. Where the compression breaks off, a null stands for the rest."""
-    stream = io.BytesIO(content)
     try:
-        yield from _split_stream(gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream)
+        with stream:
+            is_gzipped = stream.read(2) == b"\x1f\x8b"
+            stream.seek(0)
+            yield from _split_stream(gzip.open(stream) if is_gzipped else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 
@@ -200,11 +204,16 @@ def _split_stream(stream: io.BufferedIOBase) -> Iterator[bytes]:
         yield b"".join(lines)
 
 
+def _open_stream(uri: str) -> io.BufferedReader:
+    system, path = arrow_location(uri)
+    return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
+
+
 def _split_files(batches: Batches) -> Iterator[dict]:
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        for path, uri, content in zip(batch["path"].to_pylist(), batch["uri"].to_pylist(), batch["content"]):
             held, size = [], 0
-            for record in _records(content.as_py()):
+            for record in _records(_open_stream(uri) if uri else io.BytesIO(content.as_py())):
                 if size > _BATCH_BYTES:
                     yield {"path": [path] * len(held), "record": held}
                     held, size = [], 0
@@ -213,10 +222,16 @@ def _split_files(batches: Batches) -> Iterator[dict]:
             yield {"path": [path] * len(held), "record": held}
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``record`` for every record of the files under a folder. A file must fit into a task's memory."""
+def read_archives(spark: SparkSession, folder: str, whole_bytes: int = 128 << 20) -> DataFrame:
+    """``path`` and ``record`` for every record of the files under a folder.
+
+    Spark reads a file of up to ``whole_bytes`` at once. A larger one is streamed through PyArrow's file system for its
+    scheme, so that a task holds only a few records at a time.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return map_batches(files.select("path", "content"), _split_files, "path string, record binary")
+    small = files.where(f"length <= {whole_bytes}").select("path", "content")
+    large = files.where(f"length > {whole_bytes}").selectExpr("path", "_metadata.file_path AS uri")
+    return map_batches(stack(small, large), _split_files, "path string, record binary")
 
 
 def write_archives(derivatives: DataFrame, folder: str) -> None:
