@@ -72,3 +72,12 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], size:
     salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_or_salt(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, how: str, most_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Like :func:`hot_key_join`, but a narrow lookup of up to ``most_rows`` is broadcast and the facts do not move."""
+    if lookup.count() <= most_rows:
+        return facts.join(lookup.hint("broadcast"), list(keys), how)
+    return hot_key_join(facts, lookup, keys, size, how)

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from gridcrest.frames import aggregate, first_per_key, stack
 from gridcrest.llm.arrays import Batches, distinct, locate, map_batches, slices
 from gridcrest.llm.components import connected_components
-from gridcrest.llm.corpus import DOC_KEY, Workspace, hot_key_join, keyed_texts, stored
+from gridcrest.llm.corpus import (
+    BROADCAST_ROWS,
+    DOC_KEY,
+    Workspace,
+    broadcast_or_salt,
+    hot_key_join,
+    keyed_texts,
+    stored,
+)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTER_SHARDS = 1024
@@ -391,13 +399,18 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), cou
     return groups.selectExpr("doc_key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", *counted)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """One row, with all its columns, of each component of :func:`duplicate_groups`.
 
-    It is the one with the smallest id; hashes of the text and then of the row break ties.
+    It is the one with the smallest id; hashes of the text and then of the row break ties. Up to ``broadcast_rows``
+    documents are dropped without moving the others. A row that is repeated very often is thinned out task by task.
     """
-    groups = _groups(docs, similarity, count_links=False)
-    keepers = groups.where("doc_key = first").selectExpr("doc_key", "size > 0 AS has_words")
-    rows = docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row").join(keepers.distinct(), "doc_key")
-    place = "row_number() OVER (PARTITION BY doc_key ORDER BY xxhash64(string(row))) AS place"
-    return rows.selectExpr("*", place).where("place = 1 OR NOT has_words").select("row.*")
+    groups = _groups(docs, similarity, count_links=False).where("size > 0")
+    verdicts = aggregate(groups, ["doc_key"], "count(*) AS copies", "bool_or(doc_key = first) AS stays")
+    contested = stored(verdicts.where("copies > 1 OR NOT stays"))
+    rows = docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row")
+    single = broadcast_or_salt(rows, contested, ["doc_key"], "copies", "left", broadcast_rows).where("stays IS NULL")
+    repeated = broadcast_or_salt(rows, contested.where("stays"), ["doc_key"], "copies", "inner", broadcast_rows)
+    return stack(single, first_per_key(repeated, ["doc_key"], "xxhash64(string(row))")).select("row.*")
