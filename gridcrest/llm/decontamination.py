@@ -9,7 +9,7 @@ a contained item may lack. So the sketch loses no item, and exact shingles then
 from pyspark.sql import DataFrame
 
 from gridcrest.frames import aggregate, salted_join
-from gridcrest.llm.corpus import BROADCAST_ROWS, DOC_KEY, Workspace, keyed_texts, stored
+from gridcrest.llm.corpus import BROADCAST_ROWS, DOC_KEY, Workspace, broadcast_if_few, keyed_texts, stored
 
 # The sketch values that an item at its partition's upper bound must share with a document.
 _SKETCH_HITS = 3
@@ -70,7 +70,8 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, percent: int, broadc
         counted = aggregate(hits, [*pair, "n_shingles", "hits_needed"], "count(DISTINCT hash) AS hits")
         candidates = workspace.table(counted.where("hits >= hits_needed").select(*pair, "n_shingles"))
 
-        suspects = _windows(texts.join(candidates, "doc_key", "left_semi"), "doc_key", width)
+        suspect_keys = broadcast_if_few(candidates.select("doc_key"), broadcast_rows)
+        suspects = _windows(texts.join(suspect_keys, "doc_key", "left_semi"), "doc_key", width)
         common = _look_up(suspects, item_shingles.drop("hash"), "shingle", broadcast_rows)
         verified = aggregate(common, pair, "count(DISTINCT shingle) AS n_shared").join(candidates, pair)
         return stored(verified.where(f"100 * n_shared >= {percent} * n_shingles"))
@@ -84,8 +85,8 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared`` and ``containment``. Words are runs of
     letters and digits, without regard to case. Texts are read whole; one that is null or shorter than a shingle matches
     nothing. Repeated rows are reported once, different texts under one id each for itself, and null ids as null. Other
-    columns are ignored. An index of up to ``broadcast_rows`` rows is broadcast, and a larger one is shuffled. An empty
-    table gives no rows.
+    columns are ignored. An index or list of candidates of up to ``broadcast_rows`` rows is broadcast, and a larger one
+    is shuffled. An empty table gives no rows.
     """
     return _matches(docs, items, shingle_words, percent, broadcast_rows).selectExpr(
         "doc_key.doc_id", "item_key.item_id", "n_shingles", "n_shared", "n_shared / n_shingles AS containment"
@@ -98,4 +99,4 @@ def drop_leaks(
     """The rows, with all their columns and repeats, in which :func:`find_leaks` finds no item."""
     leaks = _matches(docs, items, shingle_words, percent, broadcast_rows)
     rows = docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row")
-    return rows.join(leaks, "doc_key", "left_anti").select("row.*")
+    return rows.join(broadcast_if_few(leaks.select("doc_key"), broadcast_rows), "doc_key", "left_anti").select("row.*")
