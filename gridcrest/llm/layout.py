@@ -23,7 +23,6 @@ _QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S
 # Elements that structure running text. Their text counts for the container around them.
 _PROSE_TAGS = dom.HEADINGS | frozenset("blockquote dd dl dt figure header li ol p pre table tbody thead tr ul".split())
 _DECLARED_WEIGHT = 4
-_EDGE_SIBLINGS = 4
 
 
 class Block(NamedTuple):
@@ -85,13 +84,8 @@ def read_layout(html: str | None) -> Block:
 
 
 def skeleton(block: Block) -> list:
-    """The layout as nested lists of labels and digests. A long series of like siblings keeps only its two ends."""
-    total, seen, children = Counter(child.label for child in block.children), Counter(), []
-    for child in block.children:
-        seen[child.label] += 1
-        if not _EDGE_SIBLINGS < seen[child.label] <= total[child.label] - _EDGE_SIBLINGS:
-            children.append(skeleton(child))
-    return [block.label, block.digest, children]
+    """The whole layout as nested lists of labels and digests."""
+    return [block.label, block.digest, [skeleton(child) for child in block.children]]
 
 
 def from_skeleton(nested: list) -> Block:
@@ -103,26 +97,60 @@ def frame_labels(layout: Block) -> set[str]:
     return {block.label for block in layout.walk() if block.label.split()[0] not in _PROSE_TAGS} - {"#text"}
 
 
-def align(block: Block, seed: Block) -> tuple[int, list[tuple[Block, Block]]]:
-    """The heaviest matching that keeps order, ancestry and labels, and its weight. Equal text counts triple."""
-    row = [(0, None)] * (len(seed.children) + 1)
-    for child in block.children:
-        above, row = row, [(0, None)]
-        for column, other in enumerate(seed.children):
+def _shapes(block: Block, seed: Block) -> tuple[list[tuple], int, int]:
+    """The different subtrees of two layouts as label, digest and numbers of children, and the numbers of both roots.
+
+    A text that only one side holds can equal nothing, so it does not tell subtrees apart.
+    """
+    own, others = list(block.walk()), list(seed.walk())
+    shared = {node.digest for node in own} & {node.digest for node in others}
+    shapes, numbers = {}, {}
+    for node in reversed(own + others):
+        children = tuple([numbers[id(child)] for child in node.children])
+        shape = node.label, node.digest if node.digest in shared else 0, children
+        numbers[id(node)] = shapes.setdefault(shape, len(shapes))
+    return list(shapes), numbers[id(block)], numbers[id(seed)]
+
+
+def _match(shapes: list[tuple], own: int, other: int) -> tuple[int, tuple | None]:
+    """The weight of two shapes' best matching, and a chain of its children: both places, their chain, and the rest."""
+    (_, digest, children), (_, other_digest, others) = shapes[own], shapes[other]
+    if not (children and others):
+        return 3 if digest == other_digest != 0 else 1, None
+    # No partner outweighs one of the same shape, so a common beginning needs no search.
+    weight, chain, start = 1, None, 0
+    while start < min(len(children), len(others)) and children[start] == others[start]:
+        gain, inner = _match(shapes, children[start], others[start])
+        weight, chain, start = weight + gain, (start, start, inner, chain), start + 1
+    others = others[start:]
+    row = [(weight, chain)] * (len(others) + 1)
+    for place, child in enumerate(children[start:], start):
+        if place == start or child != children[place - 1]:
+            gains = dict.fromkeys(others, (0, None))
+            for shape in gains:
+                if shapes[shape][0] == shapes[child][0]:
+                    gains[shape] = _match(shapes, child, shape)
+        above, row = row, row[:1]
+        for column, shape in enumerate(others):
             best = row[column] if row[column][0] > above[column + 1][0] else above[column + 1]
-            if child.label == other.label:
-                if child.children and other.children:
-                    weight, pairs = align(child, other)
-                else:
-                    weight, pairs = 3 if child.digest == other.digest else 1, [(child, other)]
-                if above[column][0] + weight > best[0]:
-                    best = above[column][0] + weight, (pairs, above[column][1])
+            gain, inner = gains[shape]
+            if above[column][0] + gain > best[0]:
+                best = above[column][0] + gain, (place, start + column, inner, above[column][1])
             row.append(best)
-    (weight, chain), matched = row[-1], [(block, seed)]
-    while chain:
-        pairs, chain = chain
-        matched += pairs
-    return weight + 1, matched
+    return row[-1]
+
+
+def align(block: Block, seed: Block) -> tuple[int, list[tuple[Block, Block]]]:
+    """The heaviest matching that keeps order, ancestry and labels, and its weight. Equal text counts triple."""
+    weight, chain = _match(*_shapes(block, seed))
+    matched, pending = [], [(block, seed, chain)]
+    while pending:
+        own, other, chain = pending.pop()
+        matched.append((own, other))
+        while chain:
+            place, column, inner, chain = chain
+            pending.append((own.children[place], other.children[column], inner))
+    return weight, matched
 
 
 def leaves_by_container(block: Block, container: Block | None = None) -> Iterator[tuple[Block, Block]]:

@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from gridcrest.llm import corpus, dom, layout, queries
 from tests.llm.texts import prose, write_corpus
@@ -69,6 +71,18 @@ def test_a_wrapper_is_not_forced_on_a_hosts_other_layouts(spark, tmp_path):
     assert_extracted(spark, tmp_path, [(page_id, "//mixed.example.org", *row) for page_id, row in enumerate(pages)])
 
 
+def test_the_middle_of_a_long_series_can_be_slot_or_template(spark, tmp_path):
+    rows = []
+    for n in range(8):
+        lines = [prose(f"{n} {line}", 20) for line in range(12)]
+        boxes = [f"<p>Box {box}<p>Always here" for box in range(9)]
+        boxes[1], boxes[4] = f"<p>{prose(n, 8)}<p>Read on", "<p>" + "<p>".join(lines)
+        interrupted = "<p>".join([*lines[:6], "Story continues below", *lines[6:]])
+        rows.append((n, "//boxes.example.org", "".join(f"<div>{box}</div>" for box in boxes), "\n".join(lines)))
+        rows.append((n, "//lines.example.org", f"<div><p>{interrupted}</div>", "\n".join(lines)))
+    assert_extracted(spark, tmp_path, rows)
+
+
 def test_the_sample(spark, sample_dir, table):
     def article(markup):
         inside = "".join(re.findall("<article>(.*)</article>", markup or "", re.DOTALL))
@@ -97,3 +111,20 @@ def test_tree_matching_keeps_order_and_prefers_equal_text():
     first, second = map(layout.read_layout, ["<h2>a</h2><p>x<p>same<p>y<h3>b</h3>", "<h3>c</h3><p>same<h2>d</h2>"])
     weight, pairs = layout.align(first, second)
     assert weight == 4 and [(own.text, other.text) for own, other in pairs] == [("", ""), ("same", "same")]
+
+
+@given(*[st.lists(st.sampled_from(["<div>", "</div>", "<h2>a</h2>", *(f"<p>{x}</p>" for x in "abcdef")]))] * 2)
+def test_tree_matching_finds_the_heaviest_matching(first, second):
+    def heaviest(own, other):
+        if not (own.children and other.children):
+            return 3 if own.text == other.text != "" else 1
+        row = [0] * (len(other.children) + 1)
+        for child in own.children:
+            above, row = row, [0]
+            for at, node in enumerate(other.children):
+                row.append(max(row[at], above[at + 1], above[at] + (child.label == node.label) * heaviest(child, node)))
+        return row[-1] + 1
+
+    first, second = (layout.read_layout("".join(tags)) for tags in (first, second))
+    weight, pairs = layout.align(first, second)
+    assert weight == heaviest(first, second) == sum(3 if own.text == other.text != "" else 1 for own, other in pairs)
