@@ -1,5 +1,6 @@
 """The layout of one page, and its alignment with another by simple tree matching (Yang, 1991)."""
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -83,13 +84,20 @@ def read_layout(html: str | None) -> Block:
     return _block(dom.parse(html or ""), False) or Block("body", 0, [], "body")
 
 
-def skeleton(block: Block) -> list:
-    """The whole layout as nested lists of labels and digests."""
-    return [block.label, block.digest, [skeleton(child) for child in block.children]]
+def skeleton(layout: Block, with_text: bool = False) -> str:
+    """The whole layout as JSON: its nodes in page order, each with its number of children."""
+    nodes = [
+        (label, digest, len(children), tag, text if with_text else "", mass)
+        for label, digest, children, tag, text, mass in layout.walk()
+    ]
+    return json.dumps(nodes, separators=(",", ":"))
 
 
-def from_skeleton(nested: list) -> Block:
-    return Block(nested[0], nested[1], [from_skeleton(child) for child in nested[2]])
+def from_skeleton(source: str) -> Block:
+    built = []
+    for label, digest, n_children, tag, text, mass in reversed(json.loads(source)):
+        built.append(Block(label, digest, [built.pop() for _ in range(n_children)], tag, text, mass))
+    return built[0]
 
 
 def frame_labels(layout: Block) -> set[str]:

@@ -1,117 +1,176 @@
 """Main text of web pages by wrapper induction.
 
-One typical page of each host is its seed. Every page of the host is aligned with the seed and votes, node by node, on
-whether the text there is the same. Spark sums the votes into the host's wrapper: constant nodes are template, and the
-container with the most varying text is the content slot. A host's pages are never gathered in one place.
+A host's pages are divided into layouts by their frames, and one typical page of each layout is its seed. Every page is
+aligned with its seed and votes, node by node, on whether the text there is the same. Spark sums the votes into the
+layout's wrapper: constant nodes are template, and the container with the most varying text is the content slot. A
+host's pages are never gathered in one place; only its different frames pass through one task.
 """
 
-import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridcrest.frames import aggregate, first_per_key
+from gridcrest.frames import aggregate, first_per_key, stack
 from gridcrest.llm import layout
 from gridcrest.llm.arrays import Batches, map_batches, slices
 from gridcrest.llm.corpus import Workspace, hot_key_join, stored
 
 _HOST = r"coalesce(lower(regexp_extract(url, r'^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)')), '')"
 
-# A node is constant if it repeats the seed's text in four other pages, in a quarter of the host's, and in most that
+# A layout goes by the frame that founded it.
+_KEYS = ["host", "layout"]
+
+# A node is constant if it repeats the seed's text in four other pages, in a quarter of the layout's, and in most that
 # have the node at all.
 _IS_CONSTANT = "n.same >= greatest(4, 0.25 * n_voters, 0.8 * n.matched)"
 
+# A frame with enough pages to show a template founds a layout, however like another it is.
+_FOUNDS_LAYOUT = "n_different > 4"
+
+# Two pages may share a line by chance, so with one voter a container that mostly varies counts whole.
+_SLOT_WEIGHT = "varying_mass + IF(matched = 1 AND varying_mass > constant_mass, constant_mass, 0)"
+
+
+def _read_pages(batches: Batches, with_text: bool) -> Iterator[dict]:
+    for batch in slices(batches, "html", 4 << 20):
+        frames, skeletons = [], []
+        for page in map(layout.read_layout, batch["html"].to_pylist()):
+            frames.append("\n".join(sorted(layout.frame_labels(page))))
+            skeletons.append(layout.skeleton(page, with_text))
+        others = {name: batch[name] for name in batch.schema.names if name != "html"}
+        yield others | {"frame": frames, "skeleton": skeletons}
+
+
+def _parsed(pages: DataFrame, with_text: bool = False) -> DataFrame:
+    """The rows with their ``html`` replaced by its ``skeleton`` and its ``frame``, a label to a line."""
+    schema = f"{pages.drop('html').schema.toDDL()}, frame string, skeleton string"
+    return map_batches(pages, _read_pages, schema, with_text)
+
+
+def _closest(labels: frozenset[str], founders: dict[str, list[tuple[str, frozenset[str]]]]) -> str | None:
+    """Of the founders, which are listed under each of their labels, the most alike that shares over half its frame."""
+    # Such a founder holds a label from any half of the frame, so the rarer half finds them all.
+    rarer = sorted(labels, key=lambda label: len(founders.get(label, ())))[: (len(labels) + 1) // 2]
+    candidates = {founder for label in rarer for founder in founders.get(label, ())}
+    shares = ((len(labels & others) / len(labels | others), frame) for frame, others in candidates)
+    share, frame = max(shares, default=(0, None))
+    return frame if share > 0.5 else None
+
+
+def _assign(batches: Batches, may_found: bool) -> Iterator[dict]:
+    last_host, founders = None, {}
+    for batch in batches:
+        layouts = []
+        for host, frame, founds in zip(*(batch[name].to_pylist() for name in ("host", "frame", "founds"))):
+            if host != last_host:
+                last_host, founders = host, defaultdict(list)
+            labels = frozenset(frame.split("\n"))
+            closest = None if founds else _closest(labels, founders)
+            if founds or (may_found and not closest):
+                for label in labels:
+                    founders[label].append((frame, labels))
+            layouts.append(closest or frame)
+        yield {name: batch[name] for name in ("host", "frame", "n_pages")} | {"layout": layouts}
+
+
+def _layouts(frames: DataFrame, may_found: bool) -> DataFrame:
+    """Each frame's ``layout``: its own if it ``founds`` one, or else the closest of its host's.
+
+    A frame that is like none stays by itself, and if it ``may_found`` a layout then rarer frames can join it.
+    """
+    ordered = frames.repartition("host").sortWithinPartitions("host", F.desc("founds"), F.desc("n_pages"), "frame")
+    return map_batches(ordered, _assign, "host string, frame string, n_pages bigint, layout string", may_found)
+
 
-def _skeletons(batches: Batches) -> Iterator[dict]:
-    for batch in slices(batches, "html"):
-        seeds = [json.dumps(layout.skeleton(layout.read_layout(html))) for html in batch["html"].to_pylist()]
-        yield {"host": batch["host"], "seed": seeds}
+def _with_layout(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+    return hot_key_join(pages, layouts, ["host", "frame"], "n_pages", "left").drop("frame", "n_pages")
 
 
 def _seeds(pages: DataFrame) -> DataFrame:
-    """Each host's number of pages and, if it has several, the skeleton of one from its commonest class of size."""
-    sized = pages.selectExpr("*", "int(log(4, 1 + coalesce(octet_length(html), 0))) AS size_class")
-    classes = aggregate(sized, ["host", "size_class"], "count(*) AS n_pages")
+    """Each layout's number of pages and, if it has several, the skeleton of one from its commonest class of size."""
+    classes = aggregate(pages, [*_KEYS, "size_class"], "count(*) AS n_pages")
     commonest = "max(struct(size_class > 0, n_pages, size_class)).size_class AS size_class"
-    hosts = aggregate(classes, ["host"], "sum(n_pages) AS n_pages", commonest)
-    examples = first_per_key(sized.selectExpr("*", "xxhash64(html) AS draw"), ["host", "size_class"], "draw")
-    chosen = examples.join(hosts.where("n_pages > 1 AND host != ''"), ["host", "size_class"]).select("host", "html")
-    return hosts.drop("size_class").join(map_batches(chosen, _skeletons, "host string, seed string"), "host", "left")
+    layouts = aggregate(classes, _KEYS, "sum(n_pages) AS n_pages", commonest)
+    chosen = first_per_key(pages, [*_KEYS, "size_class"], "draw").join(layouts, [*_KEYS, "size_class"])
+    return chosen.selectExpr(*_KEYS, "n_pages", "IF(n_pages > 1, skeleton, NULL) AS seed")
 
 
 def _aligned(batch: pa.RecordBatch) -> Iterator[tuple[layout.Block, dict[int, tuple[int, bool]]]]:
-    """Each page's layout, and by the identity of each matched block its seed node's number and whether texts agree.
-
-    A page that shares no more than half of its frame with the seed is of another layout, and matches nothing.
-    """
+    """Each page's layout, and by the identity of each matched block its seed node's number and whether texts agree."""
     seeds = {}
-    for html, source in zip(batch["html"].to_pylist(), batch["seed"].to_pylist()):
-        page = layout.read_layout(html)
+    for skeleton, source in zip(batch["skeleton"].to_pylist(), batch["seed"].to_pylist()):
+        page = layout.from_skeleton(skeleton)
         if source is None:
             yield page, {}
             continue
         if source not in seeds:
-            seed = layout.from_skeleton(json.loads(source))
-            seeds[source] = seed, layout.frame_labels(seed), {id(node): at for at, node in enumerate(seed.walk())}
-        (seed, seed_frame, numbers), frame = seeds[source], layout.frame_labels(page)
-        pairs = layout.align(page, seed)[1] if 2 * len(frame & seed_frame) > len(frame | seed_frame) else []
+            seed = layout.from_skeleton(source)
+            seeds[source] = seed, {id(node): at for at, node in enumerate(seed.walk())}
+        seed, numbers = seeds[source]
+        pairs = layout.align(page, seed)[1]
         yield page, {id(own): (numbers[id(node)], own.digest == node.digest != 0) for own, node in pairs}
 
 
 def _vote(batches: Batches) -> Iterator[dict]:
-    """Counts per host and seed node. A page that agrees wherever it matches is a copy of the seed, and no evidence."""
-    for batch in slices(batches, "html", 4 << 20):
+    """Counts per layout and seed node. A page that agrees wherever it matches is a copy of the seed, so no evidence."""
+    for batch in slices(batches, "skeleton", 4 << 20):
         counts = {name: Counter() for name in ("matched", "same", "varying_mass", "constant_mass")}
-        for host, (page, matches) in zip(batch["host"].to_pylist(), _aligned(batch)):
+        for host, frame, (page, matches) in zip(*(batch[name].to_pylist() for name in _KEYS), _aligned(batch)):
             leaves = list(layout.leaves_by_container(page))
             agreeing = {block for block, (_, same) in matches.items() if same}
             if len(agreeing) == sum(id(leaf) in matches for _, leaf in leaves):
                 continue
             for number, same in matches.values():
-                counts["matched"][host, number] += 1
-                counts["same"][host, number] += same
+                counts["matched"][host, frame, number] += 1
+                counts["same"][host, frame, number] += same
             for container, leaf in leaves:
                 if id(container) in matches:
                     mass = "constant_mass" if id(leaf) in agreeing else "varying_mass"
-                    counts[mass][host, matches[id(container)][0]] += leaf.mass
+                    counts[mass][host, frame, matches[id(container)][0]] += leaf.mass
         keys = list(counts["matched"])
         sums = {name: [counter[key] for key in keys] for name, counter in counts.items()}
-        yield {"host": [host for host, _ in keys], "node": [node for _, node in keys]} | sums
+        yield {name: [key[at] for key in keys] for at, name in enumerate([*_KEYS, "node"])} | sums
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Learn from ``url`` and ``html`` of all pages a row per ``host``: ``n_pages``, the ``seed`` layout, and the
-    numbers of its ``slot`` and of its ``template`` nodes.
+    """Learn from ``url`` and ``html`` of all pages a row per ``host`` and ``layout``: ``n_pages``, the ``seed``, and
+    the numbers of its ``slot`` and of its ``template`` nodes.
 
-    A host gets no slot if it has a single page or next to nothing varies. It gets no template if most of the slot is
-    constant too, for then its pages are versions of one article.
+    A layout gets no slot if it has a single page or next to nothing varies. It gets no template if most of the slot is
+    constant too, for then its pages are versions of one article. Pages without a host take no part.
     """
-    pages = pages.selectExpr(f"{_HOST} AS host", "string(html) AS html")
+    pages = pages.selectExpr(f"{_HOST} AS host", "string(html) AS html").where("host != ''")
+    size_class = "int(log(4, 1 + coalesce(octet_length(html), 0))) AS size_class"
     measures = ["matched", "same", "varying_mass", "constant_mass"]
     with Workspace() as workspace:
+        pages = workspace.table(_parsed(pages.selectExpr("*", size_class, "xxhash64(html) AS draw")))
+        counts = "count(*) AS n_pages", "count(DISTINCT xxhash64(skeleton)) AS n_different"
+        frames = aggregate(pages, ["host", "frame"], *counts).selectExpr("*", f"{_FOUNDS_LAYOUT} AS founds")
+        pages = _with_layout(pages, workspace.table(_layouts(frames, may_found=True)))
         seeds = workspace.table(_seeds(pages))
-        voters = hot_key_join(pages, seeds.where("seed IS NOT NULL"), ["host"], "n_pages")
-        votes = map_batches(voters, _vote, f"host string, node int, {' bigint, '.join(measures)} bigint")
-        nodes = aggregate(votes, ["host", "node"], *(f"sum({name}) AS {name}" for name in measures))
-        hosts = aggregate(
+        voters = hot_key_join(pages, seeds.where("seed IS NOT NULL"), _KEYS, "n_pages")
+        votes = map_batches(voters, _vote, f"host string, layout string, node int, {' bigint, '.join(measures)} bigint")
+        nodes = aggregate(votes, [*_KEYS, "node"], *(f"sum({name}) AS {name}" for name in measures))
+        layouts = aggregate(
             nodes,
-            ["host"],
+            _KEYS,
             "max(matched) AS n_voters",
             "max(constant_mass) AS most_constant",
-            "max(struct(varying_mass, node, constant_mass)) AS best",
+            f"max(struct({_SLOT_WEIGHT} AS weight, node, varying_mass, constant_mass)) AS best",
             "collect_list(IF(same > 0, struct(node, same, matched), NULL)) AS repeated",
         )
         constant = f"filter(repeated, n -> {_IS_CONSTANT} AND best.varying_mass > best.constant_mass)"
-        wrappers = hosts.where("10 * best.varying_mass > most_constant").selectExpr(
-            "host", "best.node AS slot", f"sort_array({constant}.node) AS template"
+        wrappers = layouts.where("10 * best.varying_mass > most_constant").selectExpr(
+            *_KEYS, "best.node AS slot", f"sort_array({constant}.node) AS template"
         )
-        return stored(seeds.join(wrappers, "host", "left"))
+        return stored(seeds.join(wrappers, _KEYS, "left"))
 
 
 def _extract(batches: Batches) -> Iterator[dict]:
-    for batch in slices(batches, "html", 4 << 20):
+    for batch in slices(batches, "skeleton", 4 << 20):
         texts, slots, templates = [], batch["slot"].to_pylist(), batch["template"].to_pylist()
         for (page, matches), slot, template in zip(_aligned(batch), slots, templates):
             content = next((block for block in page.walk() if matches.get(id(block), (-1,))[0] == slot), None)
@@ -127,10 +186,18 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Whatever a page itself marks as menu, header, footer, sidebar, notice, advert, form or comment is dropped first. A
     page without a host or wrapper, or without its wrapper's slot, gives its container with the most text. Pages are
     read whole, and a null or empty one gives an empty text. Repeated rows and null ids come back as they are, and other
-    columns are ignored. An empty table gives no rows.
+    columns are ignored. An empty table gives no rows. The wrappers may have been learned from other pages: each page
+    takes the one of its host whose frame is most like its own.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", f"{_HOST} AS host", "string(html) AS html"
     )
-    joined = hot_key_join(rows, wrappers, ["host"], "n_pages", "left")
+    wrappers = wrappers.where("slot IS NOT NULL")
+    frames = stack(
+        wrappers.selectExpr("host", "layout AS frame", "true AS founds"),
+        _parsed(rows.select("host", "html").where("host != ''")).selectExpr("host", "frame", "false AS founds"),
+    )
+    frames = aggregate(frames, ["host", "frame"], "count_if(NOT founds) AS n_pages", "any(founds) AS founds")
+    rows = _with_layout(_parsed(rows, with_text=True), stored(_layouts(frames, may_found=False)))
+    joined = hot_key_join(rows, wrappers, _KEYS, "n_pages", "left")
     return map_batches(joined, _extract, "page_id bigint, url string, text string")

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridcrest.llm import corpus, dom, layout, queries
-from tests.llm.texts import prose, write_corpus
+from gridcrest.llm import corpus, dom, layout, queries, wrappers
+from tests.llm.texts import corpus_frame, prose, write_corpus
 from tests.support import sort_tuples, tuples
 
 LINKS = '<a href="/">Home</a> | <a href="/a">{teaser}</a> | <a href="/b">More</a>'
@@ -83,6 +83,30 @@ def test_the_middle_of_a_long_series_can_be_slot_or_template(spark, tmp_path):
     assert_extracted(spark, tmp_path, rows)
 
 
+def framed_page(names, number):
+    """A short article in the last of some named boxes, after long constant text in the others."""
+    lines = [prose(f"{names} {number} {line}", 25) for line in range(3)]
+    boxes = "".join(f"<div class={name}><p>{prose(name, 200)}<p>Thank you</div>" for name in names[:-1])
+    article = f"<div class={names[-1]}><p>{'<p>'.join(lines)}<p>Tell your friends</div>"
+    return number, "//layouts.example.org", boxes + article, "\n".join(lines)
+
+
+def test_every_layout_of_a_host_gets_its_own_wrapper(spark, tmp_path):
+    rows = [framed_page(names, number) for names in ("ab", "cd", "efgh", "efgi") for number in range(6)]
+    never_the_same_frame = [framed_page(f"{extra}jkl", 0) for extra in "mnopqr"]
+    # Two pages are enough to find the slot, but not to call a line inside it template.
+    pair = [(*row, f"{text}\nTell your friends") for *row, text in (framed_page("st", 0), framed_page("st", 1))]
+    assert_extracted(spark, tmp_path, [*rows, *never_the_same_frame, *pair])
+
+
+def test_new_pages_take_the_wrapper_of_the_closest_layout(spark):
+    known = [framed_page(names, number)[:3] for names in ("ab", "cd") for number in range(6)]
+    new = [framed_page("xab", 6), framed_page("xcd", 7)]
+    learned = wrappers.induce_wrappers(corpus_frame(spark, known, "pages"))
+    found = wrappers.extract_text(corpus_frame(spark, [row[:3] for row in new], "pages"), learned)
+    assert tuples(found, "page_id", "text") == [(row[0], row[3]) for row in new]
+
+
 def test_the_sample(spark, sample_dir, table):
     def article(markup):
         inside = "".join(re.findall("<article>(.*)</article>", markup or "", re.DOTALL))
