@@ -3,6 +3,8 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -75,6 +77,33 @@ def test_groups_list_equal_strings_and_cover_every_repeated_window(spark):
     assert largest == {window: count for window, count in windows.items() if count > 1}
 
 
+def plain_repeats(rows, length):
+    windows = {}
+    for doc_id, text in rows:
+        data = (text or "").encode() if doc_id is not None else b""
+        for at in range(len(data) - length + 1):
+            windows.setdefault(data[at : at + length], []).append((doc_id, at, data[:at][-1:], data[at:]))
+    for places in windows.values():
+        pairs = [(one[3], other[3]) for one, other in combinations(places, 2) if one[2] != other[2] or not one[2]]
+        for string in set(map(commonprefix, pairs)):
+            yield len(string), sorted((doc_id, at) for doc_id, at, _, rest in places if rest.startswith(string))
+
+
+@pytest.mark.parametrize("crowd", [4096, 1])
+def test_each_passage_comes_once_at_its_full_length(spark, crowd):
+    passage = prose("passage", 50)
+    texts = [f"A{passage}B", f"C{passage}D", f"E{passage[60:220]}F{passage[150:]}", edited(passage, 1, 1), "ab" * 60]
+    rows = with_oddities(texts)
+    groups = by_key(records(repeats.maximal_repeats(corpus_frame(spark, rows), 50, crowd)), "repeat_id").values()
+    found = sorted((group[0]["length"], sorted((row["doc_id"], row["start"]) for row in group)) for group in groups)
+    assert (len(passage), [(0, 1), (0, 1), (1, 1), (1, 1)]) in found
+    assert found == sorted(plain_repeats(rows, 50))
+
+
+def test_no_documents_hold_no_repeats(spark):
+    assert records(repeats.maximal_repeats(corpus_frame(spark, []))) == []
+
+
 @given(st.lists(st.text("ab\x00", min_size=1, max_size=12).map(str.encode), min_size=1, max_size=5))
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(strings):
     places = {}
