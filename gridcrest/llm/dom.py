@@ -22,8 +22,6 @@ _ENDS = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# Deeper elements still start a new block, but no longer nest.
-_MAX_DEPTH = 100
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -70,8 +68,8 @@ class Node:
 
 def parse(html: str) -> Node:
     """The tree of a page without its scripts, styles, comments and controls. References are decoded, and white space
-    inside a run of text becomes one space."""
-    stack = [Node("body", {})]
+    inside a run of text becomes one space. Elements nest to any depth."""
+    stack, n_open = [Node("body", {})], dict.fromkeys(_BLOCKS, 0)
     run, links, link_chars, in_link, muted = [], 0, 0, False, []
     parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, "", "br", ""]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -87,13 +85,15 @@ def parse(html: str) -> Node:
             run, links, link_chars, muted = [], 0, 0, []
             if closing:
                 in_link = False
-                del stack[next((at for at in range(len(stack) - 1, 0, -1) if stack[at].tag == tag), len(stack)) :]
+                before = n_open.get(tag)
+                while before and n_open[tag] == before:
+                    n_open[stack.pop().tag] -= 1
             elif tag in _BLOCKS:
                 while stack[-1].tag in _ENDS.get(tag, ("p",)) or stack[-1].tag in HEADINGS:
-                    stack.pop()
-                if len(stack) < _MAX_DEPTH:
-                    stack[-1].children.append(Node(tag, parse_attributes(attributes) if attributes else {}))
-                    stack.append(stack[-1].children[-1])
+                    n_open[stack.pop().tag] -= 1
+                stack[-1].children.append(Node(tag, parse_attributes(attributes) if attributes else {}))
+                stack.append(stack[-1].children[-1])
+                n_open[tag] += 1
         elif muted:
             if tag == muted[0]:
                 muted = muted[1:] if closing else [*muted, tag]

@@ -1,9 +1,12 @@
-"""The layout of one page, and its alignment with another by simple tree matching (Yang, 1991)."""
+"""The layout of one page, and its alignment with another by simple tree matching (Yang, 1991).
+
+Unclosed tags can nest a page to any depth, so nothing here recurses.
+"""
 
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -25,6 +28,10 @@ _QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S
 _PROSE_TAGS = dom.HEADINGS | frozenset("blockquote dd dl dt figure header li ol p pre table tbody thead tr ul".split())
 _DECLARED_WEIGHT = 4
 
+# Signs of content in or below an element, as bits.
+_PROSE, _MAIN, _ARTICLE, _TITLE = 1, 2, 4, 8
+_SIGNS = {"main": _MAIN, "article": _ARTICLE, "h1": _TITLE}
+
 
 class Block(NamedTuple):
     """A node of a layout. Only a leaf has ``text``, its ``digest``, and a ``mass``: its characters outside links."""
@@ -37,32 +44,38 @@ class Block(NamedTuple):
     mass: int = 0
 
     def walk(self) -> Iterator["Block"]:
-        yield self
-        for child in self.children:
-            yield from child.walk() if child.children else (child,)
+        pending = [self]
+        while pending:
+            block = pending.pop()
+            yield block
+            pending += reversed(block.children)
+
 
+def _totals(root: dom.Node) -> dict[dom.Node, tuple[int, int, int, int]]:
+    """For each node with all below it: its signs of content, links, characters in links, and characters."""
+    totals = {}
+    for node in reversed(list(root.walk())):
+        signs, links, link_chars, chars = _SIGNS.get(node.tag, 0), node.links, node.link_chars, len(node.text)
+        if chars > 2 * link_chars + 40 or (node.tag == "p" and any(not run.links for run in node.children)):
+            signs |= _PROSE
+        for child in node.children:
+            more = totals[child]
+            signs, links, link_chars, chars = signs | more[0], links + more[1], link_chars + more[2], chars + more[3]
+        totals[node] = signs, links, link_chars, chars
+    return totals
 
-def _holds_article(node: dom.Node) -> bool:
-    tags = {inner.tag for inner in node.walk()}
-    return "main" in tags or {"article", "h1"} <= tags
 
+def _holds_article(signs: int) -> bool:
+    return bool(signs & _MAIN or (signs & _ARTICLE and signs & _TITLE))
 
-def _is_menu(node: dom.Node) -> bool:
+
+def _is_menu(signs: int, links: int, link_chars: int, chars: int) -> bool:
     """Whether a node is several links with next to nothing else: no article, title or paragraph without a link."""
-    links = link_chars = chars = 0
-    for inner in node.walk():
-        is_prose = inner.tag == "p" and any(not run.links for run in inner.children)
-        if is_prose or inner.tag in ("article", "main", "h1") or len(inner.text) > 2 * inner.link_chars + 40:
-            return False
-        links, link_chars, chars = links + inner.links, link_chars + inner.link_chars, chars + len(inner.text)
-    return links >= 3 and link_chars + 3 * links >= 0.8 * chars
-
-
-def _block(node: dom.Node, declared: bool) -> Block | None:
-    """A node without its furniture. Text that the page declares to be its article weighs more."""
-    if node.text:
-        mass = (len(node.text) - node.link_chars) * (_DECLARED_WEIGHT if declared else 1)
-        return Block(node.tag, xxh3_64_intdigest(node.text.encode()), [], node.tag, node.text, mass)
+    return not signs and links >= 3 and link_chars + 3 * links >= 0.8 * chars
+
+
+def _element(node: dom.Node, declared: bool, totals: tuple) -> tuple[str, str, list[dom.Node]]:
+    """An element's label and tag, and its parts that may be content. Furniture has none."""
     tag, label, words, parts = node.tag, node.tag, set(), node.children
     if attributes := node.attributes:
         names = _QUALIFIED_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
@@ -72,16 +85,31 @@ def _block(node: dom.Node, declared: bool) -> Block | None:
     hints = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     if hints == {"header"} and (declared or words & _ARTICLE_WORDS):
         parts = [inner for inner in node.walk() if inner.tag in dom.HEADINGS] if tag not in dom.HEADINGS else parts
-    elif (hints and not _holds_article(node)) or dom.is_hidden(attributes) or _is_menu(node):
-        return None
-    children = [block for part in parts if (block := _block(part, declared or tag in ("article", "main")))]
-    if len(children) == 1 and children[0].tag == "#text" and tag not in ("article", "main", "body"):
-        return Block(label, children[0].digest, [], tag, children[0].text, children[0].mass)
-    return Block(label, 0, children, tag) if children else None
+    elif (hints and not _holds_article(totals[0])) or dom.is_hidden(attributes) or _is_menu(*totals):
+        parts = []
+    return label, tag, parts
 
 
 def read_layout(html: str | None) -> Block:
-    return _block(dom.parse(html or ""), False) or Block("body", 0, [], "body")
+    """A page without its furniture. Text that the page declares to be its article weighs more."""
+    root = dom.parse(html or "")
+    totals, blocks, elements, pending = _totals(root), {}, [], [(root, False)]
+    while pending:
+        node, declared = pending.pop()
+        if node.text:
+            mass = (len(node.text) - node.link_chars) * (_DECLARED_WEIGHT if declared else 1)
+            blocks[node] = Block(node.tag, xxh3_64_intdigest(node.text.encode()), [], node.tag, node.text, mass)
+        else:
+            label, tag, parts = _element(node, declared, totals[node])
+            elements.append((node, label, tag, parts))
+            pending += [(part, declared or tag in ("article", "main")) for part in parts]
+    for node, label, tag, parts in reversed(elements):
+        children = [blocks.pop(part) for part in parts if part in blocks]
+        if len(children) == 1 and children[0].tag == "#text" and tag not in ("article", "main", "body"):
+            blocks[node] = Block(label, children[0].digest, [], tag, children[0].text, children[0].mass)
+        elif children:
+            blocks[node] = Block(label, 0, children, tag)
+    return blocks.get(root) or Block("body", 0, [], "body")
 
 
 def skeleton(layout: Block, with_text: bool = False) -> str:
@@ -120,15 +148,18 @@ def _shapes(block: Block, seed: Block) -> tuple[list[tuple], int, int]:
     return list(shapes), numbers[id(block)], numbers[id(seed)]
 
 
-def _match(shapes: list[tuple], own: int, other: int) -> tuple[int, tuple | None]:
-    """The weight of two shapes' best matching, and a chain of its children: both places, their chain, and the rest."""
+def _match(shapes: list[tuple], own: int, other: int) -> Generator[tuple[int, int], tuple, tuple]:
+    """The weight of two shapes' best matching, and a chain of its children: both places, their chain, and the rest.
+
+    It yields each pair of children whose own matching it needs, and is sent the result.
+    """
     (_, digest, children), (_, other_digest, others) = shapes[own], shapes[other]
     if not (children and others):
         return 3 if digest == other_digest != 0 else 1, None
     # No partner outweighs one of the same shape, so a common beginning needs no search.
     weight, chain, start = 1, None, 0
     while start < min(len(children), len(others)) and children[start] == others[start]:
-        gain, inner = _match(shapes, children[start], others[start])
+        gain, inner = yield children[start], others[start]
         weight, chain, start = weight + gain, (start, start, inner, chain), start + 1
     others = others[start:]
     row = [(weight, chain)] * (len(others) + 1)
@@ -137,7 +168,7 @@ def _match(shapes: list[tuple], own: int, other: int) -> tuple[int, tuple | None
             gains = dict.fromkeys(others, (0, None))
             for shape in gains:
                 if shapes[shape][0] == shapes[child][0]:
-                    gains[shape] = _match(shapes, child, shape)
+                    gains[shape] = yield child, shape
         above, row = row, row[:1]
         for column, shape in enumerate(others):
             best = row[column] if row[column][0] > above[column + 1][0] else above[column + 1]
@@ -150,7 +181,16 @@ def _match(shapes: list[tuple], own: int, other: int) -> tuple[int, tuple | None
 
 def align(block: Block, seed: Block) -> tuple[int, list[tuple[Block, Block]]]:
     """The heaviest matching that keeps order, ancestry and labels, and its weight. Equal text counts triple."""
-    weight, chain = _match(*_shapes(block, seed))
+    shapes, *roots = _shapes(block, seed)
+    calls, result = [_match(shapes, *roots)], None
+    while calls:
+        try:
+            calls.append(_match(shapes, *calls[-1].send(result)))
+            result = None
+        except StopIteration as finished:
+            calls.pop()
+            result = finished.value
+    weight, chain = result
     matched, pending = [], [(block, seed, chain)]
     while pending:
         own, other, chain = pending.pop()
@@ -161,11 +201,15 @@ def align(block: Block, seed: Block) -> tuple[int, list[tuple[Block, Block]]]:
     return weight, matched
 
 
-def leaves_by_container(block: Block, container: Block | None = None) -> Iterator[tuple[Block, Block]]:
+def leaves_by_container(layout: Block) -> Iterator[tuple[Block, Block]]:
     """Each leaf with the nearest element around it that is more than a list, a table or a quotation."""
-    container = container if block.tag in _PROSE_TAGS else block
-    for child in block.children:
-        yield from leaves_by_container(child, container) if child.children else ((container, child),)
+    pending = [(layout, child) for child in reversed(layout.children)]
+    while pending:
+        container, block = pending.pop()
+        if block.children:
+            pending += [(container if block.tag in _PROSE_TAGS else block, child) for child in reversed(block.children)]
+        else:
+            yield container, block
 
 
 def heaviest_container(layout: Block) -> Block:
