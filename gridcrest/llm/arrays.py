@@ -57,6 +57,13 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+def expand_in_portions(counts: np.ndarray, size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of :func:`expand`, about ``size`` at a time. Those of one ``i`` stay together."""
+    for first, n_owners in zip(*runs((np.cumsum(counts) - counts) // size)):
+        owners, places = expand(counts[first : first + n_owners])
+        yield owners + first, places
+
+
 def locate(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value stands in a sorted array, and whether it is there at all."""
     places = np.searchsorted(known, values)
