@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{DOC_KEY} AS doc_key", "string(text) AS text")
 
 
+def lower_ascii(text: str) -> str:
+    """The text with only A to Z in lower case. ``lower`` is far faster, and does the same where all is ASCII."""
+    by_letter = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"IF(octet_length({text}) = length({text}), lower({text}), {by_letter})"
+
+
 def _write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame and read it back. The table replaces the shuffles behind it, so Spark may drop them at once."""
     spark = frame.sparkSession

@@ -5,7 +5,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.functions.literals import literals
-from gridcrest.llm import decontamination, jaccard, language, licenses, packing, pii, quality, repeats, wrappers
+from gridcrest.llm import copies, decontamination, jaccard, language, licenses, packing, pii, quality, repeats, wrappers
 
 # Running text may be cut anywhere, so gaps of 8 tokens or more are filled by cutting.
 DOCUMENT_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024, top_up=8)
@@ -110,3 +110,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({joined(f'filter(spans, span -> span.kind IN ({literals(BASE_KINDS)}))')}, 256) AS base_sha256",
         f"{joined('spans')} AS spans",
     )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and the one of them that stays."""
+    return copies.copy_groups(read_corpus(spark, data_dir))
