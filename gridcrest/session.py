@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,21 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def planned_with(rows: DataFrame, settings: dict[str, str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step whose functions take an option only from the session's settings, and leave the session as it is.
+
+    The step is planned in a copy of the session, where each function is replaced by the call that it stands for. That
+    call has the option among its arguments, so it means the same in any session.
+    """
+    spark, sql = rows.sparkSession, rows.sparkSession._jvm.org.apache.spark.sql
+    twin = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        twin.conf().set(name, value)
+    stepped = step(DataFrame(sql.classic.Dataset.ofRows(twin, rows._jdf.queryExecution().analyzed()), spark))
+    plan = sql.catalyst.optimizer.ReplaceExpressions.apply(stepped._jdf.queryExecution().analyzed())
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 

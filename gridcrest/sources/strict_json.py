@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridcrest.frames import computed_once
 from gridcrest.functions.literals import literal, literals
+from gridcrest.session import planned_with
 
 # The JSON types, as Spark names them, that are accepted for each declared type.
 _ACCEPTED = {
@@ -18,44 +19,48 @@ _ACCEPTED = {
     "array<int>": ("ARRAY<BIGINT>", "ARRAY<VOID>"),
 }
 
-# A variant would round fractions and long whole numbers, so before parsing each is wrapped as text under this key.
-_VERBATIM = "__verbatim_number__"
+# A variant would round fractions and long whole numbers, so before parsing each becomes a list of this mark and its
+# text. The mark is a fraction, and every fraction of the input gets wrapped. So no input can imitate a wrapped number.
+_MARK = "0.5"
 _NUMBER_END = "(?![0-9.eE+-])"
 _NEXT_INEXACT_NUMBER = (
     rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{{1,19}}+{_NUMBER_END})*+)'
     rf"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){_NUMBER_END}"
 )
-_WRAPPED_NUMBER = rf'\{{"{_VERBATIM}":"([-+.eE0-9]++)"\}}'
+_WRAPPED_NUMBER = rf'\[\Q{_MARK}\E,"([-+.eE0-9]++)"\]'
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """``file_path`` and ``document``, which is null unless the whole text is one JSON value.
 
     The text is parsed as a list's first element, followed by its checksum. Trailing text displaces that checksum. Of a
-    repeated key the last value counts, which Spark offers only as a setting of the session; it is switched on here.
+    repeated key the last value counts.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    exact = f"""regexp_replace(file_text, {literal(_NEXT_INEXACT_NUMBER)}, '$1{{"{_VERBATIM}":"$2"}}')"""
-    sealed = computed_once(
+    exact = f"""regexp_replace(file_text, {literal(_NEXT_INEXACT_NUMBER)}, '$1[{_MARK},"$2"]')"""
+    pair = f"try_cast(try_parse_json(concat('[', {exact}, ',', crc32(file_text), ']')) AS ARRAY<VARIANT>)"
+    sealed = planned_with(
         files,
-        seal="crc32(file_text)",
-        pair=f"try_cast(try_parse_json(concat('[', {exact}, ',', crc32(file_text), ']')) AS ARRAY<VARIANT>)",
+        {"spark.sql.variant.allowDuplicateKeys": "true"},
+        lambda texts: computed_once(texts, seal="crc32(file_text)", pair=pair),
     )
     intact = "size(pair) = 2 AND try_cast(get(pair, 1) AS BIGINT) = seal"
     return sealed.selectExpr("file_path", f"IF({intact}, pair[0], NULL) AS document")
 
 
-def is_verbatim_number(value: str) -> str:
-    return f"({member(value, _VERBATIM)} IS NOT NULL)"
+def is_object(value: str) -> str:
+    return f"(try_cast({value} AS MAP<STRING, VARIANT>) IS NOT NULL)"
 
 
-def is_object(value: str) -> str:
-    return f"(try_cast({value} AS MAP<STRING, VARIANT>) IS NOT NULL AND NOT {is_verbatim_number(value)})"
+def list_member(document: str, path: str) -> str:
+    """The elements of the list at a dotted path, or null if anything else is there."""
+    is_wrapped = f"schema_of_variant({member(document, f'{path}[0]')}) = 'DECIMAL(1,1)'"
+    return f"IF({is_wrapped}, NULL, try_variant_get({document}, '$.{path}', 'array<variant>'))"
 
 
 def as_text(value: str) -> str:
     """A string decoded, a number exactly as it was written, and a list or object as JSON."""
-    return f"IF(contains(string({value}), '{_VERBATIM}'), {as_json(value)}, string({value}))"
+    has_wrapped = f"contains(string({value}), '[{_MARK},') AND schema_of_variant({value}) != 'STRING'"
+    return f"IF({has_wrapped}, {as_json(value)}, string({value}))"
 
 
 def as_json(value: str) -> str:
