@@ -3,16 +3,18 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from gridcrest.jobs import analyse, build, ingest_load, ingest_weather, publish, staging
+from gridcrest.frames import aggregate
+from gridcrest.functions.literals import literal
+from gridcrest.jobs import analyse, build, ingest_load, ingest_weather, publish, season, staging, update
 from gridcrest.operators.savings import Prices
 from gridcrest.plans.catalog import QUERIES
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
 from gridcrest.session import build_session, local_session
-from gridcrest.sources.warehouse import LOAD_READINGS
+from gridcrest.sources.warehouse import COMPOSITES, LOAD_READINGS
 
 _PRICE_UNITS = {
     "low_rate": "dollars per MW-day of capacity",
@@ -23,32 +25,30 @@ _PRICE_UNITS = {
 }
 
 
-def _load_landing(data: Dataset, args: argparse.Namespace) -> str:
-    return args.load_landing or data.landing_dir("load_files")
-
-
-def _weather_landing(data: Dataset, args: argparse.Namespace) -> str:
-    return args.weather_landing or data.landing_dir("weather_files")
-
-
 def _load(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Load each respondent's newest complete run, or a named one, and rebuild load staging."""
-    outcomes = ingest_load.ingest(data.warehouse, _load_landing(data, args), args.run)
+    outcomes = ingest_load.ingest(data.warehouse, data.landing_dir("load_files"), args.run)
     return ingest_load.ingest_report(data.warehouse, outcomes)
 
 
 def _backfill(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Load every pending run and rebuild load staging."""
-    return ingest_load.backfill(data.warehouse, _load_landing(data, args))
+    return ingest_load.backfill(data.warehouse, data.landing_dir("load_files"))
 
 
 def _load_weather(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Load each area's newest complete run, or a named one, and rebuild the composite."""
     stations = data.table("weather_stations")
-    outcomes = ingest_weather.ingest(data.warehouse, _weather_landing(data, args), stations, args.run)
+    outcomes = ingest_weather.ingest(data.warehouse, data.landing_dir("weather_files"), stations, args.run)
     return ingest_weather.ingest_report(data.warehouse, outcomes)
 
 
+def _load_feed(data: Dataset, _: argparse.Namespace) -> DataFrame:
+    """Rebuild the composite of the feed of readings, which is kept apart from that of the station files."""
+    composite = staging.stage_feed(data.warehouse, data.table("weather_stations"))
+    return aggregate(composite, ["area"], "count(*) AS composite_hours", "max(ts_utc) AS last_ts_utc")
+
+
 def _patch(data: Dataset, _: argparse.Namespace) -> DataFrame:
     """Rescue quarantined demand hours from the bulk figures, and list the patched hours."""
     staging.patch_demand(data.warehouse, data.table("bulk_demand"))
@@ -56,27 +56,57 @@ def _patch(data: Dataset, _: argparse.Namespace) -> DataFrame:
     return readings.where("patched_at_utc IS NOT NULL").select("respondent", "ts_utc", "value_mw", "patched_reason")
 
 
-def _build_marts(data: Dataset, _: argparse.Namespace) -> DataFrame:
+def _build_marts(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Rebuild the marts from load and weather staging."""
-    return build.build_marts(data.warehouse, data.table("respondents"), data.options.as_of)
+    return build.build_marts(data.warehouse, data.table("respondents"), data.options.as_of, args.weather)
+
+
+def _update(data: Dataset, args: argparse.Namespace) -> DataFrame:
+    """Carry staged changes through to all four marts, after first merging later runs, late weather or patches."""
+    warehouse, respondents = data.warehouse, data.table("respondents")
+    if args.runs_since:
+        runs = warehouse.load.read().runs.where(f"loaded_at_utc >= {literal(args.runs_since)}")
+        return update.with_runs(warehouse, runs, respondents)
+    if args.weather_since:
+        return update.with_weather(warehouse, args.weather_since, data.table("weather_stations"), respondents)
+    if args.patches:
+        return update.with_patches(warehouse, data.table("bulk_demand"), respondents)
+    return update.catch_up(warehouse, respondents)
+
+
+def _close_summer(data: Dataset, args: argparse.Namespace) -> DataFrame:
+    """Make a finished summer's labels final, settle the sites' savings, and keep models for the next summer."""
+    sites, options = data.table("curtail_sites"), data.options
+    return season.close_summer(data.warehouse, sites, args.summer, options.as_of, options.prices)
+
+
+def _status(data: Dataset, args: argparse.Namespace) -> DataFrame:
+    """List the staging tables and marts: their revision, their source of weather, and whether they are current."""
+    state = data.warehouse.at(args.commit)
+    notes = {name: state.notes(name) for name in state.names() if name.startswith(("staging/", "marts/"))}
+    rows = [
+        (state.commit_no(), name, noted["revision"], noted.get("weather"), state.is_current(name))
+        for name, noted in notes.items()
+    ]
+    return data.spark.createDataFrame(rows, "commit_no int, name string, revision int, weather string, current boolean")
 
 
-def _build_all(data: Dataset, args: argparse.Namespace) -> DataFrame:
+def _build_all(data: Dataset, _: argparse.Namespace) -> DataFrame:
     """Load both landing folders, then build the marts."""
-    landings = _load_landing(data, args), _weather_landing(data, args)
+    landings = data.landing_dir("load_files"), data.landing_dir("weather_files")
     registers = data.table("weather_stations"), data.table("respondents")
     return build.build_all(data.warehouse, *landings, *registers, data.options.as_of)
 
 
-def _publish(data: Dataset, _: argparse.Namespace) -> DataFrame:
+def _publish(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Backtest on the stored marts and write the dashboard's feeds."""
-    days = build.read_summer_days(data.warehouse)
+    days = build.read_summer_days(data.warehouse.at(args.commit))
     return publish.publish_dashboard(data.warehouse, days, data.options.seed, data.options.prices)
 
 
-def _analyse(data: Dataset, _: argparse.Namespace) -> DataFrame:
+def _analyse(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Run the forecast baseline, both backtests and the tail fit on the stored marts."""
-    return analyse.analyse_marts(data.warehouse, data.options.test_year)
+    return analyse.analyse_marts(data.warehouse, data.options.test_year, args.commit)
 
 
 def _query(data: Dataset, args: argparse.Namespace) -> DataFrame:
@@ -88,14 +118,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridcrest", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     optional = {
-        "--load-landing": "the load landing folder (default: unpack the load_files table)",
-        "--weather-landing": "the weather landing folder (default: unpack the weather_files table)",
-        "--run": "load only this <owner>/<run folder> instead of the newest runs",
+        "--load-landing": {"help": "the load landing folder (default: unpack the load_files table)"},
+        "--weather-landing": {"help": "the weather landing folder (default: unpack the weather_files table)"},
+        "--run": {"help": "load only this <owner>/<run folder> instead of the newest runs"},
+        "--weather": {"choices": COMPOSITES, "help": "the source of temperatures"},
+        "--commit": {"type": int, "help": "read the tables as of this commit (default: the last)"},
     }
 
     def command(name: str, job: Callable[..., DataFrame], *flags: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
+        added.set_defaults(job=job, load_landing=None, weather_landing=None, weather=None)
         added.add_argument("--data", required=True, help="the folder of input tables")
         added.add_argument("--warehouse", required=job is not _query, help="the folder for tables and feeds")
         added.add_argument(
@@ -107,22 +139,31 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--seed", type=int, default=DEFAULTS.seed, help="for resampling (default: %(default)s)")
         added.add_argument("--cores", type=int, help="run on this machine, sized for so many cores")
         added.add_argument("--save", metavar="FOLDER", help="write the whole report to this new Parquet folder")
-        for price, default in asdict(DEFAULTS.prices).items() if job in (_publish, _query) else ():
+        for price, default in asdict(DEFAULTS.prices).items() if job in (_publish, _close_summer, _query) else ():
             flag = f"--{price.replace('_', '-')}"
             added.add_argument(flag, type=float, default=default, help=f"{_PRICE_UNITS[price]} (default: %(default)s)")
         for flag in flags:
-            added.add_argument(flag, help=optional[flag])
+            added.add_argument(flag, **optional[flag])
         return added
 
     command("load", _load, "--load-landing", "--run")
     command("backfill", _backfill, "--load-landing")
     command("load-weather", _load_weather, "--weather-landing", "--run")
+    command("load-feed", _load_feed)
     command("patch", _patch)
-    command("build-marts", _build_marts)
+    command("build-marts", _build_marts, "--weather")
     command("build-all", _build_all, "--load-landing", "--weather-landing")
-    command("analyse", _analyse)
-    command("publish", _publish)
-    command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    increments = command("update", _update).add_mutually_exclusive_group()
+    moment = {"type": datetime.fromisoformat, "metavar": "UTC_TIME"}
+    increments.add_argument("--runs-since", **moment, help="merge the runs loaded from this time on")
+    increments.add_argument("--weather-since", **moment, help="merge the feed's readings received from this time on")
+    increments.add_argument("--patches", action="store_true", help="rescue quarantined hours from the bulk figures")
+    command("close-summer", _close_summer).add_argument("summer", type=int, metavar="YEAR")
+    command("status", _status, "--commit")
+    command("analyse", _analyse, "--commit")
+    command("publish", _publish, "--commit")
+    query = command("query", _query, "--load-landing", "--weather-landing", "--weather")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
@@ -130,7 +171,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = local_session(args.cores) if args.cores else build_session()
     prices = Prices(**{name: value for name, value in vars(args).items() if name in _PRICE_UNITS})
-    options = Options(as_of=args.as_of, seed=args.seed, prices=prices, output_dir=args.warehouse)
+    options = Options(
+        as_of=args.as_of,
+        seed=args.seed,
+        prices=prices,
+        output_dir=args.warehouse,
+        weather=args.weather or DEFAULTS.weather,
+        load_landing=args.load_landing,
+        weather_landing=args.weather_landing,
+    )
     report = args.job(Dataset(spark, args.data, options), args)
     if args.save:
         report.write.parquet(args.save)

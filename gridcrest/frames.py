@@ -11,9 +11,7 @@ from pyspark.sql.types import StructType
 
 from gridcrest.functions.literals import Value, literals
 from gridcrest.session import task_count
-
-# A key is hot if it may hold more than this share of all rows.
-HOT_SHARE = 0.001
+from gridcrest.skew import HOT_SHARE, Summarizer
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -66,23 +64,30 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", summary: Summarizer | None = None
+) -> DataFrame:
     """Join facts, of which one value of the first key may hold any share, to a lookup with few rows per key.
 
     A lookup under the session's broadcast limit is left for Spark to broadcast, and the facts do not move. Beyond it,
     the join is salted.
     """
-    return facts.join(lookup, list(keys), how) if fits_broadcast(lookup) else salted_join(facts, lookup, keys, how)
+    if fits_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
+    return salted_join(facts, lookup, keys, how, summary)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", summary: Summarizer | None = None
+) -> DataFrame:
     """A shuffled join that shares the facts of each hot value of the first key among tasks.
 
-    One pass over that column finds the hot values, of which there can be at most ``1 / HOT_SHARE``. Their facts are
-    salted by the partition they came from, which also splits identical copies, and only their lookup rows are repeated.
-    Adaptive execution alone would not do: it measures skew in compressed bytes, and copies compress to almost nothing.
+    The hot values come from the ``summary`` that was stored with the facts, or else from a pass over that column.
+    Their facts are salted by the partition they came from, which also splits identical copies, and only their lookup
+    rows are repeated. Adaptive execution alone would not do: it measures skew in compressed bytes, and copies compress
+    to almost nothing.
     """
-    [hot_values] = facts.freqItems([keys[0]], HOT_SHARE).first()
+    hot_values = summary().hot_values() if summary else facts.freqItems([keys[0]], HOT_SHARE).first()[0]
     salts = f"IF({keys[0]} IN ({literals(hot_values or [None])}), {task_count(facts.sparkSession)}, 1)"
     salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")

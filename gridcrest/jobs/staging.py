@@ -3,17 +3,19 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcrest.frames import stack
+from gridcrest.frames import spread, stack
 from gridcrest.functions.calendar import utc_now
-from gridcrest.functions.literals import literal, literals
+from gridcrest.functions.literals import literal
+from gridcrest.jobs.scopes import Scope, scope_of, years_around
 from gridcrest.operators import load, revisions, weather
 from gridcrest.session import materialize, measured
+from gridcrest.skew import Summarizer
 from gridcrest.sources import warehouse as tables
-from gridcrest.sources.batches import differences
 from gridcrest.sources.warehouse import Warehouse
 
 # Where a staged reading came from, for those that no patch has replaced.
@@ -75,48 +77,46 @@ def write_quarantine(warehouse: Warehouse, patched: DataFrame) -> DataFrame:
 
 
 def write_hourly(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Replace the wide table. Only here are forecasts shifted; raw and long rows keep their published times."""
-    return warehouse.replace(tables.LOAD_HOURLY, load.hourly_load(readings))
+    """Replace the wide table. Only here are forecasts shifted; raw and long rows keep their published times.
+
+    The calendar bounds a respondent's readings, so one shuffle serves both the pivot and the table's buckets.
+    """
+    return warehouse.replace(tables.LOAD_HOURLY, load.hourly_load(spread(readings, "respondent")))
 
 
 def stage_load(warehouse: Warehouse, runs: DataFrame | None = None) -> None:
     """Rebuild the long, quarantine and wide tables together, from the whole raw store or from some of its runs."""
-    raw = warehouse.load.read()
-    versions = load.complete_versions(raw.rows.drop("raw_row", "row_no"), raw.runs if runs is None else runs)
-    current = with_patches(load.current_readings(versions), stored_patches(warehouse))
-    with warehouse.transaction(), _cached(current) as resolved:
-        write_quarantine(warehouse, resolved)
-        write_hourly(warehouse, write_readings(warehouse, resolved))
-
-
-def stored_within(warehouse: Warehouse, table: str, scope: DataFrame) -> DataFrame:
-    """A staging table's rows that match a row of the scope. Only the years of its ``ts_utc``, if any, are read."""
-    during = "true"
-    if "ts_utc" in scope.columns:
-        years = [year for [year] in scope.selectExpr("year(ts_utc)").dropna().distinct().collect()]
-        during = f"year IN ({literals(years or [None])})"
-    return warehouse.read(table, during).join(scope, scope.columns, "left_semi")
+    with warehouse.transaction():
+        raw = warehouse.load.read()
+        rows = raw.rows.drop("raw_row", "row_no")
+        versions = load.complete_versions(rows, raw.runs if runs is None else runs, raw.summarizer("run_id"))
+        with _cached(with_patches(load.current_readings(versions), stored_patches(warehouse))) as resolved:
+            write_quarantine(warehouse, resolved)
+            write_hourly(warehouse, write_readings(warehouse, resolved))
 
 
-def _merge(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Make a table equal ``rows`` for the given keys, and return the differences."""
-    target = warehouse.table(table)
-    changes = materialize(differences(stored_within(warehouse, table, keys.select(*target.key)), rows, target.key))
-    if not changes.isEmpty():
-        target.apply(changes)
-    return changes
+def require_hourly(warehouse: Warehouse) -> None:
+    """Raise if the wide table has never been built, and rebuild load staging if it has fallen behind."""
+    warehouse.require(tables.LOAD_HOURLY)
+    if not warehouse.is_current(tables.LOAD_HOURLY):
+        stage_load(warehouse)
 
 
 def merge_readings(warehouse: Warehouse, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Put some current readings into the long, quarantine and wide tables, and return the differences of each."""
+
+    def merge(table: str, keys: DataFrame, during: str, rows: DataFrame) -> DataFrame:
+        scope = Scope(keys.select(*warehouse.table(table).key), during)
+        return warehouse.merge(table, scope.read(warehouse, table), rows)
+
     with warehouse.transaction(), measured(with_patches(current, stored_patches(warehouse))) as resolved:
         valid, rejected = load.valid_readings(resolved, *UNPATCHED), load.quarantined_readings(resolved)
-        readings = _merge(warehouse, tables.LOAD_READINGS, resolved, valid)
-        quarantine = _merge(warehouse, tables.LOAD_QUARANTINE, resolved, rejected)
-        with measured(load.align_series(readings).select("respondent", "ts_utc").distinct()) as hours:
-            parts = stored_within(warehouse, tables.LOAD_READINGS, load.published_hours(hours))
-            wide = load.hourly_load(parts).join(hours, hours.columns, "left_semi")
-            hourly = _merge(warehouse, tables.LOAD_HOURLY, hours, wide)
+        readings = merge(tables.LOAD_READINGS, resolved, years_around(resolved, "ts_utc"), valid)
+        quarantine = merge(tables.LOAD_QUARANTINE, resolved, "true", rejected)
+        with scope_of(load.align_series(readings).select("respondent", "ts_utc"), "ts_utc") as hours:
+            parts = Scope(load.published_hours(hours.keys), hours.during).read(warehouse, tables.LOAD_READINGS)
+            wide = load.hourly_load(parts).join(hours.keys, hours.keys.columns, "left_semi")
+            hourly = merge(tables.LOAD_HOURLY, hours.keys, hours.during, wide)
     return readings, quarantine, hourly
 
 
@@ -149,10 +149,25 @@ def split_observations(warehouse: Warehouse, classified: DataFrame) -> tuple[Dat
         )
 
 
-def write_composite(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Replace the weather staging table with the composite of some valid readings. Hours of loaded snapshots win."""
-    composite = weather.composite(weather.station_hours(readings))
-    if warehouse.weather.batches():
-        loaded = warehouse.weather.composite()
-        composite = stack(composite.join(loaded, ["area", "ts_utc"], "left_anti"), loaded)
-    return warehouse.replace(tables.WEATHER_COMPOSITE, composite)
+def sourced_composite(readings: DataFrame, source: str) -> DataFrame:
+    """The composite of some valid readings as it is stored, every hour with its ``source``."""
+    return weather.composite(weather.station_hours(readings)).selectExpr("*", f"{literal(source)} AS source")
+
+
+def hot_sources(warehouse: Warehouse) -> Summarizer:
+    """For a join of the feed on ``source_id``: its hot values, from a summary that is stored on first use."""
+    return partial(warehouse.history.summary, "weather_obs", "source_id")
+
+
+def feed_readings(warehouse: Warehouse, stations: DataFrame, wanted: str = "true") -> DataFrame:
+    """The valid readings, with their ``source_id``, among the rows of the feed that meet a condition."""
+    observations = warehouse.history.table("weather_obs").where(wanted)
+    classified = weather.classify(weather.attach_stations(observations, stations, hot_sources(warehouse)))
+    return weather.valid_readings(classified, "source_id")
+
+
+def stage_feed(warehouse: Warehouse, stations: DataFrame, until: datetime | None = None) -> DataFrame:
+    """Replace the feed's composite, from all its rows or those received before some time. Snapshots are not touched."""
+    with warehouse.transaction():
+        readings = feed_readings(warehouse, stations, f"received_at_utc < {literal(until)}" if until else "true")
+        return warehouse.replace(tables.COMPOSITES[tables.FEED], sourced_composite(readings, tables.FEED))

@@ -26,6 +26,7 @@ MODEL_SCHEMA = """
     intercept double, weights array<double>"""
 
 _IN_FOLD = f"OVER (PARTITION BY {', '.join(FOLD)})"
+_TO_SUMMER_END = f"date_diff({summer_end('summer_year')}, date_local)"
 
 # Few enough for the working arrays to stay in the processor's cache.
 _VARIANTS_AT_ONCE = 8
@@ -134,12 +135,29 @@ def live_scores(days: DataFrame) -> DataFrame:
 
     That summer's last observed date is merely today, so its days count down to the calendar's end of summer instead.
     """
-    to_summer_end = f"date_diff({summer_end('summer_year')}, date_local)"
     single_fold = materialize(scorable_days(days)).selectExpr(
         "* EXCEPT (days_left)",
-        f"IF(is_complete_summer, days_left, {to_summer_end}) AS days_left",
+        f"IF(is_complete_summer, days_left, {_TO_SUMMER_END}) AS days_left",
         "max(summer_year) OVER (PARTITION BY respondent) AS fold_year",
         "NOT is_complete_summer AS is_test",
     )
     folds = fill_cutoffs(single_fold)
     return score_folds(folds, fit_folds(folds)).select("respondent", "date_local", "days_left", "p_hat")
+
+
+def fit_finished(days: DataFrame) -> DataFrame:
+    """Each respondent's model from all its finished summers, with the ``floor_mw`` that stands in for a cutoff."""
+    training = fill_cutoffs(materialize(usable_days(days)).selectExpr("*", "0 AS fold_year", "false AS is_test"))
+    return fit_folds(training).join(training.select(*FOLD, "floor_mw").distinct(), FOLD).selectExpr(
+        "respondent", "floor_mw", "penalties[chosen_step] AS penalty", "intercept", "weights"
+    )
+
+
+def score_running(days: DataFrame, models: DataFrame) -> DataFrame:
+    """The scores of ``live_scores`` for the days of a running summer, from models that ``fit_finished`` made earlier."""
+    filled = scorable_days(days).join(models, "respondent").selectExpr(
+        "* EXCEPT (days_left)",
+        f"{_TO_SUMMER_END} AS days_left",
+        "df_peak_mw - coalesce(s2d_top5_cutoff, floor_mw) AS df_vs_cutoff",
+    )
+    return filled.selectExpr("respondent", "date_local", "days_left", f"{probability()} AS p_hat")

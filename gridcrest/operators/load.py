@@ -8,6 +8,7 @@ from gridcrest.frames import aggregate, computed_once, first_per_key, lookup_joi
 from gridcrest.functions import calendar
 from gridcrest.functions.literals import literal, literals
 from gridcrest.functions.parsing import parse_hour, parse_number
+from gridcrest.skew import Summarizer
 
 DEMAND = "D"
 FORECAST = "DF"
@@ -36,11 +37,11 @@ def only_series(landed: DataFrame, *series: str) -> DataFrame:
     return landed.where(f"series_type IN ({literals(series)})")
 
 
-def complete_versions(landed: DataFrame, runs: DataFrame) -> DataFrame:
+def complete_versions(landed: DataFrame, runs: DataFrame, hot_runs: Summarizer | None = None) -> DataFrame:
     """The rows of complete runs, each with its run's ``completed_at_utc``. Stored rows must be of their run's batch."""
     keys = [key for key in ("run_id", "batch_no") if key in landed.columns and key in runs.columns]
     complete = runs.where("status = 'complete'").select(*keys, "completed_at_utc")
-    return lookup_join(landed, complete, keys).drop("batch_no")
+    return lookup_join(landed, complete, keys, summary=hot_runs).drop("batch_no")
 
 
 def classify(rows: DataFrame, bands: Bands = PLAUSIBLE_MW) -> DataFrame:

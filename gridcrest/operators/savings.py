@@ -228,6 +228,18 @@ def dispatch_notices(
     )
 
 
+def settlements(sites: DataFrame, record: DataFrame, prices: Prices = DEFAULT_PRICES) -> DataFrame:
+    """What each site that can shed load saved and spent by following the rule through one summer of its region."""
+    by_rule = record.select("respondent", "rule_alarm_days", "rule_caught")
+    gross = _gross(literal(prices.mid_rate), f"(rule_caught / {PEAK_DAYS})", "capture_share")
+    return lookup_join(_with_defaults(sites, prices).where("curtailable_mw > 0"), by_rule, ["respondent"]).selectExpr(
+        "site_id", "respondent", "curtailable_mw", "rule_alarm_days", "rule_caught",
+        f"curtailable_mw * {gross} AS gross_savings",
+        "curtailable_mw * rule_alarm_days * event_cost AS curtail_cost",
+        "gross_savings - curtail_cost AS net_savings",
+    )
+
+
 def event_cost_sweep(sites: DataFrame, scores: DataFrame, prices: Prices = DEFAULT_PRICES) -> DataFrame:
     """What one strategy's summer scores earn a respondent's sites as the cost per event rises, and who still gains."""
     records = track_records(price_summers(scores, prices)).select("respondent", "hit_rate", "med_alarms")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from gridcrest.frames import aggregate, computed_once, first_per_key, lookup_join
-from gridcrest.functions.calendar import nearest_hour
+from gridcrest.functions.calendar import local_date, nearest_hour
 from gridcrest.functions.literals import literal, literals
 from gridcrest.functions.parsing import parse_number, parse_second
+from gridcrest.skew import Summarizer
 
 # How the archive writes "not measured".
 MISSING_MARKERS = ("", "-9999", "-9999.0")
@@ -22,13 +23,14 @@ def is_measured(text: str) -> str:
     return f"coalesce(trim({text}) NOT IN ({literals(MISSING_MARKERS)}), false)"
 
 
-def attach_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
+def attach_stations(observations: DataFrame, stations: DataFrame, hot_sources: Summarizer | None = None) -> DataFrame:
     """Give each observation its ``station``, ``area`` and ``weight``, dropping those of unknown sources.
 
     Observations that already name an area must come from one of that area's stations.
     """
     keys = ["source_id", "area"] if "area" in observations.columns else ["source_id"]
-    return lookup_join(observations, stations.select("source_id", "station", "area", "weight"), keys)
+    register = stations.select("source_id", "station", "area", "weight")
+    return lookup_join(observations, register, keys, summary=hot_sources)
 
 
 def classify(observations: DataFrame, band: tuple[float, float] = PLAUSIBLE_CELSIUS) -> DataFrame:
@@ -48,9 +50,9 @@ def classify(observations: DataFrame, band: tuple[float, float] = PLAUSIBLE_CELS
     )
 
 
-def valid_readings(classified: DataFrame) -> DataFrame:
+def valid_readings(classified: DataFrame, *further: str) -> DataFrame:
     """The trusted readings at their exact time, missing temperatures included."""
-    return classified.where("reason IS NULL").selectExpr("area", "station", "weight", "ts_utc", "temp_c")
+    return classified.where("reason IS NULL").selectExpr("area", "station", "weight", "ts_utc", "temp_c", *further)
 
 
 def quarantined_readings(classified: DataFrame) -> DataFrame:
@@ -100,3 +102,26 @@ def audit(classified: DataFrame) -> DataFrame:
         "max(valid_at) AS last_ts_utc",
         "count_if(n_valid > 1) AS repeated_readings",
     )
+
+
+def compare_sources(composites: DataFrame, first: str, second: str) -> DataFrame:
+    """Per area and local date: each ``source``'s hours and maximum, and how the first differs in the hours they share.
+
+    One shuffle by area and date serves both the pairing of the hours and the daily figures.
+    """
+    measured = composites.where("temp_composite_c IS NOT NULL").selectExpr("*", f"{local_date('ts_utc')} AS date_local")
+    hours = aggregate(
+        measured.repartition("area", "date_local"),
+        ["area", "date_local", "ts_utc"],
+        *(f"max(IF(source = {literal(source)}, temp_composite_c, NULL)) AS {source}_c" for source in (first, second)),
+    )
+    return aggregate(
+        hours.selectExpr("*", f"{first}_c - {second}_c AS gap"),
+        ["area", "date_local"],
+        *(f"count({source}_c) AS {source}_hours" for source in (first, second)),
+        "count(gap) AS shared_hours",
+        *(f"max({source}_c) AS {source}_max_c" for source in (first, second)),
+        "avg(gap) AS bias_c",
+        "sqrt(avg(gap * gap)) AS rmse_c",
+        "max(abs(gap)) AS max_gap_c",
+    )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,12 @@ from gridcrest.jobs import staging
 from gridcrest.operators import features, load, marts, weather
 from gridcrest.operators.savings import DEFAULT_PRICES, Prices
 from gridcrest.session import scratch_path
-from gridcrest.sources import landing
+from gridcrest.skew import Summarizer
 from gridcrest.sources import warehouse as tables
+from gridcrest.sources.landing import LandingFolder, restore_files
+from gridcrest.sources.raw import RawLoad
 from gridcrest.sources.tables import SCHEMAS, read_table
-from gridcrest.sources.warehouse import RawLoad, Warehouse
+from gridcrest.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class Options:
     prices: Prices = DEFAULT_PRICES
     # The warehouse to read and write. Without one, a query sees the input tables alone and writes to a scratch folder.
     output_dir: str | None = None
+    # Where temperatures come from: the feed in ``weather_obs``, or the snapshots that the warehouse has loaded.
+    weather: str = tables.FEED
+    # Landing folders to read instead of the archived ones in ``load_files`` and ``weather_files``.
+    load_landing: str | None = None
+    weather_landing: str | None = None
 
 
 DEFAULTS = Options()
@@ -42,8 +49,9 @@ DEFAULTS = Options()
 class Dataset:
     """Each layer as an unevaluated plan over the input tables and, if the options name one, a warehouse.
 
-    A layer that the warehouse holds is read from there, unless something below it has changed since. Any other is
-    derived from the layers below, down to the raw rows, which include the runs that the warehouse has loaded.
+    A layer that the warehouse holds is read from there, unless something below it has changed since or it has other
+    weather than the options name. Any other is derived from the layers below, down to the raw rows, which include the
+    runs that the warehouse has loaded. All layers are those of the commit that was the last when the first was read.
 
     Spark cannot push a filter on local dates or wide columns back through parsing and pivoting. The ``for_...`` methods
     do that for it: they drop, at the scan, the raw and stored rows that cannot bear on a query's result.
@@ -54,19 +62,22 @@ class Dataset:
         self.data_dir = data_dir
         self.options = options
         self._wanted = dict.fromkeys(("series", "periods", "observations", "stored"), "true")
+        self._warehouse = cache(
+            lambda: Warehouse(spark, options.output_dir or scratch_path(spark, "warehouse"), history_dir=data_dir)
+        )
+        self._state = cache(lambda: self.warehouse.at())
 
-    @cached_property
+    @property
     def warehouse(self) -> Warehouse:
         """Where results are written. Its raw load store starts as the input tables."""
-        root = self.options.output_dir or scratch_path(self.spark, "warehouse")
-        return Warehouse(self.spark, root, history_dir=self.data_dir)
+        return self._warehouse()
 
     def _loaded(self) -> RawLoad | None:
-        return self.warehouse.load.read() if self.options.output_dir and self.warehouse.load.batches() else None
+        return self._state().load.read() if self.options.output_dir and self._state().load.batches() else None
 
-    def _layer(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        if self.options.output_dir and self.warehouse.is_current(table):
-            return self.warehouse.read(table, self._wanted["stored"])
+    def _layer(self, table: str, derive: Callable[[], DataFrame], any_weather: bool = False) -> DataFrame:
+        if self.options.output_dir and self._state().is_current(table, None if any_weather else self.options.weather):
+            return self._state().read(table, self._wanted["stored"])
         return derive()
 
     def table(self, name: str) -> DataFrame:
@@ -83,13 +94,23 @@ class Dataset:
     def observations(self) -> DataFrame:
         return self.table("weather_obs").where(self._wanted["observations"])
 
+    def _named_landing(self, archive: str) -> str | None:
+        return {"load_files": self.options.load_landing, "weather_files": self.options.weather_landing}[archive]
+
     def landing_dir(self, archive: str) -> str:
-        """Unpack ``load_files`` or ``weather_files`` into a landing folder."""
-        return landing.restore_files(self.table(archive))
+        """The landing folder that the options name for ``load_files`` or ``weather_files``, or that table unpacked."""
+        return self._named_landing(archive) or restore_files(self.table(archive))
+
+    def landing(self, archive: str) -> LandingFolder:
+        return LandingFolder.open(self.spark, self.landing_dir(archive))
 
     def landed_files(self, archive: str) -> DataFrame:
         """The files of such a folder, as read from it."""
-        return landing.LandingFolder.open(self.spark, self.landing_dir(archive)).read()
+        return self.landing(archive).read()
+
+    def files(self, archive: str) -> DataFrame:
+        """The same files, straight from the table unless the options name a folder."""
+        return self.landed_files(archive) if self._named_landing(archive) else self.table(archive)
 
     def for_series(self, *series: str) -> Self:
         return self._narrowed(series=f"series_type IN ({literals(series)})")
@@ -113,14 +134,17 @@ class Dataset:
     def _wanted_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{self._wanted['series']} AND {self._wanted['periods']}")
 
+    def _summarizer(self, table: str, key: str) -> Summarizer:
+        return lambda: self._state().history.summary(table, key)
+
     def versions(self) -> DataFrame:
         if raw := self._loaded():
-            return load.complete_versions(self._wanted_rows(raw.rows), raw.runs)
-        return load.complete_versions(self.landed, self.table("load_runs"))
+            return load.complete_versions(self._wanted_rows(raw.rows), raw.runs, raw.summarizer("run_id"))
+        return load.complete_versions(self.landed, self.table("load_runs"), self._summarizer("load_landed", "run_id"))
 
     def current(self) -> DataFrame:
         """Every period's current reading, always resolved from the raw rows, with the warehouse's patches."""
-        patches = staging.stored_patches(self.warehouse) if self.options.output_dir else None
+        patches = staging.stored_patches(self._state()) if self.options.output_dir else None
         return staging.with_patches(load.current_readings(self.versions()), patches)
 
     def readings(self) -> DataFrame:
@@ -128,7 +152,8 @@ class Dataset:
         return rows.where(self._wanted["series"])
 
     def classified_observations(self) -> DataFrame:
-        return weather.classify(weather.attach_stations(self.observations, self.table("weather_stations")))
+        hot_sources = self._summarizer("weather_obs", "source_id")
+        return weather.classify(weather.attach_stations(self.observations, self.table("weather_stations"), hot_sources))
 
     def station_readings(self) -> DataFrame:
         return weather.valid_readings(self.classified_observations())
@@ -137,9 +162,10 @@ class Dataset:
         return self._layer(tables.LOAD_HOURLY, lambda: load.hourly_load(self.readings()))
 
     def _composite(self) -> DataFrame:
-        return self._layer(
-            tables.WEATHER_COMPOSITE, lambda: weather.composite(weather.station_hours(self.station_readings()))
-        )
+        table = tables.COMPOSITES[self.options.weather]
+        if self.options.weather == tables.SNAPSHOT:
+            return self._state().read(table, self._wanted["stored"])
+        return self._layer(table, lambda: weather.composite(weather.station_hours(self.station_readings())))
 
     def reading_hours(self) -> DataFrame:
         """Like ``load_hours``, but with a row per reading. Measures of one series at a time can skip the pivot."""
@@ -162,7 +188,7 @@ class Dataset:
 
     def daily_peaks(self) -> DataFrame:
         """The daily mart, for those who need no temperatures."""
-        return self._layer(tables.DAILY_MART, lambda: marts.daily_peaks(self.readings()))
+        return self._layer(tables.DAILY_MART, lambda: marts.daily_peaks(self.readings()), any_weather=True)
 
     def labels(self) -> DataFrame:
         """Summer days with their peaks and labels."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.frames import stack
 from gridcrest.functions.literals import literal
+from gridcrest.jobs.verify import verify_files
 from gridcrest.operators import landing_checks
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
 from gridcrest.sources import manifests, pages, station_files
@@ -13,7 +14,7 @@ from gridcrest.sources import manifests, pages, station_files
 _ARCHIVES = {"load": "load_files", "weather": "weather_files"}
 
 
-def _both_feeds(read: Callable[[str], DataFrame], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _both_feeds[Files](read: Callable[[str], Files], operator: Callable[[Files], DataFrame]) -> DataFrame:
     results = {feed: operator(read(archive)) for feed, archive in _ARCHIVES.items()}
     return stack(*(rows.selectExpr(f"{literal(feed)} AS feed", "*") for feed, rows in results.items()))
 
@@ -39,42 +40,47 @@ def parse_load_pages(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 def parse_station_files(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every reading in every station file, as text, whatever the order of the file's columns."""
-    return station_files.station_rows(Dataset(spark, data_dir, options).landed_files("weather_files"))
+    return station_files.station_rows(Dataset(spark, data_dir, options).landing("weather_files").pieces())
 
 
 def newest_complete_runs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The run that the loaders take by default, for each respondent and weather area."""
-    return _both_feeds(Dataset(spark, data_dir, options).table, manifests.newest_complete_runs)
+    return _both_feeds(Dataset(spark, data_dir, options).landed_files, manifests.newest_complete_runs)
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The size and checksum of every landed file."""
-    return _both_feeds(Dataset(spark, data_dir, options).table, landing_checks.file_fingerprints)
+    return _both_feeds(Dataset(spark, data_dir, options).landing, landing_checks.file_fingerprints)
+
+
+def verify_landings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Which landed files are new, unchanged, changed or missing since the warehouse first recorded their checksums."""
+    return verify_files(Dataset(spark, data_dir, options).warehouse, file_fingerprints(spark, data_dir, options))
 
 
 def check_manifests(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load runs whose manifests are unfinished, inconsistent or list pages that are not there."""
-    files = Dataset(spark, data_dir, options).table("load_files")
+    files = Dataset(spark, data_dir, options).files("load_files")
     return landing_checks.check_manifests(files, manifests.run_manifests(files), manifests.series_manifests(files))
 
 
 def check_pages(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Pages that are misnamed, broken, empty too early or at odds with the announced total."""
-    files = Dataset(spark, data_dir, options).table("load_files")
+    files = Dataset(spark, data_dir, options).files("load_files")
     return landing_checks.check_pages(manifests.series_manifests(files), pages.page_envelopes(files))
 
 
 def check_page_rows(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Page elements that are malformed, belong to another respondent or series, or repeat a period."""
-    return landing_checks.check_page_rows(pages.page_envelopes(Dataset(spark, data_dir, options).table("load_files")))
+    return landing_checks.check_page_rows(pages.page_envelopes(Dataset(spark, data_dir, options).files("load_files")))
 
 
 def profile_station_files(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each station file's columns, row counts, date range and faults."""
-    return landing_checks.profile_station_files(Dataset(spark, data_dir, options).landed_files("weather_files"))
+    return landing_checks.profile_station_files(Dataset(spark, data_dir, options).landing("weather_files").pieces())
 
 
 def check_station_coverage(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Whether each complete weather run has a file per station and year, and weights that sum to one."""
     data = Dataset(spark, data_dir, options)
-    return landing_checks.check_station_coverage(data.table("weather_files"), data.table("weather_stations"))
+    return landing_checks.check_station_coverage(data.files("weather_files"), data.table("weather_stations"))

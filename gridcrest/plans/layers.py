@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.jobs import build, staging
-from gridcrest.operators import features, marts, weather
+from gridcrest.operators import coincidence, features, load, marts, weather
 from gridcrest.plans.dataset import DEFAULTS, Dataset, Options
-from gridcrest.sources.warehouse import DAILY_MART, LABEL_MART, LOAD_HOURLY, WEATHER_COMPOSITE
+from gridcrest.sources.warehouse import COMPOSITES, DAILY_MART, FEED, LOAD_HOURLY
 
 
 def stage_load_readings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -40,9 +40,9 @@ def station_hours(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 
 def stage_weather_composite(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Each area's hourly population-weighted temperature."""
+    """Each area's hourly population-weighted temperature, from the feed of readings."""
     data = Dataset(spark, data_dir, options)
-    return staging.write_composite(data.warehouse, data.station_readings())
+    return staging.stage_feed(data.warehouse, data.table("weather_stations")).drop("source")
 
 
 def hourly_mart(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -50,27 +50,27 @@ def hourly_mart(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     data = Dataset(spark, data_dir, options)
     if not data.warehouse.is_current(LOAD_HOURLY):
         staging.write_hourly(data.warehouse, data.readings())
-    if not data.warehouse.is_current(WEATHER_COMPOSITE):
-        staging.write_composite(data.warehouse, data.station_readings())
-    return build.write_hourly_mart(data.warehouse, data.table("respondents"))
+    if options.weather == FEED and not data.warehouse.has(COMPOSITES[FEED]):
+        staging.stage_feed(data.warehouse, data.table("weather_stations"))
+    return build.write_hourly_mart(data.warehouse, data.table("respondents"), options.weather)
 
 
 def daily_mart(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each local day's peak demand and its hour, forecast peak and temperatures."""
     data = Dataset(spark, data_dir, options)
-    return data.warehouse.replace(DAILY_MART, marts.daily_mart(data.hourly()))
+    return data.warehouse.replace(DAILY_MART, marts.daily_mart(data.hourly()), weather=options.weather)
 
 
 def summer_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each summer's days ranked by peak demand, with the five highest labelled."""
     data = Dataset(spark, data_dir, options)
-    return data.warehouse.replace(LABEL_MART, data.labels().select(*marts.LABEL_COLUMNS))
+    return build.write_label_mart(data.warehouse, data.for_summers().daily_peaks(), options.as_of)
 
 
 def summer_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """What is known on the morning of each summer day, without that day's own peak."""
     data = Dataset(spark, data_dir, options)
-    return build.write_feature_mart(data.warehouse, data.for_summers().daily())
+    return build.write_feature_mart(data.warehouse, data.for_summers().daily(), options.weather)
 
 
 def feature_coverage(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -83,3 +83,15 @@ def peak_days(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -
     return Dataset(spark, data_dir, options).labels().where("is_top5").select(
         "respondent", "summer_year", "peak_rank", "date_local", "hour_of_peak", "daily_peak_mw", "is_complete_summer"
     )
+
+
+def system_peak_hours(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """The peak hour of each summer's five highest days for all regions together, and how many reported in it."""
+    hours = Dataset(spark, data_dir, options).for_series(load.DEMAND).for_summers().reading_hours()
+    return coincidence.system_peaks(coincidence.summer_demand(hours))
+
+
+def coincident_peak_shares(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Each region's contribution to those system peaks, and the capacity charge that follows from it."""
+    hours = Dataset(spark, data_dir, options).for_series(load.DEMAND).for_summers().reading_hours()
+    return coincidence.peak_shares(coincidence.summer_demand(hours), options.as_of, options.prices)

@@ -1,7 +1,7 @@
 """Parquet tables that grow by whole batches, for jobs that must survive a stop at any point."""
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,14 @@ def marked_batches(spark: SparkSession, path: str, marker: str = filesystem.SUCC
     return sorted(int(folder.removeprefix("batch_no=")) for folder in filesystem.marked_folders(spark, path, marker))
 
 
+def first_gap(is_taken: Callable[[int], bool], after: int = 0) -> int:
+    """The first free number beyond ``after``, if numbers are taken in order. It bisects rather than list them all."""
+    reach = 1
+    while is_taken(after + reach):
+        reach *= 2
+    return bisect_left(range(after + reach), True, after + reach // 2 + 1, key=lambda number: not is_taken(number))
+
+
 def differences(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that would turn ``stored`` into ``rows``, both of which have one row per key.
 
@@ -53,14 +61,8 @@ class BatchTable:
         return marked_batches(self.spark, self.path)
 
     def next_batch(self) -> int:
-        """The first unfinished number of a table numbered from 1, found by bisection rather than by listing it all.
-
-        A stopped write left its files there, to be written over.
-        """
-        bound = 1
-        while self.is_marked(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, bound // 2 + 1, key=lambda number: not self.is_marked(number))
+        """The first unfinished number of a table numbered from 1. A stopped write's files there are written over."""
+        return first_gap(self.is_marked)
 
     def is_marked(self, batch_no: int, marker: str = filesystem.SUCCESS_MARKER) -> bool:
         return filesystem.exists(self.spark, f"{self._folder(batch_no)}/{marker}")

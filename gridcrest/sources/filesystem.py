@@ -50,6 +50,25 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file, or a folder of files, is replaced or grows."""
+    system, location = _locate(spark, path)
+    status, content = system.getFileStatus(location), system.getContentSummary(location)
+    return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {status.getModificationTime()}"
+
+
+def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, bool]]:
+    """The name and size of each entry directly under a folder, and whether it is a file.
+
+    HDFS and object stores send a page of entries at a time, as the iterator asks for them.
+    """
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        status = entries.next()
+        yield status.getPath().getName(), status.getLen(), status.isFile()
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under ``parent`` that hold a marker file."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")

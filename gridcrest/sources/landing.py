@@ -5,10 +5,16 @@ to open by a join, though a load needs only a few of the runs ever landed. So ta
 listing, and tasks then fetch just those files. All parsing happens afterwards, in Spark expressions.
 """
 
+import codecs
+import hashlib
+import io
+import json
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
 from typing import Self
 
 import pyarrow as pa
@@ -17,17 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.frames import spread
-from gridcrest.session import materialize, scratch_path
-from gridcrest.sources.filesystem import exists, qualified_uri
+from gridcrest.session import materialize, scratch_path, shared_folder
+from gridcrest.sources import filesystem
+from gridcrest.sources.filesystem import qualified_uri
 
 OWNER = "split_part(file_path, '/', 1)"
 RUN_FOLDER = "split_part(file_path, '/', 2)"
 SUBFOLDER = "split_part(file_path, '/', 3)"
 FILE_NAME = "split_part(file_path, '/', -1)"
 
+# A file of lines is read in pieces of about this size.
+PIECE_BYTES = 8 * 1024**2
+
 _ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_file boolean"
 _LISTING_BATCH_ROWS = 10_000
 _TEXT_BATCH_BYTES = 16 * 1024**2
+_CHUNK_BYTES = 1024**2
 
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -60,31 +71,83 @@ def _descend(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     return entries.mapInArrow(list_folders, _ENTRY_SCHEMA)
 
 
+def _top_entries(spark: SparkSession, root: str, within: str, spool: str) -> DataFrame:
+    """The entries directly under a folder. They are listed a page at a time, and each page is put by in the spool."""
+    # Spark must not know how small this is, or it would take all that grows from it for small enough to broadcast.
+    unsized, has_pages = spark.createDataFrame(spark.sparkContext.emptyRDD(), _ENTRY_SCHEMA), False
+    for number, page in enumerate(batched(filesystem.children(spark, f"{root}/{within}"), _LISTING_BATCH_ROWS)):
+        entries = (dict(zip(unsized.columns, (posixpath.join(within, name), *facts))) for name, *facts in page)
+        filesystem.write_text(spark, f"{spool}/page-{number}.json", "\n".join(map(json.dumps, entries)))
+        has_pages = True
+    return unsized.union(spark.read.schema(_ENTRY_SCHEMA).json(spool)) if has_pages else unsized
+
+
 def list_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
-    """Relative ``file_path`` and ``size_bytes`` of every file under the root, or under one of its subfolders.
+    """Relative ``file_path`` and ``size_bytes`` of every file now under the root, or under one of its subfolders.
 
-    Run folders are shuffled before they are listed, so an owner with very many runs is shared among tasks.
+    The root is paged through, and owners and then run folders are shuffled before they are listed. So no task holds all
+    the owners, and an owner with very many runs is shared among tasks.
     """
-    if not exists(spark, f"{root}/{within}"):
+    if not filesystem.exists(spark, f"{root}/{within}"):
         raise FileNotFoundError(f"No landing folder at {root}/{within}")
     uri = qualified_uri(spark, root)
-    # Spark must not know that this is one row, or it would take all that grows from it for small enough to broadcast.
-    start = spark.createDataFrame(spark.sparkContext.parallelize([(within, 0, False)], 1), _ENTRY_SCHEMA)
-    owners = spread(_descend(start, uri, recursive=False), "file_path")
-    runs = spread(_descend(owners, uri, recursive=False), "file_path")
-    return _descend(runs, uri, recursive=True).where("is_file").drop("is_file")
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as spool:
+        owners = spread(_top_entries(spark, root, within, spool), "file_path")
+        runs = spread(_descend(owners, uri, recursive=False), "file_path")
+        return materialize(_descend(runs, uri, recursive=True).where("is_file").drop("is_file"))
+
+
+def _whole(source: pa.NativeFile, _: int) -> bytes:
+    return source.read()
+
+
+def _piece(size: int, source: pa.NativeFile, start: int) -> bytes | None:
+    """The header and the further lines that begin in a range of bytes; nothing for a later range without any."""
+    lines = io.BufferedReader(source, 1 << 16)
+    if start:
+        lines.seek(start - 1)
+        if not lines.readline(size).endswith(b"\n"):
+            return None
+    first = lines.tell()
+    lines.seek(0)
+    header = lines.readline().removeprefix(codecs.BOM_UTF8)
+    while header in (b"\n", b"\r\n"):
+        header = lines.readline()
+    first = lines.seek(max(first, lines.tell()))
+    body = lines.read(start + size - first - 1) + lines.readline() if first < start + size else b""
+    return codecs.BOM_UTF8 + header + body
+
+
+def _in_batches(contents: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    held, size = [], 0
+    for content in contents:
+        if size > _TEXT_BATCH_BYTES:
+            yield pa.array(held, pa.binary())
+            held, size = [], 0
+        held.append(content)
+        size += len(content or b"")
+    yield pa.array(held, pa.binary())
+
+
+def _digest(system: fs.FileSystem, base: str, path: str) -> dict:
+    digest, size = hashlib.sha256(), 0
+    with system.open_input_stream(f"{base}/{path}", compression=None) as source:
+        while chunk := source.read(_CHUNK_BYTES):
+            digest.update(chunk)
+            size += len(chunk)
+    return {"file_path": path, "size_bytes": size, "sha256": digest.hexdigest()}
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Some or all of a landing folder's files: a ``listing`` of their ``file_path``, fixed when it was opened."""
+    """Some or all of a landing folder's files: a ``listing`` of their paths and sizes, fixed when it was opened."""
 
     uri: str
     listing: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, within: str = "") -> Self:
-        return cls(qualified_uri(spark, root), materialize(list_files(spark, root, within).select("file_path")))
+        return cls(qualified_uri(spark, root), list_files(spark, root, within))
 
     def only(self, folders: DataFrame) -> Self:
         """Narrow the listing to the given ``owner`` and ``run_folder`` pairs."""
@@ -97,23 +160,47 @@ class LandingFolder:
 
         Filters on the path are applied before any file is opened.
         """
+        return self._fetch(self.listing.selectExpr("file_path", "0L AS start"), _whole)
+
+    def pieces(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """Like ``read``, for files of lines under a header: a row for each range of bytes, so that tasks share a file.
+
+        Each piece reads like a small file of its own, with a byte-order mark, the first line that is not empty, and the
+        further lines that begin in its range. So only the longest line, and not the file, has to fit in memory.
+        """
+        starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0), {piece_bytes})) AS start"
+        ranges = spread(self.listing.selectExpr("file_path", starts), "file_path", "start")
+        fetched = self._fetch(ranges, partial(_piece, piece_bytes))
+        # A plain filter would be pushed below the fetch, and make it read every piece twice.
+        return fetched.selectExpr("file_path", "explode(IF(file_text IS NULL, NULL, array(file_text))) AS file_text")
+
+    def digests(self) -> DataFrame:
+        """Each file's ``size_bytes`` and ``sha256``. It is hashed a megabyte at a time, whatever its size."""
+        uri = self.uri
+
+        def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = arrow_location(uri)
+            for batch in filter(len, batches):
+                paths = batch["file_path"].to_pylist()
+                yield pa.RecordBatch.from_pylist([_digest(system, base, path) for path in paths])
+
+        return self.listing.mapInArrow(hash_files, "file_path string, size_bytes bigint, sha256 string")
+
+    def _fetch(self, places: DataFrame, take: Callable[[pa.NativeFile, int], bytes | None]) -> DataFrame:
         uri = self.uri
 
         @F.arrow_udf("binary")
-        def read_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def read_bytes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             system, base = arrow_location(uri)
-            for paths in batches:
-                contents, size = [], 0
-                for path in paths.to_pylist():
-                    if size > _TEXT_BATCH_BYTES:
-                        yield pa.array(contents, pa.binary())
-                        contents, size = [], 0
-                    with system.open_input_stream(f"{base}/{path}", compression=None) as source:
-                        contents.append(source.read())
-                    size += len(contents[-1])
-                yield pa.array(contents, pa.binary())
 
-        return self.listing.withColumn("file_text", read_bytes("file_path").cast("string"))
+            def content(path: str, start: int) -> bytes | None:
+                with system.open_input_file(f"{base}/{path}") as source:
+                    return take(source, start)
+
+            for paths, starts in batches:
+                yield from _in_batches(map(content, paths.to_pylist(), starts.to_pylist()))
+
+        return places.select("file_path", read_bytes("file_path", "start").cast("string").alias("file_text"))
 
 
 def restore_files(archive: DataFrame, root: str | None = None) -> str:
@@ -136,11 +223,11 @@ def restore_files(archive: DataFrame, root: str | None = None) -> str:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if {"", ".", ".."} & set(path.split("/")):
                     raise ValueError(f"Archived path is not a plain relative path: {path!r}")
-                partial = f"{incoming}/{uuid.uuid4().hex}"
-                with target.open_output_stream(partial, compression=None) as sink:
+                unfinished = f"{incoming}/{uuid.uuid4().hex}"
+                with target.open_output_stream(unfinished, compression=None) as sink:
                     sink.write(text.as_buffer())
                 target.create_dir(posixpath.dirname(f"{base}/{path}"))
-                target.move(partial, f"{base}/{path}")
+                target.move(unfinished, f"{base}/{path}")
             yield batch.select(["file_path"])
 
     unpacked = archive.select("file_path", "file_text").mapInArrow(unpack, "file_path string")

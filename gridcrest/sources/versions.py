@@ -1,48 +1,125 @@
 """Tables that change together or not at all. New rows go to new folders, and one marker makes them all visible."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.frames import first_per_key
 from gridcrest.functions.calendar import storage_columns
+from gridcrest.session import task_count
 from gridcrest.sources import filesystem
-from gridcrest.sources.batches import MOST_CHANGE_BATCHES, BatchTable, marked_batches
+from gridcrest.sources.batches import MOST_CHANGE_BATCHES, first_gap
+from gridcrest.sources.buckets import read_buckets, write_buckets
+from gridcrest.sources.tables import empty_table
 
 _STARTED = "_STARTED"
-_SCHEMA = "_SCHEMA"
+_TABLES = "tables.json"
+
+
+class WriteConflictError(RuntimeError):
+    """Another job has begun to write to the same tables. Nothing of this one has been committed."""
 
 
 class CommitLog:
-    """Numbers the changes to a set of tables. No number is used twice, so what a stopped job wrote stays unseen."""
+    """Numbers the changes to the tables under a root. No number is used twice, so a stopped job's files stay unseen.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each commit has a small file with an entry for every table, which names the folders that hold it. So a reader opens
+    one file however long the log is, and can go on reading that commit while later ones are made.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._path = path
-        self._open: int | None = None
+        self.root = root
+        self._number, self._entries = 0, {}
+        self._is_fixed = self.is_writing = False
+
+    def at(self, number: int | None = None) -> Self:
+        """A log for reading alone that stays at the given commit, or else at what this one sees now."""
+        self._follow()
+        fixed = copy(self)
+        fixed._is_fixed, fixed.is_writing = True, False
+        if number is not None and not fixed._open(number):
+            raise ValueError(f"{self.root} has no commit {number}.")
+        return fixed
+
+    def number(self) -> int:
+        """The commit that is being read or written; 0 before the first."""
+        self._follow()
+        return self._number
+
+    def entries(self) -> dict[str, dict]:
+        self._follow()
+        return self._entries
+
+    def entry(self, table: str) -> dict:
+        return self.entries().get(table, {})
+
+    def revision(self, table: str) -> int:
+        """How often a table's rows have been replaced or changed."""
+        return self.entry(table).get("revision", 0)
+
+    def record(self, table: str, **facts) -> None:
+        """Add to a table's entry."""
+        with self.transaction():
+            self._entries = self._entries | {table: self.entry(table) | facts}
+
+    def batches(self, table: str) -> list[int]:
+        """The batches that have been added to a growing table, in ascending order."""
+        return self.entry(table).get("batches", [])
+
+    def add_batch(self, table: str, batch_no: int) -> None:
+        self.record(table, batches=[*self.batches(table), batch_no], revision=self.revision(table) + 1)
 
     @contextmanager
     def transaction(self) -> Iterator[int]:
         """The number to write under, committed on leaving the block without an error. Nested blocks share one."""
-        if self._open is not None:
-            yield self._open
+        if self._is_fixed:
+            raise RuntimeError(f"Commit {self._number} of {self.root} can only be read.")
+        if self.is_writing:
+            yield self._number
             return
-        number = max(marked_batches(self.spark, self._path, _STARTED), default=0) + 1
-        filesystem.touch(self.spark, f"{self._path}/batch_no={number}/{_STARTED}")
-        self._open = number
+        base, number = self.at(), self._next_number()
+        filesystem.write_text(self.spark, self._file(number, _STARTED), "")
+        self._number, self.is_writing = number, True
         try:
             yield number
-            filesystem.touch(self.spark, f"{self._path}/batch_no={number}/{filesystem.SUCCESS_MARKER}")
+            if self._next_number() > number + 1 or base._last_committed(number) > base._number:
+                raise WriteConflictError(f"Another job is writing to {self.root}.")
+            filesystem.write_text(self.spark, self._file(number, _TABLES), json.dumps(self._entries))
+            filesystem.touch(self.spark, self._file(number, filesystem.SUCCESS_MARKER))
+        except BaseException:
+            self._number, self._entries = base._number, base._entries
+            raise
         finally:
-            self._open = None
+            self.is_writing = False
+
+    def _file(self, number: int, name: str) -> str:
+        return f"{self.root}/commits/batch_no={number}/{name}"
+
+    def _has(self, number: int, marker: str = filesystem.SUCCESS_MARKER) -> bool:
+        return filesystem.exists(self.spark, self._file(number, marker))
+
+    def _next_number(self) -> int:
+        return first_gap(lambda number: self._has(number, _STARTED), after=self._number)
+
+    def _last_committed(self, before: int) -> int:
+        return next(filter(self._has, range(before - 1, self._number, -1)), self._number)
+
+    def _open(self, number: int) -> bool:
+        if is_committed := self._has(number):
+            self._entries = json.loads(filesystem.read_text(self.spark, self._file(number, _TABLES)))
+            self._number = number
+        return is_committed
 
-    def visible(self, table_path: str) -> list[int]:
-        """A table's committed batches, and the one that the open transaction has written, in ascending order."""
-        written = marked_batches(self.spark, table_path)
-        committed = {*marked_batches(self.spark, self._path), self._open} if written else ()
-        return [number for number in written if number in committed]
+    def _follow(self) -> None:
+        if not (self._is_fixed or self.is_writing):
+            if (last := self._last_committed(self._next_number())) > self._number:
+                self._open(last)
 
 
 @dataclass(frozen=True)
@@ -50,69 +127,95 @@ class VersionedTable:
     """A table whose rows are its last whole version, amended by the few batches of changes to its ``key`` since.
 
     If it is ``dated_by`` a column, versions are partitioned by ``summer``, and files are sorted by ``year`` and then
-    by ``order``. Parquet's statistics then skip other years, without a small file for each year from every task.
+    by ``order``. Parquet's statistics then skip other years, without a small file for each year from every task. A
+    dated table that is ``bucketed_by`` a column of its key has one file per bucket instead, sorted by all of these.
     """
 
     log: CommitLog
-    path: str
+    name: str
     key: Sequence[str] = ()
     dated_by: str | None = None
     order: Sequence[str] = ()
-
-    def last_change(self) -> int:
-        """The number of the last transaction that wrote to the table, or 0."""
-        return max(self.log.visible(self.path) + self.log.visible(f"{self.path}/changes"), default=0)
+    bucketed_by: str | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write a new version and return it as stored."""
-        schema = rows.schema.toNullable().toDDL()
-        with self.log.transaction() as number:
-            folder = f"{self.path}/batch_no={number}"
-            if self.dated_by:
-                ordered = self._dated(rows).sortWithinPartitions("summer", "year", *self.order)
-                ordered.write.partitionBy("summer").parquet(folder)
-            else:
-                rows.write.parquet(folder)
-            filesystem.write_text(self.log.spark, f"{folder}/{_SCHEMA}", schema)
-        return self._scan(folder, schema, "true")
-
-    def apply(self, differences: DataFrame) -> None:
-        """Store changes as found by ``batches.differences``. Every few batches, write a whole version instead."""
-        _, schema, amendments = self._state()
-        changes = differences.selectExpr("*", "change_type = 'delete' AS deleted")
-        if len(amendments) >= MOST_CHANGE_BATCHES:
-            self.replace(self._amended(self.read(), changes))
-        else:
-            with self.log.transaction() as number:
-                self._changes(schema).write(changes, number)
+        with self.log.transaction():
+            self.log.record(self.name, revision=self.log.revision(self.name) + 1, changes=[])
+            self._write_version(rows)
+            return self.read()
+
+    def apply(self, differences: DataFrame) -> DataFrame:
+        """Store changes as found by ``batches.differences``, and return them as stored.
+
+        Every few batches, the table is also written whole, so that reading it does not slow with age.
+        """
+        with self.log.transaction():
+            entry = self.log.entry(self.name)
+            self.log.record(self.name, revision=entry["revision"] + 1)
+            folder = f"changes/{self._new_folder()}"
+            differences.selectExpr("*", f"{entry['revision'] + 1} AS revision").write.parquet(self._path(folder))
+            self.log.record(self.name, changes=[*entry["changes"][-2 * MOST_CHANGE_BATCHES :], folder])
+            if entry["revision"] - entry["version_revision"] >= MOST_CHANGE_BATCHES:
+                self._write_version(self.read())
+        return self.log.spark.read.schema(differences.schema).parquet(self._path(folder))
 
     def read(self, during: str = "true") -> DataFrame:
         """The current rows; of a dated table, only those that meet a condition on ``summer`` and ``year``."""
-        folder, schema, amendments = self._state()
-        rows = self._scan(folder, schema, during)
-        if not amendments:
+        entry = self.log.entry(self.name)
+        rows = self._scan(entry).where(during).drop("summer", "year") if self.dated_by else self._scan(entry)
+        if entry["revision"] == entry["version_revision"]:
             return rows
-        changes = first_per_key(self._changes(schema).read(amendments), self.key, "batch_no DESC")
-        return self._amended(rows, self._dated(changes).where(during) if self.dated_by else changes)
+        changes = self._changes(entry, entry["version_revision"])
+        changes = self._dated(changes).where(during) if self.dated_by else changes
+        if self.bucketed_by:
+            # The changes go to the buckets, however many there are, so that the stored rows stay where they lie.
+            # Spark keeps the partitioning of this union only if the catalog's table does not come first.
+            moved = changes.select(*rows.columns, "change_type", "revision").repartition(
+                entry["n_buckets"], self.bucketed_by
+            )
+            return self._newest(moved.union(rows.selectExpr("*", "'insert' AS change_type", "0 AS revision")), rows)
+        return rows.join(changes, list(self.key), "left_anti").select(rows.columns).union(self._newest(changes, rows))
+
+    def changes_since(self, revision: int) -> DataFrame | None:
+        """All changes after a revision, or None if that is too long ago or the table has been replaced since."""
+        entry = self.log.entry(self.name)
+        return self._changes(entry, revision) if entry["revision"] - revision <= len(entry["changes"]) else None
+
+    def _path(self, folder: str) -> str:
+        return f"{self.log.root}/{self.name}/{folder}"
+
+    def _new_folder(self) -> str:
+        return f"batch_no={self.log.number()}.{self.log.revision(self.name)}"
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *storage_columns(self.dated_by))
 
-    def _state(self) -> tuple[str, str, list[int]]:
-        version = self.log.visible(self.path)[-1]
-        folder = f"{self.path}/batch_no={version}"
-        amendments = [number for number in self.log.visible(f"{self.path}/changes") if number >= version]
-        return folder, filesystem.read_text(self.log.spark, f"{folder}/{_SCHEMA}"), amendments
-
-    def _scan(self, folder: str, schema: str, during: str) -> DataFrame:
-        if not self.dated_by:
-            return self.log.spark.read.schema(schema).parquet(folder)
-        rows = self.log.spark.read.schema(f"{schema}, year int, summer int").parquet(folder)
-        return rows.where(during).drop("summer", "year")
-
-    def _changes(self, schema: str) -> BatchTable:
-        return BatchTable(self.log.spark, f"{self.path}/changes", f"{schema}, deleted boolean")
-
-    def _amended(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.key), "left_anti").select(rows.columns)
-        return untouched.union(changes.where("NOT deleted").select(rows.columns))
+    def _write_version(self, rows: DataFrame) -> None:
+        folder, order = self._new_folder(), ("summer", "year", *self.order)
+        if self.bucketed_by:
+            n_buckets = task_count(self.log.spark)
+            write_buckets(self._dated(rows), self._path(folder), self.bucketed_by, n_buckets, order)
+            self.log.record(self.name, n_buckets=n_buckets)
+        elif self.dated_by:
+            self._dated(rows).sortWithinPartitions(*order).write.partitionBy("summer").parquet(self._path(folder))
+        else:
+            rows.write.parquet(self._path(folder))
+        schema = rows.schema.toNullable().toDDL()
+        self.log.record(self.name, version=folder, version_revision=self.log.revision(self.name), schema=schema)
+
+    def _scan(self, entry: dict) -> DataFrame:
+        folder, schema = self._path(entry["version"]), entry["schema"]
+        schema = f"{schema}, year int, summer int" if self.dated_by else schema
+        if self.bucketed_by:
+            return read_buckets(self.log.spark, folder, schema, self.bucketed_by, entry["n_buckets"])
+        return self.log.spark.read.schema(schema).parquet(folder)
+
+    def _changes(self, entry: dict, after: int) -> DataFrame:
+        spark, schema = self.log.spark, f"{entry['schema']}, change_type string, revision int"
+        if after == entry["revision"]:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*map(self._path, entry["changes"][after - entry["revision"] :]))
+
+    def _newest(self, changes: DataFrame, like: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.key, "revision DESC").where("change_type != 'delete'").select(like.columns)

@@ -1,18 +1,18 @@
 """The warehouse: raw, staging and mart layers as Parquet tables under one root, with CSV feeds beside them."""
 
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from functools import cached_property
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcrest.frames import first_per_key, lookup_join, stack
-from gridcrest.sources.batches import BatchTable, KeyedTable
+from gridcrest.session import materialize
+from gridcrest.sources.batches import BatchTable, KeyedTable, differences
 from gridcrest.sources.csv_feeds import Feed
-from gridcrest.sources.tables import SCHEMAS, empty_table, read_table
+from gridcrest.sources.raw import LOAD_RUNS, RAW_ROW_SCHEMA, REJECTED_READING_SCHEMA, History, LoadStore, WeatherStore
 from gridcrest.sources.versions import CommitLog, VersionedTable
 
-LOAD_RUNS = "raw/load_runs"
+FINGERPRINTS = "raw/fingerprints"
 LOAD_PATCHES = "staging/load_patches"
 LOAD_READINGS = "staging/load_readings"
 LOAD_QUARANTINE = "staging/load_quarantine"
@@ -32,164 +32,50 @@ DEMAND_MODELS = "models/demand"
 SHARED_CLASSIFIER = "models/shared_classifier"
 
 LOAD_STAGING = (LOAD_READINGS, LOAD_QUARANTINE, LOAD_HOURLY)
+MARTS = (HOURLY_MART, DAILY_MART, LABEL_MART, FEATURE_MART)
+
+# Temperatures come from snapshots of station files or from the archive's feed of readings. The two differ, so each has
+# its own part of the composite, and a mart takes all its hours from one.
+SNAPSHOT, FEED = "snapshot", "feed"
+COMPOSITES = {source: f"{WEATHER_COMPOSITE}/{source}" for source in (SNAPSHOT, FEED)}
+
+_HOUR, _AREA_HOUR = ("respondent", "ts_utc"), ("area", "ts_utc")
+_DAYS = {"key": ("respondent", "date_local"), "dated_by": "date_local"}
 
 # How the large tables are stored. Those without an order come out of their jobs sorted.
 _LAYOUTS = {
+    FINGERPRINTS: {"key": ("feed", "file_path")},
     LOAD_READINGS: {"key": ("respondent", "series_type", "ts_utc"), "dated_by": "ts_utc"},
     LOAD_QUARANTINE: {"key": ("respondent", "series_type", "period_text")},
-    LOAD_HOURLY: {"key": ("respondent", "ts_utc"), "dated_by": "ts_utc", "order": ("respondent", "ts_utc")},
-    WEATHER_COMPOSITE: {"key": ("area", "ts_utc"), "dated_by": "ts_utc", "order": ("area", "ts_utc")},
-    HOURLY_MART: {"dated_by": "ts_utc", "order": ("respondent", "ts_utc")},
-    DAILY_MART: {"dated_by": "date_local"},
+    LOAD_HOURLY: {"key": _HOUR, "dated_by": "ts_utc", "order": _HOUR, "bucketed_by": "respondent"},
+    **dict.fromkeys(COMPOSITES.values(), {"key": _AREA_HOUR, "dated_by": "ts_utc", "order": _AREA_HOUR}),
+    HOURLY_MART: {"key": _HOUR, "dated_by": "ts_utc", "order": _HOUR},
+    DAILY_MART: _DAYS,
+    LABEL_MART: _DAYS,
+    FEATURE_MART: _DAYS,
 }
 
+# The tables that each one follows from. A mart with temperatures also follows from its source's composite.
+_LOAD = (LOAD_RUNS, LOAD_PATCHES, LOAD_READINGS, LOAD_HOURLY)
 _BUILT_FROM = {
-    LOAD_READINGS: (LOAD_RUNS,),
-    LOAD_QUARANTINE: (LOAD_RUNS,),
-    LOAD_HOURLY: (LOAD_RUNS,),
-    HOURLY_MART: (LOAD_RUNS, LOAD_HOURLY, WEATHER_COMPOSITE),
-    DAILY_MART: (LOAD_RUNS, LOAD_HOURLY, WEATHER_COMPOSITE, HOURLY_MART),
+    LOAD_READINGS: (LOAD_RUNS, LOAD_PATCHES),
+    LOAD_QUARANTINE: (LOAD_RUNS, LOAD_PATCHES),
+    LOAD_HOURLY: (LOAD_RUNS, LOAD_PATCHES, LOAD_READINGS),
+    HOURLY_MART: _LOAD,
+    PEAK_MART: _LOAD,
+    LABEL_MART: _LOAD,
+    DAILY_MART: (*_LOAD, HOURLY_MART),
+    FEATURE_MART: (*_LOAD, HOURLY_MART, DAILY_MART),
+    FEATURE_COVERAGE: (FEATURE_MART,),
 }
 
-_RAW_ROW_SCHEMA = f"{SCHEMAS['load_landed']}, row_no int, raw_row string"
-_REJECTED_READING_SCHEMA = """
-    station string, source_id string, date_text string, temperature_text string, ts_utc timestamp_ntz, temp_c double,
-    reason string"""
-
 
 class MissingTableError(RuntimeError):
     """A job needs a table that has not been built."""
 
 
-@dataclass(frozen=True)
-class RawLoad:
-    """One consistent state of the raw load store. Rows and catalogs carry their ``batch_no``, which is 0 for history.
-
-    A loaded run replaces whatever a stopped load once left under its id in the history. So a row counts only in the
-    batch that the catalog gives for its run, and a join on both columns drops the leftovers at no extra cost.
-    """
-
-    rows: DataFrame
-    runs: DataFrame
-    series_runs: DataFrame
-
-    @cached_property
-    def landed(self) -> DataFrame:
-        """All rows but the leftovers."""
-        replaced = self.runs.where("batch_no > 0").selectExpr("run_id", "0L AS batch_no")
-        return lookup_join(self.rows, replaced, ["run_id", "batch_no"], "left_anti")
-
-    def owning_batches(self, runs: DataFrame) -> DataFrame:
-        """The ``run_id`` of some runs, catalogued or not, with the ``batch_no`` in which their rows count."""
-        return runs.select("run_id").join(self.runs.select("run_id", "batch_no"), "run_id", "left").fillna(0)
-
-
-class LoadStore:
-    """The append-only store of every version of every load observation.
-
-    A load writes one batch each of rows, of the series catalog and of the run catalog, in one transaction. Batches
-    rather than runs are the partitions, so loading a million runs makes a few large files.
-
-    Tables that predate the warehouse are read where they lie, in ``history_dir``, and never written to.
-    """
-
-    def __init__(self, log: CommitLog, root: str, history_dir: str | None = None):
-        spark = log.spark
-        self.log = log
-        self._history_dir = history_dir
-        self.landed = BatchTable(spark, f"{root}/load_landed", _RAW_ROW_SCHEMA)
-        self.runs = BatchTable(spark, f"{root}/load_runs", f"{SCHEMAS['load_runs']}, manifest_json string")
-        self.series_runs = BatchTable(
-            spark,
-            f"{root}/load_series_runs",
-            f"{SCHEMAS['load_series_runs']}, first_period string, last_period string, manifest_json string",
-        )
-
-    def batches(self) -> list[int]:
-        return self.log.visible(self.runs.path)
-
-    def read(self) -> RawLoad:
-        batches = self.batches()
-        landed, runs, series_runs = (table.read(batches) for table in (self.landed, self.runs, self.series_runs))
-        return RawLoad(
-            stack(self._history("load_landed"), landed),
-            stack(self._history("load_runs"), runs),
-            stack(self._history("load_series_runs").join(runs, "run_id", "left_anti"), series_runs),
-        )
-
-    def _history(self, name: str) -> DataFrame:
-        spark, folder = self.log.spark, self._history_dir
-        rows = read_table(spark, folder, name) if folder else empty_table(spark, SCHEMAS[name])
-        return rows.selectExpr("*", "0L AS batch_no")
-
-
-class WeatherStore:
-    """Each area's snapshot of readings and composite, with the quarantine and audit row of every run loaded.
-
-    The audit row says which batch holds its run. So a load replaces the area's snapshot and the run's quarantine in one
-    step, and until that step the previous ones stay readable.
-    """
-
-    def __init__(self, log: CommitLog, root: str):
-        spark = log.spark
-        self._log = log
-        self.reading_batches = BatchTable(
-            spark, f"{root}/weather_readings", "area string, station string, ts_utc timestamp_ntz, temp_c double"
-        )
-        self.composite_batches = BatchTable(
-            spark,
-            f"{root}/weather_composite",
-            "area string, ts_utc timestamp_ntz, temp_composite_c double, n_stations bigint",
-        )
-        self.quarantine_batches = BatchTable(
-            spark,
-            f"{root}/weather_quarantine",
-            f"area string, run_id string, file_path string, {_REJECTED_READING_SCHEMA}",
-        )
-        self.audit_batches = BatchTable(
-            spark,
-            f"{root}/weather_runs",
-            """area string, run_id string, file_count bigint, observation_rows bigint, quarantine_rows bigint,
-               station_count bigint, first_ts_utc timestamp_ntz, last_ts_utc timestamp_ntz, manifest_json string,
-               fingerprint bigint""",
-        )
-
-    def batches(self) -> list[int]:
-        return self._log.visible(self.audit_batches.path)
-
-    def commit(self, readings: DataFrame, composite: DataFrame, quarantine: DataFrame, audit: DataFrame) -> DataFrame:
-        """Store the snapshots of some areas, and return their composite as stored."""
-        with self._log.transaction() as batch_no:
-            self.reading_batches.write(readings, batch_no)
-            self.composite_batches.write(composite, batch_no)
-            self.quarantine_batches.write(quarantine, batch_no)
-            self.audit_batches.write(audit, batch_no)
-        return self.composite_batches.read([batch_no]).drop("batch_no")
-
-    def snapshots(self) -> DataFrame:
-        """The audit row of each area's last load."""
-        return self._latest(self.audit_batches, ["area"])
-
-    def readings(self) -> DataFrame:
-        """The valid readings of each area's last load."""
-        return self._latest(self.reading_batches, ["area"])
-
-    def composite(self) -> DataFrame:
-        """The hourly composite of each area's last load."""
-        return self._latest(self.composite_batches, ["area"])
-
-    def quarantine(self) -> DataFrame:
-        """The rejected readings of each run's last load."""
-        return self._latest(self.quarantine_batches, ["area", "run_id"])
-
-    def audit(self) -> DataFrame:
-        """One row per run loaded, describing its last load."""
-        return self._latest(self.audit_batches, ["area", "run_id"])
-
-    def _latest(self, table: BatchTable, keys: list[str]) -> DataFrame:
-        committed = self.batches()
-        latest = first_per_key(self.audit_batches.read(committed).select(*keys, "batch_no"), keys, "batch_no DESC")
-        return table.read(committed).join(latest, [*keys, "batch_no"], "left_semi").drop("batch_no")
+class MartsAtOddsError(RuntimeError):
+    """The marts were built from different states of the warehouse, so their rows must not be joined."""
 
 
 class LiveTables:
@@ -250,47 +136,117 @@ class LiveTables:
             "n_pages bigint, broken_pages bigint, n_rows bigint, declared_rows bigint, is_ready boolean",
             run_month,
         )
-        self.page_rows = BatchTable(spark, f"{root}/page_rows", _RAW_ROW_SCHEMA)
-        self.weather_quarantine = BatchTable(spark, f"{root}/weather_quarantine", _REJECTED_READING_SCHEMA)
+        self.page_rows = BatchTable(spark, f"{root}/page_rows", RAW_ROW_SCHEMA)
+        self.weather_quarantine = BatchTable(spark, f"{root}/weather_quarantine", REJECTED_READING_SCHEMA)
 
 
 class Warehouse:
     """All tables under one root. Raw tables only grow; every other table is built from the layer below it.
 
-    Nothing is written over, so a job that fails or is stopped leaves the previous tables readable.
+    Nothing is written over, so a job that fails or is stopped leaves the previous tables readable. Each built table
+    notes the revisions of those that it was built from, which tells whether it is current and agrees with the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
         self.spark = spark
         self.root = root
-        self._log = CommitLog(spark, f"{root}/commits")
-        self.load = LoadStore(self._log, f"{root}/raw", history_dir)
-        self.weather = WeatherStore(self._log, f"{root}/raw")
         self.live = LiveTables(spark, f"{root}/live")
+        self._history_dir = history_dir
+        self._log = CommitLog(spark, root)
+
+    @property
+    def history(self) -> History:
+        return History(self._log, self._history_dir)
+
+    @property
+    def load(self) -> LoadStore:
+        return LoadStore(self._log, self.history)
+
+    @property
+    def weather(self) -> WeatherStore:
+        return WeatherStore(self._log)
 
     def transaction(self) -> AbstractContextManager[int]:
         """A block whose writes, but for those to the live tables, become visible to others together or not at all."""
         return self._log.transaction()
 
+    def commit_no(self) -> int:
+        """The commit that is being read or written; 0 in a new warehouse."""
+        return self._log.number()
+
+    def at(self, commit_no: int | None = None) -> Self:
+        """The warehouse as of one commit, by default the last, for reading alone. Later jobs do not change it."""
+        fixed = copy(self)
+        fixed._log = self._log.at(commit_no)
+        return fixed
+
+    def marts(self, commit_no: int | None = None) -> Self:
+        """Like ``at``, for those who join marts: it raises unless all four are there and were built from one state."""
+        fixed = self.at(commit_no)
+        fixed.require(*MARTS)
+        if disputed := fixed.disagreements():
+            raise MartsAtOddsError(f"The marts of {self.root} disagree on {', '.join(disputed)}; update them first.")
+        return fixed
+
+    def disagreements(self) -> list[str]:
+        """The tables of which the marts reflect different revisions, or different sources."""
+        seen = {mart: {self._log.revision(mart)} for mart in MARTS}
+        for notes in map(self.notes, MARTS):
+            for source, state in (notes.get("built_from", {}) | {WEATHER_COMPOSITE: notes.get("weather")}).items():
+                seen.setdefault(source, set()).add(state)
+        return [source for source, states in seen.items() if len(states - {None}) > 1]
+
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self._log, f"{self.root}/{name}", **_LAYOUTS.get(name, {}))
+        return VersionedTable(self._log, name, **_LAYOUTS.get(name, {}))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table's next version, and return it as stored."""
-        return self.table(table).replace(rows)
+    def names(self) -> list[str]:
+        return sorted(self._log.entries())
+
+    def notes(self, table: str) -> dict:
+        """A table's ``revision``, what it was ``built_from``, and whatever else was noted when it was written."""
+        return self._log.entry(table)
+
+    def replace(self, table: str, rows: DataFrame, **notes: str) -> DataFrame:
+        """Write a table's next version, and return it as stored.
+
+        A mart with temperatures notes their source as ``weather``, and the label mart its ``as_of`` date.
+        """
+        with self.transaction():
+            self._note(table, notes)
+            return self.table(table).replace(rows)
+
+    def merge(self, table: str, stored: DataFrame, rows: DataFrame, **notes: str) -> DataFrame:
+        """Put ``rows`` in place of a part of a table's ``stored`` rows. Only the differences are written and returned."""
+        target = self.table(table)
+        changes = materialize(differences(stored, rows, target.key))
+        with self.transaction():
+            self._note(table, notes)
+            return changes.limit(0) if changes.isEmpty() else target.apply(changes)
+
+    def _note(self, table: str, notes: dict[str, str]) -> None:
+        weather = (self.notes(table) | notes).get("weather")
+        sources = [*_BUILT_FROM.get(table, ()), *([COMPOSITES[weather]] if weather else [])]
+        self._log.record(table, **notes, built_from={source: self._log.revision(source) for source in sources})
 
     def read(self, table: str, during: str = "true") -> DataFrame:
         """A table's rows; of a table of hours or days, those that meet a condition on ``summer`` and ``year``."""
         self.require(table)
         return self.table(table).read(during)
 
+    def unseen_changes(self, table: str, source: str) -> DataFrame | None:
+        """The changes to a source since a table was built from it, or None if they are not known row by row."""
+        return self.table(source).changes_since(self.notes(table)["built_from"][source])
+
     def has(self, table: str) -> bool:
-        return self.table(table).last_change() > 0
+        return self._log.revision(table) > 0
 
-    def is_current(self, table: str) -> bool:
-        """Whether the table exists and nothing that it is built from has changed since."""
-        own = self.table(table).last_change()
-        return own > 0 and all(self.table(source).last_change() <= own for source in _BUILT_FROM.get(table, ()))
+    def is_current(self, table: str, weather: str | None = None) -> bool:
+        """Whether the table exists, nothing that it is built from has changed since, and it has no other ``weather``."""
+        log = self._log.at()
+        notes = log.entry(table)
+        if not notes or (weather and notes.get("weather", weather) != weather):
+            return False
+        return all(log.revision(source) == revision for source, revision in notes.get("built_from", {}).items())
 
     def require(self, *tables: str) -> None:
         if missing := [table for table in tables if not self.has(table)]:
@@ -298,13 +254,14 @@ class Warehouse:
 
     def publish(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Write a CSV feed's next version, and return it as read back with its declared schema."""
+        name = f"feeds/{feed.name}"
         with self.transaction() as batch_no:
-            folder = f"{self.root}/feeds/{feed.name}/batch_no={batch_no}"
-            feed.write(rows, folder)
-        return feed.read(self.spark, folder)
+            self._log.record(name, revision=self._log.revision(name) + 1, version=f"batch_no={batch_no}")
+            feed.write(rows, self.feed_folder(feed))
+            return feed.read(self.spark, self.feed_folder(feed))
 
     def feed_folder(self, feed: Feed) -> str:
         """The folder of a feed's current CSV files."""
-        self.require(f"feeds/{feed.name}")
-        path = f"{self.root}/feeds/{feed.name}"
-        return f"{path}/batch_no={self._log.visible(path)[-1]}"
+        name = f"feeds/{feed.name}"
+        self.require(name)
+        return f"{self.root}/{name}/{self.notes(name)['version']}"

@@ -327,3 +327,14 @@ def weather_loads(files, stations):
         yield {"area": area, "run_id": folder, "outcome": outcome, "file_count": file_count} | (
             figures if outcome == "loaded" else dict.fromkeys(figures)
         )
+
+
+def loaded_observations(files, stations):
+    """The readings of the runs that load, as rows of ``weather_obs``."""
+    loaded = {(run["area"], run["run_id"]) for run in weather_loads(files, stations) if run["outcome"] == "loaded"}
+    own = {(station["area"], station["source_id"]) for station in stations}
+    return [
+        {"source_id": source, "date_text": time, "temperature_text": temperature}
+        for _, area, folder, source, time, temperature, _ in station_rows(files)
+        if (area, folder) in loaded and (area, source) in own
+    ]

@@ -2,18 +2,23 @@
 
 import hashlib
 import json
+import tracemalloc
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from gridcrest.operators.landing_checks import file_fingerprints
+from gridcrest.operators.landing_checks import file_fingerprints, profile_station_files
 from gridcrest.plans.catalog import QUERIES
-from gridcrest.sources import landing, pages
+from gridcrest.plans.dataset import Options
+from gridcrest.sources import landing, pages, station_files
 from gridcrest.sources.landing import LandingFolder
 from tests import builders
 from tests.brute_force import landing as plain
-from tests.support import assert_same_rows, frame, records, sort_tuples, tuples
+from tests.support import assert_same_rows, frame, records, sort_tuples, task_sizes, tuples
 
 
 @pytest.fixture(scope="module", params=["sample", "damaged"])
@@ -119,7 +124,7 @@ def test_fingerprints_are_of_the_bytes_even_if_they_are_not_text(spark, tmp_path
     contents = {"a": b"\xff1", "b": b"\xfe1"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    assert tuples(file_fingerprints(LandingFolder.open(spark, str(tmp_path)).read())) == [
+    assert tuples(file_fingerprints(LandingFolder.open(spark, str(tmp_path)))) == [
         (name, 2, hashlib.sha256(content).hexdigest(), False) for name, content in contents.items()
     ]
 
@@ -137,6 +142,78 @@ def test_numbers_keep_their_spelling_and_malformed_ones_break_the_page(spark):
     ]
 
 
+def test_no_input_passes_for_a_wrapped_number_and_the_session_is_left_alone(spark):
+    values = ['{"__verbatim_number__":"1.5"}', '[0.5,"1.5"]', '"[0.5,\\"1.5\\"]"', '["[0.5,","7"]', '["0.5","1"]']
+    elements = [f'{{"value":{value}}}' for value in values] + [values[0]]
+    files = {
+        "R1/r1/D/page_1_offset_0.json": f'{{"response": 1, "response": {{"data": [0.5, {",".join(elements)}]}}}}',
+        "R1/r1/D/page_2_offset_0.json": '{"response": {"data": 2.5}}',
+    }
+    envelopes = pages.page_envelopes(builders.files_frame(spark, files))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert tuples(envelopes.selectExpr("array_size(elements)")) == [(None,), (7,)]
+    texts = [json.loads(value) if value[0] == '"' else value for value in values] + [None]
+    found = tuples(pages.page_rows(envelopes), "row_no", "value_text", "raw_row")
+    assert found == list(zip(range(1, 7), texts, elements))
+
+
+# Made-up files of a few bytes, dense in marks, blank lines and characters of several bytes.
+@given(st.lists(st.sampled_from(["a", "ø|", "\n", "\r\n", "\r", "\ufeff"])).map("".join), st.integers(1, 9))
+def test_pieces_hold_each_line_once_under_the_files_header(text, size):
+    def lines(content):
+        return [line for line in content.decode("utf-8-sig").replace("\r\n", "\n").split("\n") if line]
+
+    content = text.encode()
+    pieces = [landing._piece(size, pa.BufferReader(content), start) for start in range(0, len(content) or 1, size)]
+    found = [lines(piece) for piece in pieces if piece is not None]
+    assert found and all(piece[:1] == lines(content)[:1] for piece in found)
+    assert [line for piece in found for line in piece[1:]] == lines(content)[1:]
+
+
+def test_several_tasks_parse_one_large_file_to_the_same_rows(spark, tmp_path):
+    readings = [(f"2023-07-01T{minute // 60:02}:{minute % 60:02}:00", f"{minute}°") for minute in range(900)]
+    large = "A9/w1/2023/OBS_IDS1_2023.psv"
+    files = builders.damaged_weather_landing() | {large: builders.station_file("S1", [*readings, ("x" * 500, "1")])}
+    pieces = LandingFolder.open(spark, builders.write_files(tmp_path, files)).pieces(piece_bytes=97)
+    assert len(task_sizes(station_files.station_rows(pieces).where(f"file_path = '{large}'"))) == 8
+    assert tuples(station_files.station_rows(pieces)) == sort_tuples(plain.station_rows(files))
+    assert_same_rows(records(profile_station_files(pieces)), plain.station_profiles(files))
+
+
+def test_hashing_takes_the_same_memory_whatever_the_size_of_the_file(tmp_path):
+    content = bytes(range(256)) * 250_000
+    (tmp_path / "large").write_bytes(content)
+    tracemalloc.start()
+    found = landing._digest(*landing.arrow_location(tmp_path.as_uri()), "large")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tuple(found.values()) == ("large", 64_000_000, hashlib.sha256(content).hexdigest()) and peak < 4_000_000
+
+
+def test_a_root_is_listed_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_LISTING_BATCH_ROWS", 10)
+    owners = [f"R{number}" for number in range(91)] + ["_ø", ".a b", 'c:"d"', "50%"]
+    root = builders.write_files(tmp_path / "landing", {f"{owner}/r1/file": "x" for owner in owners})
+    entries = landing._top_entries(spark, root, "", str(tmp_path / "spool"))
+    assert len(entries.inputFiles()) == 10 and max(task_sizes(entries)) <= 20
+    assert tuples(landing.list_files(spark, root)) == sorted((f"{owner}/r1/file", 1) for owner in owners)
+
+
+def test_landed_files_are_held_to_their_first_fingerprints(spark, tmp_path):
+    load = builders.write_files(tmp_path / "load", {"R1/r1/same": "1", "R1/r1/edited": "2", "R1/r1/lost": "3"})
+    options = Options(output_dir=f"{tmp_path}/warehouse", load_landing=load)
+
+    def statuses():
+        report = QUERIES["verify_landings"](spark, builders.write_tables(tmp_path / "data"), options)
+        return {path.removeprefix("R1/r1/"): status for path, status in tuples(report, "file_path", "status")}
+
+    assert set(statuses().values()) == {"new"}
+    builders.write_files(tmp_path / "load", {"R1/r1/edited": "9", "R1/r1/added": ""})
+    (tmp_path / "load/R1/r1/lost").unlink()
+    for added in ("new", "unchanged"):
+        assert statuses() == {"same": "unchanged", "edited": "changed", "lost": "missing", "added": added}
+
+
 def test_only_the_chosen_runs_are_opened(spark, tmp_path):
     files = LandingFolder.open(spark, builders.write_files(tmp_path, {"R1/old/f": "1", "R1/new/f": "2"}))
     (tmp_path / "R1/old/f").unlink()

@@ -13,12 +13,11 @@ from gridcrest.plans.loading import REFRESH_SINCE
 from gridcrest.sources import versions
 from gridcrest.sources import warehouse as tables
 from gridcrest.sources.csv_feeds import Feed
-from gridcrest.sources.warehouse import Warehouse
+from gridcrest.sources.warehouse import MARTS, Warehouse
 from tests.builders import LOADED_AT, input_frame, load_run, raw_row, run_row, write_files, write_tables
 from tests.support import at, run_sql, sort_tuples, stop_before_writing, tuples
 
 NOON, ONE, NEXT_DAY = "2023-07-01T16", "2023-07-01T17", "2023-07-02T16"
-MARTS = (tables.HOURLY_MART, tables.DAILY_MART, tables.LABEL_MART, tables.FEATURE_MART)
 
 
 @pytest.fixture
