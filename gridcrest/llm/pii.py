@@ -23,7 +23,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 
 def _digits(found: str) -> list[int]:
-    return [int(character) for character in found if character.isdigit()]
+    return [int(character) for character in found if "0" <= character <= "9"]
 
 
 def passes_luhn(found: str, shortest: int, longest: int) -> bool:
