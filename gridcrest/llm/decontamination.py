@@ -6,23 +6,37 @@ partitioned by size into powers of two, and a partition's upper bound sets its k
 a contained item may lack. So the sketch loses no item, and exact shingles then settle the candidates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gridcrest.frames import aggregate, salted_join
+from gridcrest.functions.literals import literal
 from gridcrest.llm.corpus import BROADCAST_ROWS, DOC_KEY, Workspace, broadcast_if_few, keyed_texts, stored
 
 # The sketch values that an item at its partition's upper bound must share with a document.
 _SKETCH_HITS = 3
 
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the ideographs.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]"
+
+
+def _words(texts: DataFrame, key: str) -> DataFrame:
+    return texts.selectExpr(key, f"regexp_extract_all(lower(text), {literal(_WORD)}, 0) AS words")
+
 
-def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """A row for every run of ``width`` words: the ``shingle``, its ``hash``, and the text's number of such runs."""
-    split = texts.selectExpr(key, r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0) AS words")
-    last = f"size(words) - {width}"
-    places = split.selectExpr("*", f"explode(IF({last} >= 0, sequence(0, {last}), NULL)) AS at")
-    words = ", ".join(f"words[at + {step}]" for step in range(width))
-    return places.selectExpr(
-        key, f"concat_ws(' ', {words}) AS shingle", f"xxhash64({words}) AS hash", f"{last} + 1 AS n_windows"
+def _windows(split: DataFrame, key: str, widths: Sequence[str], widest: int) -> DataFrame:
+    """A row for every run of words of each ``width``: the ``shingle``, its ``hash``, and the number of such runs."""
+    places = split.selectExpr("*", "explode(IF(size(words) > 0, sequence(0, size(words) - 1), NULL)) AS at")
+    width = widths[0] if len(widths) == 1 else f"explode(array({', '.join(widths)}))"
+    words = ", ".join(f"IF({step} < width, get(words, at + {step}), NULL)" for step in range(widest))
+    return places.selectExpr("*", f"{width} AS width").where("at + width <= size(words)").selectExpr(
+        key,
+        "width",
+        f"concat_ws(' ', {words}) AS shingle",
+        f"xxhash64({words}) AS hash",
+        "size(words) - width + 1 AS n_windows",
     )
 
 
@@ -61,18 +75,21 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, percent: int, broadc
     item_texts = items.selectExpr("struct(item_id, xxhash64(text) AS text_hash) AS item_key", "string(text) AS text")
     pair = ["doc_key", "item_key"]
     with Workspace() as workspace:
-        item_shingles = workspace.table(_windows(item_texts, "item_key", width).drop("n_windows").distinct())
+        item_windows = _windows(_words(item_texts, "item_key"), "item_key", [f"least(size(words), {width})"], width)
+        item_shingles = workspace.table(item_windows.drop("n_windows").distinct())
+        widths = [str(row.width) for row in item_shingles.select("width").distinct().collect()] or [str(width)]
         sketches = workspace.table(_sketches(item_shingles, percent))
         postings = sketches.selectExpr("explode(sketch) AS hash", "item_key", "n_shingles", "hits_needed")
 
-        probes = _windows(texts, "doc_key", width).where(f"hash <= {_hash_ceiling(sketches)}")
-        hits = _look_up(probes, postings, "hash", broadcast_rows)
+        probes = _windows(_words(texts, "doc_key"), "doc_key", widths, width)
+        hits = _look_up(probes.where(f"hash <= {_hash_ceiling(sketches)}"), postings, "hash", broadcast_rows)
         counted = aggregate(hits, [*pair, "n_shingles", "hits_needed"], "count(DISTINCT hash) AS hits")
         candidates = workspace.table(counted.where("hits >= hits_needed").select(*pair, "n_shingles"))
 
         suspect_keys = broadcast_if_few(candidates.select("doc_key"), broadcast_rows)
-        suspects = _windows(texts.join(suspect_keys, "doc_key", "left_semi"), "doc_key", width)
-        common = _look_up(suspects, item_shingles.drop("hash"), "shingle", broadcast_rows)
+        suspects = _words(texts.join(suspect_keys, "doc_key", "left_semi"), "doc_key")
+        shingles = _windows(suspects, "doc_key", widths, width)
+        common = _look_up(shingles, item_shingles.select("item_key", "shingle"), "shingle", broadcast_rows)
         verified = aggregate(common, pair, "count(DISTINCT shingle) AS n_shared").join(candidates, pair)
         return stored(verified.where(f"100 * n_shared >= {percent} * n_shingles"))
 
@@ -83,7 +100,8 @@ def find_leaks(
     """Every document and benchmark item where the document holds at least ``percent`` of the item's distinct shingles.
 
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared`` and ``containment``. Words are runs of
-    letters and digits, without regard to case. Texts are read whole; one that is null or shorter than a shingle matches
+    letters and digits, without regard to case; in a script without spaces each letter is a word. An item of fewer words
+    than a shingle is one shingle of its own length. Texts are read whole; one that is null or has no word matches
     nothing. Repeated rows are reported once, different texts under one id each for itself, and null ids as null. Other
     columns are ignored. An index or list of candidates of up to ``broadcast_rows`` rows is broadcast, and a larger one
     is shuffled. An empty table gives no rows.
