@@ -2,7 +2,7 @@
 
 Each key phrase of each template posts its words of highest inverse document frequency, with their positions. A file's
 words are looked up among the rarest of them, and a hit is intersected with the phrase's other postings by relative
-position. What remains is checked word for word, and a template applies once all its key phrases are found.
+position. What remains is checked word for word, and a template applies where all its key phrases stand in place.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,9 @@ from gridcrest.llm.corpus import keyed_texts
 _WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 _POSTINGS_PER_PHRASE = 2
 
+# The key phrases of one notice may stand this many words closer together or further apart than in its template.
+SLACK_WORDS = 8
+
 
 class Template(NamedTuple):
     """The usual wording of a notice. Its mandatory key phrases stand in square brackets."""
@@ -121,6 +124,7 @@ def _phrase_matches(texts: DataFrame, index: DataFrame) -> DataFrame:
         "template",
         "place",
         "n_phrases",
+        "origin",
         f"""struct(
             bigint(origin + place) AS start, label, array_join(phrase, ' ') AS phrase,
             {weight("filter(wording, w -> get(passage, w.position) = w.word)")} / {weight("wording")} AS score
@@ -128,6 +132,15 @@ def _phrase_matches(texts: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def _whole_notices(phrases: DataFrame) -> DataFrame:
+    """The matches around which all the template's other key phrases stand, in order and about where it has them."""
+    around = f"""PARTITION BY doc_key, template ORDER BY origin
+        RANGE BETWEEN {SLACK_WORDS} PRECEDING AND {SLACK_WORDS} FOLLOWING"""
+    gathered = phrases.selectExpr("*", f"collect_list(struct(place, match.start)) OVER ({around}) AS near")
+    in_order = "filter(near, other -> sign(other.place - place) = sign(other.start - match.start))"
+    return gathered.where(f"size(array_distinct({in_order}.place)) = n_phrases")
+
+
 def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, sorted ``labels``, the ``matches`` behind them and the best ``score``.
 
@@ -139,13 +152,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     """
     texts = keyed_texts(docs)
     phrases = _phrase_matches(texts, _phrase_index(docs.sparkSession, templates))
-    notices = aggregate(
-        phrases,
-        ["doc_key", "template", "n_phrases"],
-        "size(collect_set(place)) AS n_found",
-        "collect_list(match) AS matches",
-    ).where("n_found = n_phrases")
-    found = aggregate(notices, ["doc_key"], "sort_array(flatten(collect_list(matches))) AS matches")
+    found = aggregate(_whole_notices(phrases), ["doc_key"], "sort_array(collect_list(match)) AS matches")
     sizes = texts.selectExpr("doc_key", f"bigint(regexp_count(coalesce(text, ''), {_WORD})) AS n_words")
     joined = sizes.join(found, "doc_key", "left").withColumn("matches", F.expr("coalesce(matches, array())"))
     return joined.selectExpr(

@@ -56,3 +56,14 @@ def test_every_key_phrase_is_mandatory_and_other_words_only_raise_the_score(spar
     assert [(labels, round(7 * score)) for _, labels, score in tuples(found, "doc_id", "labels", "score")] == [
         ([], 0), (["own"], 5), ([], 0),
     ]
+
+
+def test_key_phrases_must_stand_in_order_and_near_their_places(spark):
+    templates = [licenses.Template("own", "[share freely] among friends [but never sell]")]
+    texts = [f"share freely {'x ' * gap}but never sell" for gap in range(14)] + ["but never sell share freely"]
+    found = licenses.scan(corpus_frame(spark, enumerate(texts)), templates)
+    assert tuples(found.where("size(labels) > 0"), "doc_id") == [(gap,) for gap in range(3 + licenses.SLACK_WORDS)]
+
+    lesser = "under the terms of the GNU Lesser General Public License, either version 2 of the License"
+    two_notices = corpus_frame(spark, [(1, f"{licenses.TEMPLATES[8].text} {prose(1, 500)} {lesser}")])
+    assert tuples(licenses.scan(two_notices), "labels") == [(["gpl-3", "lgpl"],)]
