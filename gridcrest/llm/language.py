@@ -5,7 +5,7 @@ share, scaled so that a text scores 1 with itself. The Nyström method confines
 landmark texts. So fitting needs only sums of small matrices, and the model's size does not depend on the corpus.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.functions.literals import literals
-from gridcrest.llm.arrays import Batches, distinct, locate, map_batches, slices
+from gridcrest.llm.arrays import Batches, distinct, expand, locate, map_batches, runs, slices
 from gridcrest.llm.corpus import Workspace
 
 UNDETERMINED = "und"
 
 _HAS_LETTER = r"text RLIKE r'\p{L}'"
 _TEXTS_PER_PRODUCT = 32
+_GRAMS_PER_PRODUCT = 1 << 14
 _FITTING_TASKS = 12
 
 
@@ -40,39 +41,53 @@ def spectrum(text: str) -> np.ndarray:
     return distinct(np.concatenate([longest | filler for filler in (0, 0xFF, 0xFFFF, 0xFFFFFF)]))
 
 
-def _project(spectra: Sequence[np.ndarray], vocabulary: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The texts' unit-length presence vectors times a matrix with one row per n-gram of the vocabulary."""
+def _project(
+    spectra: Sequence[np.ndarray], vocabulary: np.ndarray, rows_at: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The texts' unit-length presence vectors times a matrix with one row per n-gram of the vocabulary.
+
+    Only the rows that a few texts need are asked for, and a bounded number of them at a time.
+    """
     products = []
     for block in batched(spectra, _TEXTS_PER_PRODUCT):
         sizes = np.array([len(grams) for grams in block])
         places, known = locate(vocabulary, np.concatenate(block))
         rows, places = np.repeat(np.arange(len(block)), sizes)[known], places[known]
-        used = np.zeros(len(vocabulary), bool)
-        used[places] = True
-        presence = np.zeros((len(block), np.count_nonzero(used)), np.float32)
-        presence[rows, np.cumsum(used)[places] - 1] = 1
-        products.append(presence @ matrix[used].astype(np.float32) / np.sqrt(sizes)[:, None])
+        is_used = np.zeros(len(vocabulary), bool)
+        is_used[places] = True
+        used = np.flatnonzero(is_used)
+        presence = np.zeros((len(block), len(used)), bool)
+        presence[rows, np.cumsum(is_used)[places] - 1] = True
+        parts = (slice(first, first + _GRAMS_PER_PRODUCT) for first in range(0, len(used) + 1, _GRAMS_PER_PRODUCT))
+        total = sum(presence[:, part].astype(np.float32) @ rows_at(used[part]) for part in parts)
+        products.append(total / np.sqrt(sizes)[:, None])
     return np.concatenate(products)
 
 
 class Landmarks:
-    """The n-grams of the landmark texts, as a presence matrix with one column per landmark."""
+    """The n-grams of the landmark texts, each with the landmarks that hold it: a presence matrix kept sparse."""
 
     def __init__(self, spectra: Sequence[np.ndarray]):
-        self.vocabulary = distinct(np.concatenate(spectra))
-        self.norms = np.sqrt([len(grams) for grams in spectra])
-        self.presence = np.zeros((len(self.vocabulary), len(spectra)), bool)
-        for column, grams in enumerate(spectra):
-            self.presence[np.searchsorted(self.vocabulary, grams), column] = True
+        grams, sizes = np.concatenate(spectra), [len(grams) for grams in spectra]
+        order = grams.argsort()
+        self._holders = np.repeat(np.arange(len(spectra), dtype=np.int32), sizes)[order]
+        self._firsts, self._counts = runs(grams[order])
+        self.vocabulary, self.norms = grams[order[self._firsts]], np.sqrt(sizes)
+
+    def _presence(self, places: np.ndarray) -> np.ndarray:
+        rows, steps = expand(self._counts[places])
+        presence = np.zeros((len(places), len(self.norms)), np.float32)
+        presence[rows, self._holders[self._firsts[places][rows] + steps]] = 1
+        return presence
 
     def kernel(self, spectra: Sequence[np.ndarray]) -> np.ndarray:
         """The kernel between each text and each landmark."""
-        return _project(spectra, self.vocabulary, self.presence) / self.norms
+        return _project(spectra, self.vocabulary, self._presence) / self.norms
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:
         """Weights per n-gram that give ``kernel(texts) @ coefficients`` in one product instead of two."""
-        scaled = coefficients / self.norms[:, None]
-        return np.concatenate([rows @ scaled for rows in np.array_split(self.presence, 64)]).astype(np.float32)
+        sums = (np.add.reduceat(column[self._holders], self._firsts) for column in coefficients.T / self.norms)
+        return np.column_stack([total.astype(np.float32) for total in sums])
 
 
 def _normal_equations(batches: Batches, landmark_spectra: Broadcast, languages: list[str]) -> Iterator[dict]:
@@ -128,7 +143,8 @@ def _classify(batches: Batches, shared_model: Broadcast) -> Iterator[dict]:
         readable = batch["text"].is_valid().to_numpy(zero_copy_only=False)
         names, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
         if languages and readable.any():
-            outputs = _project([spectrum(text) for text in batch["text"].drop_null().to_pylist()], vocabulary, weights)
+            spectra = [spectrum(text) for text in batch["text"].drop_null().to_pylist()]
+            outputs = _project(spectra, vocabulary, weights.__getitem__)
             names[readable] = np.array(languages, object)[outputs.argmax(axis=1)]
             scores[readable] = np.clip((outputs.max(axis=1) + 1) / 2, 0, 1).round(4)
         yield {"doc_id": batch["doc_id"], "lang_pred": names, "score": scores}
