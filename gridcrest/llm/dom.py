@@ -1,7 +1,7 @@
 """A page as a tree of block elements whose leaves hold text. Broken markup is read much as a browser would."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -26,18 +26,18 @@ _ENDS = {
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    |(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])[^>]*+(?<!/).*?(?:</\1\s*>|\Z)
     |(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)
     |[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 
 
 def decode_references(text: str) -> str:
-    """Like ``html.unescape``, which would refuse a number of thousands of digits."""
-    return unescape(_OVERLONG_REFERENCE.sub("&#xFFFD", text)) if "&" in text else text
+    """Like ``html.unescape``, which would refuse a number of thousands of digits. Eight are out of range already."""
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def parse_attributes(source: str) -> dict[str, str]:
@@ -66,9 +66,10 @@ class Node:
             pending += reversed(node.children)
 
 
-def parse(html: str) -> Node:
+def parse(html: str, is_unwanted: Callable[[dict[str, str]], bool] = is_hidden) -> Node:
     """The tree of a page without its scripts, styles, comments and controls. References are decoded, and white space
-    inside a run of text becomes one space. Elements nest to any depth."""
+    inside a run of text becomes one space. Elements nest to any depth. An inline element is left out if it
+    ``is_unwanted`` for its attributes."""
     stack, n_open = [Node("body", {})], dict.fromkeys(_BLOCKS, 0)
     run, links, link_chars, in_link, muted = [], 0, 0, False, []
     parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, "", "br", ""]
@@ -100,7 +101,7 @@ def parse(html: str) -> Node:
         elif tag == "a":
             in_link, links = not closing, links + (not closing)
         elif not (closing or tag in _VOID or attributes.endswith("/")):
-            if tag in _CONTROLS or attributes and is_hidden(parse_attributes(attributes)):
+            if tag in _CONTROLS or attributes and is_unwanted(parse_attributes(attributes)):
                 muted = [tag]
     return stack[0]
 

@@ -6,7 +6,7 @@ Unclosed tags can nest a page to any depth, so nothing here recurses.
 import json
 import re
 from collections import Counter
-from collections.abc import Generator, Iterator
+from collections.abc import Container, Generator, Iterator
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -15,14 +15,29 @@ from gridcrest.llm import dom
 
 # Tags, roles, and words in classes and ids by which a page itself marks what is not its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related search share sharing sidebar
+    signup social subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Words that only say where an element is or how it is built.
+_PLACE_WORDS = _ARTICLE_WORDS | frozenset(
+    """area bar block bottom box container left links list main page primary right secondary section site slot top wrap
+    wrapper""".split()
+)
+# Names that tell what an element has around or inside it, rather than what it is.
+_QUALIFIED_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|\S+[-_](?:open|closed|enabled|disabled)(?!\S))"
+)
+
+# Text weighs this much less for every element around it that is marked as furniture.
+_MARKED_WEIGHT = 1 / 64
+
+# In an article's header, a line shorter than this that is no heading or sentence is a byline or date.
+_LEAD_CHARS = 80
 
 # Elements that structure running text. Their text counts for the container around them.
 _PROSE_TAGS = dom.HEADINGS | frozenset("blockquote dd dl dt figure header li ol p pre table tbody thead tr ul".split())
@@ -34,7 +49,10 @@ _SIGNS = {"main": _MAIN, "article": _ARTICLE, "h1": _TITLE}
 
 
 class Block(NamedTuple):
-    """A node of a layout. Only a leaf has ``text``, its ``digest``, and a ``mass``: its characters outside links."""
+    """A node of a layout. Only a leaf has ``text``, its ``digest``, and a ``mass``: its characters outside links.
+
+    It ``is_marked`` if the page itself presents it as furniture.
+    """
 
     label: str
     digest: int
@@ -42,6 +60,7 @@ class Block(NamedTuple):
     tag: str = ""
     text: str = ""
     mass: int = 0
+    is_marked: bool = False
 
     def walk(self) -> Iterator["Block"]:
         pending = [self]
@@ -50,6 +69,15 @@ class Block(NamedTuple):
             yield block
             pending += reversed(block.children)
 
+    def content(self, spared: Container[int] = ()) -> Iterator["Block"]:
+        """The leaves that no marked block below this one encloses, unless that block's identity is spared."""
+        pending = [self]
+        while pending:
+            block = pending.pop()
+            if block.digest:
+                yield block
+            pending += [child for child in reversed(block.children) if not child.is_marked or id(child) in spared]
+
 
 def _totals(root: dom.Node) -> dict[dom.Node, tuple[int, int, int, int]]:
     """For each node with all below it: its signs of content, links, characters in links, and characters."""
@@ -74,57 +102,73 @@ def _is_menu(signs: int, links: int, link_chars: int, chars: int) -> bool:
     return not signs and links >= 3 and link_chars + 3 * links >= 0.8 * chars
 
 
-def _element(node: dom.Node, declared: bool, totals: tuple) -> tuple[str, str, list[dom.Node]]:
-    """An element's label and tag, and its parts that may be content. Furniture has none."""
-    tag, label, words, parts = node.tag, node.tag, set(), node.children
+def _words(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _QUALIFIED_NAME.sub("", names)))
+
+
+def _is_inline_furniture(attributes: dict[str, str]) -> bool:
+    return dom.is_hidden(attributes) or bool(_words(attributes.get("class", "")) & _ADVERT_WORDS)
+
+
+def _telling_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words of an element's classes and role, and of its id unless that is an anchor named after a topic."""
+    anchor = _words(attributes.get("id", ""))
+    telling = _COMMENT_WORDS | {"ad", "ads"} if tag == "section" else _FURNITURE_WORDS
+    is_topic = tag in dom.HEADINGS or not anchor - _PLACE_WORDS <= telling
+    return _words(f"{attributes.get('class', '')} {attributes.get('role', '')}") | (set() if is_topic else anchor)
+
+
+def _element(node: dom.Node, declared: bool, signs: int) -> tuple[str, str, bool, bool]:
+    """An element's label and tag, whether it is marked as furniture, and whether it is an article's own header."""
+    tag, label, words = node.tag, node.tag, frozenset()
     if attributes := node.attributes:
         names = _QUALIFIED_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-        label = " ".join([tag, *re.sub(r"\d", "", names).split()[:1]])
+        label, words = " ".join([tag, *re.sub(r"\d", "", names).split()[:1]]), _telling_words(tag, attributes)
         tag = attributes["role"] if attributes.get("role") in ("article", "main") else tag
+    elif tag not in _FURNITURE_TAGS:
+        return label, tag, False, False
     hints = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    if hints == {"header"} and (declared or words & _ARTICLE_WORDS):
-        parts = [inner for inner in node.walk() if inner.tag in dom.HEADINGS] if tag not in dom.HEADINGS else parts
-    elif (hints and not _holds_article(totals[0])) or dom.is_hidden(attributes) or _is_menu(*totals):
-        parts = []
-    return label, tag, parts
+    heads_article = hints == {"header"} and bool(declared or words & _ARTICLE_WORDS)
+    is_marked = bool(hints) and not (heads_article or _holds_article(signs)) or dom.is_hidden(attributes)
+    return label, tag, is_marked, heads_article
 
 
 def read_layout(html: str | None) -> Block:
-    """A page without its furniture. Text that the page declares to be its article weighs more."""
-    root = dom.parse(html or "")
-    totals, blocks, elements, pending = _totals(root), {}, [], [(root, False)]
+    """A page with its furniture marked, and without bare lists of links. A declared article's text weighs more."""
+    root = dom.parse(html or "", _is_inline_furniture)
+    totals, blocks, elements, pending = _totals(root), {}, [], [(root, False, False)]
     while pending:
-        node, declared = pending.pop()
-        if node.text:
-            mass = (len(node.text) - node.link_chars) * (_DECLARED_WEIGHT if declared else 1)
-            blocks[node] = Block(node.tag, xxh3_64_intdigest(node.text.encode()), [], node.tag, node.text, mass)
-        else:
-            label, tag, parts = _element(node, declared, totals[node])
-            elements.append((node, label, tag, parts))
-            pending += [(part, declared or tag in ("article", "main")) for part in parts]
-    for node, label, tag, parts in reversed(elements):
-        children = [blocks.pop(part) for part in parts if part in blocks]
-        if len(children) == 1 and children[0].tag == "#text" and tag not in ("article", "main", "body"):
-            blocks[node] = Block(label, children[0].digest, [], tag, children[0].text, children[0].mass)
+        node, declared, in_header = pending.pop()
+        if text := node.text:
+            mass = (len(text) - node.link_chars) * (_DECLARED_WEIGHT if declared else 1)
+            is_byline = in_header and len(text) < _LEAD_CHARS and text[-1] not in ".!?。"
+            blocks[node] = Block(node.tag, xxh3_64_intdigest(text.encode()), [], node.tag, text, mass, is_byline)
+        elif not _is_menu(*totals[node]):
+            label, tag, is_marked, heads_article = _element(node, declared, totals[node][0])
+            elements.append((node, label, tag, is_marked))
+            in_header = (in_header or heads_article) and tag not in dom.HEADINGS
+            pending += [(part, declared or tag in ("article", "main"), in_header) for part in node.children]
+    for node, label, tag, is_marked in reversed(elements):
+        children = [blocks.pop(part) for part in node.children if part in blocks]
+        if len(children) == 1 and (run := children[0]).tag == "#text" and tag not in ("article", "main", "body"):
+            blocks[node] = Block(label, run.digest, [], tag, run.text, run.mass, is_marked or run.is_marked)
         elif children:
-            blocks[node] = Block(label, 0, children, tag)
+            blocks[node] = Block(label, 0, children, tag, is_marked=is_marked)
     return blocks.get(root) or Block("body", 0, [], "body")
 
 
-def skeleton(layout: Block, with_text: bool = False) -> str:
-    """The whole layout as JSON: its nodes in page order, each with its number of children."""
-    nodes = [
-        (label, digest, len(children), tag, text if with_text else "", mass)
-        for label, digest, children, tag, text, mass in layout.walk()
-    ]
-    return json.dumps(nodes, separators=(",", ":"))
+def skeleton(layout: Block) -> tuple[str, str]:
+    """The layout as JSON, its nodes in page order with their numbers of children, and its texts, a line to a node."""
+    blocks = list(layout.walk())
+    nodes = [(label, digest, len(below), tag, mass, marked) for label, digest, below, tag, _, mass, marked in blocks]
+    return json.dumps(nodes, separators=(",", ":")), "\n".join(block.text for block in blocks)
 
 
-def from_skeleton(source: str) -> Block:
-    built = []
-    for label, digest, n_children, tag, text, mass in reversed(json.loads(source)):
-        built.append(Block(label, digest, [built.pop() for _ in range(n_children)], tag, text, mass))
+def from_skeleton(source: str, lines: str = "") -> Block:
+    built, texts = [], lines.split("\n")
+    for label, digest, n_children, tag, mass, is_marked in reversed(json.loads(source)):
+        children = [built.pop() for _ in range(n_children)]
+        built.append(Block(label, digest, children, tag, texts.pop() if lines else "", mass, is_marked))
     return built[0]
 
 
@@ -148,6 +192,10 @@ def _shapes(block: Block, seed: Block) -> tuple[list[tuple], int, int]:
     return list(shapes), numbers[id(block)], numbers[id(seed)]
 
 
+def _common_length(one: tuple, other: tuple) -> int:
+    return next((at for at, pair in enumerate(zip(one, other)) if pair[0] != pair[1]), min(len(one), len(other)))
+
+
 def _match(shapes: list[tuple], own: int, other: int) -> Generator[tuple[int, int], tuple, tuple]:
     """The weight of two shapes' best matching, and a chain of its children: both places, their chain, and the rest.
 
@@ -156,14 +204,16 @@ def _match(shapes: list[tuple], own: int, other: int) -> Generator[tuple[int, in
     (_, digest, children), (_, other_digest, others) = shapes[own], shapes[other]
     if not (children and others):
         return 3 if digest == other_digest != 0 else 1, None
-    # No partner outweighs one of the same shape, so a common beginning needs no search.
-    weight, chain, start = 1, None, 0
-    while start < min(len(children), len(others)) and children[start] == others[start]:
-        gain, inner = yield children[start], others[start]
-        weight, chain, start = weight + gain, (start, start, inner, chain), start + 1
-    others = others[start:]
+    # No partner outweighs one of the same shape, so a common beginning and a common end need no search.
+    start = _common_length(children, others)
+    n_last = _common_length(children[start:][::-1], others[start:][::-1])
+    end, other_end, weight, chain = len(children) - n_last, len(others) - n_last, 1, None
+    for place, column in [*enumerate(range(start)), *enumerate(range(other_end, len(others)), end)]:
+        gain, inner = yield children[place], others[column]
+        weight, chain = weight + gain, (place, column, inner, chain)
+    others = others[start:other_end]
     row = [(weight, chain)] * (len(others) + 1)
-    for place, child in enumerate(children[start:], start):
+    for place, child in enumerate(children[start:end], start):
         if place == start or child != children[place - 1]:
             gains = dict.fromkeys(others, (0, None))
             for shape in gains:
@@ -201,43 +251,50 @@ def align(block: Block, seed: Block) -> tuple[int, list[tuple[Block, Block]]]:
     return weight, matched
 
 
-def leaves_by_container(layout: Block) -> Iterator[tuple[Block, Block]]:
-    """Each leaf with the nearest element around it that is more than a list, a table or a quotation."""
-    pending = [(layout, child) for child in reversed(layout.children)]
+def leaves_by_container(layout: Block) -> Iterator[tuple[Block, Block, float]]:
+    """Each leaf between the nearest element around it that is more than a list, table or quotation, and its weight."""
+    pending = [(layout, child, 1.0) for child in reversed(layout.children)]
     while pending:
-        container, block = pending.pop()
+        container, block, share = pending.pop()
+        share *= _MARKED_WEIGHT if block.is_marked else 1
         if block.children:
-            pending += [(container if block.tag in _PROSE_TAGS else block, child) for child in reversed(block.children)]
+            container = container if block.tag in _PROSE_TAGS else block
+            pending += [(container, child, share) for child in reversed(block.children)]
         else:
-            yield container, block
+            yield container, block, share * block.mass
 
 
 def heaviest_container(layout: Block) -> Block:
     """The best guess at the content slot from one page alone. Ties go to the first."""
-    masses = Counter()
-    for container, leaf in leaves_by_container(layout):
-        masses[id(container)] += leaf.mass
-    return max(layout.walk(), key=lambda block: masses[id(block)])
+    weights = Counter()
+    for container, _, weight in leaves_by_container(layout):
+        weights[id(container)] += weight
+    return max(layout.walk(), key=lambda block: weights[id(block)])
 
 
 def article_around(layout: Block, slot: Block) -> list[Block]:
-    """The leaves of a slot, widened to the declared article, or else to sections like it and the title before it."""
+    """The leaves of a slot, widened to the declared article, or else to sections like it and the title before it.
+
+    Furniture inside is left out. Marks on the slot and on the elements around it have been overruled, and do not count.
+    """
     parents = {id(child): block for block in layout.walk() for child in block.children}
     line = [slot]
     while line[-1] is not layout:
         line.append(parents[id(line[-1])])
+    overruled = set(map(id, line))
     for block in line:
         if block.tag == "article":
-            return [leaf for leaf in block.walk() if leaf.text]
+            return list(block.content(overruled))
     while len(line) > 1 and line[0].label not in ("div", "td"):
         if line[0].tag != "section" and sum(child.label == line[0].label for child in line[1].children) == 1:
             break
         line.pop(0)
-    leaves = [leaf for leaf in line[0].walk() if leaf.text]
-    title = []
-    if not any(leaf.tag == "h1" for leaf in leaves):
+    leaves, title = list(line[0].content(overruled)), []
+    if leaves and not any(leaf.tag == "h1" for leaf in leaves):
+        shown = set(map(id, line[:3][-1].content(overruled)))
         for block in line[:3][-1].walk():
             if block is line[0]:
                 break
-            title = [block] if block.tag == "h1" else title
-    return [leaf for block in title for leaf in block.walk() if leaf.text] + leaves
+            if block.tag == "h1":
+                title = [leaf for leaf in block.content() if id(leaf) in shown] or title
+    return title + leaves

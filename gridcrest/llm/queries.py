@@ -85,9 +85,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, by wrappers learned from the same pages."""
-    pages = read_corpus(spark, data_dir, "pages")
-    texts = wrappers.extract_text(pages, wrappers.induce_wrappers(pages))
-    return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
+    texts = wrappers.extract_text(read_corpus(spark, data_dir, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "found_by")
 
 
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A host's pages are divided into layouts by their frames, and one typical page of each layout is its seed. Every page is
 aligned with its seed and votes, node by node, on whether the text there is the same. Spark sums the votes into the
-layout's wrapper: constant nodes are template, and the container with the most varying text is the content slot. A
-host's pages are never gathered in one place; only its different frames pass through one task.
+layout's wrapper: constant nodes are template, and the container with the most varying text is the content slot. Tags
+and class names that suggest furniture only lessen a text's weight in that vote. A host's pages are never gathered in
+one place; only its different frames pass through one task.
 """
 
 from collections import Counter, defaultdict
@@ -23,31 +24,30 @@ _HOST = r"coalesce(lower(regexp_extract(url, r'^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)
 # A layout goes by the frame that founded it.
 _KEYS = ["host", "layout"]
 
-# A node is constant if it repeats the seed's text in four other pages, in a quarter of the layout's, and in most that
-# have the node at all.
-_IS_CONSTANT = "n.same >= greatest(4, 0.25 * n_voters, 0.8 * n.matched)"
+# The number of different pages that it takes to tell a template from a coincidence.
+MIN_PAGES = 5
 
-# A frame with enough pages to show a template founds a layout, however like another it is.
-_FOUNDS_LAYOUT = "n_different > 4"
+# Pages may share a line by chance. So a container that mostly varies also counts its constant text, the less the more
+# pages have voted.
+_SLOT_WEIGHT = "weight * (1 + IF(varying_mass > constant_mass, constant_mass / varying_mass / matched / matched, 0))"
+_COUNTS = ("matched", "same", "varying_mass", "constant_mass")
 
-# Two pages may share a line by chance, so with one voter a container that mostly varies counts whole.
-_SLOT_WEIGHT = "varying_mass + IF(matched = 1 AND varying_mass > constant_mass, constant_mass, 0)"
 
-
-def _read_pages(batches: Batches, with_text: bool) -> Iterator[dict]:
+def _read_pages(batches: Batches) -> Iterator[dict]:
     for batch in slices(batches, "html", 4 << 20):
-        frames, skeletons = [], []
-        for page in map(layout.read_layout, batch["html"].to_pylist()):
-            frames.append("\n".join(sorted(layout.frame_labels(page))))
-            skeletons.append(layout.skeleton(page, with_text))
+        pages = map(layout.read_layout, batch["html"].to_pylist())
+        parts = zip(*(("\n".join(sorted(layout.frame_labels(page))), *layout.skeleton(page)) for page in pages))
         others = {name: batch[name] for name in batch.schema.names if name != "html"}
-        yield others | {"frame": frames, "skeleton": skeletons}
+        yield others | dict(zip(("frame", "skeleton", "lines"), parts))
 
 
-def _parsed(pages: DataFrame, with_text: bool = False) -> DataFrame:
-    """The rows with their ``html`` replaced by its ``skeleton`` and its ``frame``, a label to a line."""
-    schema = f"{pages.drop('html').schema.toDDL()}, frame string, skeleton string"
-    return map_batches(pages, _read_pages, schema, with_text)
+def _parsed(pages: DataFrame, *carried: str) -> DataFrame:
+    """Each page's ``host``, its ``frame`` with a label to a line, its ``skeleton``, and the ``lines`` that fill it."""
+    rows = pages.selectExpr(*carried, f"{_HOST} AS host", "string(html) AS html").selectExpr(
+        "*", "int(log(4, 1 + coalesce(octet_length(html), 0))) AS size_class", "xxhash64(html) AS draw"
+    )
+    schema = f"{rows.drop('html').schema.toDDL()}, frame string, skeleton string, lines string"
+    return map_batches(rows, _read_pages, schema)
 
 
 def _closest(labels: frozenset[str], founders: dict[str, list[tuple[str, frozenset[str]]]]) -> str | None:
@@ -101,8 +101,8 @@ def _seeds(pages: DataFrame) -> DataFrame:
 def _aligned(batch: pa.RecordBatch) -> Iterator[tuple[layout.Block, dict[int, tuple[int, bool]]]]:
     """Each page's layout, and by the identity of each matched block its seed node's number and whether texts agree."""
     seeds = {}
-    for skeleton, source in zip(batch["skeleton"].to_pylist(), batch["seed"].to_pylist()):
-        page = layout.from_skeleton(skeleton)
+    for skeleton, lines, source in zip(*(batch[name].to_pylist() for name in ("skeleton", "lines", "seed"))):
+        page = layout.from_skeleton(skeleton, lines)
         if source is None:
             yield page, {}
             continue
@@ -117,87 +117,96 @@ def _aligned(batch: pa.RecordBatch) -> Iterator[tuple[layout.Block, dict[int, tu
 def _vote(batches: Batches) -> Iterator[dict]:
     """Counts per layout and seed node. A page that agrees wherever it matches is a copy of the seed, so no evidence."""
     for batch in slices(batches, "skeleton", 4 << 20):
-        counts = {name: Counter() for name in ("matched", "same", "varying_mass", "constant_mass")}
+        counts = {name: Counter() for name in (*_COUNTS, "weight")}
         for host, frame, (page, matches) in zip(*(batch[name].to_pylist() for name in _KEYS), _aligned(batch)):
             leaves = list(layout.leaves_by_container(page))
             agreeing = {block for block, (_, same) in matches.items() if same}
-            if len(agreeing) == sum(id(leaf) in matches for _, leaf in leaves):
+            if len(agreeing) == sum(id(leaf) in matches for _, leaf, _ in leaves):
                 continue
             for number, same in matches.values():
                 counts["matched"][host, frame, number] += 1
                 counts["same"][host, frame, number] += same
-            for container, leaf in leaves:
+            for container, leaf, weight in leaves:
                 if id(container) in matches:
-                    mass = "constant_mass" if id(leaf) in agreeing else "varying_mass"
-                    counts[mass][host, frame, matches[id(container)][0]] += leaf.mass
+                    node, varies = (host, frame, matches[id(container)][0]), id(leaf) not in agreeing
+                    counts["varying_mass" if varies else "constant_mass"][node] += leaf.mass
+                    counts["weight"][node] += weight * varies
         keys = list(counts["matched"])
         sums = {name: [counter[key] for key in keys] for name, counter in counts.items()}
         yield {name: [key[at] for key in keys] for at, name in enumerate([*_KEYS, "node"])} | sums
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Learn from ``url`` and ``html`` of all pages a row per ``host`` and ``layout``: ``n_pages``, the ``seed``, and
-    the numbers of its ``slot`` and of its ``template`` nodes.
-
-    A layout gets no slot if it has a single page or next to nothing varies. It gets no template if most of the slot is
-    constant too, for then its pages are versions of one article. Pages without a host take no part.
-    """
-    pages = pages.selectExpr(f"{_HOST} AS host", "string(html) AS html").where("host != ''")
-    size_class = "int(log(4, 1 + coalesce(octet_length(html), 0))) AS size_class"
-    measures = ["matched", "same", "varying_mass", "constant_mass"]
+def _induce(parsed: DataFrame, min_pages: int) -> DataFrame:
+    # A node is constant if it has the seed's text in enough pages, in a quarter of the layout's, and in most that have
+    # the node at all.
+    is_constant = f"n.same >= greatest({min_pages - 1}, 0.25 * n_voters, 0.8 * n.matched)"
+    pages = parsed.where("host != ''").selectExpr("host", "size_class", "draw", "frame", "skeleton", "'' AS lines")
     with Workspace() as workspace:
-        pages = workspace.table(_parsed(pages.selectExpr("*", size_class, "xxhash64(html) AS draw")))
-        counts = "count(*) AS n_pages", "count(DISTINCT xxhash64(skeleton)) AS n_different"
-        frames = aggregate(pages, ["host", "frame"], *counts).selectExpr("*", f"{_FOUNDS_LAYOUT} AS founds")
+        founds = f"count(DISTINCT xxhash64(skeleton)) >= {min_pages} AS founds"
+        frames = aggregate(pages, ["host", "frame"], "count(*) AS n_pages", founds)
         pages = _with_layout(pages, workspace.table(_layouts(frames, may_found=True)))
         seeds = workspace.table(_seeds(pages))
         voters = hot_key_join(pages, seeds.where("seed IS NOT NULL"), _KEYS, "n_pages")
-        votes = map_batches(voters, _vote, f"host string, layout string, node int, {' bigint, '.join(measures)} bigint")
-        nodes = aggregate(votes, [*_KEYS, "node"], *(f"sum({name}) AS {name}" for name in measures))
+        schema = f"host string, layout string, node int, {' bigint, '.join(_COUNTS)} bigint, weight double"
+        sums = (f"sum({name}) AS {name}" for name in (*_COUNTS, "weight"))
         layouts = aggregate(
-            nodes,
+            aggregate(map_batches(voters, _vote, schema), [*_KEYS, "node"], *sums),
             _KEYS,
             "max(matched) AS n_voters",
             "max(constant_mass) AS most_constant",
-            f"max(struct({_SLOT_WEIGHT} AS weight, node, varying_mass, constant_mass)) AS best",
+            f"min(struct(-{_SLOT_WEIGHT} AS lightness, node, varying_mass, constant_mass)) AS best",
             "collect_list(IF(same > 0, struct(node, same, matched), NULL)) AS repeated",
         )
-        constant = f"filter(repeated, n -> {_IS_CONSTANT} AND best.varying_mass > best.constant_mass)"
+        constant = f"filter(repeated, n -> {is_constant} AND best.varying_mass > best.constant_mass)"
         wrappers = layouts.where("10 * best.varying_mass > most_constant").selectExpr(
             *_KEYS, "best.node AS slot", f"sort_array({constant}.node) AS template"
         )
         return stored(seeds.join(wrappers, _KEYS, "left"))
 
 
+def induce_wrappers(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Learn from ``url`` and ``html`` of all pages a row per ``host`` and ``layout``: ``n_pages``, the ``seed``, and
+    the numbers of its ``slot`` and of its ``template`` nodes.
+
+    It takes ``min_pages`` pages for a line to count as template, and as many different ones for a frame to found a
+    layout beside a similar one. Of containers that tie, the first is the slot. A layout gets no slot if it has a single
+    page or next to nothing varies. It gets no template if most of the slot is constant too, for then its pages are
+    versions of one article. Repeated rows each vote, unless they repeat the seed. Pages without a host take no part,
+    and an empty table gives no rows.
+    """
+    with Workspace() as workspace:
+        return _induce(workspace.table(_parsed(pages).drop("lines")), min_pages)
+
+
 def _extract(batches: Batches) -> Iterator[dict]:
-    for batch in slices(batches, "skeleton", 4 << 20):
-        texts, slots, templates = [], batch["slot"].to_pylist(), batch["template"].to_pylist()
+    for batch in slices(batches, "lines", 4 << 20):
+        texts, sources, slots, templates = [], [], batch["slot"].to_pylist(), batch["template"].to_pylist()
         for (page, matches), slot, template in zip(_aligned(batch), slots, templates):
             content = next((block for block in page.walk() if matches.get(id(block), (-1,))[0] == slot), None)
             leaves = layout.article_around(page, content or layout.heaviest_container(page))
             constant = {(number, True) for number in template or ()}
             texts.append("\n".join(leaf.text for leaf in leaves if matches.get(id(leaf)) not in constant))
-        yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+            sources.append("wrapper" if content else "fallback")
+        yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "found_by": sources}
 
 
-def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, wrappers: DataFrame | None = None, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row: its slot less the template, a line to a block.
 
-    Whatever a page itself marks as menu, header, footer, sidebar, notice, advert, form or comment is dropped first. A
-    page without a host or wrapper, or without its wrapper's slot, gives its container with the most text. Pages are
-    read whole, and a null or empty one gives an empty text. Repeated rows and null ids come back as they are, and other
-    columns are ignored. An empty table gives no rows. The wrappers may have been learned from other pages: each page
-    takes the one of its host whose frame is most like its own.
+    Whatever the page marks inside the slot as menu, footer, sidebar, notice, advert, form or comment is dropped too. A
+    page without a host or wrapper, or without its wrapper's slot, gives its container with the weightiest text, and
+    ``found_by`` then says fallback instead of wrapper. Pages are parsed once and whole, and a null or empty one gives
+    an empty text. Repeated rows and null ids come back as they are, and other columns are ignored. An empty table gives
+    no rows. Unless wrappers are given, they are learned from these pages as by :func:`induce_wrappers`. Each page takes
+    the one of its host whose frame is most like its own.
     """
-    rows = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", f"{_HOST} AS host", "string(html) AS html"
-    )
-    wrappers = wrappers.where("slot IS NOT NULL")
+    parsed = stored(_parsed(pages, "bigint(page_id) AS page_id", "string(url) AS url"))
+    wrappers = (_induce(parsed, min_pages) if wrappers is None else wrappers).where("slot IS NOT NULL")
     frames = stack(
         wrappers.selectExpr("host", "layout AS frame", "true AS founds"),
-        _parsed(rows.select("host", "html").where("host != ''")).selectExpr("host", "frame", "false AS founds"),
+        parsed.where("host != ''").selectExpr("host", "frame", "false AS founds"),
     )
     frames = aggregate(frames, ["host", "frame"], "count_if(NOT founds) AS n_pages", "any(founds) AS founds")
-    rows = _with_layout(_parsed(rows, with_text=True), stored(_layouts(frames, may_found=False)))
+    rows = _with_layout(parsed, stored(_layouts(frames, may_found=False)))
     joined = hot_key_join(rows, wrappers, _KEYS, "n_pages", "left")
-    return map_batches(joined, _extract, "page_id bigint, url string, text string")
+    return map_batches(joined, _extract, "page_id bigint, url string, text string, found_by string")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from gridcrest.llm import corpus, dom, layout, queries, wrappers
 from tests.llm.texts import corpus_frame, prose, write_corpus
-from tests.support import sort_tuples, tuples
+from tests.support import records, sort_tuples, tuples
 
 LINKS = '<a href="/">Home</a> | <a href="/a">{teaser}</a> | <a href="/b">More</a>'
 TEMPLATES = {
@@ -37,8 +37,10 @@ def page(kind, number, n_paragraphs):
 
 
 def assert_extracted(spark, folder, rows):
-    found = queries.page_texts(spark, write_corpus(folder, pages=[row[:3] for row in rows]))
-    assert tuples(found) == sort_tuples((page_id, url, text, len(text)) for page_id, url, _, text in rows)
+    found = records(queries.page_texts(spark, write_corpus(folder, pages=[row[:3] for row in rows])))
+    expected = sort_tuples((page_id, url, text, len(text)) for page_id, url, _, text in rows)
+    assert tuples(found, "page_id", "url", "text", "n_chars") == expected
+    return found
 
 
 def test_templates_are_learned_with_or_without_telling_names(spark, tmp_path, monkeypatch):
@@ -47,6 +49,33 @@ def test_templates_are_learned_with_or_without_telling_names(spark, tmp_path, mo
     assert_extracted(spark, tmp_path, [(page_id, *row) for page_id, row in enumerate(pages)])
 
 
+def test_votes_overrule_names_and_tags_that_suggest_furniture(spark, tmp_path):
+    surroundings = {
+        "form": "<form><div class=a>{}</div><div class=b><p>Imprint<p>Contact</div></form>",
+        "wrap": "<div class=content-sidebar-wrap><div class=a>{}</div><div class=sidebar><p>{chatter}<p>x</div></div>",
+        "open": '<article class="post comments-open">{}</article>',
+        "icon": "<svg><title/></svg><article>{}</article>",
+        "aside": f"<div class=terms><p>{prose('terms', 200)}<p>Thank you</div><aside>{{}}</aside>",
+    }
+    rows = []
+    for host, surrounding in surroundings.items():
+        for number in range(8):
+            title, *lines = [prose(f"{host} {number} {line}", 20) for line in range(4)]
+            markup = surrounding.format(f"<h2>{title}</h2><p>{'<p>'.join(lines)}", chatter=prose(number, 200))
+            rows.append((number, f"//{host}.example.org", markup, "\n".join([title, *lines])))
+    assert {row["found_by"] for row in assert_extracted(spark, tmp_path, rows)} == {"wrapper"}
+
+
+def test_topics_and_leads_stay_in_an_article_and_adverts_go(spark, tmp_path):
+    markup = """<article><header><h1>Title</h1><p>By A. Writer</p><p>The lead is a sentence.</p></header>
+        <h2 id=search>Search</h2><p>One<span class=advert>Buy</span> two<ins class=adsbygoogle>Buy</ins>
+        <section id=related-work><p>Three</section><section id=navigation><p>Four</section>
+        <div id=binary-search><p>Five</div><div id=share-box>Share</div><section id=comments><p>First!</section>"""
+    text = "Title\nThe lead is a sentence.\nSearch\nOne two\nThree\nFour\nFive"
+    [found] = assert_extracted(spark, tmp_path, [(1, "//lone.example.org", markup, text)])
+    assert found["found_by"] == "fallback"
+
+
 def test_lone_copied_odd_and_very_long_pages(spark, tmp_path):
     _, markup, text = page("semantic", 1, 5)
     rows = [
@@ -118,7 +147,7 @@ def test_furniture_is_told_from_the_article_at_any_depth(spark, tmp_path):
 
 def test_a_deep_end_tag_closes_only_its_own_element():
     markup = f"<div class=sidebar>{'<div>' * 150}deep{'</div>' * 150}still aside</div><p>Story"
-    assert [block.text for block in layout.read_layout(markup).walk() if block.text] == ["Story"]
+    assert [block.text for block in layout.read_layout(markup).content()] == ["Story"]
 
 
 def test_the_sample(spark, sample_dir, table):
@@ -137,6 +166,7 @@ def test_the_sample(spark, sample_dir, table):
         ("<P title='a>b'>un<I>broken</I>&nbsp;&#233;&lt;p&gt; 1 < 2", "unbroken é<p> 1 < 2"),
         ("a<!-- <p>x --> b<SCRIPT>'<p>'</SCRIPT ><style>p{}", "a b"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="overlong reference"),
+        pytest.param(f"&#{'0' * 5000}65;", "A", id="padded reference"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div>d<br>e", "a\nb\nc\nd\ne"),
         ("<p>a<button>x</button><svg/><span hidden><span>y</span>z</span> b<p cut", "a b"),
     ],
