@@ -24,11 +24,15 @@ DERIVATIVE_SCHEMA = """
 
 Headers = list[tuple[str, str]]
 
+# A payload that inflates to more than this is taken for a compression bomb.
+MOST_INFLATED_BYTES = 256 << 20
+
+_GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _DESCRIBED = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)|(script|style|title)(?=[\s>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
+    rf"""<(?:!--.*?(?:-->|\Z)|(script|style|title)(?=[\s>])[^>]*+(?<!/)>?(.*?)(?:</\1\s*>|\Z)
     |(a|img|link|meta)(\s{dom.ATTRIBUTES}))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
@@ -62,17 +66,32 @@ def _digest_holds(stated: str | None, data: bytes) -> bool:
 def _unchunk(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):
+        if size < 0:
+            raise ValueError("A chunk has a negative size.")
         chunks.append(stream.read(min(size, len(body))))
         stream.readline()
     return b"".join(chunks)
 
 
+def _inflate(body: bytes) -> bytes:
+    """Undo zlib or raw deflate, or gzip with all its members."""
+    has_header = body.startswith(_GZIP_MAGIC) or int.from_bytes(body[:2]) % 31 == 0 and body[0] % 16 == 8
+    members, room = [], MOST_INFLATED_BYTES
+    while not members or body.startswith(_GZIP_MAGIC):
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+        members.append(inflater.decompress(body, room + 1))
+        body, room = inflater.unused_data, room - len(members[-1])
+        if room < 0 or not inflater.eof:
+            raise ValueError("The payload breaks off, or inflates beyond all reason.")
+    return b"".join(members)
+
+
 def _decode(body: bytes, http: dict[str, str]) -> str:
     """The payload as text. Raises ``ValueError`` or ``zlib.error`` if its transfer or content coding is broken."""
     if "chunked" in http.get("transfer-encoding", "").lower():
         body = _unchunk(body)
-    if http.get("content-encoding", "").lower() not in ("", "identity"):
-        body = zlib.decompress(body, 32 + zlib.MAX_WBITS)
+    if body and http.get("content-encoding", "").lower() not in ("", "identity"):
+        body = _inflate(body)
     declared = _CHARSET.search(http.get("content-type", "").encode()) or _CHARSET.search(body, 0, 1024)
     charset = declared[1].decode() if declared and not body.startswith(codecs.BOM_UTF8) else "utf-8-sig"
     try:
@@ -173,7 +192,8 @@ def derive(records: DataFrame) -> DataFrame:
     same bytes, as does a repeated row. Records of other types give nothing, and other columns are ignored.
 
     A response that is ``truncated``, ``undecodable`` or has a ``digest_mismatch`` says so in ``problem``. A null or
-    malformed record gives one row with the problem ``unreadable`` and no record. An empty table gives no rows.
+    malformed record gives one row with the problem ``unreadable`` and no record. Payloads are read whole, but
+    one that inflates beyond ``MOST_INFLATED_BYTES`` is undecodable. An empty table gives no rows.
     """
     return map_batches(records.selectExpr("binary(record) AS record"), _derive_partition, DERIVATIVE_SCHEMA)
 
@@ -182,7 +202,7 @@ def _records(stream: io.BufferedIOBase) -> Iterator[bytes | None]:
     """The records of a plain or gzipped archive. Where the compression breaks off, a null stands for the rest."""
     try:
         with stream:
-            is_gzipped = stream.read(2) == b"\x1f\x8b"
+            is_gzipped = stream.read(2) == _GZIP_MAGIC
             stream.seek(0)
             yield from _split_stream(gzip.open(stream) if is_gzipped else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
