@@ -154,7 +154,7 @@ def fit_finished(days: DataFrame) -> DataFrame:
 
 
 def score_running(days: DataFrame, models: DataFrame) -> DataFrame:
-    """The scores of ``live_scores`` for the days of a running summer, from models that ``fit_finished`` made earlier."""
+    """The scores of ``live_scores`` for the days of a running summer, from models that ``fit_finished`` made."""
     filled = scorable_days(days).join(models, "respondent").selectExpr(
         "* EXCEPT (days_left)",
         f"{_TO_SUMMER_END} AS days_left",

@@ -216,7 +216,7 @@ class Warehouse:
             return self.table(table).replace(rows)
 
     def merge(self, table: str, stored: DataFrame, rows: DataFrame, **notes: str) -> DataFrame:
-        """Put ``rows`` in place of a part of a table's ``stored`` rows. Only the differences are written and returned."""
+        """Put ``rows`` in place of some of a table's ``stored`` rows. Only the differences are written and returned."""
         target = self.table(table)
         changes = materialize(differences(stored, rows, target.key))
         with self.transaction():
@@ -241,7 +241,7 @@ class Warehouse:
         return self._log.revision(table) > 0
 
     def is_current(self, table: str, weather: str | None = None) -> bool:
-        """Whether the table exists, nothing that it is built from has changed since, and it has no other ``weather``."""
+        """Whether the table exists, nothing it is built from has changed since, and it has no other ``weather``."""
         log = self._log.at()
         notes = log.entry(table)
         if not notes or (weather and notes.get("weather", weather) != weather):

@@ -17,9 +17,8 @@ def test_the_samples_close_equals_the_single_analyses_before_and_after(spark, qu
     landed = [row for row in table("load_landed") if row["period_text"] < "2026"]
     others = {name: table(name) for name in ("load_runs", "respondents", "weather_obs", "weather_stations")}
     data_dir, last_day = write_tables(tmp_path, load_landed=landed, **others), Options(as_of=date(2025, 9, 30))
-    old_alarms, scores, old_levels = (
-        records(QUERIES[name](spark, data_dir, last_day)) for name in ("rule_alarms", "live_peak_scores", "return_levels")
-    )
+    earlier = ("rule_alarms", "live_peak_scores", "return_levels")
+    old_alarms, scores, old_levels = (records(QUERIES[name](spark, data_dir, last_day)) for name in earlier)
     floors = [dict(tuples(rows, "respondent", "floor_mw")) for rows in (old_alarms, sql("rule_alarms"))]
     levels = [
         {row["respondent"]: row["level_mw"] for row in rows if row["return_summers"] == 10}
@@ -59,7 +58,8 @@ def test_the_samples_close_equals_the_single_analyses_before_and_after(spark, qu
 
 def test_kept_models_call_the_next_summer_as_freshly_fitted_ones_do(query, sql):
     calls, day = query("morning_calls"), ("respondent", "date_local")
-    assert_close(tuples(calls, *day, "bar_mw", "rule_alarm"), tuples(sql("stream_peak_alarms"), *day, "bar_mw", "alarm"))
+    by_rule = tuples(sql("stream_peak_alarms"), *day, "bar_mw", "alarm")
+    assert_close(tuples(calls, *day, "bar_mw", "rule_alarm"), by_rule)
     scored = tuples([call for call in calls if call["p_hat"] is not None], *day, "p_hat", "classifier_alarm")
     assert_close(scored, tuples(query("live_peak_scores"), *day, "p_hat", "alarm"))
     assert scored
@@ -72,7 +72,7 @@ def test_a_close_is_refused_early_undone_by_a_stop_and_never_doubled(spark, tmp_
         load_landed=[raw_row("r1", *reading, series) for reading in hours.items() for series in ("D", "DF")],
         load_runs=[run_row("r1")],
         bulk_demand=[("R1", at("2025-07-02T20"), 61000.0, "h2.csv", at("2026-01-01"))],
-        curtail_sites=[(1, "R1", None, 10.0, None, None), (2, "R1", None, 0.0, 1.0, 1.0), (3, "r1", None, 1.0, 1.0, 1.0)],
+        curtail_sites=[(1, "R1", None, 10.0, None, None), (2, "R1", None, 0, 1, 1), (3, "r1", None, 1, 1, 1)],
     )
     data = Dataset(spark, data_dir, Options(as_of=date(2025, 10, 1), output_dir=str(tmp_path / "warehouse")))
     warehouse, close = data.warehouse, QUERIES["close_summer"]
