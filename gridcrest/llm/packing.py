@@ -99,10 +99,17 @@ def fill_sequences(pieces: Iterable[Piece], limits: Limits) -> Iterator[list[Pie
         yield sequence
 
 
+def _encoder(tokenizer: Broadcast) -> Encoder:
+    """A worker keeps a broadcast's value from task to task. So the encoder is kept there, with the words it knows."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
+
+
 def _pack_partition(batches: Batches, tokenizer: Broadcast, limits: Limits, end_id: int) -> Iterator[dict]:
     names = [field.split()[0] for field in PIECE_SCHEMA.split(",")]
     sequence_id = TaskContext.get().partitionId() << 32
-    for pool in batched(_pieces(batches, Encoder(tokenizer.value), limits, end_id), limits.pool):
+    for pool in batched(_pieces(batches, _encoder(tokenizer), limits, end_id), limits.pool):
         rows = []
         for sequence in fill_sequences(pool, limits):
             offset = 0
@@ -128,13 +135,14 @@ def pack(
     piece's ids as little-endian 32-bit integers, of which the last ``loss_tokens`` bear loss. ``start`` is its place in
     the example and ``offset`` in the sequence. Sequence ids are unique but not consecutive.
 
-    A null text or prompt counts as empty. Repeated rows and null ids are packed like any others, and other columns are
-    ignored. Each partition is sorted first, so a retried task packs it the same way. An empty table gives no rows.
+    A null text or prompt counts as empty, and a long one is cut into as many pieces as it takes. Repeated rows and null
+    ids are packed like any others, and other columns are ignored. Each partition is sorted first, so a retried task
+    packs it the same way. An empty table gives no rows.
     """
     examples = docs.select(
         F.col("doc_id").cast("bigint"),
         (F.col(prompt) if prompt else F.lit(None)).cast("string").alias("prompt"),
         F.col("text").cast("string"),
     ).sortWithinPartitions("doc_id", "prompt", "text")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     return map_batches(examples, _pack_partition, PIECE_SCHEMA, tokenizer, limits, end_id)

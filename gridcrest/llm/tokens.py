@@ -1,16 +1,27 @@
 """Token ids for batches of texts. A corpus repeats its words, so each is sent through the tokenizer only once."""
 
 import json
+import re
+from array import array
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 150
+_GENERATION_BYTES = 64 << 20
+_ENTRY_BYTES = 120
 _BREAKS = b" \n.,"
 
+# A byte-level tokenizer never splits such a word before its model sees it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# Byte-level vocabularies write each byte that is not visible in Latin-1 as the next code point from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer never looks across the places where :func:`_word_starts` cuts."""
@@ -21,7 +32,8 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            added["rstrip"] or set(added["content"].encode()) & set(_BREAKS) for added in definition["added_tokens"]
+            added["rstrip"] or set(added["content"].encode()) & set(_BREAKS) or _PLAIN_WORD.fullmatch(added["content"])
+            for added in definition["added_tokens"]
         )
     )
 
@@ -42,7 +54,10 @@ def _offsets(values: pa.Array) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer, given as the text of its JSON file, that remembers a bounded number of words."""
+    """A tokenizer, given as the text of its JSON file, that remembers a bounded number of words.
+
+    It keeps two generations of them. When the younger is full, the words that were not met again in it are forgotten.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -50,19 +65,34 @@ class Encoder:
         self.tokenizer.no_padding()
         self.by_words = _splits_at_words(json.loads(definition))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.known_bytes = 0
 
-    def _learn(self, words: list[str]) -> None:
-        if self.known_bytes > _CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        new = [word for word in words if word not in self.known]
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
+    def _tokenize(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Plain ones go straight to the model, which is three times as fast."""
+        model, others = self.tokenizer.model, []
+        for word in words:
+            if self.by_words and _PLAIN_WORD.fullmatch(word):
+                tokens = model.tokenize(word.encode().decode("latin-1").translate(_STAND_INS))
+                yield word, array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append(word)
+        for some in batched(others, 4096):
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
+            ids = array("I", encoding.ids).tobytes()
             bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            self.known.update(zip(some, (ids[first:last] for first, last in zip(bounds, bounds[1:]))))
-            self.known_bytes += _ENTRY_BYTES * len(some) + 2 * len(ids)
+            yield from zip(some, (ids[first:last] for first, last in zip(bounds, bounds[1:])))
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        if self.known_bytes > _GENERATION_BYTES:
+            self.older, self.known, self.known_bytes = self.known, {}, 0
+        found = list(map(self.known.get, words))
+        met = {word: self.older.get(word) for word, ids in zip(words, found) if ids is None}
+        met.update(self._tokenize([word for word, ids in met.items() if ids is None]))
+        self.known |= met
+        self.known_bytes += _ENTRY_BYTES * len(met) + 2 * sum(map(len, met.values()))
+        filling = iter(met.values())
+        return [next(filling) if ids is None else ids for ids in found]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids, exactly as the tokenizer gives them for the whole text. A null text has none."""
@@ -74,7 +104,6 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
         vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(vocabulary)
-        pieces = pa.array([self.known[word] for word in vocabulary], pa.large_binary()).take(coded.indices)
+        pieces = pa.array(self._look_up(vocabulary), pa.large_binary()).take(coded.indices)
         bounds = _offsets(pieces)[np.searchsorted(cuts, offsets)] // 4
-        return np.split(np.frombuffer(pieces.buffers()[2] or b"", "<u4", bounds[-1]), bounds[1:-1])
+        return np.split(np.frombuffer(pieces.buffers()[2] or b"", np.uint32, bounds[-1]), bounds[1:-1])
