@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gridcrest.frames import aggregate
+from gridcrest.frames import aggregate, lookup_join
 from gridcrest.llm.corpus import Workspace
 
 
@@ -13,12 +13,16 @@ def _is_settled(edges: DataFrame) -> bool:
     return degrees.where("points > 0 AND degree > 1").count() == 0
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Hand each node's smaller neighbours, and then its larger ones, over to its smallest neighbour."""
-    smallest = aggregate(edges, ["node"], "min(root) AS smallest")
-    edges = edges.join(smallest, "node").selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+def _contract(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Hand each node's smaller neighbours, and then its larger ones, over to its smallest neighbour.
+
+    The centre of a large star is a hot key in either join, so both are salted unless they are broadcast.
+    """
+    handed = lookup_join(edges, aggregate(edges, ["node"], "min(root) AS smallest"), ["node"])
+    edges = workspace.table(handed.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root"))
     smallest = aggregate(edges, ["node"], "min(root) AS smallest").withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+    moved = lookup_join(edges, smallest, ["root"], "left")
+    return moved.selectExpr("node", "coalesce(smallest, root) AS root").distinct()
 
 
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -29,5 +33,5 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """
     edges = workspace.table(edges.select("node", "root").where("node > root").distinct())
     while not _is_settled(edges):
-        edges = workspace.table(_contract(edges))
+        edges = workspace.table(_contract(edges, workspace))
     return edges

@@ -156,9 +156,9 @@ def _deal_blocks(homed: DataFrame, similarity: Similarity, workspace: Workspace)
 def _block_members(nodes: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """The nodes that share a prefix shingle with another, each with those ``shared`` shingles and its ``block``."""
     postings = nodes.selectExpr("explode(prefix) AS shingle", "node")
-    lists = aggregate(postings, ["shingle"], "count(*) AS length").where("length > 1")
+    lists = workspace.table(aggregate(postings, ["shingle"], "count(*) AS length").where("length > 1"))
     met = aggregate(
-        postings.join(lists, "shingle"),
+        hot_key_join(postings, lists, ["shingle"], "length"),
         ["node"],
         "collect_list(shingle) AS shared",
         "max(struct(length, shingle)) AS longest",

@@ -55,8 +55,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 90% on three-word shingles."""
-    return jaccard.duplicate_groups(read_corpus(spark, data_dir), jaccard.Similarity(shingle_words=3, percent=90))
+    """Each document's group, at a Jaccard similarity of 90% on three-word shingles."""
+    similarity = jaccard.Similarity(shingle_words=3, percent=90)
+    return jaccard.duplicate_groups(read_corpus(spark, data_dir), similarity, count_links=False)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
