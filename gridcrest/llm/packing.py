@@ -17,6 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcrest.frames import first_per_key
 from gridcrest.llm.arrays import Batches, map_batches, slices
 from gridcrest.llm.tokens import Encoder
 
@@ -146,3 +147,16 @@ def pack(
     ).sortWithinPartitions("doc_id", "prompt", "text")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     return map_batches(examples, _pack_partition, PIECE_SCHEMA, tokenizer, limits, end_id)
+
+
+def exchanges(turns: DataFrame) -> DataFrame:
+    """The examples in conversations: each assistant ``turn`` as ``text``, after the turn before it as ``prompt``.
+
+    ``doc_id`` is a hash of ``conv_id`` and ``turn``. Of rows that share both, the first by role and text counts. A turn
+    without a number or a predecessor has a null prompt. Other columns are ignored.
+    """
+    place = ["conv_id", "turn"]
+    single = first_per_key(turns.select(*place, "role", "text"), place, "role NULLS LAST, text NULLS LAST")
+    prompts = single.selectExpr("conv_id", "bigint(turn) + 1 AS turn", "text AS prompt")
+    answers = single.where("role = 'assistant'").join(prompts.hint("merge"), place, "left")
+    return answers.selectExpr("xxhash64(conv_id, turn) AS doc_id", *place, "prompt", "text")

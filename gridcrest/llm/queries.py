@@ -10,6 +10,9 @@ from gridcrest.llm import copies, decontamination, jaccard, language, licenses,
 # Running text may be cut anywhere, so gaps of 8 tokens or more are filled by cutting.
 DOCUMENT_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024, top_up=8)
 
+# An exchange is cut only if it is too large by itself. The other limits even out the loss from sequence to sequence.
+EXCHANGE_LIMITS = packing.Limits(tokens=2048, segments=8, loss_tokens=1536)
+
 # The findings that are reported on their own, so that figures stay comparable as templates and recognizers are added.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -68,6 +71,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each assistant turn of ``conversations`` with its prompt, packed so that only the assistant's ids bear loss."""
+    examples = packing.exchanges(read_corpus(spark, data_dir, "conversations"))
+    return packing.pack(examples, packing.default_tokenizer(), EXCHANGE_LIMITS, prompt="prompt")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, and how often and where the base phrases stand in it."""
     base = f"filter(matches, match -> match.phrase IN ({literals(BASE_PHRASES)})) AS base"
