@@ -44,7 +44,7 @@ class Shape:
     """
 
     groups: tuple[str, ...] = LETTER_GROUPS
-    spread_levels: int = 3
+    spread_levels: int = 4
     block_code_points: int = 1 << 21
 
     def __post_init__(self):

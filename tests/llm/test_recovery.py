@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from gridcrest.llm import corpus, queries
+from gridcrest.llm import corpus, queries, spelling
 from tests.failures import losing_shuffle_output
 from tests.support import assert_same_rows, records, settings
 
@@ -12,6 +12,10 @@ def unique_documents(spark, data_dir):
     return corpus_pipeline.drop_near_duplicates(spark, queries.read_corpus(spark, data_dir), data_dir)
 
 
+def spelling_variants(spark, data_dir):
+    return spelling.group_variants(spelling.word_occurrences(queries.read_corpus(spark, data_dir)))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -21,6 +25,8 @@ def unique_documents(spark, data_dir):
         queries.license_notices,
         queries.page_texts,
         queries.repeat_removals,
+        queries.exact_copies,
+        spelling_variants,
     ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, sample_dir, job, monkeypatch):

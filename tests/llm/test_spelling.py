@@ -86,4 +86,4 @@ def test_an_empty_table_and_impossible_parameters(spark):
     with pytest.raises(ValueError, match="twice"):
         spelling.group_variants(words, ratio=1)
     with pytest.raises(ValueError, match="disjoint"):
-        spelling.Shape(("ab", "bc", "d"))
+        spelling.Shape(("ab", "bc", "d", "e"))
