@@ -22,7 +22,7 @@ _TABLES = "tables.json"
 
 
 class WriteConflictError(RuntimeError):
-    """Another job has begun to write to the same tables. Nothing of this one has been committed."""
+    """Another job has changed a table while this one was writing to it. Nothing of this one has been committed."""
 
 
 class CommitLog:
@@ -83,21 +83,34 @@ class CommitLog:
         if self.is_writing:
             yield self._number
             return
-        base, number = self.at(), self._next_number()
-        filesystem.write_text(self.spark, self._file(number, _STARTED), "")
-        self._number, self.is_writing = number, True
+        base = self.at()
+        self._number, self.is_writing = self._claim(), True
         try:
-            yield number
-            if self._next_number() > number + 1 or base._last_committed(number) > base._number:
-                raise WriteConflictError(f"Another job is writing to {self.root}.")
-            filesystem.write_text(self.spark, self._file(number, _TABLES), json.dumps(self._entries))
-            filesystem.touch(self.spark, self._file(number, filesystem.SUCCESS_MARKER))
+            yield self._number
+            self._commit(base)
         except BaseException:
             self._number, self._entries = base._number, base._entries
             raise
         finally:
             self.is_writing = False
 
+    def _claim(self) -> int:
+        number = self._next_number()
+        filesystem.write_text(self.spark, self._file(number, _STARTED), "")
+        return number
+
+    def _commit(self, base: Self) -> None:
+        """Commit the entries that differ from the base. Jobs that have meanwhile written other tables come first."""
+        own = {table: entry for table, entry in self._entries.items() if entry != base.entry(table)}
+        if self._has(self._number + 1, _STARTED):
+            self._number = self._claim()
+        latest = base.at(base._last_committed(self._number) or None)
+        if clashes := [table for table in own if latest.entry(table) != base.entry(table)]:
+            raise WriteConflictError(f"Another job has changed {', '.join(clashes)} in {self.root}.")
+        self._entries = latest.entries() | own
+        filesystem.write_text(self.spark, self._file(self._number, _TABLES), json.dumps(self._entries))
+        filesystem.touch(self.spark, self._file(self._number, filesystem.SUCCESS_MARKER))
+
     def _file(self, number: int, name: str) -> str:
         return f"{self.root}/commits/batch_no={number}/{name}"
 
