@@ -231,6 +231,7 @@ def redact(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
     """Every row, with each span of :func:`find_spans` replaced in ``text`` by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one mark, named after the first and longest. Null texts and all other columns are kept.
+    Repeated rows each come back, and an empty table gives no rows.
     """
 
     def masked(texts: pa.Array) -> pa.Array:

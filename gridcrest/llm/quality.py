@@ -128,5 +128,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """The rows that pass every rule, with all their columns."""
+    """The rows that pass every rule, with all their columns.
+
+    A null or empty text fails. Repeated rows stay or go together, and an empty table gives no rows.
+    """
     return docs.where(verdict(rules, stop_words).kept)

@@ -20,6 +20,7 @@ QUERIES = [
     queries.page_texts,
     queries.repeat_removals,
     queries.personal_data,
+    queries.exact_copies,
     corpus_pipeline.run,
 ]
 
@@ -27,8 +28,8 @@ QUERIES = [
 def test_every_stages_decision_reaches_the_packed_ids(spark, tmp_path):
     clean, long, item, letter = prose(1, 300), prose(2, 60_000), prose(3, 20), prose(4, 80)
     unwanted = [edited(clean, 1, 2), clean, f"{prose(5, 90)} {item}", "buy now " * 60]
-    texts = [clean, *unwanted, f"{letter} a@example.org", long]
-    data_dir = write_corpus(tmp_path, documents=with_oddities(texts), benchmark=[(1, item)])
+    texts = [clean, *unwanted, f"{letter} a@example.org", long, f"{prose(6, 90)} Who wrote it?"]
+    data_dir = write_corpus(tmp_path, documents=with_oddities(texts), benchmark=[(1, item), (2, "who wrote it")])
     tokenizer = Tokenizer.from_file(str(packing.default_tokenizer()))
     packed = {
         doc_id: np.frombuffer(b"".join(ids for _, ids in tuples(pieces, "start", "ids")), "<u4")[:-1].tolist()
