@@ -2,7 +2,8 @@
 
 The trie is spread over the cluster. A word's length and its first few counts name its branch, and a large branch is
 cut into blocks. Spark walks those upper levels by sending each word to the few branches that one edit can reach. Each
-task then holds one block's trie at a time, and searches it for the words that stream past.
+task then holds one block's trie at a time, and searches it for the words that stream past. A block that is more than
+one task's share is replicated, and its visitors are dealt among the replicas.
 """
 
 from collections.abc import Iterator
@@ -29,8 +30,12 @@ LETTER_GROUPS = (
 )
 
 _TASK_CODE_POINTS = 1 << 22
+_TRIE = ("branch_no", "block", "replica")
 _PAIR_SCHEMA = "word string, n bigint, other string, other_n bigint"
 
+# A block has about this many visitors for each of its words, so more replicas would cost more than they share out.
+_MOST_REPLICAS = 16
+
 # In a block, its own words come first, then the probes of their length, then the longer ones.
 _RESIDENT, _REPLACING, _DELETING = range(3)
 
@@ -80,12 +85,13 @@ def _moves(levels: int) -> str:
     return f"array({', '.join(f'array({literals(move)})' for move in moves)})"
 
 
-def _stretches(batches: Batches) -> Iterator[tuple[int, int, pa.RecordBatch]]:
-    """The rows in stretches of one block and role."""
+def _stretches(batches: Batches) -> Iterator[tuple[list[int], int, pa.RecordBatch]]:
+    """The rows in stretches of one trie and role."""
     for batch in slices(batches, "word"):
-        blocks, roles = batch["block"].to_numpy(), batch["role"].to_numpy()
-        for start, size in zip(*runs(np.cumsum(run_heads(blocks) | run_heads(roles)))):
-            yield blocks[start], roles[start], batch.slice(start, size)
+        keys = [batch[name].to_numpy() for name in (*_TRIE, "role")]
+        for start, size in zip(*runs(np.cumsum(sum(map(run_heads, keys))))):
+            *trie, role = (key[start] for key in keys)
+            yield trie, role, batch.slice(start, size)
 
 
 def _search(batches: Batches, groups: tuple[str, ...]) -> Iterator[dict]:
@@ -110,26 +116,30 @@ def _near_pairs(vocabulary: DataFrame, shape: Shape, workspace: Workspace) -> Da
     branch = [f"count_{level}" for level in range(shape.spread_levels + 1)]
     counts = [f"length(word) - length(translate(word, {literal(letters)}, ''))" for letters in shape.groups]
     words = vocabulary.selectExpr("word", "n", *map("{} AS {}".format, ["length(word)", *counts], branch))
+    n_words, size = vocabulary.selectExpr("count(*)", "coalesce(sum(length(word)), 0)").first()
+    n_tasks = max(2 * task_count(words.sparkSession), size // _TASK_CODE_POINTS)
     branches = workspace.table(
         aggregate(words, branch, "count(*) AS n_words").selectExpr(
             "*",
             "monotonically_increasing_id() AS branch_no",
             f"least(n_words, ceil(n_words * count_0 / {shape.block_code_points})) AS n_blocks",
+            f"least({_MOST_REPLICAS}, ceil(n_words / n_blocks * {n_tasks / max(n_words, 1)}D)) AS n_replicas",
         )
     )
-    size, most_blocks = branches.selectExpr("sum(n_words * count_0)", "max(n_blocks)").first()
+
+    def dealt(name: str, count: str, is_dealt: str) -> str:
+        return f"explode(IF({is_dealt}, array(pmod(xxhash64(word), {count})), sequence(0L, {count} - 1))) AS {name}"
 
     moved = words.selectExpr("*", f"explode({_moves(shape.spread_levels)}) AS move").selectExpr(
         "word", "n", "move[0] AS role", *(f"{name} + move[{at}] AS {name}" for at, name in enumerate(branch, 1))
     )
-    blocks = f"IF(role = {_RESIDENT}, array(pmod(xxhash64(word), n_blocks)), sequence(0L, n_blocks - 1))"
     visits = (
         broadcast_or_salt(moved, branches, branch, "n_words", "inner")
-        .selectExpr("*", f"explode({blocks}) AS part")
-        .selectExpr(f"branch_no * {most_blocks or 1} + part AS block", "role", "word", "n")
+        .selectExpr("*", dealt("block", "n_blocks", f"role = {_RESIDENT}"))
+        .selectExpr("*", dealt("replica", "n_replicas", f"role != {_RESIDENT}"))
+        .select(*_TRIE, "role", "word", "n")
     )
-    n_tasks = max(2 * task_count(words.sparkSession), (size or 0) // _TASK_CODE_POINTS)
-    ordered = visits.repartition(n_tasks, "block").sortWithinPartitions("block", "role")
+    ordered = visits.repartition(n_tasks, *_TRIE).sortWithinPartitions(*_TRIE, "role")
     return map_batches(ordered, _search, _PAIR_SCHEMA, shape.groups)
 
 
