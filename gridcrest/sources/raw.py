@@ -38,6 +38,19 @@ def _write_summary(log: CommitLog, name: str, summary: KeySummary, **facts) -> N
     log.record(table, file=path, revision=log.revision(table) + 1, **facts)
 
 
+def _count_rows(landed: DataFrame) -> DataFrame:
+    """Each run's different rows and all its rows. A day's periods are bits of one number, so only days are shuffled."""
+    tens, ones = (f"(ascii(substr(period_text, {place}, 1)) - ascii('0'))" for place in (12, 13))
+    ends_in_hour = f"length(period_text) = 13 AND {tens} BETWEEN 0 AND 2 AND {ones} BETWEEN 0 AND 9"
+    days = aggregate(
+        landed.selectExpr("*", f"IF({ends_in_hour}, 1 + 10 * {tens} + {ones}, 0) AS bit"),
+        [*_LOAD_KEYS, "series_type", "IF(bit > 0, left(period_text, 11), period_text)"],
+        "bit_or(shiftleft(1L, bit)) AS periods",
+        "count(*) AS copies",
+    )
+    return aggregate(days, _LOAD_KEYS, "sum(bit_count(periods)) AS raw_rows", "sum(copies) AS copies")
+
+
 class History:
     """The input tables that predate a warehouse. They are read where they lie, and never written to.
 
@@ -68,8 +81,7 @@ class History:
         stored, stamp = VersionedTable(self._log, "raw/history_counts"), self._stamp("load_landed")
         if self._log.entry(stored.name).get("stamp") == stamp:
             return stored.read()
-        readings = aggregate(self.table("load_landed"), [*_LOAD_KEYS, "series_type", "period_text"], "count(*) AS n")
-        counts = aggregate(readings, _LOAD_KEYS, "count(*) AS raw_rows", "sum(n) AS copies")
+        counts = _count_rows(self.table("load_landed"))
         if self._log.is_writing:
             counts = stored.replace(counts)
             self._log.record(stored.name, stamp=stamp)

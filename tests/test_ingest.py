@@ -179,8 +179,9 @@ def test_the_load_report_reads_stored_counts_and_no_raw_rows(spark, warehouse, t
     assert tuples(report, "run_id", "outcome", "raw_rows") == [("r3", "loaded", 0)]
     assert tuples(warehouse.load.read().row_counts("n")) == [("r1", 2), ("r3", 0)]
 
-    write_tables(tmp_path / "history", load_landed=[raw_row("r0", NOON, "1")] * 2)
-    assert tuples(warehouse.load.read().row_counts("n")) == [("r0", 1), ("r3", 0)]
+    periods = [f"2023-07-01T{hour}" for hour in ("", "00", "05", " 5", "5", "005", "29", "30", "0:", "é5")]
+    write_tables(tmp_path / "history", load_landed=[raw_row("r0", period, "1") for period in periods] * 2)
+    assert tuples(warehouse.load.read().row_counts("n")) == [("r0", len(periods)), ("r3", 0)]
 
 
 @pytest.mark.parametrize("run_id, outcome, noon_mw", [("r2", "loaded", 52000), ("r4", "rejected", 50000)])
