@@ -173,22 +173,22 @@ class VersionedTable:
                 self._write_version(self.read())
         return self.log.spark.read.schema(differences.schema).parquet(self._path(folder))
 
-    def read(self, during: str = "true") -> DataFrame:
-        """The current rows; of a dated table, only those that meet a condition on ``summer`` and ``year``."""
+    def read(self, during: str = "true", matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; of a dated table, only those that meet a condition on ``summer`` and ``year``.
+
+        With ``matching``, only those that equal one of its rows in all its columns. They are picked out before the
+        changes are applied, so the rest of the table is neither sorted nor shuffled.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         entry = self.log.entry(self.name)
-        rows = self._scan(entry).where(during).drop("summer", "year") if self.dated_by else self._scan(entry)
+        rows = narrowed(self._scan(entry).where(during).drop("summer", "year") if self.dated_by else self._scan(entry))
         if entry["revision"] == entry["version_revision"]:
             return rows
         changes = self._changes(entry, entry["version_revision"])
-        changes = self._dated(changes).where(during) if self.dated_by else changes
-        if self.bucketed_by:
-            # The changes go to the buckets, however many there are, so that the stored rows stay where they lie.
-            # Spark keeps the partitioning of this union only if the catalog's table does not come first.
-            moved = changes.select(*rows.columns, "change_type", "revision").repartition(
-                entry["n_buckets"], self.bucketed_by
-            )
-            return self._newest(moved.union(rows.selectExpr("*", "'insert' AS change_type", "0 AS revision")), rows)
-        return rows.join(changes, list(self.key), "left_anti").select(rows.columns).union(self._newest(changes, rows))
+        return narrowed(self._amended(entry, rows, self._dated(changes).where(during) if self.dated_by else changes))
 
     def changes_since(self, revision: int) -> DataFrame | None:
         """All changes after a revision, or None if that is too long ago or the table has been replaced since."""
@@ -230,5 +230,15 @@ class VersionedTable:
             return empty_table(spark, schema)
         return spark.read.schema(schema).parquet(*map(self._path, entry["changes"][after - entry["revision"] :]))
 
+    def _amended(self, entry: dict, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.bucketed_by:
+            # The changes go to the buckets, however many there are, so that the stored rows stay where they lie.
+            # Spark keeps the partitioning of this union only if the catalog's table does not come first.
+            moved = changes.select(*rows.columns, "change_type", "revision").repartition(
+                entry["n_buckets"], self.bucketed_by
+            )
+            return self._newest(moved.union(rows.selectExpr("*", "'insert' AS change_type", "0 AS revision")), rows)
+        return rows.join(changes, list(self.key), "left_anti").select(rows.columns).union(self._newest(changes, rows))
+
     def _newest(self, changes: DataFrame, like: DataFrame) -> DataFrame:
         return first_per_key(changes, self.key, "revision DESC").where("change_type != 'delete'").select(like.columns)

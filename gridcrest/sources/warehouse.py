@@ -228,10 +228,10 @@ class Warehouse:
         sources = [*_BUILT_FROM.get(table, ()), *([COMPOSITES[weather]] if weather else [])]
         self._log.record(table, **notes, built_from={source: self._log.revision(source) for source in sources})
 
-    def read(self, table: str, during: str = "true") -> DataFrame:
+    def read(self, table: str, during: str = "true", matching: DataFrame | None = None) -> DataFrame:
         """A table's rows; of a table of hours or days, those that meet a condition on ``summer`` and ``year``."""
         self.require(table)
-        return self.table(table).read(during)
+        return self.table(table).read(during, matching)
 
     def unseen_changes(self, table: str, source: str) -> DataFrame | None:
         """The changes to a source since a table was built from it, or None if they are not known row by row."""
