@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gridcrest.llm.arrays import Batches, expand, expand_in_portions, map_batches, run_heads, slices
+from gridcrest.llm.arrays import Batches, expand_in_portions, map_batches, run_heads, slices
 from gridcrest.llm.grammar import Grammar
 
 _RUN_FIELDS = ("start", "length", "period")
