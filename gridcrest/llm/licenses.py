@@ -6,7 +6,6 @@ position. What remains is checked word for word, and a template applies where al
 """
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,12 @@ from pyspark.sql import functions as F
 
 from gridcrest.frames import aggregate
 from gridcrest.functions.literals import literals
-from gridcrest.llm.corpus import keyed_texts
+from gridcrest.llm.corpus import keyed_texts, lower_ascii
 
-# Runs of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+# Runs of ASCII letters, digits and any characters beyond ASCII. Java looks listed characters up in a table, whereas it
+# tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"r'[^{_SEPARATORS}]+'"
 _POSTINGS_PER_PHRASE = 2
 
 # The key phrases of one notice may stand this many words closer together or further apart than in its template.
@@ -77,7 +78,7 @@ TEMPLATES = (
 
 
 def _words(text: str) -> str:
-    return f"regexp_extract_all(translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), {_WORD}, 0)"
+    return f"regexp_extract_all({lower_ascii(text)}, {_WORD}, 0)"
 
 
 def _phrase_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
