@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -19,10 +20,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it is already there."""
+def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    system.createNewFile(location)
+    return system.isFile(location)
+
+
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file, unless the name is taken. Of several callers at once, only one gets True."""
+    system, location = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        # On a mounted disk Hadoop first looks and then creates, whereas Java does both in one step.
+        system.mkdirs(location.getParent())
+        return system.pathToFile(location).createNewFile()
+    try:
+        return system.createNewFile(location)
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
+        return False
+
+
+def bar(spark: SparkSession, path: str) -> bool:
+    """Take a marker's name for a folder, so that ``touch`` can never create it. False if the marker came first."""
+    system, location = _locate(spark, path)
+    try:
+        system.mkdirs(location)
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
+    return system.getFileStatus(location).isDirectory()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,10 +1,13 @@
 """Tables that change together or not at all. New rows go to new folders, and one marker makes them all visible."""
 
 import json
+import random
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from gridcrest.sources.tables import empty_table
 
 _STARTED = "_STARTED"
 _TABLES = "tables.json"
+_PAUSE_SECONDS = 0.5
 
 
 class WriteConflictError(RuntimeError):
@@ -96,26 +100,38 @@ class CommitLog:
 
     def _claim(self) -> int:
         number = self._next_number()
-        filesystem.write_text(self.spark, self._file(number, _STARTED), "")
+        while not filesystem.touch(self.spark, self._file(number, _STARTED)):
+            number += 1
         return number
 
     def _commit(self, base: Self) -> None:
-        """Commit the entries that differ from the base. Jobs that have meanwhile written other tables come first."""
+        """Commit the entries that differ from the base. Jobs that have meanwhile written other tables come first.
+
+        Earlier numbers that are still open are barred, so that none can be committed after this one has passed it
+        over. A job whose number has been barred tries a new one after a random pause, lest jobs keep barring each other.
+        """
         own = {table: entry for table, entry in self._entries.items() if entry != base.entry(table)}
-        if self._has(self._number + 1, _STARTED):
-            self._number = self._claim()
-        latest = base.at(base._last_committed(self._number) or None)
-        if clashes := [table for table in own if latest.entry(table) != base.entry(table)]:
-            raise WriteConflictError(f"Another job has changed {', '.join(clashes)} in {self.root}.")
-        self._entries = latest.entries() | own
-        filesystem.write_text(self.spark, self._file(self._number, _TABLES), json.dumps(self._entries))
-        filesystem.touch(self.spark, self._file(self._number, filesystem.SUCCESS_MARKER))
+        for attempt in count():
+            if self._has(self._number + 1, _STARTED):
+                self._number = self._claim()
+            earlier = range(self._number - 1, base._number, -1)
+            latest = base.at(next((number for number in earlier if not self._bar(number)), None))
+            if clashes := [table for table in own if latest.entry(table) != base.entry(table)]:
+                raise WriteConflictError(f"Another job has changed {', '.join(clashes)} in {self.root}.")
+            self._entries = latest.entries() | own
+            filesystem.write_text(self.spark, self._file(self._number, _TABLES), json.dumps(self._entries))
+            if filesystem.touch(self.spark, self._file(self._number, filesystem.SUCCESS_MARKER)):
+                return
+            time.sleep(random.uniform(0, _PAUSE_SECONDS * 2 ** min(attempt, 6)))
+
+    def _bar(self, number: int) -> bool:
+        return filesystem.bar(self.spark, self._file(number, filesystem.SUCCESS_MARKER))
 
     def _file(self, number: int, name: str) -> str:
         return f"{self.root}/commits/batch_no={number}/{name}"
 
     def _has(self, number: int, marker: str = filesystem.SUCCESS_MARKER) -> bool:
-        return filesystem.exists(self.spark, self._file(number, marker))
+        return filesystem.is_file(self.spark, self._file(number, marker))
 
     def _next_number(self) -> int:
         return first_gap(lambda number: self._has(number, _STARTED), after=self._number)
