@@ -9,9 +9,11 @@ import codecs
 import hashlib
 import io
 import json
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
@@ -47,26 +49,39 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/")
 
 
+def _scan_mounted(folder: str, recursive: bool) -> Iterator[tuple[str, int | None, bool]]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # A downloader may rename an unfinished file between its listing and the call for its size.
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    yield entry.path, entry.stat().st_size, True
+                elif entry.is_dir():
+                    yield from _scan_mounted(entry.path, recursive) if recursive else [(entry.path, None, False)]
+
+
+def _contents(system: fs.FileSystem, base: str, entry: dict, recursive: bool) -> Iterator[dict]:
+    """A file itself, or the entries under a folder. A mounted disk gives them one by one, other stores all at once."""
+    if entry["is_file"]:
+        return iter([entry])
+    folder = f"{base}/{entry['file_path']}".rstrip("/")
+    if isinstance(system, fs.LocalFileSystem):
+        found = _scan_mounted(folder, recursive)
+    else:
+        items = system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        found = ((item.path, item.size, item.is_file) for item in items)
+    return (dict(file_path=path[len(base) + 1 :], size_bytes=size, is_file=is_file) for path, size, is_file in found)
+
+
 def _descend(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries by what it holds; files pass through."""
+    """Replace each folder among the entries by what it holds, a page at a time; files pass through."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = arrow_location(uri)
         for batch in batches:
-            found = []
-            for entry in batch.to_pylist():
-                if len(found) > _LISTING_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-                    found = []
-                if entry["is_file"]:
-                    found.append(entry)
-                    continue
-                folder = fs.FileSelector(f"{base}/{entry['file_path']}".rstrip("/"), recursive=recursive)
-                found += [
-                    {"file_path": item.path[len(base) + 1 :], "size_bytes": item.size, "is_file": item.is_file}
-                    for item in system.get_file_info(folder)
-                ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+            found = (inner for entry in batch.to_pylist() for inner in _contents(system, base, entry, recursive))
+            for page in batched(found, _LISTING_BATCH_ROWS):
+                yield pa.RecordBatch.from_pylist(page, batch.schema)
 
     return entries.mapInArrow(list_folders, _ENTRY_SCHEMA)
 

@@ -338,3 +338,22 @@ def loaded_observations(files, stations):
         for _, area, folder, source, time, temperature, _ in station_rows(files)
         if (area, folder) in loaded and (area, source) in own
     ]
+
+
+def weather_audit(observations, stations):
+    areas, judged = {station["source_id"]: station["area"] for station in stations}, {}
+    for row in observations:
+        if row["source_id"] in areas:
+            reading = valid_reading(row["date_text"], row["temperature_text"])
+            judged.setdefault(areas[row["source_id"]], []).append(reading and (row["source_id"], reading[0]))
+    for area, readings in judged.items():
+        valid = Counter(filter(None, readings))
+        yield {
+            "area": area,
+            "observation_rows": valid.total(),
+            "quarantine_rows": readings.count(None),
+            "station_count": len({source for source, _ in valid}),
+            "first_ts_utc": min((moment for _, moment in valid), default=None),
+            "last_ts_utc": max((moment for _, moment in valid), default=None),
+            "repeated_readings": sum(count > 1 for count in valid.values()),
+        }

@@ -6,9 +6,11 @@ import tracemalloc
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from gridcrest.operators.landing_checks import file_fingerprints, profile_station_files
@@ -190,6 +192,13 @@ def test_hashing_takes_the_same_memory_whatever_the_size_of_the_file(tmp_path):
     assert tuple(found.values()) == ("large", 64_000_000, hashlib.sha256(content).hexdigest()) and peak < 4_000_000
 
 
+@pytest.mark.parametrize("is_awkward", [False, True])
+def test_the_weather_audit_against_a_count_of_single_readings(spark, sample_dir, tmp_path, is_awkward):
+    folder = builders.write_tables(tmp_path, **builders.awkward_tables()) if is_awkward else sample_dir
+    inputs = (pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("weather_obs", "weather_stations"))
+    assert_same_rows(records(QUERIES["weather_audit"](spark, folder)), plain.weather_audit(*inputs))
+
+
 def test_a_root_is_listed_in_pages(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "_LISTING_BATCH_ROWS", 10)
     owners = [f"R{number}" for number in range(91)] + ["_ø", ".a b", 'c:"d"', "50%"]
@@ -199,6 +208,30 @@ def test_a_root_is_listed_in_pages(spark, tmp_path, monkeypatch):
     assert tuples(landing.list_files(spark, root)) == sorted((f"{owner}/r1/file", 1) for owner in owners)
 
 
+def test_an_owner_with_very_many_runs_is_listed_in_constant_memory(tmp_path):
+    for number in range(20_000):
+        (tmp_path / f"R1/run-{number}").mkdir(parents=True)
+    tracemalloc.start()
+    runs = landing._contents(fs.LocalFileSystem(), str(tmp_path), {"file_path": "R1", "is_file": False}, False)
+    n_runs, peak = sum(1 for _ in runs), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_runs == 20_000 and peak < 500_000
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_a_mounted_disk_lists_what_any_other_store_would(tmp_path, recursive):
+    root = builders.write_files(tmp_path, {"R1/note": "12", "R1/r1/D/page": "123", "R1/r2/.empty": ""})
+    (tmp_path / "R1/linked").symlink_to(tmp_path / "R1/r1")
+    (tmp_path / "R1/r3").mkdir()
+
+    def listed(system, base):
+        entries = landing._contents(system, base, {"file_path": "R1", "is_file": False}, recursive)
+        return tuples(entry for entry in entries if entry["is_file"] or not recursive)
+
+    other_store = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    assert listed(fs.LocalFileSystem(), root) == listed(other_store, tmp_path.name) != []
+
+
 def test_landed_files_are_held_to_their_first_fingerprints(spark, tmp_path):
     load = builders.write_files(tmp_path / "load", {"R1/r1/same": "1", "R1/r1/edited": "2", "R1/r1/lost": "3"})
     options = Options(output_dir=f"{tmp_path}/warehouse", load_landing=load)
