@@ -10,13 +10,14 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcrest.frames import stack
 from gridcrest.llm import dom
-from gridcrest.llm.arrays import Batches, map_batches, slices
-from gridcrest.sources.landing import arrow_location
+from gridcrest.llm.arrays import Batches, map_batches, runs, slices
+from gridcrest.sources.tables import empty_table
 
 DERIVATIVE_SCHEMA = """
     warc_type string, record_id string, refers_to string, target_uri string, block_digest string,
@@ -29,6 +30,8 @@ MOST_INFLATED_BYTES = 256 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
+_TASK_BYTES = 32 << 20
+_PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _DESCRIBED = re.compile(
@@ -198,13 +201,11 @@ def derive(records: DataFrame) -> DataFrame:
     return map_batches(records.selectExpr("binary(record) AS record"), _derive_partition, DERIVATIVE_SCHEMA)
 
 
-def _records(stream: io.BufferedIOBase) -> Iterator[bytes | None]:
+def _records(stream: io.BufferedReader) -> Iterator[bytes | None]:
     """The records of a plain or gzipped archive. Where the compression breaks off, a null stands for the rest."""
     try:
         with stream:
-            is_gzipped = stream.read(2) == _GZIP_MAGIC
-            stream.seek(0)
-            yield from _split_stream(gzip.open(stream) if is_gzipped else stream)
+            yield from _split_stream(gzip.open(stream) if stream.peek().startswith(_GZIP_MAGIC) else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 
@@ -224,34 +225,79 @@ def _split_stream(stream: io.BufferedIOBase) -> Iterator[bytes]:
         yield b"".join(lines)
 
 
-def _open_stream(uri: str) -> io.BufferedReader:
-    system, path = arrow_location(uri)
-    return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
+class _Chunks(io.RawIOBase):
+    """Successive chunks of bytes, read as one file."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._unread = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._unread or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(chunk))
+        buffer[:size], self._unread = chunk[:size], chunk[size:]
+        return size
+
+
+def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size`` and ``line``: the bytes of each file, cut at line feeds, in order and within one partition.
+
+    A scan takes its split size from the session that defined it, so this one is defined in a session of its own.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    [split_bytes] = files.selectExpr(f"greatest(max(length), {_TASK_BYTES})").first()
+    unsplit = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.minPartitionNum": "1"}
+    scanning = spark.newSession()
+    for name, value in (spark.conf.getAll | unsplit).items() - scanning.conf.getAll.items():
+        scanning.conf.set(name, value)
+    # Hadoop's own gzip reader would end the job at a damaged member, so such files are passed on as they are. The name
+    # of the option differs between builds of Hadoop.
+    raw = {"io.compression.codecs": _PASSTHROUGH, getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION: ".gz"}
+    lines = scanning.read.options(**raw).text(folder, lineSep="\n", recursiveFileLookup=True)
+    # The union hands the scan back to the caller's session.
+    return empty_table(spark, "path string, size bigint, line binary").union(
+        lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
+    )
+
+
+def _stretches(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The lines in stretches that each belong to one file."""
+    for batch in slices(batches, "line"):
+        yield from map(batch.slice, *runs(batch["path"].dictionary_encode().indices.to_numpy()))
+
+
+def _rejoined(stretches: Batches) -> Iterator[bytes]:
+    """The bytes of one file. Its size tells whether the last line had a line feed."""
+    separator, n_bytes = b"", 0
+    for stretch in stretches:
+        chunk = separator + b"\n".join(stretch["line"].to_numpy(zero_copy_only=False))
+        separator, n_bytes, size = b"\n", n_bytes + len(chunk), stretch["size"][0].as_py()
+        yield chunk
+    if n_bytes != size:
+        yield separator
 
 
 def _split_files(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for path, uri, content in zip(batch["path"].to_pylist(), batch["uri"].to_pylist(), batch["content"]):
-            held, size = [], 0
-            for record in _records(_open_stream(uri) if uri else io.BytesIO(content.as_py())):
-                if size > _BATCH_BYTES:
-                    yield {"path": [path] * len(held), "record": held}
-                    held, size = [], 0
-                held.append(record)
-                size += len(record or b"")
-            yield {"path": [path] * len(held), "record": held}
-
-
-def read_archives(spark: SparkSession, folder: str, whole_bytes: int = 128 << 20) -> DataFrame:
-    """``path`` and ``record`` for every record of the files under a folder.
-
-    Spark reads a file of up to ``whole_bytes`` at once. A larger one is streamed through PyArrow's file system for its
-    scheme, so that a task holds only a few records at a time.
+    for path, stretches in groupby(_stretches(batches), lambda stretch: stretch["path"][0].as_py()):
+        held, size = [], 0
+        for record in _records(io.BufferedReader(_Chunks(_rejoined(stretches)), 1 << 16)):
+            if size > _BATCH_BYTES:
+                yield {"path": [path] * len(held), "record": held}
+                held, size = [], 0
+            held.append(record)
+            size += len(record or b"")
+        yield {"path": [path] * len(held), "record": held}
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, as a URI, and ``record`` for every record of the plain or gzipped files under a folder.
+
+    Spark's own reader streams each file through one task, which holds only a few records at a time. So a file may have
+    any size and lie wherever Spark can read. Empty files and an empty folder give no rows.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    small = files.where(f"length <= {whole_bytes}").select("path", "content")
-    large = files.where(f"length > {whole_bytes}").selectExpr("path", "_metadata.file_path AS uri")
-    return map_batches(stack(small, large), _split_files, "path string, record binary")
+    return map_batches(_raw_lines(spark, folder), _split_files, "path string, record binary")
 
 
 def write_archives(derivatives: DataFrame, folder: str) -> None:

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
+from html.parser import HTMLParser
 
 
 def split_words(text):
@@ -56,3 +57,42 @@ def spelling_groups(words, min_length=7, min_count=2, ratio=10):
         (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
         for word, n in sorted(counts.items())
     ]
+
+
+class PlainPage(HTMLParser):
+    """The title, meta tags, links and visible text of a well-formed page."""
+
+    INLINE = "a b code em i img input label small span strong sub sup time u".split()
+    UNSEEN = "button iframe noscript script select style svg textarea title".split()
+
+    def __init__(self, html):
+        super().__init__()
+        self.description, self.lines, self.unseen = {"Title": None, "Metas": [], "Links": []}, [""], []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        values = {name: value or "" for name, value in attrs}
+        if tag == "meta":
+            self.description["Metas"].append(values)
+        elif tag in ("a", "img", "link") and (url := values.get("href") or values.get("src")):
+            self.description["Links"].append({"tag": tag, "url": url})
+        if tag in self.UNSEEN:
+            self.unseen.append(tag)
+        elif tag not in self.INLINE:
+            self.lines.append("")
+
+    def handle_endtag(self, tag):
+        if tag in self.unseen:
+            self.unseen.remove(tag)
+        elif tag not in self.INLINE:
+            self.lines.append("")
+
+    def handle_data(self, data):
+        if self.unseen == ["title"]:
+            self.description["Title"] = " ".join(data.split())
+        elif not self.unseen:
+            self.lines[-1] += data
+
+    def text(self):
+        return "\n".join(" ".join(line.split()) for line in self.lines if line.strip())
