@@ -19,12 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128
 
-from gridcrest.frames import aggregate, stack
+from gridcrest.frames import aggregate, lookup_join, stack
 from gridcrest.llm import suffix_array
 from gridcrest.llm.arrays import Batches, expand, locate, map_batches, run_heads, runs, slices
 from gridcrest.llm.corpus import Workspace, broadcast_if_few, hot_key_join, keyed_texts, stored
@@ -37,7 +36,6 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PART = 1 << 20
 _PLACE_MASK = np.uint64(2 * _PART - 1)
 _TEXT_BYTES_PER_BUCKET = 16 << 20
-_MOST_CROWDED = 1 << 20
 
 # One occurrence of an anchor. ``variants`` counts the anchor's different segments in the sender's slice of text; it is
 # 0 if the anchor occurs there once, and _FOLLOWER for each occurrence after the first.
@@ -102,7 +100,7 @@ def _post_anchors(batches: Batches, min_length: int, buckets: int) -> Iterator[d
 
 def _repeated_anchors(parts: DataFrame, min_length: int, buckets: int, crowd: int) -> DataFrame:
     """The ``doc_id`` and ``start`` of each segment whose anchor occurs twice. One row of each anchor that may have more
-    than ``crowd`` different segments also holds its ``label`` and that number."""
+    than ``crowd`` different segments also holds its ``label``."""
 
     def repeated(bucket, group):
         entries = np.frombuffer(b"".join(group["entries"].to_pylist()), _ENTRY)
@@ -119,39 +117,49 @@ def _repeated_anchors(parts: DataFrame, min_length: int, buckets: int, crowd: in
                 "doc_id": kept["doc_id"].copy(),
                 "start": kept["start"].copy(),
                 "label": pa.array(bucket[0].as_py() << 32 | kept["key"].astype(np.int64), mask=calm),
-                "variants": pa.array(variants[keep], mask=calm),
             }
         )
 
     # Sorted, so that a retried task picks the same leaders whatever order its input arrives in.
     ordered = parts.sortWithinPartitions("doc_id", "base", "doc_key").drop("doc_key")
     packed = map_batches(ordered, _post_anchors, "bucket bigint, entries binary", min_length, buckets)
-    return packed.groupBy("bucket").applyInArrow(repeated, "doc_id bigint, start int, label bigint, variants bigint")
+    return packed.groupBy("bucket").applyInArrow(repeated, "doc_id bigint, start int, label bigint")
 
 
-def _cut_out(batches: Batches, min_length: int, buckets: int, crowded: Broadcast) -> Iterator[dict]:
-    """The wanted segments of each part. Those of a crowded anchor come as single windows with a null anchor."""
+def _cut_out(batches: Batches, min_length: int) -> Iterator[dict]:
+    """The wanted segments of each part."""
     for batch in slices(batches, "content", 1 << 18):
-        starts, anchors, splits, segments = [], [], [], []
+        starts, anchors, segments = [], [], []
         for content, base, wanted in zip(batch["content"].to_pylist(), batch["base"].to_pylist(), batch["wanted"]):
             found = cut_segments(content, min_length)
             chosen = locate(np.sort(wanted.values.to_numpy()), found.start + base)[1]
-            split = locate(crowded.value, _labels(found.anchor, buckets))[1]
-            source, shift = expand(chosen * np.where(split, found.windows, 1))
-            start = found.start[source] + shift
-            end = start + np.where(split, 1, found.windows)[source] + min_length - 1
+            start = found.start[chosen]
+            end = start + found.windows[chosen] + min_length - 1
             segments += [content[first:last] for first, last in zip(start.tolist(), end.tolist())]
             starts.append(start + base)
-            anchors.append(found.anchor[source])
-            splits.append(split[source])
+            anchors.append(found.anchor[chosen])
         yield {
             "doc_key": batch["doc_key"].take(np.repeat(np.arange(len(batch)), [len(some) for some in starts])),
             "start": np.concatenate(starts),
-            "anchor": pa.array(np.concatenate(anchors), mask=np.concatenate(splits)),
+            "anchor": np.concatenate(anchors),
             "segment": segments,
         }
 
 
+def _split_crowds(segments: DataFrame, crowded: DataFrame, min_length: int, buckets: int) -> DataFrame:
+    """Replace each segment whose anchor has a ``crowded`` label by its windows, each of which is its own anchor."""
+    label = f"shiftleft(pmod(shiftright(anchor, 32), {buckets}), 32) | (anchor & {0xFFFFFFFF}) AS label"
+    marked = lookup_join(segments.selectExpr("*", label), crowded.selectExpr("*", "true AS split"), ["label"], "left")
+    shifts = f"explode(sequence(0, IF(split, length(segment) - {min_length}, 0))) AS shift"
+    window = f"substr(segment, shift + 1, {min_length})"
+    return marked.selectExpr("*", shifts).selectExpr(
+        "doc_key",
+        "start + shift AS start",
+        f"IF(split, xxhash64(0, {window}), anchor) AS anchor",
+        f"IF(split, {window}, segment) AS segment",
+    )
+
+
 def _parts(texts: DataFrame, min_length: int) -> DataFrame:
     """The texts that hold a window, in overlapping parts: the ``content`` of each and the ``base`` it starts at."""
     long_enough = texts.where(f"doc_key.doc_id IS NOT NULL AND octet_length(text) >= {min_length}")
@@ -172,15 +180,12 @@ def _occurrences(texts: DataFrame, searched: DataFrame, min_length: int, crowd:
     buckets = max((size or 0) // _TEXT_BYTES_PER_BUCKET, 8 * task_count(texts.sparkSession))
 
     hits = workspace.table(_repeated_anchors(_parts(searched, min_length), min_length, buckets, crowd))
-    labels = hits.where("label IS NOT NULL").orderBy(F.desc("variants"), "label").limit(_MOST_CROWDED).collect()
-    crowded = texts.sparkSession.sparkContext.broadcast(np.sort(np.array([row.label for row in labels], np.int64)))
+    crowded = workspace.table(hits.select("label").dropna())
     wanted = aggregate(hits, ["doc_id", f"start - start % {_PART} AS base"], "collect_set(start) AS wanted")
     schema = f"doc_key {_DOC_KEY_TYPE}, start int, anchor bigint, segment binary"
     parts = _parts(texts, min_length).join(wanted, ["doc_id", "base"])
-    segments = map_batches(parts, _cut_out, schema, min_length, buckets, crowded)
-    return workspace.table(segments).withColumns(
-        {"anchor": F.expr("coalesce(anchor, xxhash64(0, segment))"), "segment_hash": F.xxhash64("segment")}
-    )
+    segments = workspace.table(map_batches(parts, _cut_out, schema, min_length))
+    return _split_crowds(segments, crowded, min_length, buckets).withColumn("segment_hash", F.xxhash64("segment"))
 
 
 def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:

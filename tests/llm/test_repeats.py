@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from gridcrest.llm import corpus, queries, repeats, suffix_array
 from tests.llm.texts import corpus_frame, edited, prose, with_oddities
-from tests.support import by_key, records, sort_tuples, tuples
+from tests.support import by_key, records, settings, sort_tuples, tuples
 
 
 def plain_removal(rows, length):
@@ -50,6 +50,22 @@ def test_removal_from_copies_periodic_text_and_odd_rows(spark, length, crowd, mo
     assert removal(spark, planted_rows(), length, crowd) == sort_tuples(plain_removal(planted_rows(), length))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_every_crowded_anchor_is_split_with_or_without_a_broadcast(spark, broadcast_limit, monkeypatch):
+    largest, scan = [], repeats._repeat_members
+
+    def measuring_scan(occurrences, *further):
+        variants = occurrences.select("anchor", "segment").distinct().groupBy("anchor").count()
+        largest.append(max(tuples(variants, "count")))
+        return scan(occurrences, *further)
+
+    monkeypatch.setattr(repeats, "_repeat_members", measuring_scan)
+    rows = [(seed, f"{prose(seed, 6)} {prose('line', 12)[:45]} {prose(-seed - 1, 6)}") for seed in range(300)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert removal(spark, rows, 50, 5) == sort_tuples(plain_removal(rows, 50))
+    assert largest[0] <= (5,)
+
+
 def test_passages_across_the_parts_of_a_very_long_text(spark):
     long, edge = random.Random(1).randbytes(1_100_000).hex(), 1 << 20
     rows = [(1, long[edge - 1 : edge + 49]), (2, long), (3, long[2 * edge - 30 : 2 * edge + 70])]
