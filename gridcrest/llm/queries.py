@@ -110,6 +110,11 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of each passage of 250 bytes or more that stands twice in the documents, at its full length."""
+    return repeats.maximal_repeats(read_corpus(spark, data_dir), min_length=250)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base kinds."""
     joined = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format

@@ -98,11 +98,25 @@ def plain_repeats(rows, length):
     for doc_id, text in rows:
         data = (text or "").encode() if doc_id is not None else b""
         for at in range(len(data) - length + 1):
-            windows.setdefault(data[at : at + length], []).append((doc_id, at, data[:at][-1:], data[at:]))
+            windows.setdefault(data[at : at + length], []).append((doc_id, at, data))
     for places in windows.values():
-        pairs = [(one[3], other[3]) for one, other in combinations(places, 2) if one[2] != other[2] or not one[2]]
-        for string in set(map(commonprefix, pairs)):
-            yield len(string), sorted((doc_id, at) for doc_id, at, _, rest in places if rest.startswith(string))
+        strings = {
+            commonprefix([data[at:], other[other_at:]])
+            for (_, at, data), (_, other_at, other) in combinations(places, 2)
+            if 0 in (at, other_at) or data[at - 1] != other[other_at - 1]
+        }
+        for string in strings:
+            yield len(string), sorted((doc_id, at) for doc_id, at, data in places if data.startswith(string, at))
+
+
+def repeat_groups(occurrences):
+    groups = by_key(records(occurrences), "repeat_id").values()
+    return sorted((group[0]["length"], sorted((row["doc_id"], row["start"]) for row in group)) for group in groups)
+
+
+def test_the_passages_of_the_sample(spark, sample_dir, table):
+    expected = sorted(plain_repeats([(row["doc_id"], row["text"]) for row in table("documents")], 250))
+    assert repeat_groups(queries.repeated_passages(spark, sample_dir)) == expected != []
 
 
 @pytest.mark.parametrize("crowd", [4096, 1])
@@ -110,8 +124,7 @@ def test_each_passage_comes_once_at_its_full_length(spark, crowd):
     passage = prose("passage", 50)
     texts = [f"A{passage}B", f"C{passage}D", f"E{passage[60:220]}F{passage[150:]}", edited(passage, 1, 1), "ab" * 60]
     rows = with_oddities(texts)
-    groups = by_key(records(repeats.maximal_repeats(corpus_frame(spark, rows), 50, crowd)), "repeat_id").values()
-    found = sorted((group[0]["length"], sorted((row["doc_id"], row["start"]) for row in group)) for group in groups)
+    found = repeat_groups(repeats.maximal_repeats(corpus_frame(spark, rows), 50, crowd))
     assert (len(passage), [(0, 1), (0, 1), (1, 1), (1, 1)]) in found
     assert found == sorted(plain_repeats(rows, 50))
 
