@@ -35,7 +35,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Long documents are handled in overlapping parts of this many windows.
 _PART = 1 << 20
 _PLACE_MASK = np.uint64(2 * _PART - 1)
-_TEXT_BYTES_PER_BUCKET = 16 << 20
+_TEXT_BYTES_PER_TASK = 128 << 20
+_BUCKETS_PER_TASK = 8
 
 # One occurrence of an anchor. ``variants`` counts the anchor's different segments in the sender's slice of text; it is
 # 0 if the anchor occurs there once, and _FOLLOWER for each occurrence after the first.
@@ -122,8 +123,10 @@ def _repeated_anchors(parts: DataFrame, min_length: int, buckets: int, crowd: in
 
     # Sorted, so that a retried task picks the same leaders whatever order its input arrives in.
     ordered = parts.sortWithinPartitions("doc_id", "base", "doc_key").drop("doc_key")
-    packed = map_batches(ordered, _post_anchors, "bucket bigint, entries binary", min_length, buckets)
-    return packed.groupBy("bucket").applyInArrow(repeated, "doc_id bigint, start int, label bigint")
+    packed = map_batches(ordered, _post_anchors, "bucket int, entries binary", min_length, buckets)
+    # Dealt in turn, because hashing so few buckets would give some tasks twice their share.
+    dealt = packed.repartitionById(buckets // _BUCKETS_PER_TASK, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(repeated, "doc_id bigint, start int, label bigint")
 
 
 def _cut_out(batches: Batches, min_length: int) -> Iterator[dict]:
@@ -177,7 +180,7 @@ def _occurrences(texts: DataFrame, searched: DataFrame, min_length: int, crowd:
     if not 8 <= min_length <= 4096:
         raise ValueError("The length of a repeat must be from 8 to 4096 bytes.")
     [size] = texts.agg(F.sum(F.octet_length("text"))).first()
-    buckets = max((size or 0) // _TEXT_BYTES_PER_BUCKET, 8 * task_count(texts.sparkSession))
+    buckets = _BUCKETS_PER_TASK * max((size or 0) // _TEXT_BYTES_PER_TASK, task_count(texts.sparkSession))
 
     hits = workspace.table(_repeated_anchors(_parts(searched, min_length), min_length, buckets, crowd))
     crowded = workspace.table(hits.select("label").dropna())

@@ -12,8 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gridcrest.llm import corpus, queries, repeats, suffix_array
-from tests.llm.texts import corpus_frame, edited, prose, with_oddities
-from tests.support import by_key, records, settings, sort_tuples, tuples
+from tests.llm.texts import corpus_frame, edited, plan, prose, with_oddities
+from tests.support import by_key, records, settings, sort_tuples, task_sizes, tuples
 
 
 def plain_removal(rows, length):
@@ -66,6 +66,13 @@ def test_every_crowded_anchor_is_split_with_or_without_a_broadcast(spark, broadc
     assert largest[0] <= (5,)
 
 
+def test_anchors_are_shared_evenly_among_tasks_in_one_shuffle(spark):
+    docs = corpus_frame(spark, [(seed, prose(seed % 100, 1000)) for seed in range(200)])
+    hits = repeats._repeated_anchors(repeats._parts(corpus.keyed_texts(docs), 50), 50, 160, 4096)
+    sizes = task_sizes(hits)
+    assert plan(hits).count("Exchange") == 1 and len(sizes) == 20 and max(sizes) < 1.15 * min(sizes)
+
+
 def test_passages_across_the_parts_of_a_very_long_text(spark):
     long, edge = random.Random(1).randbytes(1_100_000).hex(), 1 << 20
     rows = [(1, long[edge - 1 : edge + 49]), (2, long), (3, long[2 * edge - 30 : 2 * edge + 70])]
