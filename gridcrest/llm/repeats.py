@@ -38,6 +38,9 @@ _PLACE_MASK = np.uint64(2 * _PART - 1)
 _TEXT_BYTES_PER_TASK = 128 << 20
 _BUCKETS_PER_TASK = 8
 
+# Short parts are hashed together, as many as keep the working arrays in a core's cache.
+_HASHED_BYTES = 1 << 15
+
 # One occurrence of an anchor. ``variants`` counts the anchor's different segments in the sender's slice of text; it is
 # 0 if the anchor occurs there once, and _FOLLOWER for each occurrence after the first.
 _ENTRY = np.dtype([("key", "<u4"), ("start", "<i4"), ("doc_id", "<i8"), ("variants", "<i4")])
@@ -45,14 +48,16 @@ _FOLLOWER = -1
 
 
 class Segments(NamedTuple):
+    part: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
     digest: np.ndarray
 
 
-def cut_segments(content: bytes, min_length: int) -> Segments:
-    """Divide the windows of one part into runs that share an anchor, which is about half a window long."""
+def _cut_joined(contents: list[bytes], first_part: int, min_length: int) -> Segments:
+    """Cut some parts as one string, and leave out the windows that reach from one into the next."""
+    content, edges = b"".join(contents), np.cumsum([0, *map(len, contents)])
     span = 8 * max(min_length // 16, 1)
     words = np.ndarray(len(content) - 7, "<u8", content, strides=1).copy()
     hashes = np.zeros(len(content) - span + 1, np.uint64)
@@ -63,10 +68,23 @@ def cut_segments(content: bytes, min_length: int) -> Segments:
     smallest, covered = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(covered, min_length - span + 1 - covered):
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    start, windows = runs(smallest)
+    heads, limits = run_heads(smallest), edges[1:] - min_length + 1
+    heads[edges[:-1]] = heads[limits[:-1]] = True
+    start = np.flatnonzero(heads)
+    part, windows = np.searchsorted(edges[1:], start, "right"), np.diff(start, append=len(heads))
+    inside = start < limits[part]
+    part, start, windows = part[inside], start[inside], windows[inside]
     sums = np.cumsum(hashes)
     digest = sums[start + windows + covered - 2] - sums[start] + hashes[start]
-    return Segments(start, windows, hashes[smallest[start] & _PLACE_MASK].view(np.int64), digest)
+    anchor = hashes[smallest[start] & _PLACE_MASK].view(np.int64)
+    return Segments(part + first_part, start - edges[part], windows, anchor, digest)
+
+
+def cut_segments(contents: list[bytes], min_length: int) -> Segments:
+    """Divide the windows of each part into runs that share an anchor, which is about half a window long."""
+    groups = zip(*runs(np.cumsum([len(content) for content in contents]) // _HASHED_BYTES))
+    found = [_cut_joined(contents[first : first + count], first, min_length) for first, count in groups]
+    return Segments(*map(np.concatenate, zip(*found)))
 
 
 def _labels(anchors: np.ndarray, buckets: int) -> np.ndarray:
@@ -77,25 +95,24 @@ def _labels(anchors: np.ndarray, buckets: int) -> np.ndarray:
 def _post_anchors(batches: Batches, min_length: int, buckets: int) -> Iterator[dict]:
     """Pack anchors by bucket. Followers are already known to repeat, so they are spread evenly over all buckets."""
     for batch in slices(batches, "content", 8 << 20):
-        parts = [cut_segments(content, min_length) for content in batch["content"].to_pylist()]
-        found = Segments(*map(np.concatenate, zip(*parts)))
-        part = np.repeat(np.arange(len(parts)), [len(segments.start) for segments in parts])
+        found = cut_segments(batch["content"].to_pylist(), min_length)
         labels = _labels(found.anchor, buckets)
-        order = np.lexsort((found.digest, labels))
+        order = np.argsort(labels)
         firsts, counts = runs(labels[order])
-        variants = np.add.reduceat(run_heads(found.digest[order]) | run_heads(labels[order]), firsts)
-        leaders = order[firsts]
+        ranks = np.repeat(np.arange(len(firsts), dtype=np.uint64), counts)
+        variants = np.add.reduceat(run_heads(np.sort(ranks << 32 | found.digest[order] >> 32)), firsts)
+        leaders = np.minimum.reduceat(order, firsts)
 
         entries = np.zeros(len(labels), _ENTRY)
-        entries["doc_id"] = batch["doc_id"].to_numpy()[part]
-        entries["start"] = batch["base"].to_numpy()[part] + found.start
+        entries["doc_id"] = batch["doc_id"].to_numpy()[found.part]
+        entries["start"] = batch["base"].to_numpy()[found.part] + found.start
         entries["variants"] = _FOLLOWER
         entries["variants"][leaders], entries["key"][leaders] = variants * (counts > 1), labels[leaders]
         bucket = np.arange(len(labels)) % buckets
         bucket[leaders] = labels[leaders] >> 32
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         firsts = runs(bucket[order])[0]
-        packed = [some.tobytes() for some in np.split(entries[order], firsts[1:])]
+        packed = [some.tobytes() for some in np.split(entries.take(order), firsts[1:])]
         yield {"bucket": bucket[order[firsts]], "entries": packed}
 
 
@@ -132,20 +149,18 @@ def _repeated_anchors(parts: DataFrame, min_length: int, buckets: int, crowd: in
 def _cut_out(batches: Batches, min_length: int) -> Iterator[dict]:
     """The wanted segments of each part."""
     for batch in slices(batches, "content", 1 << 18):
-        starts, anchors, segments = [], [], []
-        for content, base, wanted in zip(batch["content"].to_pylist(), batch["base"].to_pylist(), batch["wanted"]):
-            found = cut_segments(content, min_length)
-            chosen = locate(np.sort(wanted.values.to_numpy()), found.start + base)[1]
-            start = found.start[chosen]
-            end = start + found.windows[chosen] + min_length - 1
-            segments += [content[first:last] for first, last in zip(start.tolist(), end.tolist())]
-            starts.append(start + base)
-            anchors.append(found.anchor[chosen])
+        contents, wanted = batch["content"].to_pylist(), batch["wanted"]
+        found = cut_segments(contents, min_length)
+        places = batch["base"].to_numpy()[found.part] + found.start
+        asked = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
+        chosen = locate(np.sort(asked), found.part << 32 | places)[1]
+        part, start, windows, anchor, _ = (column[chosen] for column in found)
+        cuts = zip(part.tolist(), start.tolist(), (start + windows + min_length - 1).tolist())
         yield {
-            "doc_key": batch["doc_key"].take(np.repeat(np.arange(len(batch)), [len(some) for some in starts])),
-            "start": np.concatenate(starts),
-            "anchor": np.concatenate(anchors),
-            "segment": segments,
+            "doc_key": batch["doc_key"].take(part),
+            "start": places[chosen],
+            "anchor": anchor,
+            "segment": [contents[number][first:last] for number, first, last in cuts],
         }
 
 

@@ -73,6 +73,15 @@ def test_anchors_are_shared_evenly_among_tasks_in_one_shuffle(spark):
     assert plan(hits).count("Exchange") == 1 and len(sizes) == 20 and max(sizes) < 1.15 * min(sizes)
 
 
+@given(st.lists(st.text("ab", min_size=20, max_size=60).map(str.encode), min_size=1, max_size=6), st.integers(8, 20))
+def test_a_part_is_cut_alike_whatever_its_neighbours(contents, length):
+    together = repeats.cut_segments(contents, length)
+    for number, content in enumerate(contents):
+        alone = repeats.cut_segments([content], length)
+        assert alone.windows.sum() == len(content) - length + 1
+        assert all(np.array_equal(own, shared[together.part == number]) for own, shared in zip(alone[1:], together[1:]))
+
+
 def test_passages_across_the_parts_of_a_very_long_text(spark):
     long, edge = random.Random(1).randbytes(1_100_000).hex(), 1 << 20
     rows = [(1, long[edge - 1 : edge + 49]), (2, long), (3, long[2 * edge - 30 : 2 * edge + 70])]
