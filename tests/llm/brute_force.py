@@ -59,6 +59,22 @@ def spelling_groups(words, min_length=7, min_count=2, ratio=10):
     ]
 
 
+def wrapper(pages, seed, min_pages=5):
+    """The slot and template of pages that are boxes of lines, all of one shape. Nodes are numbered in page order."""
+    voters, boxes, template, node = [page for page in pages if page != seed], [], [], 1
+    for box, lines in enumerate(seed):
+        same = [sum(page[box][at] == line for page in voters) for at, line in enumerate(lines)]
+        constant = sum(count * len(line) for count, line in zip(same, lines))
+        varying = sum(len(line) for page in voters for line in page[box]) - constant
+        boxes.append((-varying - (varying > constant) * constant / len(voters) ** 2, node, varying, constant))
+        template += [at for at, count in enumerate(same, node + 1) if count >= max(min_pages - 1, 0.8 * len(voters))]
+        node += 1 + len(lines)
+    _, slot, varying, constant = min(boxes)
+    if 10 * varying <= max(box[3] for box in boxes):
+        return None, None
+    return slot, template if varying > constant else []
+
+
 class PlainPage(HTMLParser):
     """The title, meta tags, links and visible text of a well-formed page."""
 

@@ -1,6 +1,7 @@
 """Made-up articles are put into page templates and must come out again unchanged."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gridcrest.llm import corpus, dom, layout, queries, wrappers
+from tests.llm import brute_force
 from tests.llm.texts import corpus_frame, prose, write_corpus
 from tests.support import records, sort_tuples, tuples
 
@@ -66,6 +68,33 @@ def test_votes_overrule_names_and_tags_that_suggest_furniture(spark, tmp_path):
     assert {row["found_by"] for row in assert_extracted(spark, tmp_path, rows)} == {"wrapper"}
 
 
+def random_site(host):
+    """Nine pages by their markup. Each line of each unmarked box is the same on all, on most or on none of them."""
+    draw = random.Random(host)
+    shape = [[(draw.choice([0, 0.8, 1]), draw.randint(3, 40)) for _ in range(draw.randint(2, 4))] for _ in "wxyz"]
+
+    def line(place, constancy, n_words):
+        return prose(place if draw.random() < constancy else draw.random(), n_words)
+
+    pages = [
+        [[line(f"{number} {at}", *kind) for at, kind in enumerate(box)] for number, box in enumerate(shape)]
+        for _ in range(9)
+    ]
+    boxed = "<div class={}><p>{}</div>".format
+    return {"".join(map(boxed, "wxyz", map("<p>".join, boxes))): boxes for boxes in pages}
+
+
+def test_induction_against_a_plain_count_of_equal_lines(spark):
+    sites = {f"site{number}.example.org": random_site(number) for number in range(40)}
+    rows = [(0, f"//{host}", markup) for host, pages in sites.items() for markup in pages]
+    learned = records(wrappers.induce_wrappers(corpus_frame(spark, rows, "pages")))
+    assert len(learned) == len(sites) and len({row["slot"] for row in learned}) > 4
+    for row in learned:
+        pages = sites[row["host"]]
+        seeds = {layout.skeleton(layout.read_layout(markup))[0]: boxes for markup, boxes in pages.items()}
+        assert (row["slot"], row["template"]) == brute_force.wrapper(pages.values(), seeds[row["seed"]])
+
+
 def test_topics_and_leads_stay_in_an_article_and_adverts_go(spark, tmp_path):
     markup = """<article><header><h1>Title</h1><p>By A. Writer</p><p>The lead is a sentence.</p></header>
         <h2 id=search>Search</h2><p>One<span class=advert>Buy</span> two<ins class=adsbygoogle>Buy</ins>
