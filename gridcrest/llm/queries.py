@@ -111,8 +111,8 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence of each passage of 250 bytes or more that stands twice in the documents, at its full length."""
-    return repeats.maximal_repeats(read_corpus(spark, data_dir), min_length=250)
+    """Each passage of 250 bytes or more that stands twice in the documents, at its full length, with all its places."""
+    return repeats.repeat_series(read_corpus(spark, data_dir), min_length=250)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ their anchor form a segment, which is stored once for all of them.
 5. To list whole passages, those repeats are chained along their documents, from the start of one to the end of another.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
@@ -21,10 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128
 
 from gridcrest.frames import aggregate, lookup_join, stack
-from gridcrest.llm import suffix_array
+from gridcrest.llm import passages, suffix_array
 from gridcrest.llm.arrays import Batches, expand, locate, map_batches, run_heads, runs, slices
 from gridcrest.llm.corpus import Workspace, broadcast_if_few, hot_key_join, keyed_texts, stored
 from gridcrest.session import task_count
@@ -264,65 +262,63 @@ def _placed(occurrences: DataFrame, members: DataFrame) -> DataFrame:
     return joined.withColumn("start", F.expr("start + offset"))
 
 
-def _spans(content: bytes, starts: list[int], ends: list[int], min_length: int, ranks: range) -> Iterator[tuple]:
-    """The strings from each start to the ends of the given ``ranks`` after it. Beyond the text's edge is byte -1."""
-    view = memoryview(content)
-    for start in starts:
-        nearest, hasher, reached = bisect_left(ends, start + min_length), xxh3_128(), start
-        before = content[start - 1] if start else -1
-        for rank, end in zip(ranks, ends[nearest + ranks.start : nearest + ranks.stop]):
-            hasher.update(view[reached:end])
-            reached, after = end, content[end] if end < len(content) else -1
-            yield start, end - start, hasher.digest(), before, after, rank == ranks[-1]
+def _grown(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple]:
+    """Grow each text's ``series``, which the first pass makes from its ``starts``."""
+    for row, text in enumerate(batch.to_pylist()):
+        content = text["content"]
+        for series in text.get("series") or passages.first_series(content, text["starts"], min_length):
+            for grown, digest in passages.grow(content, text["ends"], series):
+                yield row, *grown, digest, *(passages.common_byte(content, grown, side) for side in (-1, grown.length))
 
 
-def _chain(batches: Batches, min_length: int, ranks: range) -> Iterator[dict]:
-    names = "start", "length", "digest", "byte_before", "byte_after", "is_longest"
+def _chain(batches: Batches, min_length: int) -> Iterator[dict]:
+    names = *passages.Series._fields, "digest", "byte_before", "byte_after"
     for batch in slices(batches, "content"):
-        texts = zip(*(batch[name].to_pylist() for name in ("content", "starts", "ends")))
-        spans = ((row, *span) for row, text in enumerate(texts) for span in _spans(*text, min_length, ranks))
-        for some in batched(spans, 1 << 16):
+        for some in batched(_grown(batch, min_length), 1 << 16):
             rows, *columns = map(list, zip(*some))
             yield {name: batch[name].take(rows) for name in ("doc_key", "copies")} | dict(zip(names, columns))
 
 
 def _whole_repeats(texts: DataFrame, pieces: DataFrame, min_length: int, workspace: Workspace) -> Iterator[DataFrame]:
-    """The occurrences of the repeats that are maximal in whole texts, from the ``pieces`` that are so in segments.
+    """The series of the repeats that are maximal in whole texts, from the ``pieces`` that are so in segments.
 
     Such a repeat runs from the start of a piece to the end of one. Whether a piece starts or ends with a window depends
-    on that window's bytes alone, so all occurrences of a string are tried in the same pass. A start reaches eight times
-    as many ends in each pass, for as long as its string repeats and cannot be extended to the left.
+    on that window's bytes alone, so all occurrences of a string are tried in the same pass. A start reaches ever more
+    ends in each pass, for as long as its string repeats and cannot be extended to the left.
     """
     ends = aggregate(pieces, ["doc_key"], "sort_array(collect_set(start + length)) AS ends")
     contents = aggregate(texts, ["doc_key"], "count(*) AS copies", "binary(first(text)) AS content")
     contents = workspace.table(contents.join(ends, "doc_key"))
     schema = f"""
-        doc_key {_DOC_KEY_TYPE}, copies bigint, start int, length int, digest binary, byte_before int, byte_after int,
-        is_longest boolean"""
+        doc_key {_DOC_KEY_TYPE}, copies bigint, start int, step int, n_places int, length int, reach int, stride bigint,
+        digest binary, byte_before int, byte_after int"""
     varies = "min({0}) < greatest(max({0}), 0) AS {0}_varies".format
-    counts = "sum(copies) AS n_occurrences", "min(doc_key.doc_id) AS first_doc_id"
-    growing, ranks = pieces, range(1)
+    counts = "count(*) AS n_series", "sum(copies * n_places) AS n_occurrences", "min(doc_key.doc_id) AS first_doc_id"
+    growing, gathered = pieces, "collect_set(start) AS starts"
     while True:
-        starts = aggregate(growing, ["doc_key"], "collect_set(start) AS starts")
-        spans = workspace.table(map_batches(contents.join(starts, "doc_key"), _chain, schema, min_length, ranks))
+        waiting = contents.join(aggregate(growing, ["doc_key"], gathered), "doc_key")
+        spans = workspace.table(map_batches(waiting, _chain, schema, min_length))
         strings = aggregate(spans, ["digest"], *counts, varies("byte_before"), varies("byte_after"))
         repeated = workspace.table(strings.where("n_occurrences > 1 AND byte_before_varies"))
-        found = hot_key_join(spans, repeated, ["digest"], "n_occurrences")
+        found = hot_key_join(spans, repeated, ["digest"], "n_series")
         yield found.where("byte_after_varies")
-        growing, ranks = found.where("is_longest"), range(ranks.stop, 8 * ranks.stop)
+        growing = found.where("stride > 0")
+        gathered = f"collect_list(array({', '.join(passages.Series._fields)})) AS series"
         if growing.isEmpty():
             return
 
 
-def maximal_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) -> DataFrame:
+def repeat_series(docs: DataFrame, min_length: int = 50, crowd: int = 4096) -> DataFrame:
     """Every occurrence of every maximal repeat of ``min_length`` UTF-8 bytes or more, within or across documents.
 
-    Returns ``repeat_id``, ``length``, ``n_occurrences``, ``first_doc_id``, and the occurrence's ``doc_id`` and
-    ``start``. A passage appears once at its full length, and a part of it only if that part has further occurrences.
-    Periodic text and crowds of near copies hold very many such parts. ``crowd`` is the number of different segments
-    beyond which an anchor is split; it does not change the result. Rows with a null id or text take no part, and a
-    repeated row repeats its original. Texts are read whole, other columns are ignored, and an empty table gives no
-    rows.
+    Returns ``repeat_id``, ``length``, ``n_occurrences`` and ``first_doc_id``, and where the repeat stands: in the text
+    of ``doc_id``, ``n_places`` times from ``start`` on, ``step`` bytes apart. Periodic text so gives rows in proportion
+    to its length, not to the square of it. A passage appears once at its full length, and a part of it only if that
+    part has further occurrences. Crowds of near copies hold very many such parts.
+
+    ``crowd`` is the number of different segments beyond which an anchor is split; it does not change the result. Rows
+    with a null id or text take no part, and a repeated row repeats its original. Texts are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(docs)
     with Workspace() as workspace:
@@ -331,7 +327,19 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) ->
         pieces = workspace.table(placed.select("doc_key", "start", "length"))
         found = stack(*_whole_repeats(texts, pieces, min_length, workspace))
         rows = found.selectExpr("*", "xxhash64(digest) AS repeat_id", "explode(sequence(1, copies))")
-        return stored(rows.select("repeat_id", "length", "n_occurrences", "first_doc_id", "doc_key.doc_id", "start"))
+        places = "doc_key.doc_id", "start", "IF(n_places > 1, step, 0) AS step", "n_places"
+        return stored(rows.selectExpr("repeat_id", "length", "n_occurrences", "first_doc_id", *places))
+
+
+def each_occurrence(series: DataFrame) -> DataFrame:
+    """The rows of :func:`repeat_series` with one row, and its own ``start``, for each place."""
+    starts = "explode(sequence(start, start + (n_places - 1) * step, step)) AS start"
+    return series.selectExpr("* EXCEPT (start, step, n_places)", starts)
+
+
+def maximal_repeats(docs: DataFrame, min_length: int = 50, crowd: int = 4096) -> DataFrame:
+    """Like :func:`repeat_series`, and alike on odd rows, but with a row for each occurrence."""
+    return each_occurrence(repeat_series(docs, min_length, crowd))
 
 
 def _later_copies(texts: DataFrame, min_length: int, workspace: Workspace) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridcrest.llm import corpus, queries, repeats, suffix_array
+from gridcrest.llm import corpus, passages, queries, repeats, suffix_array
 from tests.llm.texts import corpus_frame, edited, plan, prose, with_oddities
 from tests.support import by_key, records, settings, sort_tuples, task_sizes, tuples
 
@@ -132,7 +132,7 @@ def repeat_groups(occurrences):
 
 def test_the_passages_of_the_sample(spark, sample_dir, table):
     expected = sorted(plain_repeats([(row["doc_id"], row["text"]) for row in table("documents")], 250))
-    assert repeat_groups(queries.repeated_passages(spark, sample_dir)) == expected != []
+    assert repeat_groups(repeats.each_occurrence(queries.repeated_passages(spark, sample_dir))) == expected != []
 
 
 @pytest.mark.parametrize("crowd", [4096, 1])
@@ -145,6 +145,32 @@ def test_each_passage_comes_once_at_its_full_length(spark, crowd):
     assert found == sorted(plain_repeats(rows, 50))
 
 
+def test_runs_that_nest_adjoin_and_recur_give_exactly_the_maximal_repeats(spark):
+    draw, units = random.Random(5), ["a", "ab", "aab", "abc", "é", "abababababc", "0123456789xy"]
+    texts = ["".join(draw.choice(units) * draw.randint(1, 9) for _ in range(draw.randint(1, 5))) for _ in range(40)]
+    rows = with_oddities(texts)
+    found = records(repeats.maximal_repeats(corpus_frame(spark, rows), 8))
+    assert sorted(plain_repeats(rows, 8)) == sorted(
+        (group[0]["length"], tuples(group, "doc_id", "start")) for group in by_key(found, "repeat_id").values()
+    )
+    assert dict(tuples(found, "repeat_id", "n_occurrences")) == Counter(row["repeat_id"] for row in found)
+
+
+def test_periodic_text_gives_rows_in_proportion_to_its_length(spark):
+    periods = 5_000
+    found = records(repeats.repeat_series(corpus_frame(spark, [(1, "loop " * periods + "AGAIN" * periods)]), 50))
+    assert len(found) < 4 * periods
+    assert sum(row["n_places"] for row in found) == 2 * sum(periods - copies + 1 for copies in range(10, periods))
+
+
+def test_a_start_that_leaves_its_series_tries_one_end_beyond_the_run():
+    content = b"ab" * 500 + b"xyz" * 500
+    series = next(passages.first_series(content, list(range(0, 993, 2)), 8))
+    assert series == passages.Series(start=0, step=2, n_places=496, length=7, reach=1000, stride=1)
+    grown = [one for one, _ in passages.grow(content, list(range(8, len(content))), series._replace(stride=4096))]
+    assert sorted(one.start for one in grown if one.start + one.length > 1000) == list(range(0, 992, 2))
+
+
 def test_no_documents_hold_no_repeats(spark):
     assert records(repeats.maximal_repeats(corpus_frame(spark, []))) == []
 
