@@ -1,17 +1,25 @@
 """The positional index against a comparison at every word."""
 
+import random
 import re
+from math import log
+
+from numpy import sign
 
 from gridcrest.llm import licenses, queries
 from tests.llm.texts import corpus_frame, plan, prose, with_oddities, write_corpus
-from tests.support import records, sort_tuples, tuples
+from tests.support import assert_close, records, sort_tuples, tuples
 
 PHRASES = dict(zip(queries.BASE_PHRASES, ["mit", "apache-2", "cc-by-nc"]))
 BASE = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
 
 
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def plain_scan(doc_id, text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    words = plain_words(text)
     found = [
         (at, label)
         for phrase, label in PHRASES.items()
@@ -67,3 +75,37 @@ def test_key_phrases_must_stand_in_order_and_near_their_places(spark):
     lesser = "under the terms of the GNU Lesser General Public License, either version 2 of the License"
     two_notices = corpus_frame(spark, [(1, f"{licenses.TEMPLATES[8].text} {prose(1, 500)} {lesser}")])
     assert tuples(licenses.scan(two_notices), "labels") == [(["gpl-3", "lgpl"],)]
+
+
+def plain_matches(words, template):
+    def weight(word):
+        return log(1 + len(licenses.TEMPLATES) / sum(word in plain_words(other.text) for other in licenses.TEMPLATES))
+
+    wording, marked = plain_words(template.text), re.finditer(r"\[.*?\]", template.text)
+    phrases = {len(plain_words(template.text[: found.start()])): plain_words(found[0]) for found in marked}
+    hits = [(place, at) for place, key in phrases.items() for at in range(len(words)) if words[at:][: len(key)] == key]
+    for place, at in hits:
+        gaps = [(other_place - place, other_at - at) for other_place, other_at in hits]
+        near = {due for due, real in gaps if sign(due) == sign(real) and abs(due - real) <= licenses.SLACK_WORDS}
+        if len(near) == len(phrases):
+            present = [word for _, word in set(enumerate(wording, at - place)) & set(enumerate(words))]
+            yield at, template.label, " ".join(phrases[place]), sum(map(weight, present)) / sum(map(weight, wording))
+
+
+def test_every_match_and_score_among_damaged_notices(spark):
+    # The notices are damaged on purpose for the test: some words are lost, and some are followed by filler.
+    draw = random.Random(7)
+
+    def damaged(template):
+        fates = ([word, "", word + " x" * draw.randint(1, 11)] for word in template.text.split())
+        return " ".join(draw.choices(fate, [25, 1, 2])[0] for fate in fates)
+
+    rows = with_oddities([" ".join(map(damaged, draw.choices(licenses.TEMPLATES, k=4))) for _ in range(120)])
+    expected = [
+        (doc_id, *match)
+        for doc_id, text in rows
+        for template in licenses.TEMPLATES
+        for match in plain_matches(plain_words(text), template)
+    ]
+    assert {label for _, _, label, *_ in expected} == {template.label for template in licenses.TEMPLATES}
+    assert_close(tuples(licenses.scan(corpus_frame(spark, rows)).selectExpr("doc_id", "inline(matches)")), expected)
