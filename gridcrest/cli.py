@@ -62,8 +62,11 @@ def _build_marts(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 
 def _update(data: Dataset, args: argparse.Namespace) -> DataFrame:
-    """Carry staged changes through to all four marts, after first merging later runs, late weather or patches."""
+    """Carry staged changes through to all four marts, after first merging landings, runs, late weather or patches."""
     warehouse, respondents = data.warehouse, data.table("respondents")
+    if args.landings:
+        landings = data.landing_dir("load_files"), data.landing_dir("weather_files")
+        return update.with_landings(warehouse, *landings, data.table("weather_stations"), respondents)
     if args.runs_since:
         runs = warehouse.load.read().runs.where(f"loaded_at_utc >= {literal(args.runs_since)}")
         return update.with_runs(warehouse, runs, respondents)
@@ -153,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     command("patch", _patch)
     command("build-marts", _build_marts, "--weather")
     command("build-all", _build_all, "--load-landing", "--weather-landing")
-    increments = command("update", _update).add_mutually_exclusive_group()
+    increments = command("update", _update, "--load-landing", "--weather-landing").add_mutually_exclusive_group()
+    increments.add_argument("--landings", action="store_true", help="load and merge what is new in the landing folders")
     moment = {"type": datetime.fromisoformat, "metavar": "UTC_TIME"}
     increments.add_argument("--runs-since", **moment, help="merge the runs loaded from this time on")
     increments.add_argument("--weather-since", **moment, help="merge the feed's readings received from this time on")

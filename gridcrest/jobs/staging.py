@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridcrest.frames import spread, stack
 from gridcrest.functions.calendar import utc_now
 from gridcrest.functions.literals import literal
+from gridcrest.jobs import registers
 from gridcrest.jobs.scopes import Scope, scope_of, years_around
 from gridcrest.operators import load, revisions, weather
 from gridcrest.session import materialize, measured
@@ -95,6 +96,12 @@ def stage_load(warehouse: Warehouse, runs: DataFrame | None = None) -> None:
             write_hourly(warehouse, write_readings(warehouse, resolved))
 
 
+def provide_load(warehouse: Warehouse) -> None:
+    """Rebuild load staging unless all three tables are current."""
+    if not all(map(warehouse.is_current, tables.LOAD_STAGING)):
+        stage_load(warehouse)
+
+
 def require_hourly(warehouse: Warehouse) -> None:
     """Raise if the wide table has never been built, and rebuild load staging if it has fallen behind."""
     warehouse.require(tables.LOAD_HOURLY)
@@ -127,8 +134,7 @@ def patch_demand(warehouse: Warehouse, bulk: DataFrame, patched_at: datetime | N
     as long as the source has no valid reading for their hour.
     """
     with warehouse.transaction():
-        if not all(map(warehouse.is_current, tables.LOAD_STAGING)):
-            stage_load(warehouse)
+        provide_load(warehouse)
         quarantine = warehouse.read(tables.LOAD_QUARANTINE)
         stamp = f"{literal(patched_at or utc_now())} AS patched_at_utc"
         new = materialize(revisions.bulk_patches(quarantine, bulk).selectExpr("*", stamp))
@@ -170,4 +176,6 @@ def stage_feed(warehouse: Warehouse, stations: DataFrame, until: datetime | None
     """Replace the feed's composite, from all its rows or those received before some time. Snapshots are not touched."""
     with warehouse.transaction():
         readings = feed_readings(warehouse, stations, f"received_at_utc < {literal(until)}" if until else "true")
-        return warehouse.replace(tables.COMPOSITES[tables.FEED], sourced_composite(readings, tables.FEED))
+        composite = warehouse.replace(tables.COMPOSITES[tables.FEED], sourced_composite(readings, tables.FEED))
+        registers.note(warehouse, tables.FEED_STATIONS, stations)
+    return composite

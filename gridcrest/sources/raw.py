@@ -1,7 +1,7 @@
 """The raw layer: every version of every load observation, and the snapshots of station files."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -159,12 +159,17 @@ class LoadStore:
             _write_summary(self.log, f"loaded/{key}", _read_summary(self.log, f"loaded/{key}") + added)
         self.log.add_batch(LOAD_RUNS, batch_no)
 
+    def rows(self, batches: Sequence[int]) -> DataFrame:
+        """The raw rows of some batches alone, the history being batch 0."""
+        history = self._history("load_landed")
+        return stack(history if 0 in batches else history.limit(0), self.landed.read(list(filter(None, batches))))
+
     def read(self) -> RawLoad:
         log = self.log.at()
         batches = log.batches(LOAD_RUNS)
-        landed, runs, series_runs = (table.read(batches) for table in (self.landed, self.runs, self.series_runs))
+        runs, series_runs = self.runs.read(batches), self.series_runs.read(batches)
         return RawLoad(
-            stack(self._history("load_landed"), landed),
+            self.rows([0, *batches]),
             stack(self._history("load_runs"), runs),
             stack(self._history("load_series_runs").join(runs, "run_id", "left_anti"), series_runs),
             self.history,

@@ -25,7 +25,10 @@ DAILY_MART = "marts/daily"
 PEAK_MART = "marts/daily_peaks"
 LABEL_MART = "marts/summer_labels"
 FEATURE_MART = "marts/summer_features"
+MART_AREAS = "registers/mart_areas"
+FEED_STATIONS = "registers/feed_stations"
 FEATURE_COVERAGE = "reports/feature_coverage"
+LANDING_OUTCOMES = "reports/landing_outcomes"
 HEADLINES = "reports/headlines"
 DISPATCH_NOTICES = "reports/dispatch_notices"
 DEMAND_MODELS = "models/demand"
@@ -67,6 +70,8 @@ _BUILT_FROM = {
     DAILY_MART: (*_LOAD, HOURLY_MART),
     FEATURE_MART: (*_LOAD, HOURLY_MART, DAILY_MART),
     FEATURE_COVERAGE: (FEATURE_MART,),
+    MART_AREAS: (HOURLY_MART,),
+    FEED_STATIONS: (COMPOSITES[FEED],),
 }
 
 
