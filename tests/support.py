@@ -162,3 +162,15 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def largest_shuffle(rows: DataFrame) -> int:
+    """The most rows that any one shuffle moves while a frame is computed."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += map(step.children().apply, range(step.children().size()))
+    shuffles = [step for step in steps if step.nodeName() == "Exchange"]
+    return max(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles)
