@@ -21,7 +21,7 @@ RAW_KEYS = {
 def warehouse_checks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The acceptance checks per respondent: declared counts, unique readings, quarantine rate, series per hour."""
     data = Dataset(spark, data_dir, options)
-    current = materialize(data.current().select("respondent", "series_type", "ts_utc", "value_mw", "reason"))
+    current = materialize(data.current(lineage=False).select(*load.VALUE_COLUMNS, "reason"))
     readings = current.where("reason IS NULL")
     return quality.warehouse_checks(
         data.table("load_runs"),
