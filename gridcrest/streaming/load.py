@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcrest.frames import first_per_key, stack
+from gridcrest.frames import stack
 from gridcrest.functions import calendar
 from gridcrest.operators import features, load, marts, rules
 from gridcrest.session import materialize, measured
@@ -53,11 +53,12 @@ def _start(
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Hand each batch's versions, and the days that they touch, to a merge."""
+    """Hand each batch's versions as packed days, and the local days that they touch, to a merge."""
 
     def process(batch: DataFrame, _: int) -> None:
-        arrivals = load.with_local_date(load.complete_versions(batch, runs))
-        with measured(arrivals.select("respondent", "date_local").distinct()) as touched:
+        versions = load.without_lineage(load.complete_versions(batch, runs))
+        arrivals = materialize(load.pack_days(load.classify(versions).drop("value_text")))
+        with measured(load.dated_readings(arrivals).select("respondent", "date_local").distinct()) as touched:
             merge(arrivals, touched)
 
     return start(landed, process, checkpoint, every)
@@ -66,12 +67,12 @@ def _start(
 def _merge_readings(live: LiveTables, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
     """Store the arriving versions that beat the stored ones, and return all current readings of the touched days."""
     contenders = stack(
-        live.readings.read(touched).selectExpr("*", "false AS is_new"),
-        load.classify(arrivals).selectExpr(*live.readings.columns, "true AS is_new"),
+        load.pack_days(live.readings.read(touched).drop("date_local")).selectExpr("*", "false AS is_new"),
+        arrivals.selectExpr("*", "true AS is_new"),
     )
-    current = materialize(first_per_key(contenders, load.READING_KEY, f"{load.NEWEST_FIRST}, is_new"))
-    live.readings.upsert(current.where("is_new"))
-    return current
+    current = materialize(load.newest_hours(contenders, f"{load.NEWEST_FIRST}, is_new"))
+    live.readings.upsert(load.dated_readings(current.where("is_new")))
+    return load.unpack_days(current)
 
 
 def _merge_daily_peaks(live: LiveTables, arrivals: DataFrame, touched: DataFrame) -> None:
