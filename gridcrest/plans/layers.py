@@ -11,7 +11,8 @@ from gridcrest.sources.warehouse import COMPOSITES, DAILY_MART, FEED, LOAD_HOURL
 def stage_load_readings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The current, valid reading of every respondent, series and hour, typed and with its lineage."""
     data = Dataset(spark, data_dir, options)
-    return staging.write_readings(data.warehouse, data.current()).drop(*staging.UNPATCHED)
+    with staging.resolving(data.packed_versions(), data.patches()) as resolved:
+        return staging.write_readings(data.warehouse, resolved).drop(*staging.UNPATCHED)
 
 
 def stage_load_quarantine(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
