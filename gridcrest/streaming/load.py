@@ -47,44 +47,43 @@ def keep_alarms(
 
 
 def _start(
-    landed: DataFrame,
-    runs: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], object],
-    checkpoint: str,
-    every: str | None,
+    landed: DataFrame, runs: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch's versions as packed days, and the local days that they touch, to a merge."""
+    """Hand each batch's versions as packed days to a merge."""
 
     def process(batch: DataFrame, _: int) -> None:
-        versions = load.without_lineage(load.complete_versions(batch, runs))
-        arrivals = materialize(load.pack_days(load.classify(versions).drop("value_text")))
-        with measured(load.dated_readings(arrivals).select("respondent", "date_local").distinct()) as touched:
-            merge(arrivals, touched)
+        days = materialize(load.pack_days(load.classify(load.without_lineage(batch)).drop("value_text")))
+        merge(load.complete_versions(days, runs))
 
     return start(landed, process, checkpoint, every)
 
 
-def _merge_readings(live: LiveTables, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
-    """Store the arriving versions that beat the stored ones, and return all current readings of the touched days."""
-    contenders = stack(
-        load.pack_days(live.readings.read(touched).drop("date_local")).selectExpr("*", "false AS is_new"),
-        arrivals.selectExpr("*", "true AS is_new"),
-    )
-    current = materialize(load.newest_hours(contenders, f"{load.NEWEST_FIRST}, is_new"))
-    live.readings.upsert(load.dated_readings(current.where("is_new")))
-    return load.unpack_days(current)
+def _merge_readings(live: LiveTables, arrivals: DataFrame) -> None:
+    """Store the arriving versions that beat the stored ones."""
+    with measured(arrivals.select(*load.READING_KEY).distinct()) as days:
+        contenders = stack(
+            live.readings.read_days(days).selectExpr("*", "false AS is_new"), arrivals.selectExpr("*", "true AS is_new")
+        )
+        live.readings.upsert(materialize(load.newest_hours(contenders, f"{load.NEWEST_FIRST}, is_new")))
+
+
+def _local_days(arrivals: DataFrame) -> DataFrame:
+    return load.dated_readings(arrivals).select("respondent", "date_local").distinct()
 
 
-def _merge_daily_peaks(live: LiveTables, arrivals: DataFrame, touched: DataFrame) -> None:
+def _merge_daily_peaks(live: LiveTables, arrivals: DataFrame) -> None:
     """Recompute the touched days from their current readings, so that a peak can also fall and a day vanish."""
-    current = _merge_readings(live, arrivals, touched)
-    live.daily_peaks.merge(touched, marts.daily_peaks(current.where("reason IS NULL")))
+    _merge_readings(live, arrivals)
+    with measured(_local_days(arrivals)) as touched:
+        current = load.unpack_days(live.readings.read_days(load.published_days(touched)))
+        peaks = marts.daily_peaks(current.where("reason IS NULL"))
+        live.daily_peaks.merge(touched, peaks.join(touched, touched.columns, "left_semi"))
 
 
-def _merge_alarms(live: LiveTables, floors: DataFrame, as_of: date, arrivals: DataFrame, touched: DataFrame) -> None:
+def _merge_alarms(live: LiveTables, floors: DataFrame, as_of: date, arrivals: DataFrame) -> None:
     """Judge the whole of every touched unfinished summer again, since a revised peak moves all later cutoffs."""
-    _merge_daily_peaks(live, arrivals, touched)
-    summers = touched.where(calendar.in_summer("date_local")).selectExpr(
+    _merge_daily_peaks(live, arrivals)
+    summers = _local_days(arrivals).where(calendar.in_summer("date_local")).selectExpr(
         "respondent", "year(date_local) AS summer_year"
     )
     unfinished = summers.where(f"summer_year > {calendar.last_complete_summer(as_of)}").distinct()
