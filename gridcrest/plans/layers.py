@@ -36,7 +36,7 @@ def weather_quarantine(spark: SparkSession, data_dir: str, options: Options = DE
 
 def station_hours(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each station's valid reading nearest to every whole hour."""
-    hours = weather.station_hours(Dataset(spark, data_dir, options).station_readings())
+    hours = weather.station_hours(Dataset(spark, data_dir, options).station_days())
     return hours.select("station", "ts_utc", "observed_at_utc", "temp_c")
 
 
