@@ -109,6 +109,7 @@ def final_holdout_accuracy(spark: SparkSession, data_dir: str, options: Options
     """The error of all three forecasts in the years after the test year, which no choice was based on."""
     data = Dataset(spark, data_dir, options)
     hours = materialize(data.for_series(DEMAND, FORECAST).hourly().where("demand_mw IS NOT NULL"))
-    recent = accuracy.with_naive_forecast(hours.where(f"year(date_local) >= {options.test_year}"))
-    holdout = recent.where(f"year(date_local) > {options.test_year}")
+    # One shuffle serves the week-ago window, the join with the models and the yearly means.
+    recent = hours.where(f"year(date_local) >= {options.test_year}").repartition("respondent")
+    holdout = accuracy.with_naive_forecast(recent).where(f"year(date_local) > {options.test_year}")
     return accuracy.yearly_accuracy(additive.predict(holdout, _stored_models(data, hours)))
