@@ -36,12 +36,12 @@ def hourly_profile(hourly: DataFrame) -> DataFrame:
 def temperature_sample(hourly: DataFrame, seed: int, size: int = SAMPLE_SIZE) -> DataFrame:
     """A uniform sample, without replacement, of each respondent's hours with a temperature.
 
-    The hours with the lowest hash are taken, so a seed draws the same ones however the rows are laid out.
+    The hours with the lowest hash are taken, so a seed draws the same ones however the rows are laid out. Hashes do not
+    compress, so they are computed after the shuffle.
     """
     shuffled = f"PARTITION BY respondent ORDER BY xxhash64({seed}, respondent, ts_utc), ts_utc"
-    drawn = hourly.where("temp_composite_c IS NOT NULL").selectExpr(
-        "respondent", "ts_utc", "temp_composite_c", "demand_mw", f"row_number() OVER ({shuffled}) AS draw_no"
-    )
+    hours = hourly.where("temp_composite_c IS NOT NULL").select("respondent", "ts_utc", "temp_composite_c", "demand_mw")
+    drawn = hours.repartition("respondent").selectExpr("*", f"row_number() OVER ({shuffled}) AS draw_no")
     return drawn.where(f"draw_no <= {size}").drop("draw_no")
 
 
