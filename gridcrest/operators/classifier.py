@@ -79,12 +79,13 @@ def _fit_fold(training: pa.Table, whole_path: bool) -> list[dict]:
     labels = training["is_top5"].to_numpy().astype(float)
     features = np.column_stack([training[name].to_numpy() for name in FEATURES]).astype(float)
     temperatures = training["temp_variants"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1).T
+    search = ridge.cross_validate if whole_path else ridge.choose
     models, path = [], None
     for first in range(0, len(temperatures), _VARIANTS_AT_ONCE):
         some = temperatures[first : first + _VARIANTS_AT_ONCE]
         variants = np.repeat(features[None], len(some), axis=0)
         variants[:, :, FEATURES.index("temp_fc_max")] = some
-        path = ridge.cross_validate(variants, labels, whole_path, like=path)
+        path = search(variants, labels, like=path)
         models += [dict(zip(path._fields, fitted)) for fitted in zip(*path)]
     return [model | {"variant": variant} for variant, model in enumerate(models)]
 

@@ -5,7 +5,7 @@ a subset anew only rescales its penalty by each feature's variance there, so eve
 design matrix, and all of them take their Newton steps together as matrix products.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,7 @@ FIRST_PENALTY_FACTOR = 1_000
 LAST_PENALTY_SHARE = 1e-4
 _STEP_SHARES = LAST_PENALTY_SHARE ** np.linspace(0, 1, PATH_STEPS)
 
-# Newton's error after a step is about that step squared.
-_LAST_NEWTON_STEP = 3e-5
 _MAX_NEWTON_STEPS = 100
-_EXTRAPOLATED_FROM = 9
 
 # Coefficients change evenly along log1p(_BEND / share of the first penalty), so starts are extrapolated in that.
 _BEND = 0.003
@@ -31,9 +28,22 @@ _BEND = 0.003
 # The path is solved from its end, which is approached from the empty model by one Newton step at each of these.
 _APPROACH = range(59, PATH_STEPS - 1, 10)
 
-# A bound must clear the tolerated deviance by this much, which is far beyond the error of either.
-_CLEARANCE = 1e-6
-_TINY = 1e-300
+
+class _Precision(NamedTuple):
+    """How closely a path is followed.
+
+    Newton's error after a step is about that step squared. Deviances count as different only beyond the ``clearance``,
+    which is far more than their error.
+    """
+
+    dtype: type
+    last_newton_step: float
+    extrapolated_from: int
+    clearance: float
+
+
+_FINE = _Precision(np.float64, 3e-5, 9, 1e-6)
+_ROUGH = _Precision(np.float32, 1e-2, 3, 1e-5)
 
 
 class RidgePath(NamedTuple):
@@ -58,54 +68,79 @@ def _extrapolation(known: np.ndarray, place: float) -> np.ndarray:
     return ((place - known) / gaps).prod(axis=1)
 
 
-def _solve_path(
-    design: np.ndarray,
-    labels: np.ndarray,
-    row_weights: np.ndarray,
-    variance: np.ndarray,
-    penalties: np.ndarray,
-    guide: np.ndarray | None,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each step from the smallest penalty up, with its coefficients by variant, fit and column.
+def _variances(design: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
+    """What each fit multiplies its penalty by. Any positive one holds a constant feature at 0; intercepts have none."""
+    variance = row_weights @ design**2 - (row_weights @ design) ** 2
+    variance[variance < 1e-12] = 1
+    variance[:, :, 0] = 0
+    return variance
 
-    ``row_weights`` has one row per fit. A step starts from a polynomial through the previous ones, so one Newton step
-    usually solves it. A ``guide`` is the path of a similar problem: what the polynomial misses there is added here.
+
+def _newton(
+    design: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, variance: np.ndarray
+) -> Callable[[np.ndarray, np.ndarray], float]:
+    """A function that moves all fits one Newton step at their variants' penalties, and returns the longest step.
+
+    The work on rows is done in the precision of the ``design``.
     """
     variants, rows, width = design.shape
-    columns = np.ascontiguousarray(design.transpose(0, 2, 1))
+    columns = np.ascontiguousarray(design.mT)
     left, right = np.triu_indices(width)
-    products = np.ascontiguousarray(design[:, :, left] * design[:, :, right])
+    products = np.ascontiguousarray((columns[:, left] * columns[:, right]).mT)
     pair = np.empty((width, width), dtype=int)
     pair[left, right] = pair[right, left] = np.arange(len(left))
     observed = (row_weights * labels) @ design
-    chance, weighted = np.empty((2, variants, len(row_weights), rows))
+    design, row_weights = np.ascontiguousarray(design), row_weights.astype(design.dtype)
+    chance, weighted = np.empty((2, variants, len(row_weights), rows), design.dtype)
 
-    def newton_step(beta: np.ndarray, i: int) -> float:
-        ridge = np.maximum(penalties[:, i], 1e-12)[:, None, None] * variance
-        np.exp(np.matmul(-beta, columns, out=chance), out=chance)
+    def step(beta: np.ndarray, penalty: np.ndarray) -> float:
+        ridge = np.maximum(penalty, 1e-12)[:, None, None] * variance
+        np.exp(np.matmul(-beta.astype(design.dtype), columns, out=chance), out=chance)
         np.divide(1, np.add(chance, 1, out=chance), out=chance)
         gradient = np.multiply(chance, row_weights, out=weighted) @ design - observed + ridge * beta
         curvature = np.multiply(weighted, np.subtract(1, chance, out=chance), out=weighted) @ products
         curvature[:, :, pair.diagonal()] += ridge
-        change = np.linalg.solve(curvature[:, :, pair], gradient[..., None])[..., 0]
+        change = np.linalg.solve(curvature.take(pair, axis=2), gradient[..., None])[..., 0]
         longest = np.abs(change).max(axis=2, keepdims=True)
         beta -= change / np.maximum(longest, 1)
         return longest.max()
 
+    return step
+
+
+def _converge(step: Callable, beta: np.ndarray, penalty: np.ndarray, precision: _Precision) -> None:
+    if not any(step(beta, penalty) < precision.last_newton_step for _ in range(_MAX_NEWTON_STEPS)):
+        raise ConvergenceError(f"A ridge fit did not converge in {_MAX_NEWTON_STEPS} Newton steps.")
+
+
+def _solve_path(
+    design: np.ndarray,
+    labels: np.ndarray,
+    row_weights: np.ndarray,
+    variance: np.ndarray,
+    penalties: np.ndarray,
+    guide: np.ndarray | None,
+    precision: _Precision,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each step from the smallest penalty up, with its coefficients by variant, fit and column.
+
+    ``row_weights`` has one row per fit. A step starts from a polynomial through the previous ones, so one Newton step
+    usually solves it. A ``guide`` is the path of a similar problem: what the polynomial misses there is added here.
+    """
+    newton_step = _newton(design, labels, row_weights, variance)
     places = np.log1p(_BEND / _STEP_SHARES)
-    path = np.zeros((PATH_STEPS, variants, len(row_weights), width))
+    path = np.zeros((PATH_STEPS, *variance.shape))
     if guide is None:
         path[-1, :, :, 0] = -np.log(1 / (row_weights @ labels) - 1)
         for i in _APPROACH:
-            newton_step(path[-1], i)
+            newton_step(path[-1], penalties[:, i])
     for i in reversed(range(PATH_STEPS)):
-        recent = slice(i + 1, i + 1 + _EXTRAPOLATED_FROM)
+        recent = slice(i + 1, i + 1 + precision.extrapolated_from)
         onward = _extrapolation(places[recent], places[i])
         path[i] += np.tensordot(onward, path[recent], 1)
         if guide is not None and not np.isnan(guide[i]).any():
             path[i] += guide[i] - np.tensordot(onward, guide[recent], 1)
-        if not any(newton_step(path[i], i) < _LAST_NEWTON_STEP for _ in range(_MAX_NEWTON_STEPS)):
-            raise ConvergenceError(f"Step {i} of a ridge path did not converge in {_MAX_NEWTON_STEPS} Newton steps.")
+        _converge(newton_step, path[i], penalties[:, i], precision)
         yield i, path[i]
 
 
@@ -121,65 +156,98 @@ def _least_deviances(
     free intercept cancel.
     """
     group, is_negative = group_means.argmax(axis=1), against_label[:, :, 0] > 0
-    wrong = 1 / (1 + np.exp(-margins))
+    wrong, tiny = 1 / (1 + np.exp(-margins)), np.finfo(margins.dtype).tiny
     negative, positive = ((wrong * rows @ group_means)[:, group] for rows in (is_negative, ~is_negative))
-    wrong *= np.minimum(negative, positive) / np.maximum(np.where(is_negative, negative, positive), _TINY)
-    entropy = -sum(share * np.log(np.maximum(share, _TINY)) for share in (wrong, 1 - wrong)) @ group_means
-    slope = group_means.T @ (wrong[..., None] * against_label[:, :, 1:])
+    wrong *= np.minimum(negative, positive) / np.maximum(np.where(is_negative, negative, positive), tiny)
+    entropy = -sum(share * np.log(np.maximum(share, tiny)) for share in (wrong, 1 - wrong)) @ group_means
+    slope = ((wrong[:, None] * against_label.mT[:, 1:]) @ group_means).mT
     weights, variance = beta[:, :CV_GROUPS, 1:], variance[:, :CV_GROUPS, 1:]
     reach = np.sqrt((weights**2 * variance).sum(axis=2) * (slope**2 / variance).sum(axis=2))
     return 2 * np.maximum(entropy + ((weights * slope).sum(axis=2) - reach) / 2, 0)
 
 
-def cross_validate(
-    features: np.ndarray, labels: np.ndarray, whole_path: bool = True, like: RidgePath | None = None
-) -> RidgePath:
-    """Fit ``features``, shaped (variant, row, feature), at the largest penalty within a standard error of the best.
+def _search(
+    features: np.ndarray, labels: np.ndarray, whole_path: bool, like: RidgePath | None, precision: _Precision
+) -> tuple[RidgePath, np.ndarray]:
+    """The path at some precision, and for each variant whether errors up to its clearance could alter the choice.
 
-    Rows are dealt into the groups in turn, so rows sorted by label give stratified groups. Unless the ``whole_path`` is
-    wanted, the search ends once all larger penalties are proven to lie beyond that standard error. The choice and the
-    model are the same; the steps so ruled out have an infinite deviance. The result for other variants of the same
-    rows, given as ``like``, only shortens the way to this one.
+    The chosen models themselves are always solved finely.
     """
     variants, rows, _ = features.shape
-    centre = features.mean(axis=1, keepdims=True)
-    scale = np.where(np.ptp(features, axis=1, keepdims=True) > 0, features.std(axis=1, keepdims=True), np.inf)
-    standardised = (features - centre) / scale
-    design = np.concatenate([np.ones((variants, rows, 1)), standardised], axis=2)
-    against_label = design * (1 - 2 * labels)[:, None]
-
-    steepest = np.abs((labels - labels.mean()) @ standardised).max(axis=1) / rows
+    columns = np.ascontiguousarray(features.mT)
+    centre = columns.mean(axis=2)
+    scale = np.where(np.ptp(columns, axis=2) > 0, columns.std(axis=2), np.inf)
+    standardised = (columns - centre[..., None]) / scale[..., None]
+    design = np.concatenate([np.ones((variants, 1, rows)), standardised], axis=1).mT
+    against_label = (design * (1 - 2 * labels)[:, None]).astype(precision.dtype)
+
+    steepest = np.abs(standardised @ (labels - labels.mean())).max(axis=1) / rows
     penalties = np.outer(FIRST_PENALTY_FACTOR * steepest, _STEP_SHARES)
 
     # One fit leaves out each group, and a last one leaves out nothing.
     group = np.arange(rows) % CV_GROUPS
     included = group != np.arange(CV_GROUPS + 1)[:, None]
     row_weights = included / included.sum(axis=1, keepdims=True)
-    group_share, group_means = np.bincount(group) / rows, ~included[:-1].T / np.bincount(group)
-
-    # Any positive penalty holds a constant feature at 0; the intercept has none.
-    variance = row_weights @ design**2 - (row_weights @ design) ** 2
-    variance[variance < 1e-12] = 1
-    variance[:, :, 0] = 0
+    group_share = np.bincount(group) / rows
+    group_means = (~included[:-1].T / np.bincount(group)).astype(precision.dtype, order="C")
+    variance, held_out = _variances(design, row_weights), group * rows + np.arange(rows)
 
     variant = np.arange(variants)
     deviance, error = np.full((2, variants, PATH_STEPS), np.inf)
     fits = np.full((variants, PATH_STEPS, CV_GROUPS + 1, design.shape[2]), np.nan)
     guide = like.coefficients.mean(axis=0) if like else None
+    steps = _solve_path(design.astype(precision.dtype), labels, row_weights, variance, penalties, guide, precision)
     with np.errstate(over="ignore"):
-        for i, beta in _solve_path(design, labels, row_weights, variance, penalties, guide):
-            margins = np.einsum("vrc,vrc->vr", against_label, beta.take(group, axis=1))
+        for i, beta in steps:
+            margins = (beta.astype(precision.dtype) @ against_label.mT).reshape(variants, -1).take(held_out, axis=1)
             deviances = 2 * (np.maximum(margins, 0) + np.log(1 + np.exp(-np.abs(margins)))) @ group_means
             fits[:, i], deviance[:, i] = beta, deviances @ group_share
             error[:, i] = np.sqrt((deviances - deviance[:, i, None]) ** 2 @ group_share / (CV_GROUPS - 1))
-            tolerated = (deviance + error)[variant, deviance.argmin(axis=1)]
-            if not whole_path and (deviance[:, i] > tolerated).all():
+            may_be_best = deviance <= deviance.min(axis=1, keepdims=True) + precision.clearance
+            loosest = np.where(may_be_best, deviance + error, 0).max(axis=1) + precision.clearance
+            if not whole_path and (deviance[:, i] > loosest).all():
                 least = _least_deviances(against_label, margins, group_means, beta, variance) @ group_share
-                if (least > tolerated + _CLEARANCE).all():
+                if (least > loosest).all():
                     break
 
-    chosen = (deviance <= tolerated[:, None]).argmax(axis=1)
+    tolerated = (deviance + error)[variant, deviance.argmin(axis=1)]
+    strictest = np.where(may_be_best, deviance + error, np.inf).min(axis=1) - precision.clearance
+    chosen, earliest = ((deviance <= limit[:, None]).argmax(axis=1) for limit in (tolerated, loosest))
+
     beta = fits[variant, chosen, -1]
-    weights = beta[:, 1:] / scale[:, 0]
-    intercept = beta[:, 0] - (weights * centre[:, 0]).sum(axis=1)
-    return RidgePath(penalties, deviance, error, chosen, intercept, weights, fits)
+    newton_step = _newton(design, labels, row_weights[-1:], variance[:, -1:])
+    with np.errstate(over="ignore"):
+        _converge(newton_step, beta[:, None], penalties[variant, chosen], _FINE)
+    weights = beta[:, 1:] / scale
+    intercept = beta[:, 0] - (weights * centre).sum(axis=1)
+    path = RidgePath(penalties, deviance, error, chosen, intercept, weights, fits)
+    return path, deviance[variant, earliest] > strictest
+
+
+def cross_validate(
+    features: np.ndarray, labels: np.ndarray, whole_path: bool = True, like: RidgePath | None = None
+) -> RidgePath:
+    """Fit ``features``, shaped (variant, row, feature), at the largest penalty within a standard error of the best.
+
+    Rows are dealt into the groups in turn, so rows sorted by label give stratified groups. Unless the ``whole_path`` is
+    wanted, the search ends once all larger penalties are proven to lie beyond that standard error. The choice and the
+    model are the same; the steps so ruled out have an infinite deviance. The result for other variants of the same
+    rows, given as ``like``, only shortens the way to this one.
+    """
+    return _search(features, labels, whole_path, like, _FINE)[0]
+
+
+def choose(features: np.ndarray, labels: np.ndarray, like: RidgePath | None = None) -> RidgePath:
+    """The choices and models of ``cross_validate``, for those who need the rest of the path only roughly.
+
+    Deviances are merely compared, and single precision settles nearly every comparison at a fraction of the cost. The
+    variants that it leaves in doubt are searched again finely, and so are all if it cannot solve the fits.
+    """
+    try:
+        path, in_doubt = _search(features, labels, False, like, _ROUGH)
+    except (ConvergenceError, np.linalg.LinAlgError):
+        return cross_validate(features, labels, False, like)
+    if in_doubt.any():
+        for rough, fine in zip(path, cross_validate(features[in_doubt], labels, False)):
+            rough[in_doubt] = fine
+    return path
