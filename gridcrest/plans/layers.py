@@ -11,7 +11,8 @@ from gridcrest.sources.warehouse import COMPOSITES, DAILY_MART, FEED, LOAD_HOURL
 def stage_load_readings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The current, valid reading of every respondent, series and hour, typed and with its lineage."""
     data = Dataset(spark, data_dir, options)
-    with staging.resolving(data.packed_versions(), data.patches()) as resolved:
+    with staging.resolving(data.packed_versions()) as current:
+        resolved = staging.with_patches(load.unpack_days(current), data.patches())
         return staging.write_readings(data.warehouse, resolved).drop(*staging.UNPATCHED)
 
 
@@ -24,7 +25,7 @@ def stage_load_quarantine(spark: SparkSession, data_dir: str, options: Options =
 def stage_load_hourly(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The four series side by side, with the forecast moved to the hour it predicts."""
     data = Dataset(spark, data_dir, options)
-    return staging.write_hourly(data.warehouse, data.readings())
+    return staging.write_hourly(data.warehouse, data.series())
 
 
 def weather_quarantine(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -50,7 +51,7 @@ def hourly_mart(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     """Hourly demand and forecast with temperature and the local calendar, built from the two staging tables."""
     data = Dataset(spark, data_dir, options)
     if not data.warehouse.is_current(LOAD_HOURLY):
-        staging.write_hourly(data.warehouse, data.readings())
+        staging.write_hourly(data.warehouse, data.series())
     if options.weather == FEED and not data.warehouse.has(COMPOSITES[FEED]):
         staging.stage_feed(data.warehouse, data.table("weather_stations"))
     return build.write_hourly_mart(data.warehouse, data.table("respondents"), options.weather)
