@@ -61,3 +61,12 @@ def test_a_large_catalog_dates_rows_by_their_run_and_batch_whatever_their_respon
     ingest_load.ingest(warehouse, write_files(tmp_path / "landing", load_run("r2", {NOON: "52000"})))
     found = tuples(warehouse.read(LOAD_READINGS).fillna("none"), "respondent", "value_mw", "source_run_id")
     assert found == [("R1", 52000, "r2"), ("R2", 50000, "r1"), ("R2", 61000, "undated"), ("none", 50000, "r1")]
+
+
+def test_the_history_is_counted_with_one_look_at_each_hour(spark, tmp_path):
+    endings = ["", "0", "00", "01", "00,01", ",", "23", "24", "é", "é0"]
+    periods = [day + ending for day in ("2023-07-01T", "2023-07-02T", "2023-07-0é", "") for ending in endings]
+    history = write_tables(tmp_path, load_landed=[raw_row("r1", period, "1") for period in [*periods, None]] * 3)
+    counts = Warehouse(spark, str(tmp_path / "warehouse"), history).history.run_counts()
+    assert tuples(counts) == [("r1", "R1", 41, 123)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("substr(") == 2
