@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridcrest.jobs import ingest_load, staging
@@ -70,3 +71,14 @@ def test_the_history_is_counted_with_one_look_at_each_hour(spark, tmp_path):
     counts = Warehouse(spark, str(tmp_path / "warehouse"), history).history.run_counts()
     assert tuples(counts) == [("r1", "R1", 41, 123)]
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("substr(") == 2
+
+
+def test_lineage_is_stored_without_statistics_and_can_still_be_searched(spark, tmp_path):
+    landed = [raw_row("r1", NOON, "50000"), raw_row("r2", ONE, "51000")]
+    history = write_tables(tmp_path / "history", load_landed=landed, load_runs=[run_row("r1"), run_row("r2")])
+    warehouse = Warehouse(spark, str(tmp_path), history)
+    staging.stage_load(warehouse)
+    [footer] = [meta for meta in map(pq.read_metadata, (tmp_path / LOAD_READINGS).rglob("*.parquet")) if meta.num_rows]
+    described = {chunk["path_in_schema"]: chunk["is_stats_set"] for chunk in footer.row_group(0).to_dict()["columns"]}
+    assert described["year"] and described["respondent"] and not described["source_file"]
+    assert tuples(warehouse.read(LOAD_READINGS).where("source_run_id = 'r2'"), "value_mw") == [(51000,)]
