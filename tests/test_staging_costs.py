@@ -5,8 +5,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from gridcrest.jobs import ingest_load, staging
+from gridcrest.jobs import ingest_load, refresh, staging
 from gridcrest.operators import load
+from gridcrest.plans.catalog import QUERIES
+from gridcrest.plans.dataset import Options
+from gridcrest.sources.landing import LandingFolder, run_folders
 from gridcrest.sources.warehouse import LOAD_HOURLY, LOAD_QUARANTINE, LOAD_READINGS, Warehouse
 from tests.builders import awkward_tables, load_run, raw_row, run_row, write_files, write_tables
 from tests.support import assert_same_rows, records, run_sql, settings, tuples
@@ -82,3 +85,33 @@ def test_lineage_is_stored_without_statistics_and_can_still_be_searched(spark, t
     described = {chunk["path_in_schema"]: chunk["is_stats_set"] for chunk in footer.row_group(0).to_dict()["columns"]}
     assert described["year"] and described["respondent"] and not described["source_file"]
     assert tuples(warehouse.read(LOAD_READINGS).where("source_run_id = 'r2'"), "value_mw") == [(51000,)]
+
+
+def test_a_merge_reads_the_long_table_once_and_equals_a_rebuild(spark, tmp_path, monkeypatch):
+    values, periods = ["50000", None, "60000", "junk", "70000"], [f"2023-07-01T{hour}" for hour in range(12, 24)]
+    landed = [
+        raw_row(run, period, values[(hour * step + place) % 5], series)
+        for step, run in enumerate(("r1", "r2"), 1)
+        for hour, period in enumerate(periods)
+        for place, series in enumerate(("D", "DF", "NG", "XS")[: 1 + hour % 4])
+    ]
+    history = write_tables(tmp_path / "history", load_landed=landed, load_runs=[run_row("r1"), run_row("r2")])
+    warehouse = Warehouse(spark, str(tmp_path), history)
+    raw, read, tables_read = warehouse.load.read(), warehouse.read, []
+    staging.stage_load(warehouse, raw.runs.where("run_id = 'r1'"))
+    monkeypatch.setattr(warehouse, "read", lambda table, *scope: tables_read.append(table) or read(table, *scope))
+    *_, changes = staging.merge_readings(warehouse, load.classify(raw.rows.where("run_id = 'r2'")))
+    assert tables_read.count(LOAD_READINGS) == 1
+    assert set(tuples(changes, "change_type")) == {("insert",), ("update",), ("delete",)}
+    assert_same_rows(records(read(LOAD_HOURLY)), run_sql(history, "stage_load_hourly"))
+
+
+def test_a_wide_table_that_is_ahead_of_the_long_one_counts_no_reading_twice(spark, tmp_path):
+    history = write_tables(tmp_path / "history", load_landed=[raw_row("r1", NOON, "50000")], load_runs=[run_row("r1")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), history)
+    staging.stage_load(warehouse)
+    landing = LandingFolder.open(spark, write_files(tmp_path / "landing", load_run("r2", {ONE: "52000"})))
+    ingest_load.store_runs(warehouse.load, landing, run_folders(landing.listing))
+    QUERIES["stage_load_hourly"](spark, history, Options(output_dir=warehouse.root))
+    refresh.refresh_staging(warehouse, warehouse.load.runs.read())
+    assert tuples(warehouse.read(LOAD_HOURLY), "demand_mw", "series_count") == [(50000, 1), (52000, 1)]
