@@ -11,7 +11,7 @@ from gridcrest.sources.warehouse import COMPOSITES, DAILY_MART, FEED, LOAD_HOURL
 def stage_load_readings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The current, valid reading of every respondent, series and hour, typed and with its lineage."""
     data = Dataset(spark, data_dir, options)
-    with staging.resolving(load.current_days(data.packed_versions())) as current:
+    with staging.resolving(data.current_days()) as current:
         resolved = staging.with_patches(load.unpack_days(current), data.patches())
         return staging.write_readings(data.warehouse, resolved).drop(*staging.UNPATCHED)
 

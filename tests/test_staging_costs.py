@@ -8,7 +8,7 @@ import pytest
 from gridcrest.jobs import ingest_load, refresh, staging
 from gridcrest.operators import load
 from gridcrest.plans.catalog import QUERIES
-from gridcrest.plans.dataset import Options
+from gridcrest.plans.dataset import Dataset, Options
 from gridcrest.sources.landing import LandingFolder, run_folders
 from gridcrest.sources.warehouse import LOAD_HOURLY, LOAD_QUARANTINE, LOAD_READINGS, Warehouse
 from tests.builders import awkward_tables, load_run, raw_row, run_row, write_files, write_tables
@@ -115,3 +115,9 @@ def test_a_wide_table_that_is_ahead_of_the_long_one_counts_no_reading_twice(spar
     QUERIES["stage_load_hourly"](spark, history, Options(output_dir=warehouse.root))
     refresh.refresh_staging(warehouse, warehouse.load.runs.read())
     assert tuples(warehouse.read(LOAD_HOURLY), "demand_mw", "series_count") == [(50000, 1), (52000, 1)]
+
+
+def test_the_daily_mart_moves_packed_readings_once(large, data_dir):
+    daily = Dataset(large, data_dir).daily()
+    assert shuffles_of_days(daily) == ["respondent"]
+    assert_same_rows(records(daily), run_sql(data_dir, "daily_mart"))
